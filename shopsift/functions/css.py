@@ -1,0 +1,117 @@
+"""CSS selectors as Spark SQL conditions.
+
+Supported are tag names, ``.class``, ``[a]``, ``[a=v]``, ``[a*=v]``, the descendant combinator and comma
+lists. The patterns below mean the same to Python and to the JVM, so rule tables are checked in Spark
+with the very grammar that is compiled here.
+"""
+
+from __future__ import annotations
+
+import re
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shopsift.functions.text import WHITE_SPACE
+
+_SPACE = f"[{WHITE_SPACE}]"
+_TAG = r"[A-Za-z][-A-Za-z0-9_]*+"
+_NAME = rf"(?:[-A-Za-z0-9_]|[^\x00-\x7f{WHITE_SPACE}])++"
+_VALUE = rf"""'[^']*+'|"[^"]*+"|[^\[\]'"{WHITE_SPACE}]++"""
+_TEST = rf"\.({_NAME})|\[({_NAME})(?:(\*?=)({_VALUE}))?\]"
+_COMPOUND = rf"(?:{_TAG}|{_TEST})(?:{_TEST})*"
+_SELECTOR = rf"{_SPACE}*+{_COMPOUND}(?:(?:{_SPACE}*+,{_SPACE}*+|{_SPACE}++){_COMPOUND})*{_SPACE}*+"
+
+
+class AttributeTest(NamedTuple):
+    """``[name]``, ``[name=value]`` or ``[name*=value]``; the operator of the first is ''."""
+
+    name: str
+    operator: str
+    value: str
+
+
+class Compound(NamedTuple):
+    """What a selector asks of one element; the tag is '' if any will do."""
+
+    tag: str
+    classes: tuple[str, ...]
+    attributes: tuple[AttributeTest, ...]
+
+
+def is_supported(selector: Column) -> Column:
+    """Whether :func:`chains` accepts the selector. Null is not supported."""
+    return F.coalesce(selector.rlike(rf"\A{_SELECTOR}\z"), F.lit(False))
+
+
+def chains(selector: str) -> list[list[Compound]]:
+    """The alternatives of a selector, each from the outermost ancestor to the selected element."""
+    if not re.fullmatch(_SELECTOR, selector):
+        raise ValueError(f"unsupported selector: {selector!r}")
+    found: list[list[Compound]] = [[]]
+    for piece in re.finditer(f"{_COMPOUND}|,", selector):
+        if piece[0] == ",":
+            found.append([])
+        else:
+            found[-1].append(_compound(piece[0]))
+    return found
+
+
+def matches_sql(selector: str, elements: str) -> str:
+    """SQL for the entries of the element array ``elements`` that the selector matches."""
+    condition = " OR ".join(f"({_chain_sql(chain, elements)})" for chain in chains(selector))
+    return f"filter({elements}, node -> {condition})"
+
+
+def _compound(source: str) -> Compound:
+    tag = re.match(_TAG, source)
+    tests = re.findall(_TEST, source)
+    return Compound(
+        tag=tag[0].lower() if tag else "",
+        classes=tuple(word for word, *_ in tests if word),
+        attributes=tuple(
+            AttributeTest(name.lower(), operator, value[1:-1] if value.startswith(("'", '"')) else value)
+            for _, name, operator, value in tests
+            if name
+        ),
+    )
+
+
+def _chain_sql(chain: list[Compound], elements: str) -> str:
+    """Test the element itself, then climb once to the top, ticking off the ancestors still wanted.
+
+    Taking the nearest fitting ancestor each time is exact, since any depth may lie between two compounds.
+    """
+    *ancestors, subject = chain
+    if not ancestors:
+        return _compound_sql(subject, "node")
+    above = f"{elements}[climb.place]"
+    fits = " ".join(f"WHEN {no} THEN {_compound_sql(wanted, above)}" for no, wanted in enumerate(ancestors, 1))
+    return f"""{_compound_sql(subject, "node")} AND aggregate(
+        array_repeat(0, node.depth),
+        named_struct('place', node.parent, 'wanted', {len(ancestors)}),
+        (climb, step) -> named_struct(
+            'place', {above}.parent, 'wanted', climb.wanted - if(CASE climb.wanted {fits} END, 1, 0)),
+        climb -> climb.wanted = 0)"""
+
+
+def _compound_sql(compound: Compound, element: str) -> str:
+    conditions = [f"{element}.tag = {_literal(compound.tag)}"] if compound.tag else []
+    conditions += [f"array_contains({element}.classes, {_literal(word)})" for word in compound.classes]
+    conditions += [_attribute_sql(test, element) for test in compound.attributes]
+    return " AND ".join(conditions)
+
+
+def _attribute_sql(test: AttributeTest, element: str) -> str:
+    actual = f"{element}.attributes[{_literal(test.name)}]"
+    if test.operator == "=":
+        return f"{actual} <=> {_literal(test.value)}"
+    if test.operator == "*=":
+        return f"contains(coalesce({actual}, ''), {_literal(test.value)})" if test.value else "false"
+    return f"{actual} IS NOT NULL"
+
+
+def _literal(text: str) -> str:
+    """Selectors come from users, so anything but plain text goes into the SQL as bytes."""
+    return f"'{text}'" if re.fullmatch(r"[-\w /:+.]*", text) else f"CAST(X'{text.encode().hex()}' AS STRING)"

@@ -1,0 +1,206 @@
+"""Markup to a flat list of elements: the one step of extraction that runs in Python.
+
+It only finds tags and nests them. Matching selectors, assembling texts and reading values is done by Spark
+expressions on its result. The work is linear in the page's length and uses no recursion.
+
+Broken markup is repaired by a few rules, and no elements are invented. Void elements have no children.
+An open ``li`` ends at its list's next item, a cell at its table's next cell or row, a row at the next row,
+and a ``p`` where a block starts. An end tag closes all that was opened inside its element, one without an
+open element is ignored, and whatever is open at the end of the page ends there.
+"""
+
+from __future__ import annotations
+
+import re
+import sys
+from collections import defaultdict
+from html import unescape
+from html.entities import html5
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The module travels with the job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_NUMBERS = ("pre", "parent", "depth", "first_fragment", "start", "descendants", "fragments", "length")
+TREE_TYPE = f"""struct<
+    elements: array<struct<
+        {", ".join(f"{name}: int" for name in _NUMBERS)},
+        tag: string, classes: array<string>, attributes: map<string, string>>>,
+    fragments: array<string>>"""
+
+# Element names from the HTML standard.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+BLOCKS = (
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul"
+).split()
+
+# Start tag: the open elements that it ends, each with the containers that shield such an element from it.
+_CELLS = (("td", ("table",)), ("th", ("table",)))
+_ENDS = {
+    **dict.fromkeys(BLOCKS, (("p", ()),)),
+    "li": (("li", ("ul", "ol", "menu")), ("p", ())),
+    "td": _CELLS,
+    "th": _CELLS,
+    "tr": (("tr", ("table",)), *_CELLS),
+}
+
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+>"""
+_MARKUP = re.compile(
+    rf"""(<(?:
+          script(?=[\s/>]){_TAG_REST}(?:[^<]++|<(?!/script[\s/>]))*+
+        | style(?=[\s/>]){_TAG_REST}(?:[^<]++|<(?!/style[\s/>]))*+
+        | /?[a-z](?:{_TAG_REST}|.*)
+        | !--(?:-?>|.*?(?:--!?>|\Z))
+        | [!?/][^>]*+>?
+    ))""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_REST})(.*)", re.ASCII | re.DOTALL)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""", re.ASCII)
+_ENTITY = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
+_OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_PAGES_PER_CHUNK = 1000
+
+
+class Vocabulary(NamedTuple):
+    """Which elements to report: those with one of the tags, classes or marks, or all if ``everything``."""
+
+    tags: frozenset[str]
+    classes: frozenset[str]
+    marks: frozenset[str]
+    attributes: frozenset[str]
+    everything: bool
+
+
+def element_tree(html: Column, vocabulary: Vocabulary) -> Column:
+    """A page as a struct of its ``elements`` in document order and the text ``fragments`` inside them.
+
+    ``pre`` is an element's index. ``parent``, ``depth`` and ``descendants`` count reported elements only.
+    ``start`` and ``length`` locate it in the markup. Only the vocabulary's attributes are reported.
+    """
+
+    def shred(bodies: pa.Array) -> pa.Array:
+        starts = range(0, max(len(bodies), 1), _PAGES_PER_CHUNK)
+        return pa.concat_arrays([_trees(bodies.slice(at, _PAGES_PER_CHUNK).to_pylist(), vocabulary) for at in starts])
+
+    # Marked nondeterministic so that the optimiser never copies the call into a filter and parses twice.
+    return F.arrow_udf(shred, TREE_TYPE).asNondeterministic()(F.make_valid_utf8(html))
+
+
+def _decode(text: str) -> str:
+    # Python refuses to read numbers of thousands of digits; eight digits are out of range just the same.
+    return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
+
+
+def _decode_in_attribute(entity: re.Match[str]) -> str:
+    """In attributes only whole names count, which spares urls like '?a=1&copy=2'."""
+    return html5.get(entity[1], entity[0]) if entity[1] else _decode(entity[0])
+
+
+class _Tags(dict):
+    """Maps markup to (name, is an end tag, index in ``reported`` or None, raw content), reading each once."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__()
+        self.vocabulary = vocabulary
+        self.reported: list[tuple[str, list[str], list[tuple[str, str]]]] = []
+
+    def __missing__(self, source: str) -> tuple[str, bool, int | None, str]:
+        tag = _TAG.match(source)
+        if tag is None:
+            known = ("", False, None, "")
+        elif tag[1]:
+            known = (tag[2].lower(), True, None, "")
+        else:
+            known = (tag[2].lower(), False, self._report(tag[2].lower(), tag[3]), tag[4])
+        self[source] = known
+        return known
+
+    def _report(self, name: str, rest: str) -> int | None:
+        tags, classes, marks, wanted, everything = self.vocabulary
+        attributes: dict[str, str] = {}
+        for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(rest):
+            value = double_quoted or single_quoted or bare
+            attributes.setdefault(key.lower(), _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value)
+        words = attributes.get("class", "").split()
+        if not everything and name not in tags and classes.isdisjoint(words) and marks.isdisjoint(attributes):
+            return None
+        self.reported.append((name, words, [item for item in attributes.items() if item[0] in wanted]))
+        return len(self.reported) - 1
+
+
+def _nest(html: str, tags: _Tags) -> tuple[list[list[int]], list[str]]:
+    """One page's elements, each as its index in ``tags.reported`` and its ``_NUMBERS``, and their fragments."""
+    elements: list[list[int]] = []
+    fragments: list[str] = []
+    stack: list[tuple[str, list[int] | None]] = []
+    heights: dict[str, list[int]] = defaultdict(list)
+    ancestors = [-1]
+
+    def close(height: int, inner_end: int, end: int) -> None:
+        while len(stack) > height:
+            open_name, element = stack.pop()
+            heights[open_name].pop()
+            if element:
+                _, pre, _, _, first_fragment, start = element
+                length = (end if len(stack) == height else inner_end) - start
+                element += (len(elements) - pre - 1, len(fragments) - first_fragment, length)
+                ancestors.pop()
+
+    pieces = _MARKUP.split(html)
+    at = len(pieces[0])
+    for source, text in zip(pieces[1::2], pieces[2::2]):
+        name, is_end, tag_no, raw_content = tags[source]
+        after = at + len(source)
+        if is_end:
+            if heights[name]:
+                close(heights[name][-1], at, after)
+        elif name:
+            for ended, shields in _ENDS.get(name, ()):
+                found = heights[ended]
+                if found and not any(heights[shield][-1:] > found[-1:] for shield in shields):
+                    close(found[-1], at, at)
+            opened = None
+            if tag_no is not None:
+                opened = [tag_no, len(elements), ancestors[-1], len(ancestors) - 1, len(fragments), at]
+                ancestors.append(len(elements))
+                elements.append(opened)
+            heights[name].append(len(stack))
+            stack.append((name, opened))
+            if name in VOID:
+                close(len(stack) - 1, after, after)
+            elif raw_content and len(ancestors) > 1:
+                fragments.append(raw_content)
+        if text and len(ancestors) > 1:
+            fragments.append(_decode(text) if "&" in text else text)
+        at = after + len(text)
+    close(0, at, at)
+    return elements, fragments
+
+
+def _trees(bodies: list[str | None], vocabulary: Vocabulary) -> pa.StructArray:
+    tags = _Tags(vocabulary)
+    rows: list[list[int]] = []
+    fragments: list[str] = []
+    row_ends, fragment_ends = [0], [0]
+    for body in bodies:
+        page_rows, page_fragments = _nest(body or "", tags)
+        rows += page_rows
+        fragments += page_fragments
+        row_ends.append(len(rows))
+        fragment_ends.append(len(fragments))
+
+    text = pa.string()
+    tag_type = pa.struct({"tag": text, "classes": pa.list_(text), "attributes": pa.map_(text, text)})
+    tag_nos, *numbers = np.array(rows, np.int32).reshape(-1, 1 + len(_NUMBERS)).T
+    columns = [*map(pa.array, numbers), *pa.array(tags.reported, tag_type).take(tag_nos).flatten()]
+    elements = pa.StructArray.from_arrays(columns, [*_NUMBERS, *tag_type.names])
+    lists = [pa.ListArray.from_arrays(row_ends, elements), pa.ListArray.from_arrays(fragment_ends, pa.array(fragments, text))]
+    return pa.StructArray.from_arrays(lists, ["elements", "fragments"])
