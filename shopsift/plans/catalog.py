@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,9 @@ def init_catalog(spark: SparkSession, location: str, load_from: str | None = Non
 
 def trial_catalog(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     """A temporary catalogue that starts from tables of a data folder. Changes go to scratch space only."""
-    catalog = Store(spark, scratch_path(spark, "catalog"))
-    catalog.commit({table: Adopt(table_path(data_dir, table), schema_of(table)) for table in tables})
+    given, catalog = Store(spark, data_dir), Store(spark, scratch_path(spark, "catalog"))
+    sources = {table: given if table in given else table_path(data_dir, table) for table in tables}
+    catalog.commit({table: Adopt(source, schema_of(table)) for table, source in sources.items()})
     return catalog
 
 
@@ -53,6 +55,7 @@ class Merge:
     rows: DataFrame
     changes: dict[str, Change]
 
+    @cached_property
     def counts(self) -> dict[str, int]:
         """How many products are inserted and updated."""
         actions = [F.count_if(F.col("action") == action).alias(action) for action in ("inserted", "updated")]
@@ -75,7 +78,7 @@ def merge_records(catalog: Store, records: DataFrame) -> Merge:
     """Merge records into the products by url, and replace the specifications and images that they bring."""
     prepared = prepare_merge(catalog, merge.fold_records(records).drop("moments"))
     catalog.commit(prepared.changes)
-    log.info("merged records: %s", prepared.counts())
+    log.info("merged records: %s", prepared.counts)
     return prepared
 
 

@@ -13,8 +13,8 @@ from shopsift.sources.selector_config import Selectors
 from shopsift.sources.store import Append, Store
 from shopsift.sources.tables import read_checked
 
-PAGES, REFUSED_PAGES = "pages", "page_quarantine"
-RECORDS, REFUSED_RECORDS = "records", "record_quarantine"
+PAGES, REFUSED_PAGES = "fetched_pages", "page_quarantine"
+RECORDS, REFUSED_RECORDS = "scraped_products", "record_quarantine"
 
 
 def ingest_pages(store: Store, delivery: str) -> None:

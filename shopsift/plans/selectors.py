@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from urllib.parse import quote
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +25,19 @@ def publish_rules(selector_rules: DataFrame, folder: str) -> DataFrame:
     for rule in checked.where(F.col("verdict") == "unsupported").toLocalIterator():
         log.warning("rule %d has an unsupported selector: %r", rule.rule_id, rule.selector)
     for rule_set, selectors in rules.rule_sets(checked).items():
-        path = f"{folder}/{quote(rule_set, safe='')}.yaml"
+        path = f"{folder}/{_file_name(rule_set)}"
         files.publish_text(spark, path, format_selectors(selectors))
         if parse_selectors(files.read_text(spark, path)) != selectors:
             raise OSError(f"{path} does not read back as it was written")
     return checked
 
 
+def _file_name(rule_set: str) -> str:
+    """Names come from the data, so one that is unfit for a file is replaced by its hash."""
+    is_plain = re.fullmatch(r"[A-Za-z0-9][-A-Za-z0-9_]{0,99}", rule_set)
+    return f"{rule_set if is_plain else hashlib.sha256(rule_set.encode()).hexdigest()}.yaml"
+
+
 def analyze_saved_pages(saved_pages: DataFrame, folder: str, selectors: Selectors | None = None) -> DataFrame:
     """Write for each shop the selectors of the fields that its pages support, and return the evidence."""
     supported = materialize(discovery.supported_fields(saved_pages))

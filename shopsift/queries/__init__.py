@@ -7,8 +7,24 @@ compare the two.
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame
+
+from shopsift.queries import catalog, crawl, exports, links, logs, models, pages, prices, products, urls
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name."""
+    return {
+        name: function
+        for module in (catalog, crawl, exports, links, logs, models, pages, prices, products, urls)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def sql_statements() -> dict[str, str]:
     """The SQL of the queries that have any, by query name."""

@@ -52,9 +52,9 @@ class Upsert:
 
 @dataclass(frozen=True)
 class Adopt:
-    """The table starts from Parquet files that lie elsewhere. They are neither copied nor changed."""
+    """The table starts from Parquet files or from its namesake in another store, which is not copied or changed."""
 
-    path: str
+    source: str | Store
     schema: StructType
 
 
@@ -104,8 +104,7 @@ class Store:
     def _prepare(self, table: str, change: Change) -> dict[str, Any]:
         """Write a change's files and return the table's entry for the next manifest."""
         if isinstance(change, Adopt):
-            folder = files.qualified(self.spark, change.path)
-            return {"schema": change.schema.jsonValue(), "key": [], "folders": [folder]}
+            return self._adopt(table, change)
         if isinstance(change, Replace) or table not in self:
             return self._write_whole(table, change.rows)
         entry = self._tables[table]
@@ -115,10 +114,16 @@ class Store:
         rows = change.rows.to(StructType.fromJson(entry["schema"]).toNullable())
         if isinstance(change, Upsert) and change.drop is not None:
             rows = rows.unionByName(change.drop.select(*key, F.lit(True).alias("_dropped")), allowMissingColumns=True)
-        folder = self._write(table, rows.withColumn("_version", F.lit(self.version + 1)))
+        folder = self._write(table, rows.withColumn("_change_no", F.lit(len(entry["folders"]))))
         entry = {**entry, "key": key, "folders": [*entry["folders"], folder]}
         return self._write_whole(table, self._read(entry)) if key and len(entry["folders"]) >= MAX_FOLDERS else entry
 
+    def _adopt(self, table: str, change: Adopt) -> dict[str, Any]:
+        if isinstance(change.source, Store):
+            entry = change.source._tables[table]
+            return {**entry, "folders": change.source._paths(entry)}
+        return {"schema": change.schema.jsonValue(), "key": [], "folders": [files.qualified(self.spark, change.source)]}
+
     def _write_whole(self, table: str, rows: DataFrame) -> dict[str, Any]:
         return {"schema": rows.schema.jsonValue(), "key": [], "folders": [self._write(table, rows)]}
 
@@ -129,16 +134,20 @@ class Store:
 
     def _read(self, entry: dict[str, Any]) -> DataFrame:
         schema, key = StructType.fromJson(entry["schema"]), entry["key"]
-        first, *later = [folder if ":" in folder else f"{self.location}/{folder}" for folder in entry["folders"]]
+        first, *later = self._paths(entry)
         if not key:
             return self.spark.read.schema(schema).parquet(first, *later)
-        reader = self.spark.read.schema(StructType(list(schema)).add("_version", "integer").add("_dropped", "boolean"))
+        reader = self.spark.read.schema(StructType(list(schema)).add("_change_no", "integer").add("_dropped", "boolean"))
         rows = reader.parquet(first, *later).where(F.isnull("_dropped"))
-        changed = reader.parquet(*later).groupBy(F.struct(*key).alias("_key")).agg(F.max("_version").alias("_latest"))
-        outdated = (F.struct(*key) == F.col("_key")) & ~F.col("_version").eqNullSafe(F.col("_latest"))
+        changed = reader.parquet(*later).groupBy(F.struct(*key).alias("_key")).agg(F.max("_change_no").alias("_latest"))
+        outdated = (F.struct(*key) == F.col("_key")) & ~F.col("_change_no").eqNullSafe(F.col("_latest"))
         # Behind a shuffle of its own, the aggregate does not keep Spark from splitting a hot key in the join.
         return rows.join(changed.hint("rebalance"), outdated, "left_anti").select(*schema.names)
 
+    def _paths(self, entry: dict[str, Any]) -> list[str]:
+        """The store's own folders are kept relative, so that it can be moved; adopted ones have a scheme."""
+        return [folder if ":" in folder else f"{self.location}/{folder}" for folder in entry["folders"]]
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/_versions/{version:08d}.json"
 

@@ -1,4 +1,8 @@
-"""Parquet tables, read with their declared schemas. A data folder holds one ``<table>.parquet`` per table."""
+"""Tables, read with their declared schemas.
+
+A data folder holds one ``<table>.parquet`` per table. It may also be the location of a store, such as a
+catalogue, whose tables then go before plain files of the same name.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsift.sources.schemas import required_columns, schema_of
+from shopsift.sources.store import Store
 
 
 class SchemaMismatch(ValueError):
@@ -19,6 +24,9 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder."""
+    store = Store(spark, data_dir)
+    if table in store:
+        return store.read(table).select(*schema_of(table).names)
     return spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
 
 
