@@ -18,22 +18,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def present(values: Column) -> Column:
     """The entries that are not null."""
-    return F.filter(values, F.isnotnull)
+    return F.array_compact(values)
 
 
-def first_present(values: Column) -> Column:
-    """The first entry that is not null, or null."""
-    return F.get(present(values), 0)
+def first_where(values: Column, test: Callable[[Column], Column]) -> Column:
+    """The first entry that passes the test, or null."""
+    return F.get(F.filter(values, test), 0)
 
 
-def first_filled(lists: Column) -> Column:
-    """The first of several lists that has entries, or an empty list."""
-    return F.flatten(F.slice(F.filter(lists, lambda entries: F.size(entries) > 0), 1, 1))
+def first_result(values: Column, read: Callable[[Column], Column]) -> Column:
+    """What ``read`` gives for the first entry for which it gives anything, or null."""
+    return F.get(present(F.transform(values, read)), 0)
 
 
-def stretch(values: Column, start: Column, count: Column) -> Column:
-    """``count`` entries from index ``start``. Unlike ``slice`` in a lambda, it does not copy the rest."""
-    return F.transform(F.array_repeat(start, count), lambda first, step: F.get(values, first + step))
+def first_filled(lists: Column) -> Column:
+    """The first of several lists that has entries, or an empty list."""
+    return F.coalesce(first_where(lists, lambda entries: F.size(entries) > 0), F.array())
 
 
 def first_per(entries: Column, field: str) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopsift.functions.arrays import let
-from shopsift.functions.text import SPACE, any_of
+from shopsift.functions.arrays import first_where, let
+from shopsift.functions.text import SPACE, any_of, non_empty
 
 # What shops write after a number of reviews.
 REVIEW_WORDS = ("đánh giá", "review", "bình luận")
@@ -17,37 +17,35 @@ _EXPONENT_FORM_FROM = 1e16
 _MOST_DIGITS = 17
 
 
-def _to_double(digits: Column) -> Column:
-    return let(digits.try_cast("double"), lambda number: F.when(number < float("inf"), number))
-
-
-def _to_amount(digits: Column) -> Column:
-    return let(digits.try_cast("double"), lambda number: F.when((number > 0) & (number < float("inf")), number))
+def _to_number(digits: Column, kind: str) -> Column:
+    """Null for '' and for a number too large. '' never reaches the cast, which pays an exception per failure."""
+    number = non_empty(digits).try_cast(kind)
+    return F.nullif(number, F.lit(float("inf"))) if kind == "double" else number
 
 
 def parse_price(text: Column) -> Column:
     """All digits of the text as one number, so '1.990.000₫' is 1990000. Zero is no price."""
-    return _to_amount(F.regexp_replace(text, "[^0-9]+", ""))
+    return let(F.regexp_replace(text, "^[^1-9]+|[^0-9]+", ""), lambda digits: _to_number(digits, "double"))
 
 
 def parse_percentage(text: Column) -> Column:
     """The first number of the text without its sign, so '-12.5%' is 12.5. Zero is no percentage."""
-    return _to_amount(F.regexp_extract(text, _DECIMAL, 1))
+    return let(F.regexp_extract(text, _DECIMAL, 1), lambda digits: F.nullifzero(_to_number(digits, "double")))
 
 
 def parse_rating(text: Column) -> Column:
     """The first number that is followed by a star or by '/5'."""
-    return _to_double(F.regexp_extract(text, f"{_DECIMAL}{SPACE}*(?:★|/{SPACE}*5)", 1))
+    return _to_number(F.regexp_extract(text, f"{_DECIMAL}{SPACE}*(?:★|/{SPACE}*5)", 1), "double")
 
 
 def parse_review_count(text: Column) -> Column:
     """The first run of digits that is followed by a word for reviews."""
-    return F.regexp_extract(text, f"{_INTEGER}{SPACE}*{any_of(REVIEW_WORDS)}", 1).try_cast("int")
+    return _to_number(F.regexp_extract(text, f"{_INTEGER}{SPACE}*{any_of(REVIEW_WORDS)}", 1), "int")
 
 
 def first_integer(text: Column) -> Column:
     """The first run of digits."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast("bigint")
+    return _to_number(F.regexp_extract(text, _INTEGER, 1), "bigint")
 
 
 def decimal_text(number: Column) -> Column:
@@ -66,9 +64,9 @@ def decimal_text(number: Column) -> Column:
 
 
 def _shortest_exponent_form(size: Column) -> Column:
-    formats = F.lit([f"%.{decimals}e" for decimals in range(_MOST_DIGITS)])
-    spellings = F.transform(formats, lambda pattern: F.printf(pattern, size))
-    return F.get(F.filter(spellings, lambda text: text.try_cast("double") == size), 0)
+    decimals = F.sequence(F.lit(0), F.lit(_MOST_DIGITS - 1))
+    spellings = F.transform(decimals, lambda count: F.printf(F.format_string("%%.%de", count), size))
+    return first_where(spellings, lambda text: text.cast("double") == size)
 
 
 def _plain_fraction(exponent_form: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopsift.functions.arrays import first_present, let
+from shopsift.functions.arrays import first_result, let
 from shopsift.functions.numbers import decimal_text
 from shopsift.functions.text import SPACE, any_of
 
@@ -38,7 +38,7 @@ def code_in_json(text: Column) -> Column:
 
     def best_code(parsed: Column) -> Column:
         values = F.array(*[parsed["data"][key] for key in JSON_CODE_KEYS])
-        return F.when(parsed["whole"] & F.isnull(parsed["broken"]), first_present(F.transform(values, _as_code)))
+        return F.when(parsed["whole"] & F.isnull(parsed["broken"]), first_result(values, _as_code))
 
     return let(F.from_json(wrapped, f"data struct<{keys}>, whole boolean, broken string", _STRICT_JSON), best_code)
 

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopsift.functions.arrays import first_where
+
 # The code points with Unicode's White_Space property.
 WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
@@ -35,9 +37,14 @@ def longer_than(text: Column, characters: int) -> Column:
     return F.when(F.length(text) > characters, text)
 
 
-def non_empty(text: Column) -> Column:
+def first_longer_than(texts: Column, characters: int) -> Column:
+    """The first text of an array that has more than that many characters, or null."""
+    return first_where(texts, lambda text: F.length(text) > characters)
+
+
+def non_empty(text: Column | str) -> Column:
     """The text, or null in place of ''."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def match_key(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopsift.functions.arrays import let
-from shopsift.functions.text import any_of
+from shopsift.functions.text import any_of, non_empty
 
 DEFAULT_BASE = "https://shop.example"
 
@@ -57,6 +57,11 @@ def query(url: Column | str) -> Column:
     return F.regexp_extract(url, _PIECES, 4)
 
 
+def origin(url: Column | str) -> Column:
+    """Like 'https://shop.example', or null if the url lacks a scheme or a host."""
+    return non_empty(F.regexp_extract(url, "^[^:/?#]+://[^/?#]+", 0))
+
+
 def after_host(url: Column | str) -> Column:
     """Path, query and fragment together."""
     return F.regexp_replace(url, _ORIGIN, "")
@@ -86,20 +91,21 @@ def clean_path(url: Column | str) -> Column:
     return F.regexp_replace(single, r"(?!\A)/\z", "")
 
 
-def resolve(base: Column, url: Column) -> Column:
-    """A url starting with '/' resolved against ``base`` by RFC 3986; any other url unchanged."""
-    prefix = F.when(url.startswith("//"), F.concat(scheme(base), F.lit(":"))).otherwise(_origin(base))
+def resolve(base_origin: Column, url: Column) -> Column:
+    """A url starting with '/' resolved by RFC 3986 against a base with that :func:`origin`; others are unchanged."""
+    prefix = F.when(url.startswith("//"), F.substring_index(base_origin, "/", 1)).otherwise(base_origin)
     joined = F.concat(prefix, url)
-    return F.when(~url.startswith("/"), url).when(url.contains("/."), let(joined, _without_dots)).otherwise(joined)
+    return F.when(~url.startswith("/"), url).when(url.contains("/."), _without_dots(joined)).otherwise(joined)
+
 
+def is_followed(href: Column) -> Column:
+    """Whether a crawl follows the href. It skips relative ones, fragments and other protocols."""
+    return href.startswith("/") | href.startswith("http")
 
-def link_target(page_url: Column, href: Column) -> Column:
-    """The absolute url that a crawl follows for an href, or null if it follows none.
 
-    Only hrefs starting with 'http' or '/' are followed, the latter only from a page with an absolute url.
-    """
-    resolvable = href.startswith("/") & page_url.rlike("^[^:/?#]+://[^/?#]")
-    return F.when(href.startswith("http"), href).when(resolvable, resolve(page_url, href))
+def link_target(page_origin: Column, href: Column) -> Column:
+    """The absolute url that a crawl follows for an href on a page with that :func:`origin`, or null."""
+    return F.when(is_followed(href), resolve(page_origin, href))
 
 
 def kept_query(url: Column | str) -> Column:
@@ -120,7 +126,7 @@ def normalize(url: Column, base: str = DEFAULT_BASE) -> Column:
         slashes = F.when(F.length(_bare_path(whole)) > 1, "/").otherwise("")
         return F.rtrim(F.when(query(whole) == "", whole).otherwise(rebuilt), slashes)
 
-    return let(F.substring_index(resolve(F.lit(base), url), "#", 1), tidy)
+    return let(F.substring_index(resolve(origin(F.lit(base)), url), "#", 1), tidy)
 
 
 def is_category(url: Column | str) -> Column:
@@ -147,10 +153,6 @@ def matches_any(url: Column, patterns: Sequence[str]) -> Column:
     return url.rlike("|".join(f"(?:{pattern})" for pattern in patterns)) if patterns else F.lit(False)
 
 
-def _origin(url: Column) -> Column:
-    return F.regexp_extract(url, _ORIGIN, 0)
-
-
 def _bare_path(url: Column | str) -> Column:
     """The path without the ';parameters' of its last segment."""
     return F.regexp_replace(path(url), r";[^/]*+\z", "")
@@ -166,4 +168,4 @@ def _without_dots(url: Column) -> Column:
     # A final dot segment names a folder, so it leaves a slash behind.
     closed = F.regexp_replace(path(url), r"(/\.\.?)\z", "$1/")
     new_path = F.aggregate(F.regexp_extract_all(closed, F.lit("/[^/]*"), 0), F.lit(""), step)
-    return F.concat(_origin(url), new_path, F.regexp_extract(url, r"(?s)[?#].*", 0))
+    return F.concat(F.regexp_extract(url, _ORIGIN, 0), new_path, F.regexp_extract(url, r"(?s)[?#].*", 0))

@@ -34,10 +34,10 @@ def page_type_examples(pages: DataFrame) -> DataFrame:
 
     def shapes(page: Page) -> dict[str, Column]:
         def shape(element: Column) -> Column:
-            parent = F.get(page.elements(), element["parent"])
-            return F.xxhash64(parent["tag"], element["tag"], element["classes"])
+            return F.xxhash64(F.get(elements, element["parent"])["tag"], element["tag"], element["classes"])
 
-        return {"features": F.array_distinct(F.transform(page.elements(), shape))}
+        elements = page.elements("parent", "tag", "classes")
+        return {"features": F.array_distinct(F.transform(elements, shape))}
 
     fetches = once_per_fetch(extract(pages.where(F.col("html") != ""), shapes))
     return fetches.select("fetch_id", fold_of("site_id", F.lit(True)).alias("fold"), F.col("page_type").alias("label"), "features")

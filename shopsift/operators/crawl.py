@@ -133,7 +133,7 @@ def walk_listings(pages: DataFrame, categories: DataFrame, policy: CrawlPolicy)
 def _usable_pages(pages: DataFrame, categories: DataFrame, policy: CrawlPolicy) -> DataFrame:
     extractors = (listings.listed_products, listings.pagination, listings.advertised_count)
     parsed = extract_from(pages, "listing", *extractors, selectors=policy.options.selectors)
-    facts = parsed.select(*RUN, "url", *FETCH_ORDER, "links", "pagination.has_next", "product_count")
+    facts = parsed.select(*RUN, "url", *FETCH_ORDER, "links", "has_next", "product_count")
     current = latest(facts, [*RUN, "url"], FETCH_ORDER).where(F.size("links") > 0)
     placed = policy.judge(current).where("allowed").select("*", F.inline(_places(F.col("url"))))
     known = categories.select(F.col("id").alias("category_id"), F.col("url").alias("category_url"))

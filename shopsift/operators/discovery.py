@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsift.functions import css
 from shopsift.functions.arrays import first_per, let, names_where, present
 from shopsift.functions.numbers import parse_price
 from shopsift.functions.text import SPACE
+from shopsift.markup import css
 from shopsift.operators.crawl import FETCH_ORDER
 from shopsift.operators.groups import latest
 from shopsift.operators.page import Page, extract, extract_from
@@ -27,16 +27,13 @@ FIELD_MARKS = (
     ("product", (*_PRODUCT_MARKS, ".parameter, .specs, .specifications"), "specifications specs_kv"),
 )
 
-# An element with more text fragments than this is a section of a page, not a name, brand or price.
-MAX_VALUE_FRAGMENTS = 8
-
 
 def supported_fields(saved_pages: DataFrame) -> DataFrame:
     """For each shop, the fields for which the standard selectors suit its markup, and on how many pages."""
 
     def fields(page: Page) -> dict[str, Column]:
         def if_marked(page_type: str, marks: tuple[str, ...], names: str) -> Column:
-            is_marked = F.forall(page.all_of_each(marks), lambda matches: F.size(matches) > 0)
+            is_marked = F.size(page.firsts(marks, "selector_no")) == len(marks)
             return F.when((F.col("page_type") == page_type) & is_marked, F.lit(names.split()))
 
         return {"fields": F.flatten(present(F.array(*[if_marked(*entry) for entry in FIELD_MARKS])))}
@@ -83,7 +80,9 @@ def induce_selectors(
         F.count("*").alias("pages"), F.count_if(F.array_contains("found", F.col("field_name"))).alias("hits")
     )
     hits, precision = F.col("hits"), F.col("precision")
-    good = scores.withColumn("precision", hits / F.col("pages")).where((hits >= min_hits) & (precision >= min_precision))
+    rated = scores.withColumn("precision", hits / F.col("pages"))
+    # Depending on the counts keeps the selector check from being pushed down to every proposal.
+    good = rated.where(css.is_supported(F.when((hits >= min_hits) & (precision >= min_precision), F.col("selector"))))
     # Of equally good selectors the longer one says more, and is less likely to match something else later.
     order = [-hits * precision, -F.length("selector"), "selector"]
     return first_rows(good, ["site_id", "field_name"], order, per_field, "place")
@@ -103,21 +102,17 @@ def _fingerprint(text: Column) -> Column:
 def _proposals(page: Page) -> dict[str, Column]:
     """``proposals``: each ``selector`` with the ``text`` fingerprint and the ``price`` of its first element."""
 
-    def selectors_of(element: Column) -> Column:
-        tag = element["tag"]
-        by_property = F.concat(tag, F.lit("[itemprop='"), page.attribute(element, "itemprop"), F.lit("']"))
-        by_class = F.transform(element["classes"], lambda word: F.concat(tag, F.lit("."), word))
+    def proposed_by(element: Column) -> Column:
+        tag, shown = element["tag"], element["value_text"].alias("shown")
+        by_property = F.concat(tag, F.lit("[itemprop='"), element["@itemprop"], F.lit("']"))
+        by_class = F.transform(element["classes"], lambda word: F.concat_ws(".", tag, word))
         selectors = present(F.concat(F.array(tag, by_property), by_class))
-        return F.transform(selectors, lambda selector: F.struct(selector.alias("selector"), element["pre"].alias("pre")))
+        return F.transform(selectors, lambda selector: F.struct(selector.alias("selector"), shown))
 
     def read(proposal: Column) -> Column:
-        element = F.get(page.elements(), proposal["pre"])
-        return let(
-            F.when(element["fragments"] <= MAX_VALUE_FRAGMENTS, page.text(element)),
-            lambda text: F.struct(
-                proposal["selector"].alias("selector"), _fingerprint(text).alias("text"), parse_price(text).alias("price")
-            ),
-        )
-
-    firsts = first_per(F.flatten(F.transform(page.elements(), selectors_of)), "selector")
-    return {"proposals": F.transform(F.filter(firsts, lambda proposal: css.is_supported(proposal["selector"])), read)}
+        shown = proposal["shown"]
+        values = [_fingerprint(shown).alias("text"), parse_price(shown).alias("price")]
+        return F.struct(proposal["selector"].alias("selector"), *values)
+
+    proposals = F.flatten(F.transform(page.elements("tag", "classes", "@itemprop", "value_text"), proposed_by))
+    return {"proposals": F.transform(first_per(proposals, "selector"), read)}

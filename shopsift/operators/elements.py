@@ -14,35 +14,17 @@ def shred(pages: DataFrame) -> DataFrame:
     """One row per element of each fetch: its place in the tree, its tag, classes and href."""
 
     def every_element(page: Page) -> dict[str, Column]:
-        return {"elements": page.elements(attributes=["href"])}
+        return {"elements": page.elements("pre", "parent", "depth", "descendants", "tag", "classes", "@href")}
 
     # The elements outweigh their page, so here repeats are dropped before parsing.
-    fetches = once_per_fetch(pages.select("fetch_id", "html").repartition("fetch_id"))
-    elements = parse(fetches, every_element).select("fetch_id", F.inline("elements"))
-    return elements.select(
-        "fetch_id",
-        "pre",
-        F.when(F.col("parent") >= 0, F.col("parent")).alias("parent"),
-        "depth",
-        "descendants",
-        "tag",
-        "classes",
-        F.col("attributes")["href"].alias("href"),
-    )
+    parsed = parse(once_per_fetch(pages), every_element)
+    return parsed.select("fetch_id", F.inline("elements")).withColumnRenamed("@href", "href")
 
 
 def element_texts(pages: DataFrame, selector: str = HEADINGS) -> DataFrame:
     """Raw text, stripped text and outer markup of every element that the selector matches."""
 
     def texts(page: Page) -> dict[str, Column]:
-        def describe(element: Column) -> Column:
-            return F.struct(
-                element["tag"].alias("tag"),
-                page.raw_text(element).alias("raw_text"),
-                page.text(element).alias("text"),
-                page.outer_html(element).alias("outer_html"),
-            )
-
-        return {"texts": F.transform(page.all(selector), describe)}
+        return {"texts": page.all([selector], "tag", "raw_text", "text", "outer_html")}
 
     return rows_per_fetch(extract(pages, texts), "texts")

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsift.functions import urls
-from shopsift.functions.arrays import first_per, let, present
-from shopsift.functions.text import collapse_spaces, longer_than, non_empty, strip
+from shopsift.functions.arrays import first_per, present
+from shopsift.functions.text import collapse_spaces, first_longer_than, longer_than, non_empty, strip
 from shopsift.operators.groups import latest, lookup
 from shopsift.operators.logs import gone_urls
-from shopsift.operators.page import Page, extract, extract_from, once_per_fetch, rows_per_fetch
+from shopsift.operators.page import Page, extract, extract_from, inside, once_per_fetch, rows_per_fetch
 from shopsift.sources.selector_config import Selectors
 
 # Link texts that label a menu instead of naming a category.
@@ -20,28 +20,20 @@ MENU_LABELS = ("danh mục", "tất cả", "xem thêm", "more", "menu", "home",
 UNNAMED_FEATURED_PRODUCT = "Featured Product"
 
 
-def target_of(page: Page, anchor: Column) -> Column:
-    """The absolute url that an anchor leads to, or null if a crawl does not follow it."""
-    return let(page.attribute(anchor, "href"), lambda href: urls.link_target(page.url, href))
+def links_among(page: Page, anchors: Column, is_wanted: Callable[[Column], Column] = F.isnotnull) -> Column:
+    """The anchors, which need their ``@href``, that lead to a wanted ``url``, with that url as a new field."""
+    links = F.transform(anchors, lambda anchor: anchor.withField("url", urls.link_target(page.origin, anchor["@href"])))
+    return F.filter(links, lambda link: is_wanted(link["url"]))
 
 
-def field_links(page: Page, field: str, is_wanted: Callable[[Column], Column]) -> Column:
-    """A field's wanted links by selector, then document order, as structs of url, anchor and selector."""
-    selectors = F.array(*map(F.lit, page.fields[field])).cast("array<string>")
-
-    def links_of(anchors: Column, selector_no: Column) -> Column:
-        selector = F.get(selectors, selector_no).alias("selector")
-        return F.transform(
-            anchors, lambda anchor: F.struct(target_of(page, anchor).alias("url"), anchor.alias("anchor"), selector)
-        )
-
-    found = F.flatten(F.transform(page.all_of_each(page.fields[field]), links_of))
-    return F.filter(found, lambda link: is_wanted(link["url"]))
+def urls_of(page: Page, selectors: Sequence[str]) -> Column:
+    """Where the selectors' anchors lead, by selector and then document order, repeats included."""
+    return present(F.transform(page.all(selectors, "@href")["@href"], lambda href: urls.link_target(page.origin, href)))
 
 
 def targets(page: Page) -> dict[str, Column]:
     """``targets``: where the page's anchors lead, repeats included."""
-    return {"targets": present(F.transform(page.all("a"), lambda anchor: target_of(page, anchor)))}
+    return {"targets": urls_of(page, ["a"])}
 
 
 def named_categories(page: Page) -> dict[str, Column]:
@@ -51,37 +43,38 @@ def named_categories(page: Page) -> dict[str, Column]:
     """
 
     def named(link: Column) -> Column:
-        name = _category_name(page, link["anchor"])
-        return F.struct(link["url"].alias("url"), name.alias("name"), link["selector"].alias("selector"))
+        selector = F.get(F.lit(list(selectors)).cast("array<string>"), link["selector_no"])
+        return F.struct(link["url"].alias("url"), _category_name(link).alias("name"), selector.alias("selector"))
 
-    links = F.transform(first_per(field_links(page, "category_links", urls.is_category), "url"), named)
+    selectors = page.fields["category_links"]
+    anchors = page.all(selectors, "selector_no", "@href", "text", "@title", inner=inside("img", "@alt", first=1))
+    links = F.transform(first_per(links_among(page, anchors, urls.is_category), "url"), named)
     return {"categories": first_per(F.filter(links, lambda link: F.length(link["name"]) > 2), "name")}
 
 
-def _category_name(page: Page, anchor: Column) -> Column:
-    def unless_label(text: Column) -> Column:
-        name = collapse_spaces(longer_than(text, 2))
-        return F.when(~F.lower(name).isin(*MENU_LABELS), name)
-
-    title = page.attribute(anchor, "title")
-    image_alt = page.attribute(F.get(page.inside(anchor, "img"), 0), "alt")
-    described = strip(F.coalesce(longer_than(title, 2), longer_than(image_alt, 2)))
-    return F.coalesce(let(page.text(anchor), unless_label), described)
+def _category_name(anchor: Column) -> Column:
+    shown = collapse_spaces(longer_than(anchor["text"], 2))
+    described = first_longer_than(F.array_prepend(anchor["inner"]["@alt"], anchor["@title"]), 2)
+    return F.when(~F.lower(shown).isin(*MENU_LABELS), shown).otherwise(strip(described))
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """The link table: one row per followed anchor of each fetch, with its absolute url and its text."""
 
     def anchors(page: Page) -> dict[str, Column]:
-        def as_link(anchor: Column) -> Column:
-            return F.struct(target_of(page, anchor).alias("url"), page.text(anchor).alias("anchor_text"))
-
-        return {"links": F.filter(F.transform(page.all("a"), as_link), lambda link: F.isnotnull(link["url"]))}
-
-    fetches = once_per_fetch(extract(pages, anchors)).withColumn("page_host", urls.host("url"))
-    links = fetches.select("fetch_id", "page_host", F.posexplode("links").alias("position", "link"))
-    same_host = urls.host("link.url") == F.col("page_host")
-    return links.select("fetch_id", "position", "link.*", same_host.alias("same_host"))
+        return {"anchors": F.filter(page.all(["a"], "@href", "text"), lambda anchor: urls.is_followed(anchor["@href"]))}
+
+    # Hrefs are resolved after the shuffle that drops repeats, because they are shorter than their urls.
+    fetches = once_per_fetch(extract(pages, anchors))
+    located = fetches.withColumns({"page_origin": urls.origin("url"), "page_host": urls.host("url")})
+    listed = located.select("*", F.posexplode("anchors").alias("position", "anchor"))
+    return listed.withColumn("url", urls.resolve(F.col("page_origin"), F.col("anchor.@href"))).select(
+        "fetch_id",
+        "position",
+        "url",
+        F.col("anchor.text").alias("anchor_text"),
+        (urls.host("url") == F.col("page_host")).alias("same_host"),
+    )
 
 
 def category_links(pages: DataFrame, selectors: Selectors | None = None) -> DataFrame:
@@ -102,10 +95,11 @@ def featured_products(pages: DataFrame, selectors: Selectors | None = None) -> D
 
     def showcased(page: Page) -> dict[str, Column]:
         def named(link: Column) -> Column:
-            name = F.coalesce(let(page.text(link["anchor"]), non_empty), F.lit(UNNAMED_FEATURED_PRODUCT))
+            name = F.coalesce(non_empty(link["text"]), F.lit(UNNAMED_FEATURED_PRODUCT))
             return F.struct(link["url"].alias("url"), name.alias("name"))
 
-        return {"featured": F.transform(field_links(page, "featured_products", urls.is_featured), named)}
+        anchors = page.all(page.fields["featured_products"], "@href", "text")
+        return {"featured": F.transform(links_among(page, anchors, urls.is_featured), named)}
 
     return rows_per_fetch(extract_from(pages, "home", showcased, selectors=selectors), "featured")
 
@@ -113,7 +107,7 @@ def featured_products(pages: DataFrame, selectors: Selectors | None = None) -> D
 def start_urls(sites: DataFrame) -> DataFrame:
     """Where each shop's crawl begins: its base url, then its start paths made absolute, each url once."""
     base = F.col("base_url")
-    paths = F.transform(F.coalesce("start_paths", F.array()), lambda path: urls.link_target(base, path))
+    paths = F.transform(F.coalesce("start_paths", F.array()), lambda path: urls.link_target(urls.origin(base), path))
     starts = F.posexplode(F.array_distinct(F.concat(F.array(base), present(paths)))).alias("position", "url")
     return sites.select("site_id", starts).select("site_id", "url", "position")
 

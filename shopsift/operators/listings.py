@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsift.functions import urls
-from shopsift.functions.arrays import first_filled, first_present, let
+from shopsift.functions.arrays import first_filled, first_result, first_where, let
 from shopsift.functions.numbers import first_integer
-from shopsift.functions.text import longer_than, or_empty
-from shopsift.operators.links import field_links
-from shopsift.operators.page import Page, extract_from, once_per_fetch
+from shopsift.functions.text import first_longer_than, or_empty
+from shopsift.operators.links import urls_of
+from shopsift.operators.page import Page, extract_from, inside, once_per_fetch
 from shopsift.sources.selector_config import Selectors
 
 # Breadcrumb entries that name no category.
@@ -19,52 +19,53 @@ BREADCRUMB_FILLERS = ("", "Home", "Trang chủ", ">")
 
 def listed_products(page: Page) -> dict[str, Column]:
     """``links``: the product urls in order, each once."""
-    return {"links": F.array_distinct(field_links(page, "product_links", urls.is_product)["url"])}
+    return {"links": F.filter(F.array_distinct(urls_of(page, page.fields["product_links"])), urls.is_product)}
 
 
 def pagination(page: Page) -> dict[str, Column]:
-    """``pagination``: a struct of ``has_next``, ``next_url``, ``current_page`` and ``max_page``.
+    """``has_next``, ``current_page`` and ``max_page``.
 
     Another page follows if there is a next link, or if the highlighted page number is not the greatest.
     """
 
-    def as_number(link: Column) -> Column:
-        number = F.regexp_extract(page.text(link), r"\A[0-9]+\z", 0).try_cast("double")
-        return F.struct(number.alias("number"), page.attribute(link, "class").contains("active").alias("is_active"))
+    def numbers_of(anchors: Column) -> Column:
+        return F.filter(anchors["text"], lambda text: text.rlike(r"\A[0-9]+\z")).cast("array<double>")
+
+    pager = page.all(page.fields["page_numbers"], "text", "@class")
+    highlighted = F.filter(pager, lambda anchor: anchor["@class"].contains("active"))
+    current, greatest = F.try_element_at(numbers_of(highlighted), F.lit(-1)), F.array_max(numbers_of(pager))
+    return {
+        "has_next": (F.size(_next_hrefs(page)) > 0) | ((current > 0) & (current < greatest)).eqNullSafe(True),
+        "current_page": current.try_cast("int"),
+        "max_page": greatest.try_cast("int"),
+    }
+
+
+def next_page_url(page: Page) -> dict[str, Column]:
+    """``next_url``: where the first next link leads that a crawl would follow."""
+    href = first_where(_next_hrefs(page), urls.is_followed)
+    return {"next_url": let(href, lambda followed: urls.resolve(page.origin, followed))}
 
-    def summarise(found: Column) -> Column:
-        active = F.filter(found["numbers"], lambda link: link["is_active"] & F.isnotnull(link["number"]))
-        current = F.try_element_at(active, F.lit(-1))["number"]
-        greatest = F.array_max(found["numbers"]["number"])
-        has_next = (F.size(found["hrefs"]) > 0) | F.coalesce((current > 0) & (current < greatest), F.lit(False))
-        return F.struct(
-            has_next.alias("has_next"),
-            first_present(F.transform(found["hrefs"], lambda href: urls.link_target(page.url, href))).alias("next_url"),
-            current.try_cast("int").alias("current_page"),
-            greatest.try_cast("int").alias("max_page"),
-        )
 
-    hrefs = F.transform(page.first_of_each("next_page"), lambda link: page.attribute(link, "href"))
-    usable = F.filter(hrefs, lambda href: ~href.isin("", "#"))
-    numbers = F.transform(F.flatten(page.all_of_each(page.fields["page_numbers"])), as_number)
-    return {"pagination": let(F.struct(usable.alias("hrefs"), numbers.alias("numbers")), summarise)}
+def _next_hrefs(page: Page) -> Column:
+    return F.filter(page.values(page.fields["next_page"], "@href"), lambda href: ~href.isin("", "#"))
 
 
 def advertised_count(page: Page) -> dict[str, Column]:
     """``product_count``: how many products the page says the category has."""
-    return {"product_count": page.first_text("product_count", first_integer)}
+    return {"product_count": first_result(page.texts("product_count"), first_integer)}
 
 
 def heading(page: Page) -> dict[str, Column]:
     """``title`` and ``breadcrumb``. Nested breadcrumb entries repeat their text."""
 
     def trail(container: Column) -> Column:
-        texts = F.transform(page.inside(container, "li", "a", "span"), page.text)
-        return F.filter(texts, lambda text: ~text.isin(*BREADCRUMB_FILLERS))
+        return F.filter(container["inner"]["text"], lambda text: ~text.isin(*BREADCRUMB_FILLERS))
 
+    containers = page.firsts(page.fields["breadcrumb"], inner=inside("li, a, span", "text"))
     return {
-        "title": or_empty(page.first_text("title", lambda text: longer_than(text, 2))),
-        "breadcrumb": first_filled(F.transform(page.first_of_each("breadcrumb"), trail)),
+        "title": or_empty(first_longer_than(page.texts("title"), 2)),
+        "breadcrumb": first_filled(F.transform(containers, trail)),
     }
 
 
@@ -77,9 +78,9 @@ def product_links(pages: DataFrame, selectors: Selectors | None = None) -> DataF
 
 
 def listing_pagination(pages: DataFrame, selectors: Selectors | None = None) -> DataFrame:
-    """One row per listing fetch with its :func:`pagination`."""
-    listings = once_per_fetch(extract_from(pages, "listing", pagination, selectors=selectors))
-    return listings.select("fetch_id", "pagination.*")
+    """One row per listing fetch with its :func:`pagination` and the url of the next page."""
+    listings = once_per_fetch(extract_from(pages, "listing", pagination, next_page_url, selectors=selectors))
+    return listings.select("fetch_id", "has_next", "next_url", "current_page", "max_page")
 
 
 def category_info(pages: DataFrame, selectors: Selectors | None = None) -> DataFrame:

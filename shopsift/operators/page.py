@@ -1,8 +1,7 @@
-"""Extraction from pages, written as Spark expressions over each page's element array.
+"""Extraction from pages. An extractor asks a :class:`Page` for elements and turns them into columns.
 
-A page stays one row from the scan to its extracted values, so extraction needs no shuffle and works on
-streams as it does on tables. :class:`Page` notes which tags, classes and attributes the expressions ask
-for, and only those leave the Python worker.
+A page stays one row from the scan to its extracted values, and is parsed once for all extractors. So extraction
+shuffles no markup, and works on streams as it does on tables.
 """
 
 from __future__ import annotations
@@ -12,115 +11,63 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsift.functions import css
-from shopsift.functions.arrays import first_present, present, stretch
-from shopsift.functions.text import strip
-from shopsift.operators.markup import Vocabulary, element_tree
+from shopsift.functions import urls
+from shopsift.markup import css
+from shopsift.markup.picks import Pick, pick_elements
 from shopsift.sources.selector_config import Selectors, standard_selectors
 
 Fields = Mapping[str, Sequence[str]]
 
-_TREE = "_tree"
-_ELEMENTS = f"{_TREE}.elements"
-
 
 class Page:
-    """Builds expressions about the page in the current row. ``fields`` maps field names to selector lists."""
-
-    def __init__(self, fields: Fields | None = None) -> None:
-        self.fields = fields or {}
-        self.url = F.col("url")
-        self.html = F.col("html")
-        self._elements = F.col(_ELEMENTS)
-        self._fragments = F.col(f"{_TREE}.fragments")
-        self._compounds: set[css.Compound] = set()
-        self._attributes: set[str] = set()
-        self._everything = False
-
-    def elements(self, attributes: Sequence[str] = ()) -> Column:
-        """All elements in document order, with at least these attributes."""
-        self._everything = True
-        self._attributes.update(attributes)
-        return self._elements
-
-    def all(self, selector: str) -> Column:
-        """The elements that a selector matches, in document order."""
-        return F.expr(self._matches_sql(selector))
-
-    def first(self, selector: str) -> Column:
-        """The first element that a selector matches, or null."""
-        return F.get(self.all(selector), 0)
-
-    def all_of_each(self, selectors: Sequence[str]) -> Column:
-        """One array of matches per selector."""
-        matches = ", ".join(map(self._matches_sql, selectors))
-        return F.expr(f"array({matches})" if selectors else f"array_repeat({_ELEMENTS}, 0)")
-
-    def first_of_each(self, field: str) -> Column:
-        """The first match of each of a field's selectors that matches at all."""
-        return present(F.transform(self.all_of_each(self.fields[field]), lambda matches: F.get(matches, 0)))
-
-    def first_value(self, field: str, value_of: Callable[[Column], Column]) -> Column:
-        """Try a field's selectors in order, each on its first element only, until one gives a value."""
-        return first_present(F.transform(self.first_of_each(field), value_of))
-
-    def first_text(self, field: str, value_of: Callable[[Column], Column]) -> Column:
-        """Like :meth:`first_value`, with the value read from the element's text."""
-        return first_present(F.transform(F.transform(self.first_of_each(field), self.text), value_of))
-
-    def inside(self, element: Column, *tags: str) -> Column:
-        """The elements with one of the tags at any depth inside an element."""
-        self._compounds.update(css.Compound(tag, (), ()) for tag in tags)
-        descendants = stretch(self._elements, element["pre"] + 1, element["descendants"])
-        return F.filter(descendants, lambda descendant: descendant["tag"].isin(*tags))
-
-    def attribute(self, element: Column, name: str) -> Column:
-        """An attribute with entities decoded: '' if it has no value, null if it is absent."""
-        self._attributes.add(name)
-        return element["attributes"][name]
-
-    def text(self, element: Column) -> Column:
-        """The element's text fragments, each stripped, joined with nothing."""
-        return F.array_join(F.transform(self._fragments_of(element), strip), "")
-
-    def raw_text(self, element: Column) -> Column:
-        """The element's text fragments joined as they are."""
-        return F.array_join(self._fragments_of(element), "")
-
-    def outer_html(self, element: Column) -> Column:
-        """The element with its content, spelled as on the page."""
-        return F.substr(F.make_valid_utf8(self.html), element["start"] + 1, element["length"])
-
-    def vocabulary(self) -> Vocabulary:
-        """What the expressions built so far need. An element cannot match a compound without its rarest part."""
-        classless = [compound for compound in self._compounds if not compound.classes]
-        tested = {test.name for compound in self._compounds for test in compound.attributes}
-        return Vocabulary(
-            tags=frozenset(compound.tag for compound in classless if compound.tag),
-            classes=frozenset(compound.classes[0] for compound in self._compounds if compound.classes),
-            marks=frozenset(compound.attributes[0].name for compound in classless if not compound.tag),
-            attributes=frozenset(self._attributes | tested),
-            everything=self._everything,
-        )
-
-    def _matches_sql(self, selector: str) -> str:
-        self._compounds.update(*css.chains(selector))
-        return css.matches_sql(selector, _ELEMENTS)
-
-    def _fragments_of(self, element: Column) -> Column:
-        return stretch(self._fragments, element["first_fragment"], element["fragments"])
+    """The page in the current row. ``fields`` maps field names to the selectors that are configured for them.
+
+    Elements are structs of the properties asked for, which :class:`~shopsift.markup.picks.Pick` lists.
+    """
+
+    def __init__(self, html: Column, fields: Fields, answers: str) -> None:
+        self.html, self.fields, self.answers = html, fields, answers
+        self.url, self.origin = F.col("url"), F.col("_origin")
+        self.picks: dict[str, Pick] = {}
+
+    def all(self, selectors: Sequence[str], *properties: str, inner: Pick | None = None) -> Column:
+        """The matches of each selector in turn, in document order."""
+        return F.col(self._ask(Pick(list(map(css.chains, selectors)), properties, inner=inner)))
+
+    def firsts(self, selectors: Sequence[str], *properties: str, inner: Pick | None = None) -> Column:
+        """The first match of each selector that matches at all."""
+        return F.col(self._ask(Pick(list(map(css.chains, selectors)), properties, 1, inner)))
+
+    def values(self, selectors: Sequence[str], name: str) -> Column:
+        """One property of the :meth:`firsts`."""
+        return F.col(f"{self._ask(Pick(list(map(css.chains, selectors)), [name], 1))}.`{name}`")
+
+    def texts(self, field: str) -> Column:
+        """The candidates for a field in trial order: the text of each of its selectors' first match."""
+        return self.values(self.fields[field], "text")
+
+    def elements(self, *properties: str) -> Column:
+        """All elements in document order."""
+        return F.col(self._ask(Pick([css.EVERY_ELEMENT], properties)))
+
+    def _ask(self, pick: Pick) -> str:
+        name = f"pick_{len(self.picks)}"
+        self.picks[name] = pick
+        return f"{self.answers}.{name}"
 
 
 Extractor = Callable[[Page], dict[str, Column]]
 
 
+def inside(selector: str, *properties: str, first: int | None = None) -> Pick:
+    """For the ``inner`` field of an element: all matches inside it, or the ``first`` few."""
+    return Pick([css.chains(selector)], properties, first)
+
+
 def parse(pages: DataFrame, *extractors: Extractor, fields: Fields | None = None) -> DataFrame:
-    """Replace ``html`` by the extractors' columns, parsing each page once for all of them."""
-    page = Page(fields)
-    columns = {name: column for extractor in extractors for name, column in extractor(page).items()}
-    parsed = pages.withColumn(_TREE, element_tree(page.html, page.vocabulary()))
-    kept = [name for name in pages.columns if name != "html" and name not in columns]
-    return parsed.select(*kept, *[column.alias(name) for name, column in columns.items()])
+    """Replace ``html`` by the extractors' columns, in rows that also have a ``url``."""
+    page = Page(F.col("html"), fields or {}, "_answers")
+    return _answered(pages, [page], _columns(page, extractors))
 
 
 def extract(pages: DataFrame, *extractors: Extractor, fields: Fields | None = None) -> DataFrame:
@@ -136,6 +83,30 @@ def extract_from(
     return extract(pages.where(F.col("page_type") == page_type), *extractors, fields=fields)
 
 
+def extract_by_type(
+    pages: DataFrame, extractors: Mapping[str, Sequence[Extractor]], selectors: Selectors | None = None
+) -> DataFrame:
+    """:func:`extract_from` for several page types in one scan. A column is null for the types that lack it."""
+    selectors = selectors or standard_selectors()
+    asked: list[Page] = []
+    cases: dict[str, Column] = {}
+    for page_type, its_extractors in extractors.items():
+        applies = F.col("page_type") == page_type
+        asked.append(Page(F.when(applies, F.col("html")), selectors.get(page_type, {}), f"_answers_{len(asked)}"))
+        for name, column in _columns(asked[-1], its_extractors).items():
+            cases[name] = cases[name].when(applies, column) if name in cases else F.when(applies, column)
+    return _answered(spread(pages.where(F.col("page_type").isin(*extractors))), asked, cases)
+
+
+def _columns(page: Page, extractors: Sequence[Extractor]) -> dict[str, Column]:
+    return {name: column for extractor in extractors for name, column in extractor(page).items()}
+
+
+def _answered(pages: DataFrame, asked: Sequence[Page], columns: dict[str, Column]) -> DataFrame:
+    helpers = {"_origin": urls.origin("url"), **{page.answers: pick_elements(page.html, page.picks) for page in asked}}
+    return pages.withColumns(helpers).withColumns(columns).drop("html", *helpers)
+
+
 def once_per_fetch(extracted: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a fetch. Doing so after extraction keeps page bodies out of the shuffle."""
     return extracted.dropDuplicates(["fetch_id"])

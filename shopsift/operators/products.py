@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsift.functions import numbers, urls
-from shopsift.functions.arrays import first_filled, first_present, let, present
+from shopsift.functions.arrays import first_filled, first_result, first_where, let, present
 from shopsift.functions.products import code_in_assignment, code_in_json, content_hash
-from shopsift.functions.text import longer_than, non_empty, or_empty, strip
-from shopsift.operators.page import Extractor, Page, extract_from, once_per_fetch
+from shopsift.functions.text import first_longer_than, longer_than, non_empty, or_empty, strip
+from shopsift.operators.page import Extractor, Page, extract_from, inside, once_per_fetch
 from shopsift.sources.selector_config import Selectors
 
 RECORD_COLUMNS = (
@@ -22,74 +22,75 @@ RECORD_COLUMNS = (
 ).split()
 
 
-def _text_over(page: Page, field: str, characters: int) -> Column:
-    return page.first_text(field, lambda text: longer_than(text, characters))
-
-
 def name(page: Page) -> dict[str, Column]:
     """``name``, which is '' on a page that shows no product."""
-    return {"name": or_empty(_text_over(page, "name", 3))}
+    return {"name": or_empty(first_longer_than(page.texts("name"), 3))}
 
 
 def identity(page: Page) -> dict[str, Column]:
     """``brand``, ``canonical_url``, ``slug``, ``meta_title`` and ``meta_desc``."""
 
     def brand_of(element: Column) -> Column:
-        declared = strip(non_empty(page.attribute(element, "data-brand")))
-        return F.coalesce(declared, let(page.text(element), lambda text: longer_than(text, 1)))
+        return F.coalesce(strip(non_empty(element["@data-brand"])), longer_than(element["text"], 1))
 
-    canonical = page.attribute(page.first("link[rel='canonical']"), "href")
-    contents = F.transform(page.all("meta[name='description']"), lambda meta: or_empty(page.attribute(meta, "content")))
+    canonical = F.get(page.values(["link[rel='canonical']"], "@href"), 0)
     return {
-        "brand": or_empty(page.first_value("brand", brand_of)),
-        "canonical_url": F.coalesce(let(canonical, non_empty), page.url),
+        "brand": or_empty(first_result(page.firsts(page.fields["brand"], "@data-brand", "text"), brand_of)),
+        "canonical_url": F.coalesce(non_empty(canonical), page.url),
         "slug": urls.slug(page.url),
-        "meta_title": F.get(F.transform(F.slice(page.all("title"), 1, 1), page.text), 0),
-        "meta_desc": F.get(contents, 0),
+        "meta_title": F.get(page.values(["title"], "text"), 0),
+        "meta_desc": F.get(F.transform(page.values(["meta[name='description']"], "@content"), or_empty), 0),
     }
 
 
 def pricing(page: Page) -> dict[str, Column]:
     """``price_regular``, ``price_promo``, ``price_old`` and ``discount_percent``."""
-    prices = {field: page.first_text(field, numbers.parse_price) for field in ("price_regular", "price_promo", "price_old")}
-    return {**prices, "discount_percent": page.first_text("discount_percent", numbers.parse_percentage)}
+    readers = dict.fromkeys(("price_regular", "price_promo", "price_old"), numbers.parse_price)
+    readers["discount_percent"] = numbers.parse_percentage
+    return {field: first_result(page.texts(field), read) for field, read in readers.items()}
 
 
 def code(page: Page) -> dict[str, Column]:
     """``code``: a struct of ``product_code`` and its ``origin``, which is json_ld, pattern, meta or none."""
 
-    def found_in(origin: str, value: Column) -> Column:
+    def found_in(origin: str, candidates: Column) -> Column:
         labelled = F.lit(origin).alias("origin")
-        return let(value, lambda found: F.when(F.isnotnull(found), F.struct(found.alias("product_code"), labelled)))
+        return F.get(F.transform(present(candidates), lambda found: F.struct(found.alias("product_code"), labelled)), 0)
 
-    scripts = F.transform(page.all("script[type='application/ld+json']"), page.raw_text)
-    in_meta = page.first_value("product_code", lambda meta: strip(non_empty(page.attribute(meta, "content"))))
+    scripts = page.all(["script[type='application/ld+json']"], "raw_text")["raw_text"]
+    contents = page.values(page.fields["product_code"], "@content")
     return {
         "code": F.coalesce(
-            found_in("json_ld", first_present(F.transform(scripts, code_in_json))),
-            found_in("pattern", let(code_in_assignment(page.html), non_empty)),
-            found_in("meta", in_meta),
-            found_in("none", F.lit("")),
+            found_in("json_ld", F.transform(scripts, code_in_json)),
+            found_in("pattern", F.array_remove(F.array(code_in_assignment(page.html)), "")),
+            found_in("meta", F.transform(F.array_remove(contents, ""), strip)),
+            F.struct(F.lit("").alias("product_code"), F.lit("none").alias("origin")),
         )
     }
 
 
 def texts(page: Page) -> dict[str, Column]:
     """The descriptions, ``availability``, ``warranty_info`` and ``shipping_info``."""
-    full = page.first_value("full_desc", lambda element: F.when(element["length"] > 20, element))
+    sections = page.firsts(page.fields["full_desc"], "outer_html", "text")
+    full = first_where(sections, lambda section: F.length(section["outer_html"]) > 20)
     return {
-        "short_desc": _text_over(page, "short_desc", 10),
-        "full_desc_html": let(full, page.outer_html),
-        "full_desc_text": let(full, page.text),
-        "availability": or_empty(_text_over(page, "availability", 0)),
-        "warranty_info": or_empty(_text_over(page, "warranty_info", 5)),
-        "shipping_info": or_empty(_text_over(page, "shipping_info", 5)),
+        **short_description(page),
+        "full_desc_html": full["outer_html"],
+        "full_desc_text": full["text"],
+        "availability": or_empty(first_longer_than(page.texts("availability"), 0)),
+        "warranty_info": or_empty(first_longer_than(page.texts("warranty_info"), 5)),
+        "shipping_info": or_empty(first_longer_than(page.texts("shipping_info"), 5)),
     }
 
 
+def short_description(page: Page) -> dict[str, Column]:
+    """``short_desc`` alone."""
+    return {"short_desc": first_longer_than(page.texts("short_desc"), 10)}
+
+
 def rating(page: Page) -> dict[str, Column]:
     """``rating_avg`` and ``review_count``. The first selector that matches decides, even with no text."""
-    text = page.first_value("rating", page.text)
+    text = F.get(page.texts("rating"), 0)
     return {"rating_avg": numbers.parse_rating(text), "review_count": numbers.parse_review_count(text)}
 
 
@@ -99,47 +100,49 @@ def specifications(page: Page) -> dict[str, Column]:
     An item's pair is its first two table cells, or else its text split at the first colon.
     """
 
-    def as_pair(sides: Column) -> Column:
-        key, value = F.get(sides, 0), F.get(sides, 1)
-        pair = F.struct(key.alias("spec_key"), value.alias("spec_value"), F.lit("").alias("spec_group"))
-        return F.when((key != "") & (value != ""), pair)
+    def with_pair(item: Column) -> Column:
+        cells, halves = item["inner"]["text"], F.transform(F.split(item["text"], ":", 2), strip)
+        return item.withField("pair", F.when(is_pair(cells), cells).otherwise(halves))
 
-    def read_item(item: Column) -> Column:
-        cells = F.transform(F.slice(page.inside(item, "td", "th"), 1, 2), page.text)
-        halves = F.transform(F.split(page.text(item), ":", 2), strip)
-        return F.struct(item["pre"].alias("pre"), F.coalesce(let(cells, as_pair), let(halves, as_pair)).alias("pair"))
+    def is_pair(sides: Column) -> Column:
+        return F.size(F.array_remove(sides, "")) == 2
 
-    def pairs_within(container: Column, items: Column) -> Column:
-        last = container["pre"] + container["descendants"]
-        return present(F.filter(items, lambda item: item["pre"].between(container["pre"], last))["pair"])
+    def pairs_within(container: Column) -> Column:
+        held = F.filter(items, lambda item: (item["pre"] - container["pre"]).between(0, container["descendants"]))
+        return F.filter(F.transform(held, with_pair), lambda item: is_pair(item["pair"]))
 
-    def choose(item_lists: Column) -> Column:
-        per_container = F.transform(
-            page.first_of_each("specifications"),
-            lambda container: F.transform(item_lists, lambda items: pairs_within(container, items)),
-        )
-        return first_filled(F.flatten(per_container))
+    def as_specification(pair: Column) -> Column:
+        return F.struct(pair[0].alias("spec_key"), pair[1].alias("spec_value"), F.lit("").alias("spec_group"))
 
-    read = F.transform(page.all_of_each(page.fields["specs_kv"]), lambda items: F.transform(items, read_item))
-    return {"specifications": let(read, choose)}
+    items = page.all(page.fields["specs_kv"], "selector_no", "pre", "text", inner=inside("td, th", "text", first=2))
+    containers = page.firsts(page.fields["specifications"], "pre", "descendants")
+    chosen = _of_first_selector(first_filled(F.transform(containers, pairs_within)))
+    return {"specifications": F.transform(chosen["pair"], as_specification)}
 
 
 def images(page: Page) -> dict[str, Column]:
     """``images``: those of the first selector that finds one with a source. Sourceless ones keep their place."""
 
-    def as_image(element: Column, position: Column) -> Column:
-        source = F.coalesce(non_empty(page.attribute(element, "src")), non_empty(page.attribute(element, "data-src")))
+    def source(image: Column) -> Column:
+        return F.coalesce(non_empty(image["@src"]), image["@data-src"])
+
+    def as_image(image: Column) -> Column:
         return F.struct(
-            let(source, lambda url: urls.resolve(page.url, url)).alias("image_url"),
-            or_empty(page.attribute(element, "alt")).alias("alt"),
-            position.alias("position"),
-            (position == 0).alias("is_primary"),
+            let(source(image), lambda url: urls.resolve(page.origin, url)).alias("image_url"),
+            or_empty(image["@alt"]).alias("alt"),
+            image["match_no"].alias("position"),
+            (image["match_no"] == 0).alias("is_primary"),
         )
 
-    def gallery(elements: Column) -> Column:
-        return F.filter(F.transform(elements, as_image), lambda image: F.isnotnull(image["image_url"]))
+    found = page.all(page.fields["gallery_images"], "selector_no", "match_no", "@src", "@data-src", "@alt")
+    return {"images": F.transform(_of_first_selector(F.filter(found, lambda image: source(image) != "")), as_image)}
 
-    return {"images": first_filled(F.transform(page.all_of_each(page.fields["gallery_images"]), gallery))}
+
+def _of_first_selector(elements: Column) -> Column:
+    return let(elements, lambda found: F.filter(found, lambda one: one["selector_no"] == found[0]["selector_no"]))
+
+
+RECORD_EXTRACTORS = (name, identity, code, pricing, texts, rating, specifications, images)
 
 
 def product_fields(pages: DataFrame, *extractors: Extractor, selectors: Selectors | None = None) -> DataFrame:
@@ -149,10 +152,17 @@ def product_fields(pages: DataFrame, *extractors: Extractor, selectors: Selector
 
 def read_product_pages(pages: DataFrame, selectors: Selectors | None = None) -> DataFrame:
     """Every delivered product page as a full record with its run. Repeats and nameless pages are still in it."""
-    extractors = (name, identity, code, pricing, texts, rating, specifications, images)
-    fields = extract_from(pages, "product", *extractors, selectors=selectors)
-    derived = {"product_code": F.col("code.product_code"), "hash_content": content_hash(), "crawled_at": F.col("fetched_at")}
-    return fields.withColumns(derived).select("site_id", "session_id", "fetched_at", *RECORD_COLUMNS)
+    return as_records(extract_from(pages, "product", *RECORD_EXTRACTORS, selectors=selectors))
+
+
+def as_records(extracted: DataFrame) -> DataFrame:
+    """Product pages that have the columns of ``RECORD_EXTRACTORS``, as records with their run."""
+    derived = {
+        "product_code": F.col("code.product_code"),
+        "hash_content": content_hash(),
+        "crawled_at": F.col("fetched_at"),
+    }
+    return extracted.withColumns(derived).select("site_id", "session_id", "fetched_at", *RECORD_COLUMNS)
 
 
 def shows_product() -> Column:

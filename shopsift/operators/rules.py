@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsift.functions import css
-from shopsift.functions.arrays import first_per, let
-from shopsift.operators.page import Page, extract, once_per_fetch
+from shopsift.markup import css
+from shopsift.operators.page import Extractor, Page, extract_by_type, once_per_fetch
 from shopsift.sources.selector_config import Selectors
 
 # Rules are configuration and become part of the query plan, so there cannot be arbitrarily many.
@@ -23,14 +23,16 @@ def check_rules(rules: DataFrame) -> DataFrame:
     order = (F.asc_nulls_last("priority"), "rule_id")
     is_repeat = F.row_number().over(Window.partitionBy(*_FIELD, "selector").orderBy(*order)) > 1
     verdict = F.when(~css.is_supported(F.col("selector")), "unsupported").when(is_repeat, "repeat").otherwise("ok")
-    judged = rules.repartition(*_FIELD).withColumn("verdict", verdict)
+    judged = rules.repartition("page_type").withColumn("verdict", verdict)
     rank_no = F.row_number().over(Window.partitionBy(*_FIELD, "verdict").orderBy(*order)) - 1
     return judged.select("rule_id", *_FIELD, "selector", "verdict", F.when(_is_ok(), rank_no).alias("rank_no"))
 
 
-def usable_rules(checked: DataFrame) -> list[Row]:
-    """The ok rules of :func:`check_rules`, each field's together and in trial order."""
-    usable = checked.where(_is_ok()).orderBy("page_type", "rule_set", "field_name", "rank_no").take(MAX_RULES + 1)
+def usable_rules(checked: DataFrame) -> pa.Table:
+    """The ok rules of :func:`check_rules` in trial order, each with its ``selector_no`` within its page type."""
+    in_page_type = Window.partitionBy("page_type").orderBy("rule_set", "field_name", "rank_no")
+    numbered = checked.where(_is_ok()).withColumn("selector_no", F.row_number().over(in_page_type) - 1)
+    usable = numbered.orderBy("page_type", "selector_no").limit(MAX_RULES + 1).toArrow()
     if len(usable) > MAX_RULES:
         raise ValueError(f"more than {MAX_RULES} rules; apply the rule sets one at a time")
     return usable
@@ -39,43 +41,26 @@ def usable_rules(checked: DataFrame) -> list[Row]:
 def rule_sets(checked: DataFrame) -> dict[str, Selectors]:
     """Each rule set's ok rules as a selector configuration."""
     configurations: dict[str, Selectors] = {}
-    for rule in usable_rules(checked):
-        fields = configurations.setdefault(rule.rule_set, {}).setdefault(rule.page_type, {})
-        fields.setdefault(rule.field_name, []).append(rule.selector)
+    for rule in usable_rules(checked).to_pylist():
+        fields = configurations.setdefault(rule["rule_set"], {}).setdefault(rule["page_type"], {})
+        fields.setdefault(rule["field_name"], []).append(rule["selector"])
     return configurations
 
 
 def match_selectors(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per fetch, ok rule of its page type, and element that the rule matches."""
 
-    def matches(page: Page) -> dict[str, Column]:
-        def describe(hit: Column) -> Column:
-            return F.transform(
-                hit["elements"],
-                lambda element, match_no: F.struct(
-                    hit["rule_id"].alias("rule_id"),
-                    match_no.alias("match_no"),
-                    element["tag"].alias("tag"),
-                    page.text(element).alias("text"),
-                ),
-            )
+    def every_match(page: Page, selectors: list[str]) -> Column:
+        return page.all(selectors, "selector_no", "match_no", "tag", "text")
 
-        return {"matches": F.flatten(F.transform(_hits(page, usable), describe))}
-
-    usable = usable_rules(check_rules(rules))
-    return once_per_fetch(extract(_ruled(pages, usable), matches)).select("fetch_id", F.inline("matches"))
+    return _hits(pages, rules, every_match).select("fetch_id", "rule_id", "match_no", "tag", "text")
 
 
 def first_match_fields(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Each fetch's field values. The first rule of a field whose first element has any text wins."""
-
-    def winners(page: Page) -> dict[str, Column]:
-        return {"winners": _winners(page, _hits(page, usable))}
-
-    usable = usable_rules(check_rules(rules))
-    won = once_per_fetch(extract(_ruled(pages, usable), winners)).select("fetch_id", F.inline("winners"))
-    named = won.join(rules.select("rule_id", "rule_set", "field_name"), "rule_id")
-    return named.select("fetch_id", "rule_set", "field_name", "rule_id", "field_value")
+    hits = _hits(pages, rules, lambda page, selectors: page.firsts(selectors, "selector_no", "text"))
+    winners = hits.withColumn("wins", _wins(F.col("text") != "")).where("wins")
+    return winners.select("fetch_id", "rule_set", "field_name", "rule_id", F.col("text").alias("field_value"))
 
 
 def selector_coverage(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -84,24 +69,19 @@ def selector_coverage(pages: DataFrame, rules: DataFrame) -> DataFrame:
     A rule that never matches is dead; one that matches but never wins is shadowed by an earlier one.
     """
 
-    def evidence(page: Page) -> dict[str, Column]:
-        def tally(hits: Column) -> Column:
-            matched = F.transform(hits, lambda hit: _tally(hit["rule_id"], F.size(hit["elements"]), False))
-            return F.concat(matched, F.transform(_winners(page, hits), lambda won: _tally(won["rule_id"], F.lit(0), True)))
-
-        return {"evidence": let(_hits(page, usable), tally)}
+    def evidence(page: Page, selectors: list[str]) -> Column:
+        firsts = page.firsts(selectors, "selector_no", "matches", "text")
+        return F.transform(firsts, lambda first: first.withField("has_text", first["text"] != "").dropFields("text"))
 
-    checked = check_rules(rules)
-    usable = usable_rules(checked)
-    tallies = once_per_fetch(extract(_ruled(pages, usable), evidence)).select("site_id", F.inline("evidence"))
-    per_rule = tallies.groupBy("rule_id").agg(
-        F.count_if(~F.col("is_win")).alias("pages_matched"),
+    hits = _hits(pages, rules, evidence).withColumn("wins", _wins(F.col("has_text")))
+    per_rule = hits.groupBy("rule_id").agg(
+        F.count("*").alias("pages_matched"),
         F.count_distinct("site_id").alias("sites_matched"),
-        F.sum("elements").alias("elements"),
-        F.count_if("is_win").alias("pages_won"),
+        F.sum("matches").alias("elements"),
+        F.count_if("wins").alias("pages_won"),
     )
     per_type = pages.groupBy("page_type").agg(F.count_distinct("fetch_id").alias("pages"))
-    covered = checked.where(_is_ok()).join(per_type, "page_type", "left").join(per_rule, "rule_id", "left")
+    covered = check_rules(rules).where(_is_ok()).join(per_type, "page_type", "left").join(per_rule, "rule_id", "left")
     return covered.select("rule_id", "pages", "pages_matched", "sites_matched", "elements", "pages_won").fillna(0)
 
 
@@ -109,35 +89,23 @@ def _is_ok() -> Column:
     return F.col("verdict") == "ok"
 
 
-def _ruled(pages: DataFrame, usable: list[Row]) -> DataFrame:
-    return pages.where(F.col("page_type").isin(sorted({rule.page_type for rule in usable})))
-
-
-def _hits(page: Page, usable: list[Row]) -> Column:
-    """The rules of the page's type that match, in trial order, as ``rule_id``, ``field_no`` and ``elements``."""
-    field_nos = {(rule.rule_set, rule.field_name): no for no, rule in enumerate(usable)}
-
-    def apply(rules: list[Row]) -> Column:
-        return F.arrays_zip(
-            F.lit([rule.rule_id for rule in rules]).cast("array<bigint>").alias("rule_id"),
-            F.lit([field_nos[rule.rule_set, rule.field_name] for rule in rules]).cast("array<int>").alias("field_no"),
-            page.all_of_each([rule.selector for rule in rules]).alias("elements"),
-        )
-
-    per_type = [
-        F.when(F.col("page_type") == page_type, apply(list(rules)))
-        for page_type, rules in groupby(usable, lambda rule: rule.page_type)
-    ]
-    return F.filter(F.coalesce(*per_type, apply([])), lambda hit: F.size(hit["elements"]) > 0)
-
+def _hits(pages: DataFrame, rules: DataFrame, ask: Callable[[Page, list[str]], Column]) -> DataFrame:
+    """One row per fetch and element that ``ask`` finds with the selectors of its page type, with the rule's columns."""
+    usable = usable_rules(check_rules(rules))
+    selectors: dict[str, list[str]] = {} if usable else {"product": []}
+    for rule in usable.to_pylist():
+        selectors.setdefault(rule["page_type"], []).append(rule["selector"])
 
-def _winners(page: Page, hits: Column) -> Column:
-    def with_text(hit: Column) -> Column:
-        text = page.text(F.get(hit["elements"], 0))
-        return F.struct(hit["field_no"].alias("field_no"), hit["rule_id"].alias("rule_id"), text.alias("field_value"))
+    def asking(page_type: str) -> list[Extractor]:
+        return [lambda page: {"hits": ask(page, selectors[page_type])}]
 
-    return first_per(F.filter(F.transform(hits, with_text), lambda hit: hit["field_value"] != ""), "field_no")
+    parsed = once_per_fetch(extract_by_type(pages, {page_type: asking(page_type) for page_type in selectors}))
+    hits = parsed.select("fetch_id", "site_id", "page_type", F.inline("hits"))
+    # There are at most MAX_RULES.
+    return hits.join(F.broadcast(pages.sparkSession.createDataFrame(usable)), ["page_type", "selector_no"])
 
 
-def _tally(rule_id: Column, elements: Column, is_win: bool) -> Column:
-    return F.struct(rule_id.alias("rule_id"), elements.alias("elements"), F.lit(is_win).alias("is_win"))
+def _wins(has_text: Column) -> Column:
+    """A window holds one fetch's rules for a field, and needs no shuffle after repeats were dropped."""
+    in_field = Window.partitionBy("fetch_id", "rule_set", "field_name")
+    return F.col("rank_no") == F.min(F.when(has_text, F.col("rank_no"))).over(in_field)

@@ -8,7 +8,7 @@ from importlib import resources
 import yaml
 from pyspark.sql import SparkSession
 
-from shopsift.functions import css
+from shopsift.markup import css
 from shopsift.sources import files
 
 Selectors = dict[str, dict[str, list[str]]]

@@ -6,7 +6,7 @@ import re
 from functools import cache
 from html.parser import HTMLParser
 
-from shopsift.operators.markup import BLOCKS, VOID
+from shopsift.markup.tree import BLOCKS, VOID
 
 
 class Node:

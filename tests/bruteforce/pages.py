@@ -8,7 +8,7 @@ import re
 from decimal import Decimal
 from functools import cache
 
-from shopsift.functions import css
+from shopsift.markup import css
 from shopsift.operators.links import MENU_LABELS
 from shopsift.sources.selector_config import BUILT_IN, standard_selectors
 from tests.bruteforce import first, grouped, newest, pick, urls
