@@ -10,6 +10,8 @@ from shopsift.functions.numbers import decimal_text
 from shopsift.functions.text import SPACE, any_of
 
 PRICE_COLUMNS = ("price_regular", "price_promo", "discount_percent")
+# What stands between the names in a category path.
+PATH_SEPARATOR = " > "
 
 # Keys of structured data that hold an article code, best first.
 JSON_CODE_KEYS = ("sku", "productID", "mpn")
@@ -45,7 +47,9 @@ def code_in_json(text: Column) -> Column:
 
 def code_in_assignment(html: Column) -> Column:
     """The first value assigned to one of the code variables anywhere in the markup, '' without one."""
-    assignment = rf"""(?i:{any_of(CODE_VARIABLES)})["']?{SPACE}*+[:=]{SPACE}*+["']?([\p{{L}}\p{{N}}_]+)"""
+    # Looking at the first letter before trying each name makes the scan of a whole page much faster.
+    variable = f"(?i:(?=[{''.join(sorted({name[0] for name in CODE_VARIABLES}))}]){any_of(CODE_VARIABLES)})"
+    assignment = rf"""{variable}["']?{SPACE}*+[:=]{SPACE}*+["']?([\p{{L}}\p{{N}}_]+)"""
     return F.regexp_extract(html, assignment, 1)
 
 

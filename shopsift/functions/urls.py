@@ -110,11 +110,13 @@ def link_target(page_origin: Column, href: Column) -> Column:
 
 def kept_query(url: Column | str) -> Column:
     """The query's 'key=value' pieces without the tracking ones, in order."""
+    kept = F.filter(F.split(query(url), "&"), lambda piece: piece.contains("=") & ~_key_of(piece).isin(TRACKING_KEYS))
+    return F.array_join(kept, "&")
 
-    def is_kept(piece: Column) -> Column:
-        return piece.contains("=") & ~F.lower(F.substring_index(piece, "=", 1)).isin(TRACKING_KEYS)
 
-    return F.array_join(F.filter(F.split(query(url), "&"), is_kept), "&")
+def tracking_keys(url: Column | str) -> Column:
+    """The distinct tracking keys in the query, in lower case."""
+    return F.array_intersect(F.transform(F.split(query(url), "&"), _key_of), F.lit(TRACKING_KEYS))
 
 
 def normalize(url: Column, base: str = DEFAULT_BASE) -> Column:
@@ -153,6 +155,10 @@ def matches_any(url: Column, patterns: Sequence[str]) -> Column:
     return url.rlike("|".join(f"(?:{pattern})" for pattern in patterns)) if patterns else F.lit(False)
 
 
+def _key_of(piece: Column) -> Column:
+    return F.lower(F.substring_index(piece, "=", 1))
+
+
 def _bare_path(url: Column | str) -> Column:
     """The path without the ';parameters' of its last segment."""
     return F.regexp_replace(path(url), r";[^/]*+\z", "")

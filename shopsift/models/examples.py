@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsift.functions.products import PATH_SEPARATOR
 from shopsift.functions.text import match_key, non_empty, words
 from shopsift.models.voting import fold_of
 from shopsift.operators.page import Page, extract, once_per_fetch
 
-PATH_SEPARATOR = " > "
 # Specifications are hashed to this many features, which bounds a product's row however many it has.
 SPEC_FEATURES = 1 << 14
 

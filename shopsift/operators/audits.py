@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopsift.functions.arrays import names_where
 from shopsift.functions.products import content_hash, selling_price
 from shopsift.operators import products
-from shopsift.operators.crawl import FETCH_ORDER, RUN, WALK, listed_urls
+from shopsift.operators.crawl import FETCH_ORDER, RUN, WALK, listed_urls, product_attempts
 from shopsift.operators.groups import latest, lookup
 from shopsift.operators.page import Extractor, extract_from, once_per_fetch
 from shopsift.operators.sequences import Sequences, following, numbered, previous
@@ -25,7 +25,7 @@ def listing_coverage(walked: DataFrame, parsed: DataFrame) -> DataFrame:
         F.count("*").alias("pages"),
         F.max_by("has_next", "page_no").alias("cut_short"),
     )
-    fetched = parsed.groupBy(*RUN, "url").agg(F.bool_or(products.shows_product()).alias("shows_product"))
+    fetched = product_attempts(parsed).groupBy(*RUN, "url").agg(F.bool_or("shows_product").alias("shows_product"))
     linked = walked.select(*WALK, F.explode("links").alias("url")).distinct()
     counts = (
         lookup(linked, fetched, [*RUN, "url"], "left")
@@ -119,7 +119,7 @@ def discount_audit(pages: DataFrame, tolerance: float = 1.0, selectors: Selector
 def change_detect(pages: DataFrame, stored: DataFrame, selectors: Selectors | None = None) -> DataFrame:
     """Each url's latest record against the stored product, by content hash: new, changed, unchanged or gone."""
     content = F.struct(*HASHED_FIELDS)
-    records = _latest_records(pages, HASHED_FIELDS, products.pricing, products.texts, selectors=selectors)
+    records = _latest_records(pages, HASHED_FIELDS, products.pricing, products.short_description, selectors=selectors)
     fresh = records.select("url", content.alias("new"), content_hash().alias("new_hash"))
     known = stored.select("url", content.alias("old"), F.col("hash_content").alias("old_hash"))
     verdict = (

@@ -5,17 +5,17 @@ A run is the fetches of one shop and session. All runs and categories are follow
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsift.functions import urls
-from shopsift.functions.arrays import present
 from shopsift.operators import links, listings, products, robots
 from shopsift.operators.groups import latest, lookup
-from shopsift.operators.page import extract_from
-from shopsift.operators.sequences import Sequences, numbered, total_before
+from shopsift.operators.page import extract_by_type
+from shopsift.operators.sequences import Sequences, total_before
 from shopsift.sources.scratch import materialize
 from shopsift.sources.selector_config import Selectors
 
@@ -44,66 +44,38 @@ class CrawlPolicy:
 
     def __init__(self, sites: DataFrame, robots_files: DataFrame, options: CrawlOptions = CrawlOptions()) -> None:
         self.options = options
-        shops = sites.select("site_id", "max_products", F.col("max_pages_per_category").alias("max_pages"))
-        if not options.ignore_robots:
-            shops = materialize(shops.join(robots.binding_rules(sites, robots_files), "site_id", "left"))
-        self._shops = shops
+        shops = sites if options.ignore_robots else materialize(robots.with_robots(sites, robots_files))
+        self._shops = shops.withColumnRenamed("max_pages_per_category", "max_pages")
 
     def judge(self, requests: DataFrame) -> DataFrame:
         """Add ``allowed``, ``max_products`` and ``max_pages`` to rows with a ``site_id`` and a ``url``."""
-        options, rules = self.options, F.col("rules")
-        allowed = F.lit(True) if options.ignore_robots else robots.allows(rules, robots.deciding_rule(F.col("url"), rules))
+        options = self.options
         verdicts = {
-            "allowed": allowed,
+            "allowed": F.lit(True) if options.ignore_robots else robots.allows(robots.deciding_rule(F.col("url"))),
             "max_products": F.coalesce(F.lit(options.max_products), "max_products", F.lit(DEFAULT_MAX_PRODUCTS)),
             "max_pages": F.coalesce(F.lit(options.max_pages), "max_pages", F.lit(DEFAULT_MAX_PAGES)),
         }
-        return lookup(requests, self._shops, "site_id", "left").withColumns(verdicts).drop("rules")
+        judged = lookup(requests, self._shops, "site_id", "left").withColumns(verdicts)
+        return judged.selectExpr(*requests.columns, *verdicts)
 
 
 def _within(number: Column, limit: str) -> Column:
     return (F.col(limit) <= 0) | (number <= F.col(limit))
 
 
-def read_home_pages(pages: DataFrame, policy: CrawlPolicy) -> DataFrame:
-    """The delivered home pages with the ``categories`` they link to and whether they are ``allowed``."""
-    homes = extract_from(pages, "home", links.named_categories, selectors=policy.options.selectors)
-    return materialize(policy.judge(homes).select(*RUN, *FETCH_ORDER, "categories", "allowed"))
+def read_pages(
+    pages: DataFrame, page_types: Sequence[str], selectors: Selectors | None = None, whole_records: bool = True
+) -> DataFrame:
+    """What a crawl needs of the delivered pages of these types, from one scan.
 
-
-def new_categories(homes: DataFrame, categories: DataFrame) -> DataFrame:
-    """Category rows for the linked urls that are not stored yet, each with the run that saw it first.
-
-    Their ids follow the stored ones in order of discovery, which is the order in which a crawl visits them.
+    Without ``whole_records`` a product page gives just its ``name``, which is enough to tell whether it parses.
     """
-    sightings = homes.where("allowed").select(*RUN, *FETCH_ORDER, F.inline("categories"))
-    earliest = sightings.groupBy("url").agg(F.min(F.struct(*FETCH_ORDER, *RUN, "name")).alias("first"))
-    unknown = earliest.select("url", "first.*").join(categories, "url", "left_anti")
-    last_id = F.coalesce(categories.agg(F.max("id")).scalar(), F.lit(0))
-    return numbered(unknown, [], ["fetched_at", "url"], "number").select(
-        *RUN,
-        (last_id + F.col("number")).alias("id"),
-        "name",
-        "url",
-        urls.normalize(F.col("url")).alias("canonical_url"),
-        urls.slug("url").alias("slug"),
-        F.lit(None).cast("bigint").alias("parent_id"),
-        F.col("name").alias("breadcrumb_path"),
-        F.lit(1).alias("level"),
-        F.lit(True).alias("is_active"),
-        F.col("fetched_at").alias("created_at"),
-        F.col("fetched_at").alias("updated_at"),
-    )
-
-
-def unusable_home_pages(homes: DataFrame, sites: DataFrame) -> DataFrame:
-    """The shops whose home pages gave no category, with the ``reason``: missing, blocked or unparsed."""
-    seen = homes.groupBy("site_id").agg(
-        F.bool_or("allowed").alias("allowed"), F.bool_or(F.col("allowed") & (F.size("categories") > 0)).alias("usable")
-    )
-    reason = F.when(F.isnull("allowed"), "missing").when(F.col("allowed"), "unparsed").otherwise("blocked")
-    failed = sites.join(seen, "site_id", "left").where(~F.col("usable").eqNullSafe(True))
-    return failed.select("site_id", F.col("base_url").alias("url"), reason.alias("reason"))
+    extractors = {
+        "home": [links.named_categories],
+        "listing": [listings.listed_products, listings.pagination, listings.advertised_count],
+        "product": products.RECORD_EXTRACTORS if whole_records else [products.name],
+    }
+    return extract_by_type(pages, {page_type: extractors[page_type] for page_type in page_types}, selectors)
 
 
 def active(categories: DataFrame) -> DataFrame:
@@ -111,35 +83,22 @@ def active(categories: DataFrame) -> DataFrame:
     return categories.where("is_active")
 
 
-def walk_listings(pages: DataFrame, categories: DataFrame, policy: CrawlPolicy) -> DataFrame:
-    """The listing pages that each run visits in each category, from page 1 on without gaps.
+def walk_listings(parsed: DataFrame, categories: DataFrame, policy: CrawlPolicy) -> DataFrame:
+    """The listing pages among :func:`read_pages` that each run visits in each category, from page 1 on.
 
     A walk ends before a page that is missing, forbidden or without products, and after one that has no
     next page or reaches the page limit. Rows have the page's ``links``, ``has_next`` and ``product_count``.
     """
-    usable = materialize(_usable_pages(pages, categories, policy))
-    page_no = F.col("page_no")
-    # Each page vouches for its own number and says whether the walk may go on to the following one.
-    marks = F.array(
-        F.struct(page_no, F.lit(True).alias("exists"), (page_no == 1).alias("is_led_to")),
-        F.struct((page_no + 1).alias("page_no"), F.lit(False).alias("exists"), F.col("has_next").alias("is_led_to")),
-    )
-    numbers = usable.select(*WALK, F.inline(marks)).groupBy(*WALK, "page_no")
-    barred = numbers.agg((F.bool_or("exists") & F.bool_or("is_led_to")).alias("is_open")).where(~F.col("is_open"))
-    ends = barred.groupBy(*WALK).agg(F.min("page_no").alias("end"))
-    return lookup(usable, ends, WALK).where(page_no < F.col("end")).drop("end")
-
-
-def _usable_pages(pages: DataFrame, categories: DataFrame, policy: CrawlPolicy) -> DataFrame:
-    extractors = (listings.listed_products, listings.pagination, listings.advertised_count)
-    parsed = extract_from(pages, "listing", *extractors, selectors=policy.options.selectors)
-    facts = parsed.select(*RUN, "url", *FETCH_ORDER, "links", "has_next", "product_count")
-    current = latest(facts, [*RUN, "url"], FETCH_ORDER).where(F.size("links") > 0)
+    facts = (*FETCH_ORDER, "links", "has_next", "product_count")
+    fetches = parsed.where(F.col("page_type") == "listing").select(*RUN, "url", *facts)
+    current = latest(fetches, [*RUN, "url"], FETCH_ORDER).where(F.size("links") > 0)
     placed = policy.judge(current).where("allowed").select("*", F.inline(_places(F.col("url"))))
-    known = categories.select(F.col("id").alias("category_id"), F.col("url").alias("category_url"))
-    return lookup(placed.where(_within(F.col("page_no"), "max_pages")), known, "category_url").select(
-        *WALK, "page_no", *FETCH_ORDER, "links", "has_next", "product_count"
-    )
+    known = categories.selectExpr("id AS category_id", "url AS category_url")
+    usable = lookup(placed.where(_within(F.col("page_no"), "max_pages")), known, "category_url")
+    # Page n is reached if n - 1 usable pages before it lead on, for then none is missing and none is the last.
+    walks = Sequences.of(materialize(usable.select(*WALK, "page_no", *facts)), WALK, ["page_no"])
+    counted = walks.scan(leading_on=total_before(F.col("has_next").cast("int"))).rows
+    return counted.where("leading_on = page_no - 1").drop("leading_on")
 
 
 def _places(url: Column) -> Column:
@@ -148,7 +107,7 @@ def _places(url: Column) -> Column:
     stem = F.left(url, F.length(url) - F.length(digits) - len(PAGE_PARAMETER))
     first = F.struct(url.alias("category_url"), F.lit(1).alias("page_no"))
     later = F.struct(stem.alias("category_url"), digits.try_cast("int").alias("page_no"))
-    return present(F.array(first, F.when(digits.try_cast("int") > 1, later)))
+    return F.when(digits.isin("", "1"), F.array(first)).otherwise(F.array(first, later))
 
 
 def listed_urls(walked: DataFrame, scope: tuple[str, ...]) -> DataFrame:
@@ -160,13 +119,13 @@ def listed_urls(walked: DataFrame, scope: tuple[str, ...]) -> DataFrame:
 def queue_products(walked: DataFrame, parsed: DataFrame, policy: CrawlPolicy, per_category: bool = False) -> DataFrame:
     """The product urls that each run processes, once each and in crawl order, until its budget is used.
 
-    ``parsed`` holds the product fetches with their ``name``. An entry's ``outcome`` is blocked, missing,
+    ``parsed`` is from :func:`read_pages`. An entry's ``outcome`` is blocked, missing,
     unparsed or parsed, and only parsed entries use up the budget. With ``per_category``, every category
     starts with no visited urls and a full budget.
     """
     scope = WALK if per_category else RUN
     listed = policy.judge(listed_urls(walked, scope))
-    tried = lookup(listed, _latest_attempts(parsed, [*RUN, "url"]), [*RUN, "url"], "left")
+    tried = lookup(listed, latest(product_attempts(parsed), [*RUN, "url"], FETCH_ORDER), [*RUN, "url"], "left")
     outcome = (
         F.when(~F.col("allowed"), "blocked")
         .when(F.isnull("fetch_id"), "missing")
@@ -189,7 +148,7 @@ def queue_products(walked: DataFrame, parsed: DataFrame, policy: CrawlPolicy, pe
 
 def queue_urls(wanted: DataFrame, parsed: DataFrame, policy: CrawlPolicy) -> DataFrame:
     """A queue entry for each wanted ``url``, judged by its latest product fetch in any run. No budget applies."""
-    tried = wanted.join(policy.judge(_latest_attempts(parsed, ["url"])), "url", "left")
+    tried = wanted.join(policy.judge(latest(product_attempts(parsed), ["url"], FETCH_ORDER)), "url", "left")
     outcome = (
         F.when(F.isnull("fetch_id"), "missing")
         .when(~F.col("allowed"), "blocked")
@@ -200,9 +159,38 @@ def queue_urls(wanted: DataFrame, parsed: DataFrame, policy: CrawlPolicy) -> Dat
     return tried.select(*RUN, "url", no_category, outcome.alias("outcome"), "fetch_id")
 
 
-def _latest_attempts(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    attempts = parsed.select(*RUN, "url", *FETCH_ORDER, products.shows_product().alias("shows_product"))
-    return latest(attempts, keys, FETCH_ORDER)
+def product_attempts(parsed: DataFrame) -> DataFrame:
+    """The product fetches among :func:`read_pages`, with whether each ``shows_product``."""
+    fetches = parsed.where(F.col("page_type") == "product")
+    return fetches.select(*RUN, "url", *FETCH_ORDER, products.shows_product().alias("shows_product"))
+
+
+def queued_records(queue: DataFrame, records: DataFrame) -> DataFrame:
+    """The records of the parsed entries, with their ``category_id``: the last one, if several queued a page."""
+    filed = queue.where("outcome = 'parsed'").groupBy("fetch_id").agg(F.max("category_id").alias("category_id"))
+    return lookup(records, filed, "fetch_id")
+
+
+def failures(queue: DataFrame) -> DataFrame:
+    """The entries that should have given a product and did not, with the ``reason``."""
+    failed = queue.where(F.col("outcome").isin(*FAILED_OUTCOMES))
+    return failed.select(*RUN, "url", "fetch_id", F.col("outcome").alias("reason"))
+
+
+def next_requests(parsed: DataFrame, categories: DataFrame, policy: CrawlPolicy) -> DataFrame:
+    """What each run still has to fetch: the listing page where a walk broke off, and the queued products it lacks.
+
+    Forbidden urls and those beyond a limit are left out, and so are those that were fetched and proved useless.
+    """
+    walked = walk_listings(parsed, categories, policy)
+    going_on = lookup(walked.where("has_next"), categories.selectExpr("id AS category_id", "url"), "category_id")
+    next_no = F.col("page_no") + 1
+    following = policy.judge(going_on.withColumn("url", F.concat("url", F.lit(PAGE_PARAMETER), next_no)))
+    wanted = following.where(F.col("allowed") & _within(next_no, "max_pages")).select(*RUN, "url")
+    fetched = parsed.where("page_type = 'listing'").select(*RUN, "url").distinct()
+    unfetched = wanted.join(fetched, [*RUN, "url"], "left_anti").withColumn("page_type", F.lit("listing"))
+    missing = queue_products(walked, parsed, policy).where("outcome = 'missing'")
+    return unfetched.unionByName(missing.select(*RUN, "url", F.lit("product").alias("page_type")))
 
 
 def outcome_counts() -> list[Column]:
@@ -213,8 +201,3 @@ def outcome_counts() -> list[Column]:
         F.count_if(outcome == "blocked").alias("blocked"),
         F.count_if(outcome.isin(*FAILED_OUTCOMES)).alias("errors"),
     ]
-
-
-def product_names(pages: DataFrame, selectors: Selectors | None = None) -> DataFrame:
-    """The delivered product pages with just their ``name``, which is enough to tell whether they parse."""
-    return extract_from(pages, "product", products.name, selectors=selectors)

@@ -23,13 +23,12 @@ def breadth_first(seeds: DataFrame, links: DataFrame, max_steps: int) -> DataFra
     reach a url first, the least ``via`` is kept.
     """
     levels = [materialize(seeds.withColumn("steps", F.lit(0)))]
-    with _partitioned(links, "site_id", "source") as edges:
-        while len(levels) <= max_steps and not levels[-1].isEmpty():
-            frontier = levels[-1].select("site_id", F.col("url").alias("source"))
-            followed = edges.join(frontier, ["site_id", "source"], "left_semi")
-            reached = followed.groupBy("site_id", "url").agg(F.min("via").alias("via"))
-            unvisited = reached.join(union_all(levels), ["site_id", "url"], "left_anti")
-            levels.append(materialize(unvisited.withColumn("steps", F.lit(len(levels)))))
+    while len(levels) <= max_steps and not levels[-1].isEmpty():
+        frontier = levels[-1].selectExpr("site_id", "url AS source")
+        followed = lookup(links, frontier, ["site_id", "source"], "left_semi")
+        reached = followed.groupBy("site_id", "url").agg(F.min("via").alias("via"))
+        unvisited = reached.join(union_all(levels), ["site_id", "url"], "left_anti")
+        levels.append(materialize(unvisited.withColumn("steps", F.lit(len(levels)))))
     return union_all(levels)
 
 

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most 8-byte key hashes that are sent to every executor.
-MAX_BROADCAST_KEYS = 2_000_000
+# The most rows of a few numbers each that are sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -22,9 +22,9 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
     An aggregate rather than a window, so every task sends on one row per key.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    chosen = F.max_by(F.struct(*order, *others), F.struct(*order))
-    return rows.groupBy(*keys).agg(chosen.alias("_row")).select(*keys, "_row.*")
+    others = ", ".join(name for name in rows.columns if name not in keys)
+    chosen = F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS _row")
+    return rows.groupBy(*keys).agg(chosen).selectExpr(*keys, "_row.*")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,8 +35,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     the table instead when it finds it small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    keyed = table.select(F.struct(*keys).alias("_key"), *[name for name in table.columns if name not in keys])
-    return rows.join(keyed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    whole_key = f"struct({', '.join(keys)})"
+    keyed = table.selectExpr(f"{whole_key} AS _key", *(name for name in table.columns if name not in keys))
+    return rows.join(keyed, F.expr(f"{whole_key} = _key"), how).drop("_key")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a materialised table of fixed-width rows for broadcast if it has few enough; otherwise it is shuffled."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -44,7 +50,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     A few other rows may remain, and all do if too many keys are wanted, so the caller still joins exactly.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
+    if wanted.count() > MAX_BROADCAST_ROWS:
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsift.functions.products import selling_price
+from shopsift.functions.products import PATH_SEPARATOR, selling_price
 from shopsift.functions.text import match_key
 from shopsift.operators.graphs import follow_pointers
 from shopsift.operators.groups import lookup
@@ -34,6 +34,15 @@ def category_tree(categories: DataFrame) -> DataFrame:
     )
 
 
+def name_paths(categories: DataFrame) -> DataFrame:
+    """``id`` and ``path``, the names from the root down, of each category that has a root."""
+    rooted = category_tree(categories).where("verdict = 'ok'")
+    steps = rooted.selectExpr("id", "posexplode(id_path) AS (step, ancestor_id)")
+    named = lookup(steps, categories.selectExpr("id AS ancestor_id", "name"), "ancestor_id")
+    names = F.sort_array(F.collect_list(F.struct("step", "name")))["name"]
+    return named.groupBy("id").agg(F.array_join(names, PATH_SEPARATOR).alias("path"))
+
+
 def category_rollup(categories: DataFrame, products: DataFrame) -> DataFrame:
     """Products, brands and prices of each category together with everything below it.
 

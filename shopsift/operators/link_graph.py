@@ -11,7 +11,7 @@ from shopsift.operators.graphs import breadth_first, page_rank
 from shopsift.operators.groups import latest, lookup
 from shopsift.operators.page import extract
 from shopsift.sources.scratch import materialize
-from shopsift.sources.selector_config import Selectors, standard_selectors
+from shopsift.sources.selector_config import Selectors
 
 
 def frontier_expand(pages: DataFrame, sites: DataFrame, max_depth: int = 4) -> DataFrame:
@@ -19,8 +19,8 @@ def frontier_expand(pages: DataFrame, sites: DataFrame, max_depth: int = 4) -> D
 
     ``fetched`` is false for the urls that a crawl has yet to request.
     """
-    found = links.site_links(pages).distinct()
-    followed = found.where(urls.same_host("source", "url") & (urls.is_category("url") | urls.is_product("url")))
+    found = links.site_links(pages).where(urls.same_host("source", "url"))
+    followed = found.where(urls.is_product("url") | urls.is_category("url")).distinct()
     seeds = links.start_urls(sites).select("site_id", "url", F.lit(None).cast("string").alias("via"))
     reached = breadth_first(seeds, materialize(followed).withColumn("via", F.col("source")), max_depth)
     fetched = pages.select("site_id", "url", F.lit(True).alias("fetched")).distinct()
@@ -38,9 +38,7 @@ def discover_subcategories(pages: DataFrame, max_level: int = 2, selectors: Sele
 
     A category's name and parent come from the earliest fetch that gives it its level.
     """
-    page_types = ["home", "listing"] if max_level > 1 else ["home"]
-    fields = (selectors or standard_selectors())["home"]
-    parsed = extract(pages.where(F.col("page_type").isin(page_types)), links.named_categories, fields=fields)
+    parsed = links.category_menus(pages, max_level > 1, selectors)
     sightings = parsed.withColumn("link", F.explode_outer("categories")).dropna(subset="link")
     source = F.when(F.col("page_type") == "listing", F.col("url")).alias("source")
     earliest = F.min(F.struct("fetched_at", "fetch_id", "link.name", source))

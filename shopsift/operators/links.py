@@ -13,7 +13,7 @@ from shopsift.functions.text import collapse_spaces, first_longer_than, longer_t
 from shopsift.operators.groups import latest, lookup
 from shopsift.operators.logs import gone_urls
 from shopsift.operators.page import Page, extract, extract_from, inside, once_per_fetch, rows_per_fetch
-from shopsift.sources.selector_config import Selectors
+from shopsift.sources.selector_config import Selectors, standard_selectors
 
 # Link texts that label a menu instead of naming a category.
 MENU_LABELS = ("danh mục", "tất cả", "xem thêm", "more", "menu", "home", "trang chủ")
@@ -83,6 +83,12 @@ def category_links(pages: DataFrame, selectors: Selectors | None = None) -> Data
     return links.select("fetch_id", "url", "name", "position", "selector")
 
 
+def category_menus(pages: DataFrame, with_listings: bool, selectors: Selectors | None = None) -> DataFrame:
+    """The delivered home pages, and the listing pages if asked for, with the ``categories`` that they link to."""
+    chosen = pages.where(F.col("page_type").isin(["home", "listing"] if with_listings else ["home"]))
+    return extract(chosen, named_categories, fields=(selectors or standard_selectors())["home"])
+
+
 def category_links_of_any(pages: DataFrame, key: str, selectors: Selectors) -> DataFrame:
     """Like :func:`category_links`, for any table of ``url`` and ``html`` with the unique column ``key``."""
     found = extract(pages, named_categories, fields=selectors["home"])

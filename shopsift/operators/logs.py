@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopsift.functions import urls
 from shopsift.functions.times import epoch_micros, micros
 from shopsift.operators.groups import latest, lookup
-from shopsift.operators.robots import robots_rules
+from shopsift.operators.robots import with_robots
 from shopsift.operators.sequences import Sequences, previous, total_before
 from shopsift.sources.scratch import materialize
 
@@ -40,6 +40,22 @@ def gone_urls(logs: DataFrame) -> DataFrame:
     return gone.select("url", "status_code", F.col("crawled_at").alias("checked_at"))
 
 
+def requested_urls(logs: DataFrame) -> DataFrame:
+    """Each distinct ``url`` with its number of ``requests``."""
+    return logs.groupBy("url").agg(F.count_distinct("id").alias("requests"))
+
+
+def tracking_key_usage(logs: DataFrame) -> DataFrame:
+    """For each host and tracking key, the ``urls`` that carry it and their ``requests``.
+
+    A crawl compares urls exactly, so these are the requests that normalising its links could spare or merge.
+    """
+    requested = requested_urls(logs.where(F.col("url").contains("?")))
+    tracked = requested.withColumn("tracking_key", F.explode(urls.tracking_keys("url")))
+    per_key = tracked.groupBy(urls.host("url").alias("host"), "tracking_key")
+    return per_key.agg(F.count("*").alias("urls"), F.sum("requests").alias("requests"))
+
+
 def session_stats(logs: DataFrame) -> DataFrame:
     """For each session: requests, distinct urls, status classes, errors, response times, start and end."""
     rows = distinct_rows(
@@ -117,7 +133,7 @@ def politeness_audit(logs: DataFrame, sites: DataFrame, robots_files: DataFrame)
     The required delay is the greater of the shop's setting and the Crawl-delay in its robots.txt.
     """
     required = F.greatest(F.coalesce("min_delay", F.lit(DEFAULT_DELAY_SECONDS)), F.coalesce("crawl_delay", F.lit(0)))
-    ruled = sites.join(robots_rules(sites, robots_files), "site_id")
+    ruled = with_robots(sites, robots_files)
     shops = materialize(ruled.select("site_id", urls.host("base_url").alias("host"), required.alias("required_delay")))
 
     timed = logs.dropna(subset="crawled_at").withColumn("host", urls.host("url"))

@@ -5,8 +5,11 @@ The search is exact, yet it avoids comparing names pair by pair:
 * Products with the same words are searched for once, and are each other's partners if their shops differ.
 * Two similar names must share several of their rarest words (prefix filtering; Wang, Li and Feng, SIGMOD
   2012). Only names with such a signature in common meet, and never two names of the same shop.
-* Any one partner will do. So a name first meets a few members of its signatures, and goes on to ever larger
-  portions only while it has no partner.
+* The words that a name has before its signature's end limit what it can share (positional filtering; Xiao, Wang,
+  Lin and Yu, WWW 2008). That is checked for whole kinds of names, so a mass of names that merely look alike
+  makes no pairs.
+* Any one partner will do. So a name first meets a few members of a kind, and goes on to ever larger portions
+  only while it has no partner.
 """
 
 from __future__ import annotations
@@ -20,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsift.functions import urls
-from shopsift.functions.arrays import let
 from shopsift.functions.text import words
 from shopsift.operators.groups import lookup, union_all
 from shopsift.sources.scratch import materialize
@@ -33,17 +35,19 @@ PORTION_GROWTH = 16
 
 def match_names(products: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
     """For each product that has one, a product on another host whose name has at least that Jaccard similarity."""
-    named = products.select("id", urls.host("url").alias("host"), F.sort_array(words(_composed("name"))).alias("words"))
-    offers = materialize(named).where(F.size("words") > 0)
+    if not 0 < threshold < 1:
+        raise ValueError("the threshold must lie between 0 and 1")
+    name_words = F.sort_array(words(_composed("name"))).alias("words")
+    offers = materialize(products.select("id", urls.host("url").alias("host"), name_words)).where("size(words) > 0")
     offer = F.struct("host", "id")
     names = offers.groupBy("words").agg(F.min(offer).alias("one"), F.max(offer).alias("other"))
     # A name's shop is null if several offer it.
-    names = materialize(names.withColumn("shop", F.when(F.col("one.host") == F.col("other.host"), F.col("one.host"))))
+    names = materialize(names.withColumn("shop", F.expr("if(one.host = other.host, one.host, NULL)")))
 
-    twins = names.where(F.isnull("shop")).select("words", "one", "other", F.lit(1.0).alias("similarity"))
-    partners = union_all([twins, *_similar_names(_signature_members(names, threshold), threshold)])
-    match_id = F.when(F.col("one.host") != F.col("host"), F.col("one.id")).otherwise(F.col("other.id"))
-    return lookup(offers, partners, "words").select("id", match_id.alias("match_id"), "similarity")
+    twins = names.where("shop IS NULL").select("words", "one", "other", F.lit(1.0).alias("similarity"))
+    partners = union_all([twins, *_similar_names(_by_kind(names, threshold), threshold)])
+    match_id = "if(one.host != host, one.id, other.id) AS match_id"
+    return lookup(offers, partners, "words").selectExpr("id", match_id, "similarity")
 
 
 def _composed(column: str) -> Column:
@@ -55,69 +59,72 @@ def _composed(column: str) -> Column:
     return F.arrow_udf(compose, "string")(F.make_valid_utf8(column))
 
 
-def _signature_members(names: DataFrame, threshold: Fraction) -> DataFrame:
-    """The names of each signature that spans shops, each at a pseudo-random ``place`` below their number."""
-    used = names.select(F.col("one.id").alias("name_id"), F.explode("words").alias("word"))
-    counted = lookup(used, used.groupBy("word").count(), "word")
-    ranked = counted.groupBy("name_id").agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("rarest"))
-    signed = names.join(ranked, F.col("one.id") == F.col("name_id")).select(
-        *names.columns, F.explode_outer(_signatures(F.col("rarest"), threshold)).alias("signature")
-    )
-    signed = materialize(signed.dropna(subset="signature"))
-    shop = F.struct("shop")
-    sizes = signed.groupBy("signature").agg(F.count("*").alias("size"), (F.min(shop) != F.max(shop)).alias("is_mixed"))
-    place = F.pmod(F.xxhash64("signature", "one.id"), F.col("size"))
-    members = lookup(signed, sizes.where("is_mixed"), "signature")
-    return materialize(members.select(*signed.columns, place.alias("place")))
-
-
-def _signatures(rarest: Column, threshold: Fraction) -> Column:
-    """A partner lacks at most ``spare`` of a name's words, so it has k of the first ``spare`` + k."""
-    size = F.size(rarest)
-    spare = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
-
-    def of_width(width: int, applies: Column) -> Column:
-        shared = F.filter(F.slice(rarest, 1, spare + width), lambda entry: entry["count"] > 1)["word"]
-        return F.when(applies, let(shared, lambda prefix: _combinations(prefix, width, []))).otherwise(F.array())
-
-    fewest_shared = math.ceil(threshold / (1 - threshold))
-    return F.concat(
-        of_width(min(SIGNATURE_WORDS, fewest_shared), size <= LONG_NAME_WORDS),
-        of_width(1, size > math.floor(LONG_NAME_WORDS * threshold)),
-    )
-
-
-def _combinations(pool: Column, width: int, chosen: list[Column]) -> Column:
-    """A hash for every way to extend the chosen words to ``width`` words from the pool, keeping their order."""
+def _by_kind(names: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each name once for each ``kind`` it is of: a ``signature``, its ``size`` and the most words it can ``share``."""
+    used = names.selectExpr("one.id AS name_id", "explode(words) AS word")
+    counted = lookup(used, used.groupBy("word").count().where("count > 1"), "word")
+    # Words that no other name has come first in the order of rarity, and can simply be left out.
+    rarest = F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("rarest")
+    ranked = names.join(counted.groupBy("name_id").agg(rarest), F.col("one.id") == F.col("name_id"))
+    size, kinds = F.size("words"), []
+    fewest_shared = F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
+    for width, applies in (
+        (min(SIGNATURE_WORDS, math.ceil(threshold / (1 - threshold))), size <= LONG_NAME_WORDS),
+        (1, size > math.floor(LONG_NAME_WORDS * threshold)),
+    ):
+        # A partner has at least ``width`` words of this prefix.
+        prefix = F.slice("rarest", 1, F.greatest(F.size("rarest") - fewest_shared + width, F.lit(0)))
+        ranked = ranked.withColumn(f"prefix_{len(kinds)}", F.when(applies, prefix).otherwise(F.array()))
+        kinds.append(_kinds(F.col(f"prefix_{len(kinds)}"), width, []))
+    return materialize(ranked.select(*names.columns, F.explode_outer(F.concat(*kinds)).alias("kind")).dropna(subset="kind"))
+
+
+def _kinds(prefix: Column, width: int, chosen: list[Column]) -> Column:
+    """A kind for every way to extend the chosen places in the prefix to ``width`` ascending ones."""
     if len(chosen) == width:
-        return F.array(F.xxhash64(*chosen))
-
-    def starting_with(word: Column, at: Column) -> Column:
-        return _combinations(F.slice(pool, at + 2, F.size(pool)), width, [*chosen, word])
-
-    return F.flatten(F.transform(pool, starting_with))
+        signature = F.xxhash64(*(prefix[place] for place in chosen)).alias("signature")
+        share = F.size("rarest") - (chosen[-1] + 1 - width)
+        return F.array(F.struct(signature, F.size("words").alias("size"), share.alias("share")))
+    places = F.transform(prefix, lambda _, place: place)
+    later = F.filter(places, lambda place: place > chosen[-1]) if chosen else places
+    return F.flatten(F.transform(later, lambda place: _kinds(prefix, width, [*chosen, place])))
 
 
 def _similar_names(members: DataFrame, threshold: Fraction) -> list[DataFrame]:
     """For the names of single shops: ``words``, the offers ``one`` and ``other`` of a partner, and ``similarity``."""
-    last_place = members.agg(F.max("place")).first()[0]
-    seeking = members.where(F.isnotnull("shop")).select("signature", F.col("shop").alias("seeker"), "words")
+    only_shop = F.expr("if(min(struct(shop)) = max(struct(shop)), min(shop), NULL) AS shop")
+    kinds = materialize(members.groupBy("kind").agg(F.count("*").alias("names"), only_shop))
+    seeking = lookup(members.where("shop IS NOT NULL"), _promising(kinds, threshold), "kind")
+    seeking = seeking.selectExpr("their_kind AS kind", "their_names", "shop AS seeker", "words")
+    candidates = lookup(members, kinds.drop("shop"), "kind").withColumnRenamed("words", "their_words")
+    place = F.pmod(F.xxhash64("kind", "one.id"), F.col("names"))
+
     found: list[DataFrame] = []
     start, stop = 0, PORTION_GROWTH
-    while last_place is not None and start <= last_place:
-        portion = members.where(F.col("place").between(start, stop - 1))
-        found.append(materialize(_best_partners(seeking, portion, threshold)))
-        seeking = seeking.join(found[-1], "words", "left_anti")
+    while not (seeking := materialize(seeking.where(F.col("their_names") > start))).isEmpty():
+        found.append(materialize(_best_partners(seeking, candidates.where(place.between(start, stop - 1)), threshold)))
+        seeking = lookup(seeking, found[-1].select("words"), "words", "left_anti")
         start, stop = stop, stop * PORTION_GROWTH
     return found
 
 
+def _promising(kinds: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of a signature's few kinds whose names could be partners."""
+    others = kinds.toDF("their_kind", "their_names", "their_shop")
+    pairs = kinds.join(others, F.expr("kind.signature = their_kind.signature AND (shop = their_shop) IS NOT TRUE"))
+    sizes = F.col("kind.size") + F.col("their_kind.size")
+    possible = pairs.where(_is_similar(F.least("kind.share", "their_kind.share"), sizes, threshold))
+    return possible.select("kind", "their_kind", "their_names")
+
+
+def _is_similar(shared: Column, sizes: Column, threshold: Fraction) -> Column:
+    return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
+
+
 def _best_partners(seeking: DataFrame, portion: DataFrame, threshold: Fraction) -> DataFrame:
-    candidates = portion.withColumnRenamed("words", "their_words")
-    per_shop = lookup(seeking.select("signature", "seeker").distinct(), candidates, "signature")
-    meetings = lookup(seeking, per_shop.where(~F.equal_null("shop", "seeker")), ["signature", "seeker"])
-    shared = F.size(F.array_intersect("words", "their_words"))
-    either = F.size("words") + F.size("their_words") - shared
-    similar = meetings.where(shared * threshold.denominator >= either * threshold.numerator)
-    best = F.max(F.struct((shared / either).alias("similarity"), "one", "other"))
+    per_shop = lookup(seeking.select("kind", "seeker").distinct(), portion, "kind")
+    meetings = lookup(seeking, per_shop.where(~F.equal_null("shop", "seeker")), ["kind", "seeker"])
+    shared, sizes = F.size(F.array_intersect("words", "their_words")), F.size("words") + F.size("their_words")
+    similar = meetings.where(_is_similar(shared, sizes, threshold))
+    best = F.max(F.struct((shared / (sizes - shared)).alias("similarity"), "one", "other"))
     return similar.groupBy("words").agg(best.alias("best")).select("words", "best.*")

@@ -8,38 +8,35 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsift.functions import urls
 from shopsift.functions.arrays import first_per
 from shopsift.functions.products import content_hash
-from shopsift.operators.groups import union_all
-from shopsift.session import shuffle_partitions
+from shopsift.operators.ids import reserve_ids, taken_ids
 from shopsift.sources.schemas import schema_of
-from shopsift.sources.scratch import materialize
 
 # A record's list column: the table that holds its entries.
 CHILD_TABLES = {"specifications": "product_specs", "images": "product_images"}
 
-_LANES_PER_TASK = 8
+# What a new product starts with, where that is not null.
+_DEFAULTS = {"rating_count": "0", "review_count": "0", "first_seen_at": "first_record.crawled_at"}
 
 
-def fold_records(records: DataFrame) -> DataFrame:
-    """One update per url: the last non-null value of each field that the catalogue stores.
+def fold_records(records: DataFrame, with_moments: bool = False) -> DataFrame:
+    """One update per url: the last non-null value of each field that the catalogue stores. Repeats do no harm.
 
     ``first_record`` is the moment (``crawled_at``, ``record_id``) of the url's first record, and ``moments``
     holds that of each field's value. Columns that the records lack are not part of the update.
     """
     hashed = records if "hash_content" in records.columns else records.withColumn("hash_content", content_hash())
     stored = {*schema_of("products").names, *CHILD_TABLES} - {"id", "url", "slug"}
-    moment = F.struct("crawled_at", "record_id")
-    moments = {field: F.when(F.isnotnull(field), moment) for field in hashed.columns if field in stored}
-    return hashed.groupBy("url").agg(
-        *[F.max_by(field, when).alias(field) for field, when in moments.items()],
-        F.min(moment).alias("first_record"),
-        F.struct(*[F.max(when).alias(field) for field, when in moments.items()]).alias("moments"),
-    )
+    moments = {field: f"if({field} IS NULL, NULL, moment)" for field in hashed.columns if field in stored}
+    aggregates = ["min(moment) AS first_record", *(f"max_by({field}, {at}) AS {field}" for field, at in moments.items())]
+    if with_moments:
+        aggregates.append(f"struct({', '.join(f'max({at}) AS {field}' for field, at in moments.items())}) AS moments")
+    return hashed.withColumn("moment", F.struct("crawled_at", "record_id")).groupBy("url").agg(*map(F.expr, aggregates))
 
 
 def apply_updates(updates: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,29 +46,35 @@ def apply_updates(updates: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
     of free ids for its entries.
     """
     products = tables["products"]
-    # When the updates are few, Spark broadcasts their urls and the other products are never shuffled.
-    touched = products.join(updates.select("url"), "url", "left_semi").select("url", F.struct("*").alias("stored"))
-    is_new = F.isnull("stored")
-    changes = {"slug": urls.slug("url"), "last_seen_at": F.col("crawled_at"), **{c: F.col(c) for c in updates.columns}}
-    defaults = {"rating_count": F.lit(0), "review_count": F.lit(0), "first_seen_at": F.col("first_record.crawled_at")}
-    columns = {
-        name: F.coalesce(changes.get(name, F.lit(None)), f"stored.{name}", F.when(is_new, defaults.get(name)))
-        for name in products.columns
-    }
-    lists = {"specifications": _storable_specifications(), "images": _storable_images()}
-    columns |= {name: cleaned for name, cleaned in lists.items() if name in updates.columns}
-    columns["action"] = F.when(is_new, "inserted").otherwise("updated")
-    merged = updates.join(touched, "url", "left").withColumns(columns).drop("stored")
-
-    needs = {"new_id": (F.isnull("id").cast("int"), products)}
-    for name in lists.keys() & updates.columns:
-        needs[f"first_id_of_{name}"] = (F.coalesce(F.array_size(name), F.lit(0)), tables[CHILD_TABLES[name]])
-    return _reserve_ids(merged, needs).withColumn("id", F.coalesce("id", "new_id")).drop("new_id")
+    lists = {name: clean() for name, clean in _CLEANERS.items() if name in updates.columns}
+    updates = updates.withColumns({"slug": urls.slug("url"), "last_seen_at": F.col("crawled_at"), **lists})
+
+    def merged_column(name: str) -> str:
+        known = f"if(stored IS NULL, {_DEFAULTS[name]}, stored.{name})" if name in _DEFAULTS else f"stored.{name}"
+        return f"coalesce({name}, {known}) AS {name}" if name in updates.columns else f"{known} AS {name}"
+
+    merged = with_stored(updates, products, "stored").selectExpr(
+        *map(merged_column, products.columns),
+        *(name for name in updates.columns if name not in products.columns),
+        "if(stored IS NULL, 'inserted', 'updated') AS action",
+    )
+    needs = {f"first_id_of_{name}": (f"coalesce(array_size({name}), 0)", tables[CHILD_TABLES[name]]) for name in lists}
+    reserved = reserve_ids(merged, ["url"], new_id=("if(id IS NULL, 1, 0)", taken_ids(tables, "products")), **needs)
+    return reserved.withColumn("id", F.coalesce("id", "new_id")).drop("new_id")
+
+
+def with_stored(updates: DataFrame, table: DataFrame, name: str) -> DataFrame:
+    """Add the table's row for each update's url as a struct.
+
+    When the updates are few, Spark broadcasts their urls and the table's other rows are never shuffled.
+    """
+    touched = table.join(updates.select("url"), "url", "left_semi")
+    return updates.join(touched.selectExpr("url", f"struct(*) AS {name}"), "url", "left")
 
 
 def replaced_children(merged: DataFrame, name: str) -> DataFrame:
     """The ``product_id`` of the merged products whose list ``name`` replaces their stored rows."""
-    return merged.where(F.isnotnull(name)).select(F.col("id").alias("product_id"), name, f"first_id_of_{name}")
+    return merged.where(f"{name} IS NOT NULL AND action = 'updated'").selectExpr("id AS product_id")
 
 
 def child_rows(merged: DataFrame, name: str, stored: DataFrame) -> DataFrame:
@@ -79,16 +82,17 @@ def child_rows(merged: DataFrame, name: str, stored: DataFrame) -> DataFrame:
 
     A product whose stored rows have enough consecutive ids uses those again, so merging twice changes no id.
     """
-    lists = replaced_children(merged, name)
-    held = stored.groupBy("product_id").agg(
-        F.min("id").alias("least_id"), F.max("id").alias("greatest_id"), F.count("*").alias("ids")
+    ranges = stored.groupBy("product_id").agg(
+        F.expr("min(id) AS first_held"), F.expr("if(min(id) + (count(*) - 1) = max(id), count(*), 0) AS ids_held")
+    )
+    held = ranges.join(replaced_children(merged, name), "product_id", "left_semi")
+    placed = merged.withColumnRenamed("id", "product_id").join(held, "product_id", "left")
+    entries = placed.selectExpr(
+        "product_id",
+        f"if(array_size({name}) <= ids_held, first_held, first_id_of_{name}) AS first_id",
+        f"posexplode({name}) AS (index, entry)",
     )
-    ids = F.col("ids")
-    fits = (F.col("least_id") + (ids - 1) == F.col("greatest_id")) & (F.size(name) <= ids)
-    first_id = F.when(fits, F.col("least_id")).otherwise(F.col(f"first_id_of_{name}")).alias("first_id")
-    placed = lists.join(held.join(lists, "product_id", "left_semi"), "product_id", "left")
-    entries = placed.select("product_id", first_id, F.posexplode(name).alias("index", "entry"))
-    return entries.select((F.col("first_id") + F.col("index")).alias("id"), "product_id", "entry.*")
+    return entries.selectExpr("first_id + index AS id", "product_id", "entry.*")
 
 
 def _storable_specifications() -> Column:
@@ -101,22 +105,4 @@ def _storable_images() -> Column:
     return F.filter("images", lambda image: F.isnotnull(image["image_url"]))
 
 
-def _reserve_ids(rows: DataFrame, needs: dict[str, tuple[Column, DataFrame]]) -> DataFrame:
-    """For each need (how many ids a row wants, in which table) add a column with the first of its ids.
-
-    Rows are hashed into lanes that count on their own. Every lane then gets a range as wide as the fullest
-    lane needs, above the table's greatest id. So ids cannot collide, and no task counts all rows.
-    """
-    lane = F.pmod(F.xxhash64("url"), F.lit(_LANES_PER_TASK * shuffle_partitions(rows.sparkSession)))
-    so_far = Window.partitionBy(lane).orderBy("url").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = materialize(rows.withColumns({name: F.sum(count).over(so_far) for name, (count, _) in needs.items()}))
-
-    taken = [table.select(F.col("id").alias(f"last_{name}")) for name, (_, table) in needs.items()]
-    figures = union_all([counted.select(*needs), *taken])
-    bounds = figures.agg(*[F.max(name).alias(name) for name in figures.columns]).fillna(0).first()
-    return counted.withColumns(
-        {
-            name: lane * bounds[name] + (F.col(name) - count + 1) + bounds[f"last_{name}"]
-            for name, (count, _) in needs.items()
-        }
-    )
+_CLEANERS = {"specifications": _storable_specifications, "images": _storable_images}

@@ -11,6 +11,8 @@ from shopsift.functions import urls
 from shopsift.functions.products import PRICE_COLUMNS, selling_price
 from shopsift.functions.text import match_key
 from shopsift.functions.times import epoch_micros, from_epoch_micros, micros
+from shopsift.operators.groups import lookup
+from shopsift.operators.ids import reserve_ids
 from shopsift.operators.sequences import Sequences, first_rows, least_after, least_before, mark_middle, previous, spells
 from shopsift.sources.scratch import materialize
 
@@ -23,6 +25,14 @@ def _middle_price() -> Column:
     return F.avg(F.when(F.col("is_middle"), F.col("price")))
 
 
+def new_observations(records: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
+    """History rows for the records that show a price of a stored product and are not in the history yet."""
+    observation = ["product_id", "recorded_at", *PRICE_COLUMNS]
+    priced = records.where(F.isnotnull(selling_price())).selectExpr("url", "crawled_at AS recorded_at", *PRICE_COLUMNS)
+    observed = lookup(priced, products.selectExpr("url", "id AS product_id"), "url").select(*observation)
+    return reserve_ids(observed.subtract(history.select(*observation)), observation, id=("1", history))
+
+
 def price_changes(history: DataFrame) -> DataFrame:
     """One row per change of a product's prices, with the time it held and the observations that confirm it."""
     return spells(_timed(history), "product_id", "recorded_at", "id", PRICE_COLUMNS).select(

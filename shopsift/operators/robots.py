@@ -2,89 +2,89 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsift.functions import urls
-from shopsift.functions.arrays import let
-from shopsift.functions.text import non_empty, strip
+from shopsift.functions.arrays import first_where, let
+from shopsift.functions.text import non_empty, or_empty, strip
 from shopsift.operators.groups import latest, lookup
 
-_AGENT, _ALLOW, _DISALLOW, _DELAY, _EMPTY_LINE = "user-agent", "allow", "disallow", "crawl-delay", ":"
+_ENTRY = r"\A\x{FEFF}?([^:#]*):([^#]*)"
+_FIELDS = ("user-agent", "allow", "disallow", "crawl-delay")
+# In tidied lines: User-agent lines, then all others up to an empty line or a further User-agent.
+_GROUP = r"(?md)^(?:user-agent:.*+\n)++(?:(?!user-agent:).++\n)*+"
 
 
-def robots_rules(sites: DataFrame, robots_files: DataFrame) -> DataFrame:
-    """For each shop, whether its latest robots.txt ``loaded``, and the ``crawl_delay`` and ``rules`` that apply.
+def with_robots(sites: DataFrame, robots_files: DataFrame) -> DataFrame:
+    """Add whether each shop's latest robots.txt ``loaded``, and the ``crawl_delay`` and ``rules`` that apply.
 
     The group that applies is the first that names the shop's user agent, or else the first for '*'.
     """
-    newest = latest(robots_files, ["site_id"], ["fetched_at", "robots_id"])
-    body = F.when(F.col("status_code") == 200, F.col("body"))
-    files = sites.select("site_id", "user_agent").join(newest.select("site_id", body.alias("body")), "site_id", "left")
-    field, value, line_no = F.col("field"), F.col("value"), F.col("line_no")
-    crawler = F.lower(F.substring_index("user_agent", "/", 1))
-    rule = F.struct(((field == _ALLOW) | (value == "")).alias("allow"), urls.percent_decode(value).alias("prefix"))
-    numbered_rules = F.collect_list(F.when(field.isin(_ALLOW, _DISALLOW), F.struct(line_no, rule.alias("rule"))))
-    groups = (
-        _grouped_lines(files)
-        .groupBy("site_id", "loaded", "group_no")
-        .agg(
-            F.bool_or((field == _AGENT) & (value == "*")).alias("for_all"),
-            F.bool_or((field == _AGENT) & crawler.contains(F.lower(value))).alias("for_crawler"),
-            F.max_by(value, F.when((field == _DELAY) & value.rlike(r"\A[0-9]+\z"), line_no)).alias("crawl_delay"),
-            F.sort_array(numbered_rules)["rule"].alias("rules"),
-        )
-    )
-    preference = F.when(F.col("for_all") | F.col("for_crawler"), F.struct("for_all", "group_no"))
-    chosen = groups.groupBy("site_id", "loaded").agg(F.min_by(F.struct("crawl_delay", "rules"), preference).alias("group"))
-    return chosen.select(
-        "site_id",
-        "loaded",
-        F.col("group.crawl_delay").try_cast("int").alias("crawl_delay"),
-        F.coalesce("group.rules", F.array()).alias("rules"),
+
+    def as_rule(line: Column) -> Column:
+        allow = line.startswith("allow:") | (line == "disallow:")
+        return F.struct(allow.alias("allow"), urls.percent_decode(F.split(line, ":", 2)[1]).alias("prefix"))
+
+    bodies = robots_files.withColumn("body", F.when(F.col("status_code") == 200, F.col("body")))
+    newest = latest(bodies, ["site_id"], ["fetched_at", "robots_id"]).select("site_id", "body")
+    grouped = sites.join(newest, "site_id", "left").withColumn("groups", _groups(F.col("body")))
+    delay = F.try_element_at(_lines("group", "crawl-delay:([0-9]++)$"), F.lit(-1))
+    return grouped.withColumn("group", or_empty(_applying_group(F.col("groups"), F.col("user_agent")))).select(
+        *sites.columns,
+        F.isnotnull("body").alias("loaded"),
+        delay.try_cast("int").alias("crawl_delay"),
+        F.transform(_lines("group", "((?:dis)?allow:.*)"), as_rule).alias("rules"),
     )
 
 
-def _grouped_lines(files: DataFrame) -> DataFrame:
-    """The meaningful lines of each shop's one file. Lines outside any group get a number without agents."""
-    # The empty line in front gives a row to shops without a file.
-    lines = F.split(F.concat_ws("\n", F.lit(""), "body"), r"\r?\n")
-    split = files.select("site_id", "user_agent", F.isnotnull("body").alias("loaded"), F.posexplode(lines))
-    entry = r"\A\x{FEFF}?([^:#]*):([^#]*)"
-    field = F.when(F.col("col") == "", _EMPTY_LINE).otherwise(F.lower(strip(F.regexp_extract("col", entry, 1))))
-    known = split.withColumns(
-        {"line_no": F.col("pos"), "field": field, "value": strip(F.regexp_extract("col", entry, 2))}
-    ).where(F.col("field").isin(_AGENT, _ALLOW, _DISALLOW, _DELAY, _EMPTY_LINE))
-    in_file = Window.partitionBy("site_id").orderBy("line_no")
-    first_agent = (F.col("field") == _AGENT) & (F.lag("field").over(in_file) != _AGENT)
-    marked = known.withColumn("starts_group", first_agent | (F.col("field") == _EMPTY_LINE))
-    return marked.withColumn("group_no", F.count_if("starts_group").over(in_file))
+def _groups(body: Column) -> Column:
+    """A file's groups, each as lines of 'field:value' with a lower-case field and without comments."""
+
+    def tidy(line: Column) -> Column:
+        field, value = F.lower(strip(F.regexp_extract(line, _ENTRY, 1))), strip(F.regexp_extract(line, _ENTRY, 2))
+        return F.when(line == "", "\n").when(field.isin(*_FIELDS), F.format_string("%s:%s\n", field, value))
+
+    return F.regexp_extract_all(F.array_join(F.transform(F.split(body, r"\r?\n"), tidy), ""), F.lit(_GROUP), 0)
+
+
+def _applying_group(groups: Column, user_agent: Column) -> Column:
+    crawler = F.lower(F.substring_index(user_agent, "/", 1))
 
+    def is_for_all(group: Column) -> Column:
+        return group.rlike(r"(?md)^user-agent:\*$")
 
-def binding_rules(sites: DataFrame, robots_files: DataFrame) -> DataFrame:
-    """``site_id`` and ``rules`` of the shops that have not switched the robots check off."""
-    checking = sites.where(~F.col("robots_check").eqNullSafe(False))
-    return robots_rules(checking, robots_files).select("site_id", "rules")
+    def is_for_crawler(group: Column) -> Column:
+        return ~is_for_all(group) & F.exists(_lines(F.lower(group), "user-agent:(.*)"), crawler.contains)
 
+    return F.coalesce(first_where(groups, is_for_crawler), first_where(groups, is_for_all))
 
-def deciding_rule(url: Column, rules: Column) -> Column:
-    """The index of the first rule whose prefix starts what follows the url's host, or null."""
+
+def _lines(group: Column | str, pattern: str) -> Column:
+    return F.regexp_extract_all(group, F.lit(f"(?md)^{pattern}"), 1)
+
+
+def deciding_rule(url: Column) -> Column:
+    """In a row with its shop's columns: the index of the first rule whose prefix starts what follows the url's host.
+
+    Null if there is none, or if the shop has switched the check off.
+    """
 
     def first_fitting(target: Column) -> Column:
-        fits = F.transform(rules, lambda rule: target.startswith(rule["prefix"]) | (rule["prefix"] == "*"))
+        fits = F.transform("rules", lambda rule: target.startswith(rule["prefix"]) | (rule["prefix"] == "*"))
         return F.array_position(fits, True)
 
-    place = let(F.coalesce(non_empty(urls.after_host(url)), F.lit("/")), lambda rest: let(urls.percent_decode(rest), first_fitting))
-    return let(place, lambda found: F.when(found > 0, found - 1).cast("int"))
+    place = let(F.coalesce(non_empty(urls.percent_decode(urls.after_host(url))), F.lit("/")), first_fitting)
+    return let(place, lambda found: F.when((found > 0) & F.expr("robots_check IS NOT FALSE"), found - 1).cast("int"))
 
 
-def allows(rules: Column, rule_no: Column) -> Column:
+def allows(rule_no: Column) -> Column:
     """The deciding rule's answer; where no rule decides, a url is allowed."""
-    return F.coalesce(F.get(rules, rule_no)["allow"], F.lit(True))
+    return F.coalesce(F.get("rules", rule_no)["allow"], F.lit(True))
 
 
 def robots_filter(requests: DataFrame, sites: DataFrame, robots_files: DataFrame) -> DataFrame:
     """For each distinct ``site_id`` and ``url``, whether it is ``allowed`` and the ``rule_no`` that decides."""
-    ruled = lookup(requests.select("site_id", "url").distinct(), binding_rules(sites, robots_files), "site_id", "left")
-    decided = ruled.withColumn("rule_no", deciding_rule(F.col("url"), F.col("rules")))
-    return decided.select("site_id", "url", allows(F.col("rules"), F.col("rule_no")).alias("allowed"), "rule_no")
+    ruled = lookup(requests.select("site_id", "url").distinct(), with_robots(sites, robots_files), "site_id", "left")
+    decided = ruled.withColumn("rule_no", deciding_rule(F.col("url")))
+    return decided.select("site_id", "url", allows(F.col("rule_no")).alias("allowed"), "rule_no")

@@ -1,4 +1,4 @@
-"""Creating the catalogue and keeping it: merging records into it and purging products that are gone."""
+"""Creating the catalogue and keeping it: merging records, recording prices, filing and purging products."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsift.operators import logs, merge
-from shopsift.sources.schemas import CATALOG_TABLES, schema_of
+from shopsift.operators import hierarchy, logs, merge, prices
+from shopsift.operators.groups import lookup
+from shopsift.sources.schemas import CATALOG_TABLES, FOREIGN_KEYS, schema_of
 from shopsift.sources.scratch import materialize, scratch_path
-from shopsift.sources.store import Adopt, Change, Replace, Store, Upsert
+from shopsift.sources.store import Adopt, Append, Change, Replace, Store, Swap, upsert
 from shopsift.sources.tables import empty_table, read_checked, table_path
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,12 @@ def trial_catalog(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     return catalog
 
 
+def with_referrers(catalog: Store, table: str) -> dict[str, DataFrame]:
+    """A table and those of the catalogue that hold its ids."""
+    referrers = [name for name, (_, target) in FOREIGN_KEYS.items() if target == table and name in catalog]
+    return {name: catalog.read(name) for name in (table, *referrers)}
+
+
 @dataclass(frozen=True)
 class Merge:
     """A merge that is worked out: the ``rows`` of ``merge.apply_updates``, and the ``changes`` that store them."""
@@ -64,32 +71,54 @@ class Merge:
 
 def prepare_merge(catalog: Store, updates: DataFrame) -> Merge:
     """Work out what folded records change, for a caller that commits it together with its own progress."""
-    tables = {table: catalog.read(table) for table in PRODUCT_TABLES if table == "products" or table in catalog}
+    tables = with_referrers(catalog, "products")
     merged = merge.apply_updates(updates, tables)
-    changes: dict[str, Change] = {"products": Upsert(merged, ["id"])}
+    changes: dict[str, Change] = {"products": upsert(merged, "id")}
     for name, table in merge.CHILD_TABLES.items():
         if name in updates.columns:
-            rows = merge.child_rows(merged, name, tables[table])
-            changes[table] = Upsert(rows, ["product_id"], drop=merge.replaced_children(merged, name))
+            changes[table] = Swap(merge.replaced_children(merged, name), merge.child_rows(merged, name, tables[table]))
     return Merge(merged, changes)
 
 
 def merge_records(catalog: Store, records: DataFrame) -> Merge:
     """Merge records into the products by url, and replace the specifications and images that they bring."""
-    prepared = prepare_merge(catalog, merge.fold_records(records).drop("moments"))
+    prepared = prepare_merge(catalog, merge.fold_records(records))
     catalog.commit(prepared.changes)
     log.info("merged records: %s", prepared.counts)
     return prepared
 
 
+def record_prices(catalog: Store, records: DataFrame) -> int:
+    """Add the prices that merged records show to the price history, unless it has them. Returns how many were new."""
+    added = prices.new_observations(records, catalog.read("products"), catalog.read("price_history"))
+    count = added.count()
+    if count:
+        catalog.commit({"price_history": Append(added)})
+    log.info("recorded %d prices", count)
+    return count
+
+
+def fill_category_paths(catalog: Store) -> int:
+    """Set each product's ``category_path`` from the category tree. Returns the number of products changed.
+
+    Crawls file products by id only. Products whose category is unknown or has no root keep the path they have.
+    """
+    paths = hierarchy.name_paths(catalog.read("categories")).withColumnRenamed("id", "category_id")
+    filed = lookup(catalog.read("products"), paths, "category_id").where("category_path IS DISTINCT FROM path")
+    changed = materialize(filed.withColumn("category_path", F.col("path")))
+    count = changed.count()
+    if count:
+        catalog.commit({"products": upsert(changed, "id")})
+    log.info("changed the category path of %d products", count)
+    return count
+
+
 def purge_gone_products(catalog: Store, crawl_logs: DataFrame) -> int:
     """Delete the products whose pages were last seen as gone, with their child rows. Returns their number."""
     gone = materialize(catalog.read("products").join(logs.gone_urls(crawl_logs), "url", "left_semi").select("id"))
     count = gone.count()
     if count:
         keys = {"products": "id", **dict.fromkeys(merge.CHILD_TABLES.values(), "product_id")}
-        catalog.commit(
-            {table: Upsert(empty_table(catalog.spark, table), [key], drop=gone.toDF(key)) for table, key in keys.items()}
-        )
+        catalog.commit({table: Swap(gone.toDF(key), empty_table(catalog.spark, table)) for table, key in keys.items()})
     log.info("purged %d products", count)
     return count

@@ -1,8 +1,8 @@
 """Whole crawls, from fetched pages to the catalogue.
 
-A product crawl first saves its plan in the catalogue: the queue, which settles visited urls and budgets, and
-the parsed records. It then merges the records in one or more commits. Each commit holds products, child rows
-and progress together, so a stopped crawl resumes from the catalogue alone and applies nothing twice.
+The pages are scanned and parsed once. From them comes the queue, which settles visited urls and budgets, and the
+queued records are merged. A crawl that commits in steps first saves queue and records in the catalogue. Each commit
+holds products, child rows and progress together, so it resumes from the catalogue alone and applies nothing twice.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsift.operators import crawl, merge, products
+from shopsift.operators import crawl, links, merge, products
+from shopsift.operators.categories import new_categories, unusable_home_pages
 from shopsift.operators.crawl import RUN, CrawlOptions, CrawlPolicy
 from shopsift.operators.groups import lookup, narrow_to, union_all
-from shopsift.plans.catalog import prepare_merge
+from shopsift.operators.ids import taken_ids
+from shopsift.plans.catalog import prepare_merge, with_referrers
 from shopsift.sources.scratch import materialize
 from shopsift.sources.store import Append, Change, Replace, Store
 from shopsift.sources.tables import read_tables
@@ -38,12 +40,12 @@ SHARDS = 1 << 30
 
 
 class NothingToCrawl(RuntimeError):
-    """The catalogue has no category that the crawl could walk."""
+    """The catalogue has no category to walk, or no crawl to resume."""
 
 
 @dataclass(frozen=True)
 class Progress:
-    """What a crawl has found and how far it is. ``next_shard`` is None until its products are planned."""
+    """What a crawl has found and how far it is. ``next_shard`` is None until its products are queued."""
 
     job: str
     categories_found: int = 0
@@ -52,17 +54,27 @@ class Progress:
     errors: int = 0
     next_shard: int | None = None
 
+    @classmethod
+    def saved_in(cls, catalog: Store) -> Progress:
+        """The progress of the catalogue's latest crawl, whose ``job`` is '' if there was none."""
+        return cls(**catalog.notes.get("crawl", {"job": ""}))
+
+    @property
+    def is_queued(self) -> bool:
+        """Whether the crawl no longer needs the pages."""
+        return self.next_shard is not None
+
     @property
     def has_work_left(self) -> bool:
-        """Whether planned records are waiting to be merged."""
-        return self.next_shard is not None and self.next_shard < SHARDS
+        """Whether saved records are waiting to be merged."""
+        return self.is_queued and self.next_shard < SHARDS
 
 
 @dataclass(frozen=True)
 class Pacing:
     """How a crawl commits: about ``checkpoint_interval`` records at a time, stopping after ``max_commits``.
 
-    With ``resume`` it goes on with the saved crawl of the same kind, if there is one.
+    By default everything is one commit. With ``resume`` it goes on with the saved crawl of the same kind, if any.
     """
 
     resume: bool = False
@@ -85,74 +97,77 @@ class Crawler:
         """A crawler for the pages, shop settings and robots files of a data folder."""
         return cls(catalog, *read_tables(catalog.spark, data_dir, "fetched_pages", "sites", "robots_files"), options)
 
-    def crawl_categories(self) -> Progress:
-        """Insert the categories that home pages link to and the catalogue lacks."""
-        return self._find_categories(Progress("categories"))
+    def crawl_categories(self, max_level: int = 1) -> Progress:
+        """Insert the categories that the catalogue lacks: those on home pages, and below them down to ``max_level``."""
+        parsed = materialize(links.category_menus(self.pages, max_level > 1, self.options.selectors))
+        return self._find_categories(Progress("categories"), parsed, max_level)
 
     def crawl_products(self, pacing: Pacing = Pacing()) -> Progress:
         """Walk all active categories and merge their products."""
-        progress = self._start("products", pacing)
-        if progress.next_shard is None:
-            categories = crawl.active(self.catalog.read("categories"))
-            if categories.isEmpty():
-                raise NothingToCrawl("no category is active; crawl the categories first")
-            progress = self._plan_walk(progress, categories)
-        return self._merge(progress, pacing)
+        if self._resumes("products", pacing):
+            return resume(self.catalog, pacing)
+        categories = crawl.active(self.catalog.read("categories"))
+        if categories.isEmpty():
+            raise NothingToCrawl("no category is active; crawl the categories first")
+        return self._walk(Progress("products"), self._parse(self.pages, "listing", "product"), categories, pacing)
 
     def crawl_all(self, pacing: Pacing = Pacing()) -> Progress:
         """Crawl the categories, and then the products of the enlarged category table."""
-        progress = self._saved("all", pacing) or self._find_categories(Progress("all"))
-        if progress.next_shard is None:
-            progress = self._plan_walk(progress, crawl.active(self.catalog.read("categories")))
-        return self._merge(progress, pacing)
+        resumes, saved = self._resumes("all", pacing), Progress.saved_in(self.catalog)
+        if resumes and saved.is_queued:
+            return resume(self.catalog, pacing)
+        parsed = self._parse(self.pages, "home", "listing", "product")
+        progress = saved if resumes else self._find_categories(Progress("all"), parsed)
+        return self._walk(progress, parsed, crawl.active(self.catalog.read("categories")), pacing)
 
     def crawl_category(self, category_url: str, pacing: Pacing = Pacing()) -> Progress:
         """Walk one stored category, active or not. Only its own pages and products are parsed."""
-        progress = self._start(f"category {category_url}", pacing)
-        if progress.next_shard is None:
-            category = self.catalog.read("categories").where(F.col("url") == category_url)
-            if category.isEmpty():
-                raise NothingToCrawl(f"{category_url} is not a stored category")
-            own_pages = self.pages.where(F.col("url").startswith(category_url))
-            walked = crawl.walk_listings(own_pages, category, self._policy)
-            parsed = self._parse(narrow_to(self.pages, walked.select(F.explode("links").alias("url")), "url"))
-            progress = self._save_plan(progress, crawl.queue_products(walked, parsed, self._policy), parsed, walked)
-        return self._merge(progress, pacing)
+        job = f"category {category_url}"
+        if self._resumes(job, pacing):
+            return resume(self.catalog, pacing)
+        category = self.catalog.read("categories").where(F.col("url") == category_url)
+        if category.isEmpty():
+            raise NothingToCrawl(f"{category_url} is not a stored category")
+        listings = self._parse(self.pages.where(F.col("url").startswith(category_url)), "listing")
+        walked = crawl.walk_listings(listings, category, self._policy)
+        parsed = self._parse(narrow_to(self.pages, walked.select(F.explode("links").alias("url")), "url"), "product")
+        return self._process(Progress(job), crawl.queue_products(walked, parsed, self._policy), parsed, pacing, walked)
 
     def crawl_each_category(self, pacing: Pacing = Pacing()) -> Progress:
         """Do :meth:`crawl_category` for all categories at once, each with its own visited urls and budget."""
-        progress = self._start("each category", pacing)
-        if progress.next_shard is None:
-            progress = self._plan_walk(progress, self.catalog.read("categories"), per_category=True)
-        return self._merge(progress, pacing)
+        if self._resumes("each category", pacing):
+            return resume(self.catalog, pacing)
+        parsed = self._parse(self.pages, "listing", "product")
+        return self._walk(Progress("each category"), parsed, self.catalog.read("categories"), pacing, per_category=True)
 
     def crawl_urls(self, wanted: DataFrame, pacing: Pacing = Pacing()) -> Progress:
         """Refresh the products at the distinct urls of ``wanted``, without walking categories."""
-        progress = self._start("urls", pacing)
-        if progress.next_shard is None:
-            wanted = materialize(wanted)
-            parsed = self._parse(narrow_to(self.pages, wanted, "url"))
-            progress = self._save_plan(progress, crawl.queue_urls(wanted, parsed, self._policy), parsed)
-        return self._merge(progress, pacing)
+        if self._resumes("urls", pacing):
+            return resume(self.catalog, pacing)
+        wanted = materialize(wanted)
+        parsed = self._parse(narrow_to(self.pages, wanted, "url"), "product")
+        return self._process(Progress("urls"), crawl.queue_urls(wanted, parsed, self._policy), parsed, pacing)
 
     def run_summary(self) -> DataFrame:
         """What each run of the pages contributed to the latest :meth:`crawl_all`."""
         read, one = self.catalog.read, F.lit(1)
-        events = union_all(
-            [
-                self.pages.select(*RUN),
-                read(FOUND_CATEGORIES).select(*RUN, one.alias("category")),
-                read(QUEUE).select(*RUN, "outcome"),
-                read(APPLIED).where("is_new").select(*RUN, one.alias("new_product")),
-            ]
-        )
-        counts = events.groupBy(*RUN).agg(
-            F.count("category").alias("categories_found"),
-            F.count("new_product").alias("products_new"),
-            *crawl.outcome_counts(),
-        )
+        events = [
+            self.pages.select(*RUN),
+            read(FOUND_CATEGORIES).select(*RUN, one.alias("category")),
+            read(QUEUE).select(*RUN, "outcome"),
+            read(APPLIED).where("is_new").select(*RUN, one.alias("new_product")),
+        ]
+        found = [F.count("category").alias("categories_found"), F.count("new_product").alias("products_new")]
+        counts = union_all(events).groupBy(*RUN).agg(*found, *crawl.outcome_counts())
         return counts.select(*RUN, "categories_found", "products_crawled", "products_new", "errors")
 
+    def category_summary(self) -> DataFrame:
+        """For each run and category of the latest :meth:`crawl_each_category`, its pages and its queue's outcomes."""
+        pages = self.catalog.read(WALKED_PAGES).select(*crawl.WALK, "page_no")
+        events = union_all([pages, self.catalog.read(QUEUE).select(*crawl.WALK, "outcome")])
+        sizes = [F.count("page_no").alias("pages"), F.count("outcome").alias("queued")]
+        return events.groupBy(*crawl.WALK).agg(*sizes, *crawl.outcome_counts())
+
     def queue_summary(self) -> DataFrame:
         """Each queue entry of the latest crawl with its outcome and what the catalogue now holds for its url."""
         stored = self.catalog.read("products").select("url", "name", "price_regular", "price_promo", "last_seen_at")
@@ -162,70 +177,78 @@ class Crawler:
     def _policy(self) -> CrawlPolicy:
         return CrawlPolicy(self.sites, self.robots_files, self.options)
 
-    def _saved(self, job: str, pacing: Pacing) -> Progress | None:
-        saved = Progress(**self.catalog.notes.get("crawl", {"job": ""}))
-        if pacing.resume and saved.job == job:
-            return saved
-        if saved.has_work_left:
+    def _resumes(self, job: str, pacing: Pacing) -> bool:
+        saved = Progress.saved_in(self.catalog)
+        resumes = pacing.resume and saved.job == job
+        if saved.has_work_left and not resumes:
             log.warning("abandoning the unfinished crawl '%s'", saved.job)
-        return None
+        return resumes
 
-    def _start(self, job: str, pacing: Pacing) -> Progress:
-        return self._saved(job, pacing) or Progress(job)
+    def _parse(self, pages: DataFrame, *page_types: str) -> DataFrame:
+        return materialize(crawl.read_pages(pages, page_types, self.options.selectors))
 
-    def _commit(self, changes: dict[str, Change], progress: Progress) -> Progress:
-        self.catalog.commit(changes, notes={"crawl": asdict(progress)})
-        log.info("committed %s", progress)
-        return progress
-
-    def _find_categories(self, progress: Progress) -> Progress:
-        homes = crawl.read_home_pages(self.pages, self._policy)
-        found = materialize(crawl.new_categories(homes, self.catalog.read("categories")))
+    def _find_categories(self, progress: Progress, parsed: DataFrame, max_level: int = 1) -> Progress:
+        judged, tables = self._policy.judge(parsed), with_referrers(self.catalog, "categories")
+        found = new_categories(judged, tables["categories"], taken_ids(tables, "categories"), max_level)
         changes = {
             "categories": Append(found),
             FOUND_CATEGORIES: Replace(found.select(*RUN, "url")),
-            HOME_ERRORS: Replace(crawl.unusable_home_pages(homes, self.sites)),
+            HOME_ERRORS: Replace(unusable_home_pages(judged, self.sites)),
         }
-        return self._commit(changes, replace(progress, categories_found=found.count()))
-
-    def _parse(self, pages: DataFrame) -> DataFrame:
-        return materialize(products.read_product_pages(pages, self.options.selectors))
+        return _commit(self.catalog, changes, replace(progress, categories_found=found.count()))
 
-    def _plan_walk(self, progress: Progress, categories: DataFrame, per_category: bool = False) -> Progress:
-        walked = crawl.walk_listings(self.pages, categories, self._policy)
-        parsed = self._parse(self.pages)
+    def _walk(
+        self, progress: Progress, parsed: DataFrame, categories: DataFrame, pacing: Pacing, per_category: bool = False
+    ) -> Progress:
+        walked = crawl.walk_listings(parsed, categories, self._policy)
         queue = crawl.queue_products(walked, parsed, self._policy, per_category)
-        return self._save_plan(progress, queue, parsed, walked)
+        return self._process(progress, queue, parsed, pacing, walked)
 
-    def _save_plan(
-        self, progress: Progress, queue: DataFrame, parsed: DataFrame, walked: DataFrame | None = None
+    def _process(
+        self, progress: Progress, queue: DataFrame, parsed: DataFrame, pacing: Pacing, walked: DataFrame | None = None
     ) -> Progress:
         queue = materialize(queue)
-        # A page that several categories queued is filed under the last of them.
-        filed = queue.where(F.col("outcome") == "parsed").groupBy("fetch_id").agg(F.max("category_id").alias("category_id"))
-        records = parsed.dropDuplicates(["fetch_id"]).join(filed, "fetch_id")
+        progress = replace(progress, **queue.agg(*crawl.outcome_counts()).first().asDict())
+        records = crawl.queued_records(queue, products.as_records(parsed.where(F.col("page_type") == "product")))
+        reports = {QUEUE: Replace(queue), ERRORS: Replace(crawl.failures(queue))}
+        if walked is not None:
+            reports[WALKED_PAGES] = Replace(walked.drop("links"))
+        if pacing.checkpoint_interval is None and pacing.max_commits is None:
+            changes, applied = _merge(self.catalog, records)
+            changes |= {**reports, APPLIED: Replace(applied)}
+            return _commit(self.catalog, changes, replace(progress, next_shard=SHARDS))
+
+        # Sorted files let each step read just its own range of shards.
         sharded = records.withColumn("shard", F.pmod(F.xxhash64("url"), F.lit(SHARDS))).sortWithinPartitions("shard")
-        failed = queue.where(F.col("outcome").isin(*crawl.FAILED_OUTCOMES))
-        changes = {
-            QUEUE: Replace(queue),
-            RECORDS: Replace(sharded.withColumnRenamed("fetch_id", "record_id")),
-            ERRORS: Replace(failed.select(*RUN, "url", "fetch_id", F.col("outcome").alias("reason"))),
-            APPLIED: Replace(queue.select(*RUN, "url", "fetch_id", F.lit(False).alias("is_new")).limit(0)),
-            **({} if walked is None else {WALKED_PAGES: Replace(walked.drop("links"))}),
-        }
-        counts = queue.agg(*crawl.outcome_counts()).first().asDict()
-        return self._commit(changes, replace(progress, **counts, next_shard=0))
-
-    def _merge(self, progress: Progress, pacing: Pacing) -> Progress:
-        interval = pacing.checkpoint_interval or progress.products_crawled
-        step = SHARDS * max(interval, 1) // max(progress.products_crawled, 1) + 1
-        for start in range(progress.next_shard, SHARDS, step)[: pacing.max_commits]:
-            records = self.catalog.read(RECORDS).where(F.col("shard").between(start, start + step - 1))
-            prepared = prepare_merge(self.catalog, merge.fold_records(records).drop("moments"))
-            is_new = (F.col("action") == "inserted") & (F.col("first_record.record_id") == F.col("record_id"))
-            applied = records.join(prepared.rows.select("url", "action", "first_record"), "url").select(
-                *RUN, "url", F.col("record_id").alias("fetch_id"), is_new.alias("is_new")
-            )
-            advanced = replace(progress, next_shard=min(start + step, SHARDS))
-            progress = self._commit({**prepared.changes, APPLIED: Append(applied)}, advanced)
-        return progress
+        none_applied = queue.select(*RUN, "url", "fetch_id", F.lit(False).alias("is_new")).limit(0)
+        changes = {**reports, RECORDS: Replace(sharded), APPLIED: Replace(none_applied)}
+        _commit(self.catalog, changes, replace(progress, next_shard=0))
+        return resume(self.catalog, pacing)
+
+
+def resume(catalog: Store, pacing: Pacing = Pacing()) -> Progress:
+    """Merge the records that the catalogue's latest crawl has saved and not yet merged. No pages are needed."""
+    progress = Progress.saved_in(catalog)
+    if not progress.is_queued:
+        raise NothingToCrawl(f"no product crawl is saved at {catalog.location}")
+    interval = pacing.checkpoint_interval or progress.products_crawled
+    step = SHARDS * max(interval, 1) // max(progress.products_crawled, 1) + 1
+    for start in range(progress.next_shard, SHARDS, step)[: pacing.max_commits]:
+        changes, applied = _merge(catalog, catalog.read(RECORDS).where(F.col("shard").between(start, start + step - 1)))
+        advanced = replace(progress, next_shard=min(start + step, SHARDS))
+        progress = _commit(catalog, {**changes, APPLIED: Append(applied)}, advanced)
+    return progress
+
+
+def _merge(catalog: Store, records: DataFrame) -> tuple[dict[str, Change], DataFrame]:
+    """The changes that merge the records, and a row for each record that tells if it made a new product."""
+    prepared = prepare_merge(catalog, merge.fold_records(records.withColumn("record_id", F.col("fetch_id"))))
+    creators = prepared.rows.where("action = 'inserted'").selectExpr("first_record.record_id AS fetch_id", "true is_new")
+    applied = records.select(*RUN, "url", "fetch_id").distinct().join(creators, "fetch_id", "left")
+    return dict(prepared.changes), applied.fillna(False)
+
+
+def _commit(catalog: Store, changes: dict[str, Change], progress: Progress) -> Progress:
+    catalog.commit(changes, notes={"crawl": asdict(progress)})
+    log.info("committed %s", progress)
+    return progress

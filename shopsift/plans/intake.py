@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopsift.operators import products
 from shopsift.operators.constraints import page_verdict, with_problems
+from shopsift.operators.groups import broadcast_if_small, union_all
 from shopsift.operators.page import once_per_fetch
 from shopsift.sources.scratch import materialize
 from shopsift.sources.selector_config import Selectors
@@ -19,33 +20,38 @@ RECORDS, REFUSED_RECORDS = "scraped_products", "record_quarantine"
 
 def ingest_pages(store: Store, delivery: str) -> None:
     """Add the delivered fetches that the store lacks, each once, with its ``verdict`` and its number of ``copies``."""
-    delivered = read_checked(store.spark, delivery, "fetched_pages")
-    judged = delivered.withColumns({"verdict": page_verdict(), "chars": F.length("html")})
+    fetches = _unseen(read_checked(store.spark, delivery, PAGES), "fetch_id", store, PAGES, REFUSED_PAGES)
+    judged = fetches.withColumns({"verdict": page_verdict(), "chars": F.length("html")})
+    # Most jobs read one page type, and can skip the bodies of the others in files that are sorted by it.
+    usable = judged.where("verdict = 'ok'").sortWithinPartitions("page_type", "site_id")
+    store.commit({PAGES: Append(usable), REFUSED_PAGES: Append(judged.where("verdict != 'ok'"))})
 
-    def counted(rows: DataFrame) -> DataFrame:
-        others = [F.first(name).alias(name) for name in rows.columns if name != "fetch_id"]
-        return rows.groupBy("fetch_id").agg(*others, F.count("*").alias("copies"))
 
-    is_ok = F.col("verdict") == "ok"
-    _add_new(store, "fetch_id", {PAGES: counted(judged.where(is_ok)), REFUSED_PAGES: counted(judged.where(~is_ok))})
+def validate_records(store: Store, delivery: str) -> None:
+    """Add the delivered records that the store lacks: unchanged if they are fit, else with their ``problems``."""
+    records = _unseen(read_checked(store.spark, delivery, RECORDS), "record_id", store, RECORDS, REFUSED_RECORDS)
+    judged, is_fit = with_problems(records.drop("copies")), F.size("problems") == 0
+    accepted, refused = judged.where(is_fit).drop("problems"), judged.where(~is_fit)
+    store.commit({RECORDS: Append(accepted), REFUSED_RECORDS: Append(refused)})
 
 
 def parse_products(pages: DataFrame, unparsed_path: str, selectors: Selectors | None = None) -> DataFrame:
     """One record per product fetch that shows a product. The other fetches are listed at ``unparsed_path``."""
-    parsed = materialize(products.read_product_pages(pages, selectors))
+    parsed = materialize(once_per_fetch(products.read_product_pages(pages, selectors)))
     products.unparsed_pages(parsed).write.parquet(unparsed_path)
-    return once_per_fetch(parsed.where(products.shows_product())).select(*products.RECORD_COLUMNS)
-
-
-def validate_records(store: Store, delivery: str) -> None:
-    """Add the delivered records that the store lacks: unchanged if they are fit, else with their ``problems``."""
-    judged = with_problems(read_checked(store.spark, delivery, "scraped_products"))
-    is_fit = F.size("problems") == 0
-    parts = {RECORDS: judged.where(is_fit).drop("problems"), REFUSED_RECORDS: judged.where(~is_fit)}
-    _add_new(store, "record_id", {table: rows.dropDuplicates(["record_id"]) for table, rows in parts.items()})
-
-
-def _add_new(store: Store, key: str, parts: dict[str, DataFrame]) -> None:
-    store.commit(
-        {table: Append(rows.join(store.read(table, like=rows), key, "left_anti")) for table, rows in parts.items()}
-    )
+    return parsed.where(products.shows_product()).select(*products.RECORD_COLUMNS)
+
+
+def _unseen(delivered: DataFrame, key: str, store: Store, *tables: str) -> DataFrame:
+    """One delivered row, with its number of ``copies``, for each key that none of the store's tables has.
+
+    Only keys and places in the files are grouped. The wide rows then meet the few keys that are repeated or known,
+    so they are not shuffled unless there are too many of those to broadcast.
+    """
+    place = F.struct("_metadata.row_index", F.unhex(F.md5("_metadata.file_path")).alias("file"))
+    placed = delivered.withColumn("place", place)
+    seen = union_all([placed.select(key, "place"), *(store.read(table).select(key) for table in tables if table in store)])
+    keys = seen.groupBy(key).agg(F.count("*").alias("rows"), F.count("place").alias("copies"), F.min("place").alias("first"))
+    special = materialize(keys.where("copies > 0 AND rows > 1"))
+    kept = placed.join(broadcast_if_small(special), key, "left").where("rows IS NULL OR rows = copies AND place = first")
+    return kept.selectExpr(*delivered.columns, "coalesce(copies, 1) AS copies")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsift.functions.products import PRICE_COLUMNS
 from shopsift.operators import catalog as views
 from shopsift.operators import constraints, duplicates, hierarchy, matching
 from shopsift.operators.groups import lookup, union_all
@@ -73,6 +74,27 @@ def replace_product_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.select("url", F.col("image_no").cast("int"), "image_url", "alt", "position", "is_primary", "origin")
 
 
+def record_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products' price history after merging the scraped records and recording their prices, the new ones marked."""
+    catalog = jobs.trial_catalog(spark, data_dir, "products", "price_history")
+    records = read_table(spark, data_dir, "scraped_products").drop(*CHILD_TABLES)
+    last_id = catalog.read("price_history").agg(F.max("id")).scalar()
+    jobs.merge_records(catalog, records)
+    jobs.record_prices(catalog, records)
+
+    owners = catalog.read("products").selectExpr("id AS product_id", "url")
+    is_new = F.coalesce(F.col("id") > last_id, F.lit(True)).alias("is_new")
+    return lookup(catalog.read("price_history"), owners, "product_id").select("url", "recorded_at", *PRICE_COLUMNS, is_new)
+
+
+def fill_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's category path before and after setting it from the category tree."""
+    catalog = jobs.trial_catalog(spark, data_dir, "categories", "products")
+    before = catalog.read("products").selectExpr("id", "category_id", "category_path AS old_path")
+    jobs.fill_category_paths(catalog)
+    return before.join(catalog.read("products").select("id", "category_path"), "id")
+
+
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the scraped records into accepted and quarantined ones; one row per record with its problems."""
     store = Store(spark, scratch_path(spark, "record-store"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shopsift.operators import audits, crawl
 from shopsift.operators.catalog import with_child_counts
 from shopsift.plans.catalog import PRODUCT_TABLES, trial_catalog
-from shopsift.plans.crawl import APPLIED, FOUND_CATEGORIES, QUEUE, WALKED_PAGES, Crawler, Pacing
+from shopsift.plans.crawl import APPLIED, FOUND_CATEGORIES, Crawler, Pacing, resume
+from shopsift.sources.scratch import materialize
 from shopsift.sources.store import Store
 from shopsift.sources.tables import read_table, read_tables
 
@@ -19,13 +20,18 @@ def _policy(spark: SparkSession, data_dir: str) -> crawl.CrawlPolicy:
     return crawl.CrawlPolicy(*read_tables(spark, data_dir, "sites", "robots_files"))
 
 
-def _walked(spark: SparkSession, data_dir: str, policy: crawl.CrawlPolicy | None = None) -> DataFrame:
-    pages, categories = read_tables(spark, data_dir, "fetched_pages", "categories")
-    return crawl.walk_listings(pages, crawl.active(categories), policy or _policy(spark, data_dir))
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawl.read_pages(read_table(spark, data_dir, "fetched_pages"), ["listing"])
 
 
-def _product_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crawl.product_names(read_table(spark, data_dir, "fetched_pages"))
+def _listings_and_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = read_table(spark, data_dir, "fetched_pages")
+    return materialize(crawl.read_pages(pages, ["listing", "product"], whole_records=False))
+
+
+def _walk(parsed: DataFrame, data_dir: str, policy: crawl.CrawlPolicy | None = None) -> DataFrame:
+    categories = crawl.active(read_table(parsed.sparkSession, data_dir, "categories"))
+    return crawl.walk_listings(parsed, categories, policy or _policy(parsed.sparkSession, data_dir))
 
 
 def _crawler(spark: SparkSession, data_dir: str) -> Crawler:
@@ -43,40 +49,50 @@ def _crawled_products(catalog: Store) -> DataFrame:
 def listing_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing pages that each run visits in each active category, with their number of product links."""
     links = F.size("links").cast("bigint").alias("links")
-    return _walked(spark, data_dir).select(*crawl.WALK, "page_no", "fetch_id", links)
+    return _walk(_listings(spark, data_dir), data_dir).select(*crawl.WALK, "page_no", "fetch_id", links)
 
 
 def product_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product urls that each run processes within its budget, in crawl order and with their outcome."""
-    policy = _policy(spark, data_dir)
-    return crawl.queue_products(_walked(spark, data_dir, policy), _product_names(spark, data_dir), policy)
+    parsed, policy = _listings_and_names(spark, data_dir), _policy(spark, data_dir)
+    return crawl.queue_products(_walk(parsed, data_dir, policy), parsed, policy)
 
 
 def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each run covered each category: products advertised, linked and parsed."""
-    return audits.listing_coverage(_walked(spark, data_dir), _product_names(spark, data_dir))
+    parsed = _listings_and_names(spark, data_dir)
+    return audits.listing_coverage(_walk(parsed, data_dir), parsed)
 
 
 def listing_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that entered, left or moved within a category's listing between successive runs."""
-    return audits.listing_diff(_walked(spark, data_dir))
+    return audits.listing_diff(_walk(_listings(spark, data_dir), data_dir))
+
+
+def next_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing and product urls that each run has yet to fetch to complete its walks."""
+    categories = crawl.active(read_table(spark, data_dir, "categories"))
+    return crawl.next_requests(_listings_and_names(spark, data_dir), categories, _policy(spark, data_dir))
 
 
-def crawl_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_categories(spark: SparkSession, data_dir: str, max_level: int = 1) -> DataFrame:
     """The category table after inserting what the home pages link to; ``is_new`` marks the inserted rows."""
-    crawler = _crawler(spark, data_dir)
-    crawler.crawl_categories()
-    found = crawler.catalog.read(FOUND_CATEGORIES).select("url", F.lit(True).alias("is_new"))
-    return crawler.catalog.read("categories").join(found, "url", "left").fillna(False, "is_new")
+    catalog = trial_catalog(spark, data_dir, "categories")
+    Crawler.over(catalog, data_dir).crawl_categories(max_level)
+    found = catalog.read(FOUND_CATEGORIES).select("url", F.lit(True).alias("is_new"))
+    return catalog.read("categories").join(found, "url", "left").fillna(False, "is_new")
+
+
+def crawl_category_tree(spark: SparkSession, data_dir: str, max_level: int = 3) -> DataFrame:
+    """The category table after also inserting subcategories, each with its parent, level and breadcrumb path."""
+    return crawl_categories(spark, data_dir, max_level)
 
 
 def crawl_category_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl every category as if alone; one row per run and category with its pages and queue outcomes."""
     crawler = _crawler(spark, data_dir)
     crawler.crawl_each_category()
-    pages = crawler.catalog.read(WALKED_PAGES).groupBy(*crawl.WALK).agg(F.count("*").alias("pages"))
-    entries = crawler.catalog.read(QUEUE).groupBy(*crawl.WALK).agg(F.count("*").alias("queued"), *crawl.outcome_counts())
-    return pages.join(entries, list(crawl.WALK))
+    return crawler.category_summary()
 
 
 def crawl_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +115,8 @@ def crawl_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products after a crawl that stops halfway and is resumed, with how often each was merged into."""
     crawler = _crawler(spark, data_dir)
-    planned = crawler.crawl_products(Pacing(max_commits=0))
-    crawler.crawl_products(Pacing(resume=True, checkpoint_interval=math.ceil(planned.products_crawled / 2), max_commits=1))
+    queued = crawler.crawl_products(Pacing(max_commits=0))
+    resume(crawler.catalog, Pacing(checkpoint_interval=math.ceil(queued.products_crawled / 2), max_commits=1))
 
     reopened = Store(spark, crawler.catalog.location)
     Crawler.over(reopened, data_dir).crawl_products(Pacing(resume=True))

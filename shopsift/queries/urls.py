@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsift.functions import urls
-from shopsift.operators import links, robots, sketches
+from shopsift.operators import links, logs, robots, sketches
 from shopsift.sources.scratch import scratch_path
 from shopsift.sources.tables import read_table, read_tables
 
@@ -17,10 +17,15 @@ def _requested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_urls(spark: SparkSession, data_dir: str, base: str = urls.DEFAULT_BASE) -> DataFrame:
     """Each requested url with its canonical form and its number of requests."""
-    requested = read_table(spark, data_dir, "crawl_logs").groupBy("url").agg(F.count_distinct("id").alias("requests"))
+    requested = logs.requested_urls(read_table(spark, data_dir, "crawl_logs"))
     return requested.select("url", urls.normalize(F.col("url"), base).alias("normalized_url"), "requests")
 
 
+def tracking_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many urls and requests of each host carry each tracking key."""
+    return logs.tracking_key_usage(read_table(spark, data_dir, "crawl_logs"))
+
+
 def clean_url_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested url with its host, its slug and its decoded, tidy path."""
     pieces = {"host": urls.host("url"), "slug": urls.slug("url"), "clean_path": urls.clean_path("url")}
@@ -49,7 +54,8 @@ def admit_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robots_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules and crawl delay of each shop's robots.txt that apply to its user agent."""
-    return robots.robots_rules(*read_tables(spark, data_dir, "sites", "robots_files"))
+    shops = robots.with_robots(*read_tables(spark, data_dir, "sites", "robots_files"))
+    return shops.select("site_id", "loaded", "crawl_delay", "rules")
 
 
 def robots_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +65,7 @@ def robots_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_visited_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a Bloom filter of the stored product urls, and screen the requested urls against the written filter."""
-    products, logs = read_tables(spark, data_dir, "products", "crawl_logs")
+    products, requests = read_tables(spark, data_dir, "products", "crawl_logs")
     path = scratch_path(spark, "url-filter")
     sketches.build_url_filter(products).write.parquet(path)
-    return sketches.screen_urls(logs, spark.read.parquet(path))
+    return sketches.screen_urls(requests, spark.read.parquet(path))

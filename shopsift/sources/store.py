@@ -1,8 +1,8 @@
 """Parquet tables that change together or not at all.
 
 Data is written to new folders that nothing points to yet. A commit then publishes one numbered manifest
-naming the folders of every table, along with notes such as a job's progress. A change writes only the rows
-it concerns, and reading hides the older rows of their keys with one anti-join. Nothing is ever deleted, so
+naming the folders of every table, along with notes such as a job's progress. A change writes only its new rows
+and the keys it replaces, whose older rows one anti-join hides on reading. Nothing is ever deleted, so
 a reader keeps a consistent view for as long as it runs.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -42,12 +42,16 @@ class Append:
 
 
 @dataclass(frozen=True)
-class Upsert:
-    """These rows take the place of all stored rows with the same key. Stored rows with a key in ``drop`` go too."""
+class Swap:
+    """The stored rows that agree with one of the distinct ``keys`` in all its columns go, and ``rows`` are added."""
 
+    keys: DataFrame
     rows: DataFrame
-    key: Sequence[str]
-    drop: DataFrame | None = None
+
+
+def upsert(rows: DataFrame, *key: str) -> Swap:
+    """These rows take the place of the stored rows with the same unique key."""
+    return Swap(rows.select(*key), rows)
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,7 @@ class Adopt:
     schema: StructType
 
 
-Change = Replace | Append | Upsert | Adopt
+Change = Replace | Append | Swap | Adopt
 
 
 class Store:
@@ -108,15 +112,14 @@ class Store:
         if isinstance(change, Replace) or table not in self:
             return self._write_whole(table, change.rows)
         entry = self._tables[table]
-        key = list(change.key) if isinstance(change, Upsert) else []
-        if len(entry["folders"]) > 1 and key != entry["key"]:
+        key = change.keys.columns if isinstance(change, Swap) else entry["key"]
+        if entry["key"] not in ([], key) or (key and len(entry["folders"]) >= MAX_FOLDERS):
             entry = self._write_whole(table, self._read(entry))
         rows = change.rows.to(StructType.fromJson(entry["schema"]).toNullable())
-        if isinstance(change, Upsert) and change.drop is not None:
-            rows = rows.unionByName(change.drop.select(*key, F.lit(True).alias("_dropped")), allowMissingColumns=True)
+        if isinstance(change, Swap):
+            rows = rows.unionByName(change.keys.selectExpr("*", "true AS _hides"), allowMissingColumns=True)
         folder = self._write(table, rows.withColumn("_change_no", F.lit(len(entry["folders"]))))
-        entry = {**entry, "key": key, "folders": [*entry["folders"], folder]}
-        return self._write_whole(table, self._read(entry)) if key and len(entry["folders"]) >= MAX_FOLDERS else entry
+        return {**entry, "key": key, "folders": [*entry["folders"], folder]}
 
     def _adopt(self, table: str, change: Adopt) -> dict[str, Any]:
         if isinstance(change.source, Store):
@@ -137,12 +140,13 @@ class Store:
         first, *later = self._paths(entry)
         if not key:
             return self.spark.read.schema(schema).parquet(first, *later)
-        reader = self.spark.read.schema(StructType(list(schema)).add("_change_no", "integer").add("_dropped", "boolean"))
-        rows = reader.parquet(first, *later).where(F.isnull("_dropped"))
-        changed = reader.parquet(*later).groupBy(F.struct(*key).alias("_key")).agg(F.max("_change_no").alias("_latest"))
-        outdated = (F.struct(*key) == F.col("_key")) & ~F.col("_change_no").eqNullSafe(F.col("_latest"))
-        # Behind a shuffle of its own, the aggregate does not keep Spark from splitting a hot key in the join.
-        return rows.join(changed.hint("rebalance"), outdated, "left_anti").select(*schema.names)
+        reader = self.spark.read.schema(StructType(list(schema)).add("_change_no", "integer").add("_hides", "boolean"))
+        # As in groups.lookup, joining on a struct lets adaptive execution split a hot key.
+        whole_key = f"struct({', '.join(key)})"
+        hidden = reader.parquet(*later).where("_hides").selectExpr(f"{whole_key} AS _key", "_change_no AS _hidden_at")
+        is_hidden = F.expr(f"{whole_key} = _key AND coalesce(_change_no, 0) < _hidden_at")
+        rows = reader.parquet(first, *later).where("_hides IS NULL")
+        return rows.join(hidden, is_hidden, "left_anti").drop("_change_no", "_hides")
 
     def _paths(self, entry: dict[str, Any]) -> list[str]:
         """The store's own folders are kept relative, so that it can be moved; adopted ones have a scheme."""

@@ -12,7 +12,7 @@ from shopsift.functions.times import epoch_micros, micros, slot_start
 from shopsift.operators.groups import lookup, union_all
 from shopsift.operators.logs import succeeded
 from shopsift.sources.scratch import materialize
-from shopsift.sources.store import Append, Change, Store, Upsert
+from shopsift.sources.store import Append, Change, Store, Swap
 from shopsift.streaming.runner import start_committing
 
 MISSING_BODIES = "missing_bodies"
@@ -45,12 +45,10 @@ def keep_missing_bodies(
     def changes(store: Store, batch: DataFrame) -> dict[str, Change]:
         new_fetches = batch.where(F.isnull("id")).select("session_id", "url", "fetched_at", "has_body")
         new_requests = batch.where(F.isnotnull("id")).select(*_REQUEST)
-        waiting = store.read(MISSING_BODIES, like=new_requests).select(*_REQUEST)
-        reopened = _concerning(waiting, new_fetches)
-        requests = materialize(new_requests.unionByName(reopened).distinct())
-        fetches = _concerning(store.read(_SEEN_FETCHES, like=new_fetches).unionByName(new_fetches), requests)
-        unanswered = Upsert(unanswered_requests(requests, fetches, tolerance), ["id"], drop=reopened)
-        return {_SEEN_FETCHES: Append(new_fetches), MISSING_BODIES: unanswered}
+        reopened = _concerning(store.read(MISSING_BODIES, like=new_requests).select(*_REQUEST), batch)
+        fetches = _concerning(store.read(_SEEN_FETCHES, like=new_fetches), batch).unionByName(new_fetches)
+        unanswered = unanswered_requests(new_requests.unionByName(reopened), fetches, tolerance).distinct()
+        return {_SEEN_FETCHES: Append(new_fetches), MISSING_BODIES: Swap(reopened.select("id"), unanswered)}
 
     return start_committing(events, location, MISSING_BODIES, changes, every)
 

@@ -12,7 +12,7 @@ from shopsift.operators import merge, products
 from shopsift.plans.catalog import prepare_merge
 from shopsift.sources.scratch import materialize
 from shopsift.sources.selector_config import Selectors
-from shopsift.sources.store import Change, Store, Upsert
+from shopsift.sources.store import Change, Store, upsert
 from shopsift.streaming.runner import start_committing
 
 PAGE_ERRORS = "stream_page_errors"
@@ -29,16 +29,13 @@ def keep_catalog(
 
 def _changes(catalog: Store, parsed: DataFrame) -> dict[str, Change]:
     records = parsed.where(products.shows_product()).withColumnRenamed("fetch_id", "record_id")
-    updates = merge.fold_records(records).withColumn("is_ours", F.lit(False))
+    updates = merge.fold_records(records, with_moments=True).withColumn("is_ours", F.lit(False))
     if FIELD_MOMENTS in catalog:
         updates = materialize(_not_overtaken(updates, catalog.read(FIELD_MOMENTS)))
     prepared = prepare_merge(catalog, updates)
-    is_ours = (F.col("is_ours") | (F.col("action") == "inserted")).alias("is_ours")
-    return {
-        **prepared.changes,
-        FIELD_MOMENTS: Upsert(prepared.rows.select("url", "moments", "first_record", is_ours), ["url"]),
-        PAGE_ERRORS: Upsert(products.unparsed_pages(parsed), ["fetch_id"]),
-    }
+    moments = prepared.rows.selectExpr("url", "moments", "first_record", "is_ours OR action = 'inserted' AS is_ours")
+    errors = products.unparsed_pages(parsed)
+    return {**prepared.changes, FIELD_MOMENTS: upsert(moments, "url"), PAGE_ERRORS: upsert(errors, "fetch_id")}
 
 
 def _not_overtaken(updates: DataFrame, field_moments: DataFrame) -> DataFrame:
@@ -46,16 +43,13 @@ def _not_overtaken(updates: DataFrame, field_moments: DataFrame) -> DataFrame:
 
     A late page can still fill fields that newer pages lacked, and can date back a product that the stream created.
     """
-    known = field_moments.join(updates.select("url"), "url", "left_semi").select("url", F.struct("*").alias("known"))
     fields = updates.schema["moments"].dataType.names
-    newest = {field: F.greatest(f"moments.{field}", f"known.moments.{field}") for field in fields}
-    values = {field: F.when(~F.equal_null(newest[field], f"known.moments.{field}"), F.col(field)) for field in fields}
-    first_record = F.least("first_record", "known.first_record")
-    return updates.join(known, "url", "left").select(
+    newest = ", ".join(f"greatest(moments.{field}, known.moments.{field}) AS {field}" for field in fields)
+    return merge.with_stored(updates, field_moments, "known").selectExpr(
         "url",
-        *[value.alias(field) for field, value in values.items()],
-        F.when(F.col("known.is_ours"), first_record["crawled_at"]).alias("first_seen_at"),
-        F.struct(*[moment.alias(field) for field, moment in newest.items()]).alias("moments"),
-        first_record.alias("first_record"),
-        F.col("known.is_ours").eqNullSafe(True).alias("is_ours"),
+        *(f"if(moments.{field} <= known.moments.{field}, NULL, {field}) AS {field}" for field in fields),
+        "if(known.is_ours, least(first_record, known.first_record).crawled_at, NULL) AS first_seen_at",
+        f"struct({newest}) AS moments",
+        "least(first_record, known.first_record) AS first_record",
+        "known.is_ours IS TRUE AS is_ours",
     )

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopsift.functions import urls
 from shopsift.functions.times import epoch_micros, from_epoch_micros
 from shopsift.operators.logs import succeeded
-from shopsift.sources.store import Change, Store, Upsert
+from shopsift.sources.store import Change, Store, Swap, upsert
 from shopsift.streaming.runner import as_interval, start_committing, thin_repeats, triggered
 
 HOURLY_FIGURES = "hourly_host_figures"
@@ -46,7 +46,7 @@ def keep_hourly_figures(
     )
 
     def changes(_: Store, updated: DataFrame) -> dict[str, Change]:
-        return {HOURLY_FIGURES: Upsert(updated, ["host", "window_start"])}
+        return {HOURLY_FIGURES: upsert(updated, "host", "window_start")}
 
     return start_committing(_with_window_start(figures), location, HOURLY_FIGURES, changes, every)
 
@@ -74,7 +74,7 @@ def keep_error_alerts(
     def changes(_: Store, updated: DataFrame) -> dict[str, Change]:
         suspect = updated.where(F.col("failures") >= min_failures)
         is_alarming = F.col("failures") * one_in >= F.col("requests")
-        return {ALERTS: Upsert(suspect.where(is_alarming), ["host", "window_start"], drop=suspect.where(~is_alarming))}
+        return {ALERTS: Swap(suspect.select("host", "window_start"), suspect.where(is_alarming))}
 
     return start_committing(_with_window_start(figures), location, ALERTS, changes, every)
 
@@ -100,10 +100,10 @@ def keep_crawl_bursts(
     )
 
     def changes(store: Store, updated: DataFrame) -> dict[str, Change]:
-        slot = ["session_id", "window_start"]
-        stored = store.read(_BURST_SLOTS, like=updated).join(updated.select("session_id").distinct(), "session_id")
+        slot, sessions = ["session_id", "window_start"], updated.select("session_id").distinct()
+        stored = store.read(_BURST_SLOTS, like=updated).join(sessions, "session_id", "left_semi")
         current = stored.join(updated, slot, "left_anti").unionByName(updated)
-        return {_BURST_SLOTS: Upsert(updated, slot), BURSTS: Upsert(_bursts(current, pause), ["session_id"])}
+        return {_BURST_SLOTS: upsert(updated, *slot), BURSTS: Swap(sessions, _bursts(current, pause))}
 
     return start_committing(_with_window_start(slots), location, BURSTS, changes, every)
 

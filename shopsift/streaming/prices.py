@@ -12,7 +12,7 @@ from shopsift.functions.products import PRICE_COLUMNS
 from shopsift.operators.groups import latest, lookup, union_all
 from shopsift.operators.sequences import Sequences, previous
 from shopsift.sources.scratch import materialize
-from shopsift.sources.store import Append, Change, Store, Upsert
+from shopsift.sources.store import Append, Change, Store, Swap
 from shopsift.streaming.runner import start_committing
 
 PRICE_CHANGES = "price_changes"
@@ -38,7 +38,8 @@ def keep_price_changes(
         changed = compared.where(F.col("is_open") & ~prices.eqNullSafe(F.col("old"))).select(
             *batch.columns, F.col("old.price_regular").alias("old_regular"), F.col("old.price_promo").alias("old_promo")
         )
-        return {_SEEN_PRICES: Append(batch), PRICE_CHANGES: Upsert(changed, ["record_id"], drop=affected.where("is_open"))}
+        judged = affected.where("is_open").select("record_id")
+        return {_SEEN_PRICES: Append(batch), PRICE_CHANGES: Swap(judged, changed)}
 
     arriving = records.select("record_id", "url", "crawled_at", *PRICE_COLUMNS)
     return start_committing(arriving, location, PRICE_CHANGES, changes, every)

@@ -65,6 +65,19 @@ def product_queue(data, categories=None, scope=len(RUN)):
                 yield dict(zip(WALK, key), url=url, queue_no=queue_no, outcome=outcome, fetch_id=record.get("fetch_id"))
 
 
+def next_requests(data):
+    category_urls = {category["id"]: category["url"] for category in load(data, "categories")}
+    fetched = grouped(pages.fetches(data, "listing"), *RUN, "url")
+    for (site_id, session_id, category_id), walk in _walks(data).items():
+        url = f"{category_urls[category_id]}?page={len(walk) + 1}"
+        may_go_on = len(walk) < _limit(data, site_id, "max_pages_per_category", 50) and _allowed(data, site_id, url)
+        if may_go_on and pages.pagination_of(walk[-1])["has_next"] and (site_id, session_id, url) not in fetched:
+            yield dict(site_id=site_id, session_id=session_id, url=url, page_type="listing")
+    for entry in product_queue(data):
+        if entry["outcome"] == "missing":
+            yield dict(pick(entry, "site_id session_id url"), page_type="product")
+
+
 def listing_coverage(data):
     named = grouped(pages.named_records(data), *RUN, "url")
     for key, walk in _walks(data).items():
@@ -110,6 +123,26 @@ def crawl_categories(data):
         yield dict(names, id=None, parent_id=None, level=1, is_active=True, created_at=time, updated_at=time, is_new=True)
 
 
+def crawl_category_tree(data, max_level=3):
+    table = {category["url"]: dict(category, is_new=False) for category in load(data, "categories")}
+    ids = count(max((row[name] or 0 for row in table.values() for name in ("id", "parent_id")), default=0) + 1)
+    allowed = [page for page in in_time_order(pages.fetches(data)) if _allowed(data, page["site_id"], page["url"])]
+    sources, seen = [(page, {}) for page in allowed if page["page_type"] == "home"], set()
+    for level in range(1, max_level + 1):
+        linked = {}
+        for page, parent in sources:
+            for link in pages.categories_of(page):
+                linked.setdefault(link["url"], (page["fetched_at"], link["url"], link["name"], parent))
+        for time, url, name, parent in sorted(linked[url] for url in linked.keys() - table.keys()):
+            path = f"{first([parent['breadcrumb_path'], parent['name']])} > {name}" if parent else name
+            names = dict(url=url, name=name, canonical_url=urls.normalize(url), slug=urls.slug(url))
+            place = dict(id=next(ids), parent_id=parent.get("id"), level=level, breadcrumb_path=path)
+            table[url] = dict(names | place, is_active=True, created_at=time, updated_at=time, is_new=True)
+        frontier, seen = linked.keys() - seen, seen | linked.keys()
+        sources = [(p, table[p["url"]]) for p in allowed if p["page_type"] == "listing" and p["url"] in frontier]
+    return table.values()
+
+
 def merged(data, records, record_id="fetch_id"):
     """The products by url after applying the records in turn. New products have no id."""
     specs, images = (grouped(load(data, table), "product_id") for table in ("product_specs", "product_images"))

@@ -41,7 +41,9 @@ def test_query_equals_brute_force(spark, data_dir, name):
     rows = dicts(QUERIES[name](spark, data_dir))
     ids = [row["id"] for row in rows if "id" in row]
     assert None not in ids and len(set(ids)) == len(ids)
-    assert_same_rows(map(without_free_choices, rows), BRUTE_FORCE[name](data_dir))
+    # Subcategories refer to new ids, so there the ids are compared too.
+    compared = rows if name == "crawl_category_tree" else map(without_free_choices, rows)
+    assert_same_rows(compared, BRUTE_FORCE[name](data_dir))
 
 
 def without_free_choices(row):
