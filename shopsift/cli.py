@@ -14,12 +14,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsift.operators import catalog as views
-from shopsift.operators import constraints
+from shopsift.operators import constraints, products
 from shopsift.operators.crawl import CrawlOptions
-from shopsift.plans import catalog, export, intake, selectors
+from shopsift.plans import catalog, crawl, export, intake, selectors
 from shopsift.plans.crawl import Crawler, NothingToCrawl, Pacing, Progress
 from shopsift.queries import named_queries
-from shopsift.session import build_session
+from shopsift.session import STATE_SETTINGS, build_session, set_defaults
 from shopsift.sources.exports import FORMATS
 from shopsift.sources.schemas import CATALOG_TABLES
 from shopsift.sources.selector_config import format_selectors, load_selectors
@@ -43,17 +43,19 @@ def _seconds(text: str) -> timedelta:
 
 OPTIONS = {
     "--catalog": dict(required=True, help="location of the catalogue"),
-    "--store": dict(required=True, help="location of the store to write to, which may be the catalogue"),
+    "--store": dict(required=True, help="location of a store, which may be the catalogue"),
     "--data": dict(required=True, help="folder of <table>.parquet inputs, or a store"),
     "--output": dict(required=True, help="new folder to write"),
     "--delivery": dict(required=True, help="Parquet file or folder to take in"),
     "--records": dict(help="Parquet file or folder of records (default: those accepted into the catalogue's store)"),
+    "--pages": dict(help="data folder whose product pages are read instead of records"),
     "--load-from": dict(help="data folder whose rows fill the new tables"),
     "--reset": dict(action="store_true", help="start all tables afresh"),
     "--selectors": dict(help="selector configuration file (default: the standard one)"),
     "--ignore-robots": dict(action="store_true", help="disregard robots.txt"),
     "--max-products": dict(type=int, help="products per run, 0 for all (default: each shop's setting)"),
     "--max-pages": dict(type=int, help="listing pages per category, 0 for all (default: each shop's setting)"),
+    "--max-level": dict(type=int, default=1, help="depth of subcategories to follow (default: 1, none)"),
     "--category-url": dict(help="crawl only this category"),
     "--urls": dict(required=True, help="text file or folder with one product url per line"),
     "--resume": dict(action="store_true", help="go on with the saved crawl"),
@@ -71,6 +73,7 @@ OPTIONS = {
     "--lateness": dict(type=_seconds, help="seconds after which late rows are ignored (default: never)"),
     "--save": dict(help="new folder for the result as Parquet (default: print the first rows)"),
     "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query"),
+    "table": dict(metavar="TABLE"),
     "figures": dict(choices=("hourly", "alerts", "bursts")),
     "name": dict(choices=named_queries(), metavar="NAME", help="one of: %(choices)s"),
 }
@@ -110,7 +113,20 @@ def status(spark: SparkSession, args: Arguments) -> None:
 @command("--catalog")
 def check(spark: SparkSession, args: Arguments) -> None:
     """Count the rows that break the catalogue's constraints."""
-    _show(constraints.constraint_report({table: read_table(spark, args.catalog, table) for table in CATALOG_TABLES}))
+    _show(constraints.constraint_report(dict(zip(CATALOG_TABLES, read_tables(spark, args.catalog, *CATALOG_TABLES)))))
+
+
+@command("--store table --save")
+def show(spark: SparkSession, args: Arguments) -> None:
+    """Print or save a table of a store, such as a crawl's errors or a stream's figures."""
+    _deliver(Store(spark, args.store).read(args.table), args)
+
+
+@command("--store")
+def unused_folders(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a store that its tables no longer need. Nothing is deleted."""
+    for folder in Store(spark, args.store).unused_folders():
+        print(folder)
 
 
 @command("--selectors")
@@ -119,10 +135,10 @@ def config(spark: SparkSession, args: Arguments) -> None:
     print(format_selectors(load_selectors(spark, args.selectors)))
 
 
-@command(_CRAWL)
+@command(f"{_CRAWL} --max-level")
 def crawl_categories(spark: SparkSession, args: Arguments) -> None:
-    """Insert the categories that home pages link to."""
-    _print({"categories found": _crawler(spark, args).crawl_categories().categories_found})
+    """Insert the categories that home pages link to, and their subcategories if asked for."""
+    _print({"categories found": _crawler(spark, args).crawl_categories(args.max_level).categories_found})
 
 
 @command(f"{_CRAWL} --category-url {_LIMITS} {_PACING}")
@@ -146,6 +162,12 @@ def crawl_urls(spark: SparkSession, args: Arguments) -> None:
     _report(_crawler(spark, args).crawl_urls(read_url_list(spark, args.urls), _pacing(args)))
 
 
+@command("--catalog --checkpoint-interval --max-commits")
+def resume(spark: SparkSession, args: Arguments) -> None:
+    """Finish the catalogue's interrupted crawl, whichever kind it was."""
+    _report(crawl.resume(Store(spark, args.catalog), Pacing(True, args.checkpoint_interval, args.max_commits)))
+
+
 @command("--catalog --output --format --limit --category")
 def export_products(spark: SparkSession, args: Arguments) -> None:
     """Export products with their category, specifications and images."""
@@ -156,7 +178,8 @@ def export_products(spark: SparkSession, args: Arguments) -> None:
 @command("--catalog --output --format")
 def export_categories(spark: SparkSession, args: Arguments) -> None:
     """Export all categories."""
-    _print({"categories exported": export.export_categories(Store(spark, args.catalog), args.output, args.format).count})
+    done = export.export_categories(Store(spark, args.catalog), args.output, args.format)
+    _print({"categories exported": done.count})
 
 
 @command("--store --delivery")
@@ -179,8 +202,25 @@ def validate_records(spark: SparkSession, args: Arguments) -> None:
 def merge_records(spark: SparkSession, args: Arguments) -> None:
     """Merge scraped records into the products, specifications and images."""
     store = Store(spark, args.catalog)
-    records = read_checked(spark, args.records, "scraped_products") if args.records else store.read(intake.RECORDS)
-    _print(catalog.merge_records(store, records).counts)
+    _print(catalog.merge_records(store, _records(store, args)).counts)
+
+
+@command("--catalog --records --pages --selectors")
+def record_prices(spark: SparkSession, args: Arguments) -> None:
+    """Add the prices of merged records or crawled pages to the price history."""
+    store = Store(spark, args.catalog)
+    if args.pages:
+        pages = read_table(spark, args.pages, "fetched_pages")
+        seen = products.read_product_pages(pages, load_selectors(spark, args.selectors)).where(products.shows_product())
+    else:
+        seen = _records(store, args)
+    _print({"prices recorded": catalog.record_prices(store, seen)})
+
+
+@command("--catalog")
+def fill_category_paths(spark: SparkSession, args: Arguments) -> None:
+    """Set the products' category paths from the category tree."""
+    _print({"products changed": catalog.fill_category_paths(Store(spark, args.catalog))})
 
 
 @command("--catalog --data")
@@ -193,7 +233,8 @@ def purge(spark: SparkSession, args: Arguments) -> None:
 @command("--data --output")
 def publish_rules(spark: SparkSession, args: Arguments) -> None:
     """Check the selector rules and write each rule set as a configuration file."""
-    _show(selectors.publish_rules(read_table(spark, args.data, "selector_rules"), args.output).groupBy("verdict").count())
+    checked = selectors.publish_rules(read_table(spark, args.data, "selector_rules"), args.output)
+    _show(checked.groupBy("verdict").count())
 
 
 @command("--folder --site-id --output --selectors")
@@ -206,8 +247,8 @@ def analyze_pages(spark: SparkSession, args: Arguments) -> None:
 @command("--catalog --data --output")
 def induce_selectors(spark: SparkSession, args: Arguments) -> None:
     """Learn each shop's selectors by finding its stored products in fresh pages."""
-    pages, products = read_table(spark, args.data, "fetched_pages"), read_table(spark, args.catalog, "products")
-    _show(selectors.induce_selectors(pages, products, args.output))
+    pages, known = read_table(spark, args.data, "fetched_pages"), read_table(spark, args.catalog, "products")
+    _show(selectors.induce_selectors(pages, known, args.output))
 
 
 @command(f"--catalog --selectors {_STREAM}")
@@ -237,8 +278,8 @@ def stream_log(spark: SparkSession, args: Arguments) -> None:
 @command(f"--catalog --store {_STREAM}")
 def stream_price_changes(spark: SparkSession, args: Arguments) -> None:
     """Record the price changes in arriving records, starting from the catalogue's prices."""
-    records, products = _arriving(spark, args, "scraped_products"), read_table(spark, args.catalog, "products")
-    keep_price_changes(records, products, args.store, args.every).awaitTermination()
+    records, stored = _arriving(spark, args, "scraped_products"), read_table(spark, args.catalog, "products")
+    keep_price_changes(records, stored, args.store, args.every).awaitTermination()
 
 
 @command(f"--store --page-inbox {_STREAM}")
@@ -256,11 +297,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
     known = list(inspect.signature(function).parameters)[2:]
     if parameters.keys() - known:
         raise ValueError(f"{args.name} takes these parameters: {', '.join(known) or 'none'}")
-    result = function(spark, args.data, **parameters)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    _deliver(function(spark, args.data, **parameters), args)
 
 
 def _crawler(spark: SparkSession, args: Arguments) -> Crawler:
@@ -277,7 +314,12 @@ def _pacing(args: Arguments) -> Pacing:
     return Pacing(args.resume, args.checkpoint_interval, args.max_commits)
 
 
+def _records(store: Store, args: Arguments) -> DataFrame:
+    return read_checked(store.spark, args.records, intake.RECORDS) if args.records else store.read(intake.RECORDS)
+
+
 def _arriving(spark: SparkSession, args: Arguments, table: str) -> DataFrame:
+    set_defaults(spark, STATE_SETTINGS)
     return stream_table(spark, args.inbox, table, args.files_per_batch)
 
 
@@ -300,6 +342,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=80)
 
 
+def _deliver(rows: DataFrame, args: Arguments) -> None:
+    if args.save:
+        rows.write.parquet(args.save)
+    else:
+        _show(rows)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="shopsift", description=__doc__)

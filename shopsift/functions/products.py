@@ -34,22 +34,21 @@ def content_hash() -> Column:
 
 def code_in_json(text: Column) -> Column:
     """The article code at the top level of a strictly valid JSON object, else null."""
-    # from_json stops reading after the first value; the field behind it proves that nothing else follows.
-    wrapped = F.concat(F.lit('{"data":'), text, F.lit(',"whole":true}'))
+    # from_json stops reading after the first value. The list and the field behind it prove that nothing follows.
+    wrapped = F.concat(F.lit('{"data":['), text, F.lit('],"whole":true}'))
     keys = ", ".join(f"{key} variant" for key in JSON_CODE_KEYS)
+    schema = f"data array<struct<{keys}>>, whole boolean, broken string"
 
     def best_code(parsed: Column) -> Column:
-        values = F.array(*[parsed["data"][key] for key in JSON_CODE_KEYS])
-        return F.when(parsed["whole"] & F.isnull(parsed["broken"]), first_result(values, _as_code))
+        is_valid = parsed["whole"] & F.isnull(parsed["broken"]) & (F.size(parsed["data"]) == 1)
+        return F.when(is_valid, first_result(F.concat(*[parsed["data"][key] for key in JSON_CODE_KEYS]), _as_code))
 
-    return let(F.from_json(wrapped, f"data struct<{keys}>, whole boolean, broken string", _STRICT_JSON), best_code)
+    return let(F.from_json(wrapped, schema, _STRICT_JSON), best_code)
 
 
 def code_in_assignment(html: Column) -> Column:
     """The first value assigned to one of the code variables anywhere in the markup, '' without one."""
-    # Looking at the first letter before trying each name makes the scan of a whole page much faster.
-    variable = f"(?i:(?=[{''.join(sorted({name[0] for name in CODE_VARIABLES}))}]){any_of(CODE_VARIABLES)})"
-    assignment = rf"""{variable}["']?{SPACE}*+[:=]{SPACE}*+["']?([\p{{L}}\p{{N}}_]+)"""
+    assignment = rf"""(?i:{any_of(CODE_VARIABLES)})["']?{SPACE}*+[:=]{SPACE}*+["']?([\p{{L}}\p{{N}}_]+)"""
     return F.regexp_extract(html, assignment, 1)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,9 +57,10 @@ def words(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{Nd}]+"), 0))
 
 
-def any_of(literals: Iterable[str]) -> str:
-    """A regular expression for any one of the literal texts."""
-    return "(?:" + "|".join(map(re.escape, literals)) + ")"
+def any_of(literals: Sequence[str]) -> str:
+    """A regular expression for any one of the literal texts. Testing the first letter up front makes it fast."""
+    first_letters = re.escape("".join(sorted({literal[0] for literal in literals})))
+    return f"(?=[{first_letters}])(?:{'|'.join(map(re.escape, literals))})"
 
 
 def contains_like(text: Column | str, pattern: str) -> Column:

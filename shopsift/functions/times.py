@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def micros(duration: timedelta) -> int:
@@ -17,13 +18,12 @@ def micros(duration: timedelta) -> int:
 
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970."""
-    seconds = F.try_subtract(time, F.expr(_EPOCH)).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    return F.call_function("div", F.try_subtract(time, F.expr(_EPOCH)), F.expr(_MICROSECOND))
 
 
 def from_epoch_micros(count: Column) -> Column:
     """The inverse of :func:`epoch_micros`."""
-    return F.expr(_EPOCH) + count * F.expr("INTERVAL '0.000001' SECOND")
+    return F.expr(_EPOCH) + count * F.expr(_MICROSECOND)
 
 
 def slot_start(count: Column, length: timedelta) -> Column:

@@ -33,28 +33,27 @@ FEATURED_MARKS = (".html", "sp", "product", "item")
 # Regular expressions for urls that a crawl leaves out: downloads, searches and machine endpoints.
 EXCLUDE_PATTERNS = (r"\.(pdf|doc|docx|xls|xlsx|zip|rar)\z", "/search", "/ajax", "/api/")
 
-_PIECES = r"^(?:([^:/?#]+):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?"
-_ORIGIN = r"^(?:[^:/?#]+:)?(?://([^/?#]*))?"
+_SCHEME, _HOST, _PATH = r"^(?:([^:/?#]++):)?+", r"(?://([^/?#]*+))?+", r"([^?#]*+)"
 
 
 def scheme(url: Column | str) -> Column:
     """The scheme as written, '' if absent."""
-    return F.regexp_extract(url, _PIECES, 1)
+    return F.regexp_extract(url, _SCHEME, 1)
 
 
 def host(url: Column | str) -> Column:
     """The whole authority as written, port included, '' if absent."""
-    return F.regexp_extract(url, _ORIGIN, 1)
+    return F.regexp_extract(url, _SCHEME + _HOST, 2)
 
 
 def path(url: Column | str) -> Column:
     """The path as written."""
-    return F.regexp_extract(url, _PIECES, 3)
+    return F.regexp_extract(url, _SCHEME + _HOST + _PATH, 3)
 
 
 def query(url: Column | str) -> Column:
     """The query without its '?', '' if absent."""
-    return F.regexp_extract(url, _PIECES, 4)
+    return F.regexp_extract(url, r"^[^?#]*+\?([^#]*+)", 1)
 
 
 def origin(url: Column | str) -> Column:
@@ -64,7 +63,7 @@ def origin(url: Column | str) -> Column:
 
 def after_host(url: Column | str) -> Column:
     """Path, query and fragment together."""
-    return F.regexp_replace(url, _ORIGIN, "")
+    return F.regexp_replace(url, _SCHEME + _HOST, "")
 
 
 def same_host(url: Column | str, other: Column | str) -> Column:
@@ -174,4 +173,4 @@ def _without_dots(url: Column) -> Column:
     # A final dot segment names a folder, so it leaves a slash behind.
     closed = F.regexp_replace(path(url), r"(/\.\.?)\z", "$1/")
     new_path = F.aggregate(F.regexp_extract_all(closed, F.lit("/[^/]*"), 0), F.lit(""), step)
-    return F.concat(F.regexp_extract(url, _ORIGIN, 0), new_path, F.regexp_extract(url, r"(?s)[?#].*", 0))
+    return F.concat(F.regexp_extract(url, _SCHEME + _HOST, 0), new_path, F.regexp_extract(url, r"(?s)[?#].*", 0))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopsift.functions import urls
 from shopsift.operators import links, listings, products, robots
 from shopsift.operators.groups import latest, lookup
-from shopsift.operators.page import extract_by_type
+from shopsift.operators.page import extract_by_type, once_per_fetch
 from shopsift.operators.sequences import Sequences, total_before
 from shopsift.sources.scratch import materialize
 from shopsift.sources.selector_config import Selectors
@@ -168,7 +168,7 @@ def product_attempts(parsed: DataFrame) -> DataFrame:
 def queued_records(queue: DataFrame, records: DataFrame) -> DataFrame:
     """The records of the parsed entries, with their ``category_id``: the last one, if several queued a page."""
     filed = queue.where("outcome = 'parsed'").groupBy("fetch_id").agg(F.max("category_id").alias("category_id"))
-    return lookup(records, filed, "fetch_id")
+    return once_per_fetch(records).join(filed, "fetch_id")
 
 
 def failures(queue: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsift.functions.arrays import first_per, let, names_where, present
+from shopsift.functions.arrays import first_per, present
 from shopsift.functions.numbers import parse_price
-from shopsift.functions.text import SPACE
+from shopsift.functions.text import strip
 from shopsift.markup import css
 from shopsift.operators.crawl import FETCH_ORDER
-from shopsift.operators.groups import latest
-from shopsift.operators.page import Page, extract, extract_from
+from shopsift.operators.groups import latest, narrow_to
+from shopsift.operators.page import Page, extract, extract_from, once_per_fetch
 from shopsift.operators.sequences import first_rows
+from shopsift.sources.scratch import materialize
 from shopsift.sources.selector_config import Selectors
 
 _PRODUCT_MARKS = ("h1", ".price, .box-price-present")
@@ -62,30 +63,32 @@ def induce_selectors(
     what extraction would read, shows the stored value. ``precision`` is hits per page on which the selector
     matches and a value is stored. It stays below 1 for a right selector where values have changed since.
     """
-    proposed = extract_from(pages, "product", _proposals).select("site_id", "url", *FETCH_ORDER, "proposals")
-    known = latest(proposed, ["url"], FETCH_ORDER).join(products, "url").select("*", F.inline("proposals"))
     stored = {
-        "name": (_fingerprint(F.col("name")), "text"),
-        "brand": (_fingerprint(F.col("brand")), "text"),
+        "name": (_fingerprint(strip("name")), "text"),
+        "brand": (_fingerprint(strip("brand")), "text"),
         "price_regular": (F.col("price_regular"), "price"),
         "price_promo": (F.col("price_promo"), "price"),
     }
-    trials = known.select(
-        "site_id",
-        "selector",
-        F.explode(names_where({field: F.isnotnull(value) for field, (value, _) in stored.items()})).alias("field_name"),
-        names_where({field: value == F.col(shown) for field, (value, shown) in stored.items()}).alias("found"),
-    )
-    scores = trials.groupBy("site_id", "field_name", "selector").agg(
-        F.count("*").alias("pages"), F.count_if(F.array_contains("found", F.col("field_name"))).alias("hits")
-    )
+    fetches = pages.where("page_type = 'product'").select("url", *FETCH_ORDER)
+    values = products.select("url", *(value.alias(field) for field, (value, _) in stored.items()))
+    known = materialize(latest(fetches, ["url"], FETCH_ORDER).join(values, "url").select("fetch_id", *stored))
+    proposed = once_per_fetch(extract_from(narrow_to(pages, known, "fetch_id"), "product", _proposals))
+    trials = proposed.join(known, "fetch_id").select("*", F.inline("proposals"))
+
+    # Each selector is counted for all fields at once, and only the counts are turned into a row per field.
+    tallies = [
+        F.expr(f"struct('{field}' AS field_name, count({field}) AS pages, count_if({field} = {shown}) AS hits)")
+        for field, (_, shown) in stored.items()
+    ]
+    per_selector = trials.groupBy("site_id", "selector").agg(F.array(*tallies).alias("tallies"))
+    scores = per_selector.select("site_id", "selector", F.inline("tallies"))
     hits, precision = F.col("hits"), F.col("precision")
     rated = scores.withColumn("precision", hits / F.col("pages"))
-    # Depending on the counts keeps the selector check from being pushed down to every proposal.
-    good = rated.where(css.is_supported(F.when((hits >= min_hits) & (precision >= min_precision), F.col("selector"))))
+    good = rated.where((hits >= min_hits) & (precision >= min_precision))
     # Of equally good selectors the longer one says more, and is less likely to match something else later.
     order = [-hits * precision, -F.length("selector"), "selector"]
-    return first_rows(good, ["site_id", "field_name"], order, per_field, "place")
+    best = first_rows(good, ["site_id", "field_name"], order, per_field, "place")
+    return best.select("site_id", "field_name", "place", "selector", "pages", "hits", "precision")
 
 
 def induced_lists(induced: DataFrame) -> DataFrame:
@@ -95,8 +98,8 @@ def induced_lists(induced: DataFrame) -> DataFrame:
 
 
 def _fingerprint(text: Column) -> Column:
-    """A hash that ignores case and white space, null for a text with nothing else."""
-    return let(F.regexp_replace(text, f"{SPACE}+", ""), lambda rest: F.when(rest != "", F.xxhash64(F.lower(rest))))
+    """A hash that ignores case and blanks, null for an empty text."""
+    return F.when(text != "", F.xxhash64(F.lower(F.replace(text, F.lit(" ")))))
 
 
 def _proposals(page: Page) -> dict[str, Column]:
@@ -115,4 +118,5 @@ def _proposals(page: Page) -> dict[str, Column]:
         return F.struct(proposal["selector"].alias("selector"), *values)
 
     proposals = F.flatten(F.transform(page.elements("tag", "classes", "@itemprop", "value_text"), proposed_by))
-    return {"proposals": F.transform(first_per(proposals, "selector"), read)}
+    usable = F.filter(first_per(proposals, "selector"), lambda proposal: css.is_supported(proposal["selector"]))
+    return {"proposals": F.transform(usable, read)}

@@ -119,9 +119,9 @@ def start_urls(sites: DataFrame) -> DataFrame:
 
 
 def site_links(pages: DataFrame) -> DataFrame:
-    """``site_id``, ``source`` and ``url`` of every followed anchor, repeats of all kinds included."""
+    """``site_id``, ``source`` and ``url`` of every link, once for each delivered fetch that has it."""
     found = extract(pages, targets)
-    links = found.select("site_id", F.col("url").alias("source"), F.explode_outer("targets").alias("url"))
+    links = found.selectExpr("site_id", "url AS source", "explode_outer(array_distinct(targets)) AS url")
     return links.dropna(subset="url")
 
 

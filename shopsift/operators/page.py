@@ -65,7 +65,7 @@ def inside(selector: str, *properties: str, first: int | None = None) -> Pick:
 
 
 def parse(pages: DataFrame, *extractors: Extractor, fields: Fields | None = None) -> DataFrame:
-    """Replace ``html`` by the extractors' columns, in rows that also have a ``url``."""
+    """Replace ``html`` by the extractors' columns. Those that resolve links also need the page's ``url``."""
     page = Page(F.col("html"), fields or {}, "_answers")
     return _answered(pages, [page], _columns(page, extractors))
 
@@ -103,7 +103,9 @@ def _columns(page: Page, extractors: Sequence[Extractor]) -> dict[str, Column]:
 
 
 def _answered(pages: DataFrame, asked: Sequence[Page], columns: dict[str, Column]) -> DataFrame:
-    helpers = {"_origin": urls.origin("url"), **{page.answers: pick_elements(page.html, page.picks) for page in asked}}
+    helpers = {page.answers: pick_elements(page.html, page.picks) for page in asked}
+    if "url" in pages.columns:
+        helpers["_origin"] = urls.origin("url")
     return pages.withColumns(helpers).withColumns(columns).drop("html", *helpers)
 
 

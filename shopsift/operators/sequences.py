@@ -19,6 +19,7 @@ from shopsift.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.shopsift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+_PROBES_PER_HOT_KEY = 500
 
 
 @dataclass(frozen=True)
@@ -140,11 +141,16 @@ def _both_ways(group: Sequence[str], order: Sequence[Column]) -> tuple[WindowSpe
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """With n tasks, a key that is not among the n largest has at most one task's fair share of the rows."""
+    """With n tasks, a key that is not among the n largest has at most one task's fair share of the rows.
+
+    Sizes are only estimated. That decides how the work is shared, never what comes out.
+    """
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > threshold)
-    return [size.key_hash for size in sizes.orderBy(F.desc("count")).take(shuffle_partitions(spark))]
+    share = _PROBES_PER_HOT_KEY / max(threshold, _PROBES_PER_HOT_KEY)
+    sizes = rows.sample(share, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    largest = sizes.where(F.col("count") > threshold * share).orderBy(F.desc("count"))
+    return [size.key_hash for size in largest.take(shuffle_partitions(spark))]
 
 
 def _cut_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

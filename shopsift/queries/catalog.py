@@ -106,7 +106,7 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each declared length, foreign key and unique key in the six tables."""
-    return constraints.constraint_report({table: read_table(spark, data_dir, table) for table in CATALOG_TABLES})
+    return constraints.constraint_report(dict(zip(CATALOG_TABLES, read_tables(spark, data_dir, *CATALOG_TABLES))))
 
 
 def purge_gone_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsift.operators import logs, sketches
-from shopsift.sources.scratch import scratch_path
+from shopsift.sources.scratch import scratch_path, written
 from shopsift.sources.tables import read_table, read_tables
 
 
@@ -34,8 +34,7 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.latency_quantiles(read_table(spark, data_dir, "crawl_logs"))
 
 
-def approx_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_urls(spark: SparkSession, data_dir: str, sketch_path: str | None = None) -> DataFrame:
     """Write one url sketch per day, and estimate from those the distinct urls per day, per month and overall."""
-    path = scratch_path(spark, "url-sketches")
-    sketches.daily_url_sketches(read_table(spark, data_dir, "crawl_logs")).write.parquet(path)
-    return sketches.distinct_url_estimates(spark.read.parquet(path))
+    daily = sketches.daily_url_sketches(read_table(spark, data_dir, "crawl_logs"))
+    return sketches.distinct_url_estimates(written(daily, sketch_path or scratch_path(spark, "url-sketches")))

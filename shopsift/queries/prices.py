@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsift.operators import prices
-from shopsift.sources.scratch import materialize, scratch_path
+from shopsift.sources.scratch import materialize, scratch_path, written
 from shopsift.sources.tables import read_table, read_tables
 from shopsift.sources.text_files import write_url_list
 
 
-def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price observations reduced to a written table with one row per change and the time it held."""
-    return materialize(prices.price_changes(read_table(spark, data_dir, "price_history")))
+def price_changes(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """The price observations reduced to one row per change and the time it held, written to ``table_path``."""
+    path = table_path or scratch_path(spark, "price-changes")
+    return written(prices.price_changes(read_table(spark, data_dir, "price_history")), path)
 
 
 def daily_category_prices(spark: SparkSession, data_dir: str) -> DataFrame:

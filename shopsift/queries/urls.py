@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopsift.functions import urls
 from shopsift.operators import links, logs, robots, sketches
-from shopsift.sources.scratch import scratch_path
+from shopsift.sources.scratch import scratch_path, written
 from shopsift.sources.tables import read_table, read_tables
 
 
@@ -63,9 +63,8 @@ def robots_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return robots.robots_filter(*read_tables(spark, data_dir, "fetched_pages", "sites", "robots_files"))
 
 
-def approx_visited_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_visited_filter(spark: SparkSession, data_dir: str, filter_path: str | None = None) -> DataFrame:
     """Write a Bloom filter of the stored product urls, and screen the requested urls against the written filter."""
     products, requests = read_tables(spark, data_dir, "products", "crawl_logs")
-    path = scratch_path(spark, "url-filter")
-    sketches.build_url_filter(products).write.parquet(path)
-    return sketches.screen_urls(requests, spark.read.parquet(path))
+    url_filter = written(sketches.build_url_filter(products), filter_path or scratch_path(spark, "url-filter"))
+    return sketches.screen_urls(requests, url_filter)

@@ -6,22 +6,36 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# No result depends on any of these settings.
+STARTUP_SETTINGS = {
     # Recording a Python call site for each expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+JOIN_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Streams remember every log id, which outgrows the executors' memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("shopsift").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("shopsift").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, JOIN_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Make those of the settings that nobody has made yet."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,9 +8,11 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    located = getattr(spark._jvm, _HADOOP_PATH)(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -26,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that fit a glob pattern, in order."""
+    system, located = _locate(spark, f"{folder}/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(located)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
     system, located = _locate(spark, path)

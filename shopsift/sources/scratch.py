@@ -44,9 +44,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Spark knows the table's true size when it decides whether it may be broadcast.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "step")
+    return written(rows, scratch_path(spark, "step"), spark)
+
+
+def written(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write the rows as a Parquet table in a new folder, and return that table."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

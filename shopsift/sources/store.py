@@ -23,8 +23,9 @@ from pyspark.sql.types import StructType
 
 from shopsift.sources import files
 
-# A keyed table that has gathered this many folders is rewritten as one.
-MAX_FOLDERS = 32
+# A table that has gathered this many folders is rewritten as one: soon if it hides rows, else only rarely.
+MAX_FOLDERS_HIDING_ROWS = 32
+MAX_FOLDERS = 1024
 
 
 @dataclass(frozen=True)
@@ -105,6 +106,12 @@ class Store:
         files.publish_text(self.spark, self._manifest_path(self.version + 1), manifest)
         self.version, self._tables, self.notes = self.version + 1, tables, all_notes
 
+    def unused_folders(self) -> list[str]:
+        """The data folders of earlier versions and of failed commits, which can go once no older reader runs."""
+        used = {path for entry in self._tables.values() for path in self._paths(entry)}
+        written = files.matching(self.spark, self.location, "[a-z]*/[0-9]*-*")
+        return [path for path in written if path not in used and int(path.rpartition("/")[2][:8]) <= self.version]
+
     def _prepare(self, table: str, change: Change) -> dict[str, Any]:
         """Write a change's files and return the table's entry for the next manifest."""
         if isinstance(change, Adopt):
@@ -113,7 +120,7 @@ class Store:
             return self._write_whole(table, change.rows)
         entry = self._tables[table]
         key = change.keys.columns if isinstance(change, Swap) else entry["key"]
-        if entry["key"] not in ([], key) or (key and len(entry["folders"]) >= MAX_FOLDERS):
+        if entry["key"] not in ([], key) or len(entry["folders"]) >= (MAX_FOLDERS_HIDING_ROWS if key else MAX_FOLDERS):
             entry = self._write_whole(table, self._read(entry))
         rows = change.rows.to(StructType.fromJson(entry["schema"]).toNullable())
         if isinstance(change, Swap):

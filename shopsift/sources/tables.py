@@ -24,15 +24,19 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder."""
-    store = Store(spark, data_dir)
-    if table in store:
-        return store.read(table).select(*schema_of(table).names)
-    return spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
+    return read_tables(spark, data_dir, table)[0]
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Several tables of a data folder, in the order named."""
-    return [read_table(spark, data_dir, table) for table in tables]
+    """Several tables of a data folder, in the order named. Those of a store are all as of the same commit."""
+    store = Store(spark, data_dir)
+
+    def read(table: str) -> DataFrame:
+        if table in store:
+            return store.read(table).selectExpr(*schema_of(table).names)
+        return spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
+
+    return list(map(read, tables))
 
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:

@@ -35,6 +35,16 @@ def given_tables(request, data_root):
     return os.path.join(data_root, request.config.getoption("--tables", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def small_tables(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_tables(data_root):
+    return os.path.join(data_root, "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(data_root, tmp_path_factory):
     return write_odd_tables(os.path.join(data_root, "sf0.01"), tmp_path_factory.mktemp("odd-tables"))

@@ -12,9 +12,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from shopsift.sources.schemas import schema_of
+from shopsift.plans.catalog import PRODUCT_TABLES, trial_catalog
+from shopsift.sources.schemas import CATALOG_TABLES, schema_of
 
 SHOP = "https://shop.example"
 
@@ -59,6 +60,16 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def catalog_of(spark, folder, **tables):
+    """A catalogue that holds these rows and is otherwise empty."""
+    stored = write_tables(folder / "stored", **{**dict.fromkeys(CATALOG_TABLES, ()), **tables})
+    return trial_catalog(spark, stored, *CATALOG_TABLES)
+
+
+def contents(catalog):
+    return {name: tuples(catalog.read(name)) for name in ("categories", *PRODUCT_TABLES)}
+
+
 @cache
 def load(data_dir, name):
     """A table's distinct rows as dictionaries."""
@@ -86,20 +97,25 @@ def tuples(frame, *columns):
 
 def evaluate(spark, function, values, kind=pa.string()):
     """A column function's results for the values, in order."""
-    frame = spark.createDataFrame(pa.table({"value": pa.array(values, kind)}))
+    given = pa.table({"value": pa.array(values, kind)})
+    frame = spark.createDataFrame(given, from_arrow_schema(given.schema, prefer_timestamp_ntz=True))
     return [row["result"] for row in dicts(frame.select(function(frame["value"]).alias("result")))]
 
 
 @contextmanager
 def settings(spark, values):
-    """Change session settings that are at their defaults, for a while."""
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def assert_same_rows(actual, expected):
