@@ -54,6 +54,7 @@ def pick_elements(html: Column, picks: Mapping[str, Pick]) -> Column:
         return pa.StructArray.from_arrays([picker.answer(pick, starts, stops) for pick in picks.values()], list(picks))
 
     def pick_from(batch: pa.Array) -> pa.Array:
+        # A page that was delivered many times is parsed once per batch.
         bodies = batch.fill_null("").cast("binary").dictionary_encode()
         chunk_nos = np.cumsum(pc.binary_length(bodies.dictionary)) // CHUNK_BYTES
         chunks = np.split(np.array(bodies.dictionary), np.flatnonzero(np.diff(chunk_nos)) + 1)
@@ -70,6 +71,8 @@ def _answer_type(pick: Pick) -> ArrayType:
 
 
 class _Picker:
+    """Answers picks on one tree. Sets of elements are ascending arrays of their numbers."""
+
     def __init__(self, tree: Tree) -> None:
         self.tree = tree
         written = tree.attribute("class").fill_null("").dictionary_encode()
@@ -112,33 +115,36 @@ class _Picker:
             owners = self.class_owners[np.array(pc.equal(self.class_words, word))]
             fits &= np.bincount(owners, minlength=len(names)) > 0
         for name, operator, value in compound.attribute_tests:
+            # Presence is tested as containing '', while CSS lets [a*=''] match nothing.
             test = pc.equal if operator == "=" else pc.match_substring
-            fits &= np.array(test(self.tree.attribute(name), value).fill_null(False)) & (operator != "*=" or value != "")
+            passes = np.array(test(self.tree.attribute(name), value).fill_null(False))
+            fits &= passes & ((operator, value) != ("*=", ""))
         return np.flatnonzero(fits.take(self.tree.tag_nos) if fits.any() else fits)
 
     def _read(self, elements: np.ndarray, name: str) -> pa.Array | np.ndarray:
         tree = self.tree
-        if name in ("text", "raw_text"):
-            return tree.text(elements, stripped=name == "text")
-        if name == "value_text":
-            is_value = tree.after[elements] - elements - 1 <= MAX_VALUE_DESCENDANTS
-            texts = tree.text(elements[is_value], stripped=True)
-            return pc.replace_with_mask(pa.nulls(len(elements), "string"), is_value, texts)
-        if name == "outer_html":
-            return tree.outer_html(elements)
-        if name not in _NUMBERS:
-            per_tag = tree.attribute(name[1:]) if name[0] == "@" else {"tag": tree.names, "classes": self.classes}[name]
-            return per_tag.take(tree.tag_nos[elements])
-        if name == "descendants":
-            return tree.after[elements] - elements - 1
-        page_starts = tree.page_bounds[np.searchsorted(tree.page_bounds, elements, "right") - 1]
-        if name == "pre":
-            return elements - page_starts
-        size = len(tree.after)
-        depths = np.arange(size) - np.cumsum(np.bincount(tree.after, minlength=size))[:size]
-        if name == "depth":
-            return depths[elements]
-        # A parent is the last earlier element that lies one level higher.
-        by_level = np.sort(depths * size + np.arange(size))
-        parents = by_level[np.searchsorted(by_level, (depths[elements] - 1) * size + elements) - 1] % max(size, 1)
-        return np.ma.array(parents - page_starts, mask=depths[elements] == 0)
+        descendants, tag_nos = tree.after[elements] - elements - 1, tree.tag_nos[elements]
+        match name:
+            case "text" | "raw_text":
+                return tree.text(elements, stripped=name == "text")
+            case "value_text":
+                is_value = descendants <= MAX_VALUE_DESCENDANTS
+                texts = tree.text(elements[is_value], stripped=True)
+                return pc.replace_with_mask(pa.nulls(len(elements), "string"), is_value, texts)
+            case "outer_html":
+                return tree.outer_html(elements)
+            case "tag":
+                return tree.names.take(tag_nos)
+            case "classes":
+                return self.classes.take(tag_nos)
+            case "pre":
+                return elements - tree.page_start(elements)
+            case "parent":
+                return tree.parent(elements) - tree.page_start(elements)
+            case "depth":
+                return tree.depths()[elements]
+            case "descendants":
+                return descendants
+            case _ if name.startswith("@"):
+                return tree.attribute(name[1:]).take(tag_nos)
+        raise ValueError(f"elements have no property {name!r}")

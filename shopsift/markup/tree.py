@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable
 from html import unescape
 from html.entities import html5
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,53 +39,82 @@ _ENDS = {
 }
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+>"""
-# The last group is the markup itself. What a match covers beyond that is raw text.
+# The group that matches is the markup itself. What a match covers beyond that is raw text.
 _MARKUP = re.compile(
     rf"""  (<script(?=[\s/>]){_TAG_REST})(?:[^<]++|<(?!/script[\s/>]))*+
          | (<style(?=[\s/>]){_TAG_REST})(?:[^<]++|<(?!/style[\s/>]))*+
          | (</?[a-z]{_TAG_REST})
-         | (?P<ignored></?[a-z].* | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?/][^>]*+>?)""".encode(),
+         | (?P<no_tag></?[a-z].* | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?/][^>]*+>?)""".encode(),
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# A tag in which every quote opens or closes a value, so that its '>' is certainly its end.
 _PLAIN_TAG = r"""^</?[a-zA-Z](?:[^="']|="[^"]*"|='[^']*'|=[^[:space:]"']+\s)*(?:=[^[:space:]"']*)?>$"""
-_ATTRIBUTES = r"""<[^\s/>]*+(?:[\s/=]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+)*?[\s/=]*+"""
+# What comes before an attribute's name in a tag, and what follows it.
+_BEFORE_NAME = r"""<[^\s/>]*+(?:[\s/=]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+)*?[\s/=]*+"""
 _VALUE = r"""(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+))|(?=[\s/>])())"""
 _ENTITY = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+class _Tokens(NamedTuple):
+    """All tags, comments and declarations by their byte offsets. Each is followed by a text, which may be empty."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    text_ends: np.ndarray
+    is_tag: np.ndarray
+
+
 class Tree:
     """The elements of some pages, numbered in document order through all of them.
 
     Page ``p`` holds the elements from ``page_bounds[p]`` up to ``page_bounds[p + 1]``, and element ``e`` those
-    after it up to ``after[e]``. Its start tag is the distinct tag ``tag_nos[e]``, which is read only once.
+    after it up to ``after[e]``. Pages repeat the same tags, so ``names`` and attributes are read once for each
+    distinct tag, and ``tag_nos[e]`` says which one starts an element.
     """
 
     def __init__(self, bodies: list[bytes]) -> None:
         self._source = source = b"".join(bodies)
         page_starts = np.cumsum([0, *map(len, bodies)])
-        starts, ends, text_ends, is_tag = _find_markup(source, page_starts)
+        self._tokens = starts, ends, text_ends, is_tag = _tokenize(source, page_starts)
+        self._texts = _stretches(source, ends, text_ends)
+
         tags = _stretches(source, starts, np.where(is_tag, ends, starts))[::2].dictionary_encode()
         self._tags, self._attributes = tags.dictionary, {}
         self.names = pc.ascii_lower(pc.extract_regex(self._tags, "^<?(?P<name>/?[^[:space:]/>]*)").field(0))
+        token_names = self.names.dictionary_encode().take(tags.indices)
+        self._has_entities = _where_name(token_names, lambda name: name not in RAW_TEXT)
 
-        names, page_bounds = self.names.dictionary_encode().take(tags.indices), np.searchsorted(starts, page_starts)
-        is_start = _where_name(names, lambda name: name[:1].isalpha())
-        self._openers = openers = np.flatnonzero(is_start)
-        self._closers, is_own = np.divmod(_nest(names, page_bounds)[openers], 2)
+        first_tokens = np.searchsorted(starts, page_starts)
+        is_start = _where_name(token_names, lambda name: name[:1].isalpha())
         elements_before = np.append(0, np.cumsum(is_start))
-        self.page_bounds = elements_before[page_bounds]
-        self.after = elements_before[self._closers + is_own]
-        self.tag_nos = np.array(tags.indices, np.intp)[openers]
-
-        self._spans = starts[openers], np.where(is_own, *np.array([ends, text_ends])[:, self._closers + is_own - 1])
-        self._texts = _stretches(source, ends, text_ends)
-        self._has_entities = _where_name(names, lambda name: name not in RAW_TEXT)
+        self._first = np.flatnonzero(is_start)
+        self._last, self._is_unclosed = (values[is_start] for values in _nest(token_names, first_tokens))
+        self.page_bounds = elements_before[first_tokens]
+        self.after = elements_before[self._last + 1]
+        self.tag_nos = np.array(tags.indices, np.intp)[is_start]
+
+    def page_start(self, elements: np.ndarray) -> np.ndarray:
+        """The first element on each element's page."""
+        return self.page_bounds[np.searchsorted(self.page_bounds, elements, "right") - 1]
+
+    def depths(self) -> np.ndarray:
+        """For all elements, the number of earlier ones that have not ended yet."""
+        size = len(self.after)
+        return np.arange(size) - np.cumsum(np.bincount(self.after, minlength=size))[:size]
+
+    def parent(self, elements: np.ndarray) -> np.ma.MaskedArray:
+        """The last earlier element that lies one level higher, masked at the top."""
+        size, depths = len(self.after), self.depths()
+        keys = depths * size + np.arange(size)
+        by_level = np.argsort(keys)
+        parents = by_level[np.searchsorted(keys[by_level], keys[elements] - size) - 1]
+        return np.ma.array(parents, mask=depths[elements] == 0)
 
     def attribute(self, name: str) -> pa.Array:
         """For each distinct tag, the attribute with entities decoded: '' if it has no value, null if it is absent."""
         if name not in self._attributes:
-            find = re.compile(_ATTRIBUTES + re.escape(name) + _VALUE, re.ASCII | re.IGNORECASE).match
+            find = re.compile(_BEFORE_NAME + re.escape(name) + _VALUE, re.ASCII | re.IGNORECASE).match
             mentions = pc.match_substring(self._tags, name, ignore_case=True)
             values = [found and found[found.lastindex] for found in map(find, _listed(self._tags.filter(mentions)))]
             written = pc.replace_with_mask(pa.nulls(len(mentions), "string"), mentions, pa.array(values, "string"))
@@ -93,14 +123,16 @@ class Tree:
 
     def text(self, elements: np.ndarray, stripped: bool) -> pa.Array:
         """The stretches of text inside each element, joined with nothing."""
-        places, bounds = ranges(self._openers[elements], self._closers[elements])
+        places, bounds = ranges(self._first[elements], self._last[elements] + self._is_unclosed[elements])
         texts = _decoded(self._texts.take(2 * places), _decode_text, self._has_entities[places])
         texts = pc.utf8_trim(texts, WHITE_SPACE) if stripped else texts
         return pc.binary_join(pa.ListArray.from_arrays(bounds, texts), "")
 
     def outer_html(self, elements: np.ndarray) -> pa.Array:
         """Each element with its content, spelled as on the page."""
-        starts, ends = (offsets[elements].tolist() for offsets in self._spans)
+        tokens, last = self._tokens, self._last[elements]
+        starts = tokens.starts[self._first[elements]].tolist()
+        ends = np.where(self._is_unclosed[elements], tokens.text_ends[last], tokens.ends[last]).tolist()
         return pa.array([self._source[start:end] for start, end in zip(starts, ends)], "string")
 
 
@@ -110,8 +142,7 @@ def ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], stops - starts), bounds
 
 
-def _find_markup(source: bytes, page_starts: np.ndarray) -> list[np.ndarray]:
-    """For each tag, comment and declaration: its start, its end, the end of the text after it, and if it is a tag."""
+def _tokenize(source: bytes, page_starts: np.ndarray) -> _Tokens:
     data = np.frombuffer(source + b"<", np.uint8)
     brackets = np.flatnonzero((data == ord("<")) | (data == ord(">")))
     opening = np.flatnonzero(data[brackets[:-1]] == ord("<"))
@@ -131,49 +162,53 @@ def _find_markup(source: bytes, page_starts: np.ndarray) -> list[np.ndarray]:
             covered[at] = until = found.end()
     is_markup[1:] &= starts[1:] >= np.maximum.accumulate(covered)[:-1]
     starts, ends, limits, is_tag = (values[is_markup] for values in (starts, ends, limits, is_tag))
-    return [starts, ends, np.minimum(np.append(starts, len(source))[1:], limits), is_tag]
+    return _Tokens(starts, ends, np.minimum(np.append(starts, len(source))[1:], limits), is_tag)
 
 
-def _nest(names: pa.DictionaryArray, page_bounds: np.ndarray) -> np.ndarray:
-    """For each start tag, twice the index of the markup that closes it, plus one if that belongs to its element."""
+def _nest(names: pa.DictionaryArray, page_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each start tag, the last token of its element and whether the element lacks its end tag."""
     kinds, codes = _listed(names.dictionary), np.array(names.indices, np.intp)
-    code_of = {name: code for code, name in enumerate(kinds)}
-    closers = 2 * np.arange(len(codes)) + 1
+    last, is_unclosed = np.arange(len(codes)), np.zeros(len(codes), bool)
     places = np.flatnonzero(_where_name(names, lambda name: name in _ENDS or name not in ("", *VOID)))
 
     # Inline elements whose end tag is the next tag need no stack, which spares the loop a third of all tags.
+    code_of = {name: code for code, name in enumerate(kinds)}
     end_codes = np.array([-1 if name in _ENDS else code_of.get(f"/{name}", -1) for name in kinds], np.intp)
     page_nos = np.repeat(np.arange(len(page_bounds) - 1), np.diff(page_bounds))
     pairs = np.flatnonzero((end_codes[codes[places[:-1]]] == codes[places[1:]]) & (np.diff(page_nos[places]) == 0))
-    closers[places[pairs]] = 2 * places[pairs + 1] + 1
+    last[places[pairs]] = places[pairs + 1]
     places = np.delete(places, np.append(pairs, pairs + 1))
 
-    # The stack has, for each open element, the list of all open elements of its name.
-    stack: list[list[int]] = []
+    # ``opened`` lists the start tags of the open elements by name. The stack has that list for each open element.
     opened: dict[str, list[int]] = defaultdict(list)
+    stack: list[list[int]] = []
     implied = {name: [[opened[tag] for tag in rule] for rule in rules] for name, rules in _ENDS.items()}
     effects = [(opened[name.lstrip("/")], name[:1] == "/", name in VOID, implied.get(name, ())) for name in kinds]
-    result = memoryview(closers)
+
+    def cut_off_innermost(before: int) -> None:
+        start = stack.pop().pop()
+        last[start], is_unclosed[start] = before - 1, True
+
     for page, stop in zip(np.split(places, np.searchsorted(places, page_bounds[1:])), page_bounds[1:].tolist()):
         for at, code in zip(page.tolist(), codes[page].tolist()):
             namesakes, is_end, is_void, rules = effects[code]
             if is_end:
                 if namesakes:
-                    while (top := stack.pop()) is not namesakes:
-                        result[top.pop()] = 2 * at
-                    result[top.pop()] = 2 * at + 1
+                    while stack[-1] is not namesakes:
+                        cut_off_innermost(at)
+                    last[stack.pop().pop()] = at
                 continue
             for rule in rules:
-                if rule[0] and rule[0][-1] == max(same[-1] for same in rule if same):
-                    while (top := stack.pop()) is not rule[0]:
-                        result[top.pop()] = 2 * at
-                    result[top.pop()] = 2 * at
+                if (ended := rule[0]) and ended[-1] == max(starts[-1] for starts in rule if starts):
+                    while stack[-1] is not ended:
+                        cut_off_innermost(at)
+                    cut_off_innermost(at)
             if not is_void:
                 namesakes.append(at)
                 stack.append(namesakes)
         while stack:
-            result[stack.pop().pop()] = 2 * stop
-    return closers
+            cut_off_innermost(stop)
+    return last, is_unclosed
 
 
 def _stretches(source: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

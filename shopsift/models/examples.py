@@ -40,7 +40,8 @@ def page_type_examples(pages: DataFrame) -> DataFrame:
         return {"features": F.array_distinct(F.transform(elements, shape))}
 
     fetches = once_per_fetch(extract(pages.where(F.col("html") != ""), shapes))
-    return fetches.select("fetch_id", fold_of("site_id", F.lit(True)).alias("fold"), F.col("page_type").alias("label"), "features")
+    fold = fold_of("site_id", F.lit(True))
+    return fetches.select("fetch_id", fold.alias("fold"), F.col("page_type").alias("label"), "features")
 
 
 def price_examples(products: DataFrame, specs: DataFrame) -> DataFrame:
@@ -55,4 +56,5 @@ def price_examples(products: DataFrame, specs: DataFrame) -> DataFrame:
         _tagged("spec", F.coalesce("specs", F.array())),
     )
     fold = fold_of("id", F.col("price_regular") > 0)
-    return products.join(spec_sets, "id", "left").select("id", fold.alias("fold"), "price_regular", features.alias("features"))
+    described = products.join(spec_sets, "id", "left")
+    return described.select("id", fold.alias("fold"), "price_regular", features.alias("features"))

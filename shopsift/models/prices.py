@@ -68,7 +68,7 @@ def median_errors(estimates: DataFrame) -> DataFrame:
 
     The baseline always answers the median price of the train rows. All medians are approximate.
     """
-    median_price = estimates.where(F.col("fold") == "train").agg(F.percentile_approx("price_regular", 0.5)).scalar()
-    tested = estimates.where(F.col("fold") == "test").withColumns({"model": F.col("estimate"), "baseline": median_price})
+    median_price = estimates.where("fold = 'train'").agg(F.percentile_approx("price_regular", 0.5)).scalar()
+    tested = estimates.where("fold = 'test'").withColumns({"model": F.col("estimate"), "baseline": median_price})
     errors = {name: F.abs(F.log(name) - F.log("price_regular")) for name in ("model", "baseline")}
     return tested.agg(*[F.percentile_approx(error, 0.5).alias(name) for name, error in errors.items()])

@@ -128,8 +128,8 @@ def change_detect(pages: DataFrame, stored: DataFrame, selectors: Selectors | No
         .when(F.col("old_hash") == F.col("new_hash"), "unchanged")
         .otherwise("changed")
     )
-    on_both_sides = F.isnotnull("old") & F.isnotnull("new")
-    differing = names_where({name: on_both_sides & ~F.equal_null(f"old.{name}", f"new.{name}") for name in HASHED_FIELDS})
+    in_both = F.isnotnull("old") & F.isnotnull("new")
+    differing = names_where({name: in_both & ~F.equal_null(f"old.{name}", f"new.{name}") for name in HASHED_FIELDS})
     return fresh.join(known, "url", "full").select(
         "url", verdict.alias("verdict"), "old_hash", "new_hash", differing.alias("changed_fields")
     )

@@ -81,7 +81,7 @@ def spec_facets(products: DataFrame, specs: DataFrame, values: int = 5) -> DataF
 def with_details(products: DataFrame, categories: DataFrame, specs: DataFrame, images: DataFrame) -> DataFrame:
     """Add each product's ``category`` as a struct, and its ``specifications`` and ``images`` as arrays."""
     category = categories.select(F.col("id").alias("category_id"), F.struct("id", "name", "url").alias("category"))
-    spec = F.struct(F.col("spec_key").alias("key"), F.col("spec_value").alias("value"), F.col("spec_group").alias("group"))
+    spec = F.expr("struct(spec_key AS key, spec_value AS value, spec_group AS `group`)")
     image = F.struct(F.col("image_url").alias("url"), "alt", "position", "is_primary")
     return (
         lookup(products, category, "category_id", "left")

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsift.functions import urls
 from shopsift.operators import links, listings, products, robots
 from shopsift.operators.groups import latest, lookup
 from shopsift.operators.page import extract_by_type, once_per_fetch

@@ -24,7 +24,8 @@ FIELD_MARKS = (
     ("home", (".main-menu-categories, .list-cates, .gr-cates",), "category_links"),
     ("listing", (".listproduct",), "product_cards product_links next_page"),
     ("listing", (".breadcrumb",), "breadcrumb"),
-    ("product", _PRODUCT_MARKS, "name price_regular price_promo price_old discount_percent gallery_images brand rating"),
+    ("product", _PRODUCT_MARKS, "name price_regular price_promo price_old discount_percent"),
+    ("product", _PRODUCT_MARKS, "gallery_images brand rating"),
     ("product", (*_PRODUCT_MARKS, ".parameter, .specs, .specifications"), "specifications specs_kv"),
 )
 

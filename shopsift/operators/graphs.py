@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,26 +111,20 @@ def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
     A score is what flows in over links plus a share that is the same for all nodes: the random jumps and
     what nodes without links give away. That share is whatever the flows leave of the total.
     """
-    count = nodes.count()
-    if not count:
-        return nodes.withColumn("score", F.lit(0.0))
-    inflow, share = nodes.select("id", F.lit(0.0).alias("inflow")).limit(0), 1 / count
-    with _partitioned(nodes.where(F.size("targets") > 0).select("id", "targets"), "id") as linking:
-        for _ in range(iterations):
-            score = F.coalesce("inflow", F.lit(0.0)) + share
-            flows = linking.join(inflow, "id", "left").select(
-                (damping * score / F.size("targets")).alias("flow"), F.explode("targets").alias("id")
-            )
-            inflow = materialize(flows.groupBy("id").agg(F.sum("flow").alias("inflow")))
-            share = (1 - (inflow.agg(F.sum("inflow")).first()[0] or 0.0)) / count
-    return nodes.join(inflow, "id", "left").withColumn("score", F.coalesce("inflow", F.lit(0.0)) + share).drop("inflow")
-
-
-@contextmanager
-def _partitioned(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
-    """The rows cached by their join keys, so that no iteration shuffles them again."""
-    cached = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).persist()
+    count = max(nodes.count(), 1)
+    # Cached in the order of the join, the links are neither shuffled nor sorted again in any iteration.
+    linking = nodes.where("size(targets) > 0").select("id", "targets")
+    linking = linking.repartition(shuffle_partitions(nodes.sparkSession), "id").sortWithinPartitions("id").persist()
+
+    def scored(rows: DataFrame, inflows: DataFrame) -> DataFrame:
+        share = inflows.selectExpr(f"(1 - coalesce(sum(inflow), 0)) / {count}").scalar()
+        return rows.join(inflows, "id", "left").withColumn("score", F.zeroifnull("inflow") + share)
+
     try:
-        yield cached
+        inflows = nodes.selectExpr("id", "0D AS inflow").limit(0)
+        for _ in range(iterations):
+            flows = scored(linking, inflows).selectExpr("score / size(targets) AS flow", "explode(targets) AS id")
+            inflows = materialize(flows.groupBy("id").agg((damping * F.sum("flow")).alias("inflow")))
     finally:
-        cached.unpersist()
+        linking.unpersist()
+    return scored(nodes, inflows).drop("inflow")

@@ -101,8 +101,8 @@ def retry_outcomes(logs: DataFrame, max_attempts: int = 3, patience: timedelta =
 
     A url's attempts form one request until one succeeds, ``max_attempts`` are used, or none follows in time.
     """
-    timed = logs.dropna(subset="crawled_at")
-    attempts = distinct_rows(timed, "session_id", "url", epoch_micros("crawled_at").alias("at"), succeeded().alias("ok"))
+    timed = logs.dropna(subset="crawled_at").withColumn("at", epoch_micros("crawled_at"))
+    attempts = distinct_rows(timed, "session_id", "url", "at", succeeded().alias("ok"))
     continues = ~F.col("before.ok") & (F.col("at") - F.col("before.at") <= micros(patience))
     starts = F.when(continues, 0).otherwise(1)
     # A streak is unbroken failures and perhaps a final success. Its length alone tells how it falls into requests.

@@ -76,7 +76,7 @@ def _by_kind(names: DataFrame, threshold: Fraction) -> DataFrame:
         prefix = F.slice("rarest", 1, F.greatest(F.size("rarest") - fewest_shared + width, F.lit(0)))
         ranked = ranked.withColumn(f"prefix_{len(kinds)}", F.when(applies, prefix).otherwise(F.array()))
         kinds.append(_kinds(F.col(f"prefix_{len(kinds)}"), width, []))
-    return materialize(ranked.select(*names.columns, F.explode_outer(F.concat(*kinds)).alias("kind")).dropna(subset="kind"))
+    return materialize(ranked.select(*names.columns, F.explode(F.concat(*kinds)).alias("kind")))
 
 
 def _kinds(prefix: Column, width: int, chosen: list[Column]) -> Column:

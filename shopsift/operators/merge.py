@@ -33,7 +33,8 @@ def fold_records(records: DataFrame, with_moments: bool = False) -> DataFrame:
     hashed = records if "hash_content" in records.columns else records.withColumn("hash_content", content_hash())
     stored = {*schema_of("products").names, *CHILD_TABLES} - {"id", "url", "slug"}
     moments = {field: f"if({field} IS NULL, NULL, moment)" for field in hashed.columns if field in stored}
-    aggregates = ["min(moment) AS first_record", *(f"max_by({field}, {at}) AS {field}" for field, at in moments.items())]
+    aggregates = [f"max_by({field}, {at}) AS {field}" for field, at in moments.items()]
+    aggregates.append("min(moment) AS first_record")
     if with_moments:
         aggregates.append(f"struct({', '.join(f'max({at}) AS {field}' for field, at in moments.items())}) AS moments")
     return hashed.withColumn("moment", F.struct("crawled_at", "record_id")).groupBy("url").agg(*map(F.expr, aggregates))

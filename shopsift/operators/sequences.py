@@ -158,7 +158,9 @@ def _cut_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+def numbered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, start: int = 1
+) -> DataFrame:
     """Number each key's rows; without keys, all rows."""
     counted = Sequences.of(rows, keys, order).scan(**{name: total_before(F.lit(1))}).rows
     return counted.withColumn(name, F.col(name) + start)

@@ -26,7 +26,7 @@ def daily_url_sketches(logs: DataFrame) -> DataFrame:
 def distinct_url_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct ``urls`` per ``period``: each day, each month, and 'all'."""
     day = F.col("day").cast("string")
-    periods = sketches.select(F.explode(F.array(day, F.substring_index(day, "-", 2), F.lit("all"))).alias("period"), "sketch")
+    periods = sketches.withColumn("period", F.explode(F.array(day, F.substring_index(day, "-", 2), F.lit("all"))))
     return periods.groupBy("period").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("urls"))
 
 

@@ -243,7 +243,8 @@ def resume(catalog: Store, pacing: Pacing = Pacing()) -> Progress:
 def _merge(catalog: Store, records: DataFrame) -> tuple[dict[str, Change], DataFrame]:
     """The changes that merge the records, and a row for each record that tells if it made a new product."""
     prepared = prepare_merge(catalog, merge.fold_records(records.withColumn("record_id", F.col("fetch_id"))))
-    creators = prepared.rows.where("action = 'inserted'").selectExpr("first_record.record_id AS fetch_id", "true is_new")
+    inserted = prepared.rows.where("action = 'inserted'")
+    creators = inserted.selectExpr("first_record.record_id AS fetch_id", "true AS is_new")
     applied = records.select(*RUN, "url", "fetch_id").join(creators, "fetch_id", "left")
     return dict(prepared.changes), applied.fillna(False)
 

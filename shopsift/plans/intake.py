@@ -50,8 +50,9 @@ def _unseen(delivered: DataFrame, key: str, store: Store, *tables: str) -> DataF
     """
     place = F.struct("_metadata.row_index", F.unhex(F.md5("_metadata.file_path")).alias("file"))
     placed = delivered.withColumn("place", place)
-    seen = union_all([placed.select(key, "place"), *(store.read(table).select(key) for table in tables if table in store)])
-    keys = seen.groupBy(key).agg(F.count("*").alias("rows"), F.count("place").alias("copies"), F.min("place").alias("first"))
-    special = materialize(keys.where("copies > 0 AND rows > 1"))
-    kept = placed.join(broadcast_if_small(special), key, "left").where("rows IS NULL OR rows = copies AND place = first")
+    stored = [store.read(table).select(key) for table in tables if table in store]
+    tallies = ["count(place) AS copies", "min(place) AS first_place", "bool_or(place IS NULL) AS is_known"]
+    keys = union_all([placed.select(key, "place"), *stored]).groupBy(key).agg(*map(F.expr, tallies))
+    marked = placed.join(broadcast_if_small(materialize(keys.where("copies > if(is_known, 0, 1)"))), key, "left")
+    kept = marked.where("copies IS NULL OR (NOT is_known AND place = first_place)")
     return kept.selectExpr(*delivered.columns, "coalesce(copies, 1) AS copies")

@@ -57,9 +57,10 @@ def _children_after_merge(spark: SparkSession, data_dir: str, name: str) -> Data
     """The rows of one child table after merging the scraped records, with their product's url and their origin."""
     catalog = jobs.trial_catalog(spark, data_dir, "products", CHILD_TABLES[name])
     records = read_table(spark, data_dir, "scraped_products").drop(*CHILD_TABLES.keys() - {name})
-    replaced = jobs.merge_records(catalog, records).rows.where(F.isnotnull(name)).select("id", F.lit("scraped").alias("origin"))
-    owners = catalog.read("products").join(replaced, "id", "left").fillna("stored", "origin")
-    return lookup(catalog.read(CHILD_TABLES[name]), owners.select(F.col("id").alias("product_id"), "url", "origin"), "product_id")
+    merged = jobs.merge_records(catalog, records).rows
+    replaced = merged.where(F.isnotnull(name)).selectExpr("id", "'scraped' AS origin")
+    owners = catalog.read("products").select("id", "url").join(replaced, "id", "left").fillna("stored", "origin")
+    return lookup(catalog.read(CHILD_TABLES[name]), owners.withColumnRenamed("id", "product_id"), "product_id")
 
 
 def replace_product_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +71,9 @@ def replace_product_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_product_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images after each re-scraped product's were replaced, numbered per product."""
-    images = numbered(materialize(_children_after_merge(spark, data_dir, "images")), ["product_id"], ["id"], "image_no", start=0)
-    return images.select("url", F.col("image_no").cast("int"), "image_url", "alt", "position", "is_primary", "origin")
+    images = materialize(_children_after_merge(spark, data_dir, "images"))
+    placed = numbered(images, ["product_id"], ["id"], "image_no", start=0)
+    return placed.select("url", F.col("image_no").cast("int"), "image_url", "alt", "position", "is_primary", "origin")
 
 
 def record_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,8 @@ def record_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     owners = catalog.read("products").selectExpr("id AS product_id", "url")
     is_new = F.coalesce(F.col("id") > last_id, F.lit(True)).alias("is_new")
-    return lookup(catalog.read("price_history"), owners, "product_id").select("url", "recorded_at", *PRICE_COLUMNS, is_new)
+    history = lookup(catalog.read("price_history"), owners, "product_id")
+    return history.select("url", "recorded_at", *PRICE_COLUMNS, is_new)
 
 
 def fill_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:

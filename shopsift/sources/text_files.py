@@ -54,8 +54,9 @@ def read_saved_pages(spark: SparkSession, folder: str, site_id: int | None = Non
     else:
         site, name = F.lit(site_id), inside
     page_type = F.when(name == HOME_FILE, "home").when(name.contains("/"), "product").otherwise("listing")
+    misplaced = F.raise_error(F.concat("path", F.lit(" is in no shop's folder")))
     return found.select(
-        F.coalesce(site.try_cast("bigint"), F.raise_error(F.concat("path", F.lit(" is in no shop's folder")))).alias("site_id"),
+        F.coalesce(site.try_cast("bigint"), misplaced).alias("site_id"),
         name.alias("file_name"),
         page_type.alias("page_type"),
         F.col("content").cast("string").alias("html"),

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shopsift.functions.times import epoch_micros, micros, slot_start
 from shopsift.operators.groups import lookup, union_all
 from shopsift.operators.logs import succeeded
-from shopsift.sources.scratch import materialize
 from shopsift.sources.store import Append, Change, Store, Swap
 from shopsift.streaming.runner import start_committing
 
@@ -72,7 +71,9 @@ def unanswered_requests(requests: DataFrame, fetches: DataFrame, tolerance: time
         until, start = F.max(F.when(counts & ~is_later, at + length)), F.min(F.when(counts & is_later, at - length))
         return F.struct(until.alias("until"), start.alias("from"))
 
-    covered = reaching.groupBy(*_SLOT).agg(coverage(F.lit(True)).alias("by_any"), coverage(F.col("has_body")).alias("by_body"))
+    covered = reaching.groupBy(*_SLOT).agg(
+        coverage(F.lit(True)).alias("by_any"), coverage(F.col("has_body")).alias("by_body")
+    )
     asked_at = epoch_micros("crawled_at")
 
     def is_covered(name: str) -> Column:

@@ -27,14 +27,14 @@ def _walks(data, categories=None):
         categories = [category for category in load(data, "categories") if category["is_active"]]
     walks = defaultdict(list)
     for (site_id, session_id), fetched in grouped(pages.fetches(data, "listing"), *RUN).items():
-        current = newest(fetched, "url")
+        current, max_pages = newest(fetched, "url"), _limit(data, site_id, "max_pages_per_category", 50)
         for category in sorted(categories, key=lambda category: category["id"]):
             for page_no in count(1):
                 page = current.get(category["url"] + f"?page={page_no}" * (page_no > 1))
                 if not (page and _allowed(data, site_id, page["url"]) and pages.products_of(page)):
                     break
                 walks[site_id, session_id, category["id"]].append(page)
-                if not pages.pagination_of(page)["has_next"] or page_no >= _limit(data, site_id, "max_pages_per_category", 50):
+                if not pages.pagination_of(page)["has_next"] or page_no >= max_pages:
                     break
     return walks
 
@@ -120,7 +120,8 @@ def crawl_categories(data):
     for link in _found_categories(data):
         url, name, time = link["url"], link["name"], link["fetched_at"]
         names = dict(url=url, name=name, canonical_url=urls.normalize(url), slug=urls.slug(url), breadcrumb_path=name)
-        yield dict(names, id=None, parent_id=None, level=1, is_active=True, created_at=time, updated_at=time, is_new=True)
+        place = dict(id=None, parent_id=None, level=1)
+        yield dict(names | place, is_active=True, created_at=time, updated_at=time, is_new=True)
 
 
 def crawl_category_tree(data, max_level=3):
@@ -150,12 +151,14 @@ def merged(data, records, record_id="fetch_id"):
         row["url"]: dict(row, action="kept", times_applied=0, specifications=specs[row["id"]], images=images[row["id"]])
         for row in load(data, "products")
     }
-    blank = dict.fromkeys(schema_of("products").names) | dict(rating_count=0, review_count=0, specifications=[], images=[])
+    blank = dict.fromkeys(schema_of("products").names)
+    blank |= dict(rating_count=0, review_count=0, specifications=[], images=[])
     for record in in_time_order(records, "crawled_at", record_id):
         created = dict(blank, action="inserted", times_applied=0, first_seen_at=record["crawled_at"], created_by=record)
         product = catalog.setdefault(record["url"], created)
         product |= {field: value for field, value in record.items() if value is not None}
-        product |= dict(last_seen_at=record["crawled_at"], slug=urls.slug(record["url"]), hash_content=pages.content_hash(record))
+        product |= dict(last_seen_at=record["crawled_at"], slug=urls.slug(record["url"]))
+        product |= dict(hash_content=pages.content_hash(record))
         product |= dict(action=product["action"].replace("kept", "updated"), times_applied=product["times_applied"] + 1)
     for product in catalog.values():
         product |= dict(spec_count=len(grouped(filter(None, product["specifications"]), "spec_key")))
@@ -185,7 +188,8 @@ def crawl_resume(data):
 
 def _outcomes(entries):
     counts = Counter(entry["outcome"] for entry in entries)
-    return dict(products_crawled=counts["parsed"], blocked=counts["blocked"], errors=counts["missing"] + counts["unparsed"])
+    errors = counts["missing"] + counts["unparsed"]
+    return dict(products_crawled=counts["parsed"], blocked=counts["blocked"], errors=errors)
 
 
 def crawl_category_products(data):
@@ -198,7 +202,8 @@ def crawl_category_products(data):
 def crawl_all(data):
     found = _found_categories(data)
     added = [{"id": 2**70 + place, "url": link["url"]} for place, link in enumerate(found)]
-    queue = list(product_queue(data, [category for category in load(data, "categories") if category["is_active"]] + added))
+    active = [category for category in load(data, "categories") if category["is_active"]]
+    queue = list(product_queue(data, active + added))
     creators = [product["created_by"] for product in _crawled(data, queue) if product["action"] == "inserted"]
     found, queue, creators = (grouped(rows, *RUN) for rows in (found, queue, creators))
     for run in grouped(pages.fetches(data), *RUN):
@@ -229,5 +234,6 @@ def politeness_audit(data):
             days[time.date()].append(before and (time - before).total_seconds())
         for day, requests in days.items():
             gaps = [gap for gap in requests if gap is not None]
-            figures = dict(requests=len(requests), too_fast=sum(gap < required for gap in gaps), min_gap=min(gaps, default=None))
+            too_fast = sum(gap < required for gap in gaps)
+            figures = dict(requests=len(requests), too_fast=too_fast, min_gap=min(gaps, default=None))
             yield dict(figures, site_id=site["site_id"], crawl_date=day, required_delay=required)

@@ -38,8 +38,8 @@ def broken_links(data):
 
 def frontier_expand(data, max_depth=4):
     fetched = grouped(pages.fetches(data), "site_id", "url")
-    links = sorted(_links(pages.fetches(data)), key=lambda link: link["page"])
-    links = [link for link in links if link["same_host"] and (urls.is_category(link["url"]) or urls.is_product(link["url"]))]
+    links = sorted((link for link in _links(pages.fetches(data)) if link["same_host"]), key=lambda link: link["page"])
+    links = [link for link in links if urls.is_category(link["url"]) or urls.is_product(link["url"])]
     reached = {(start["site_id"], start["url"]): (0, None) for start in urls.start_urls(data)}
     for depth in range(max_depth):
         for link in links:
@@ -75,9 +75,11 @@ def page_rank(edges, iterations=20, damping=0.85):
 
 def link_rank(data):
     current = newest(pages.fetches(data), "url")
-    edges = {url: ({link["url"] for link in pages.anchors(page)} & current.keys()) - {url} for url, page in current.items()}
+    linked = {url: {link["url"] for link in pages.anchors(page)} for url, page in current.items()}
+    edges = {url: (targets & current.keys()) - {url} for url, targets in linked.items()}
     incoming = Counter(target for targets in edges.values() for target in targets)
-    return [dict(url=u, score=score, in_links=incoming[u], out_links=len(edges[u])) for u, score in page_rank(edges).items()]
+    for url, score in page_rank(edges).items():
+        yield dict(url=url, score=score, in_links=incoming[url], out_links=len(edges[url]))
 
 
 def duplicate_products(data):
@@ -113,12 +115,13 @@ def product_clusters(data):
         yield from (dict(id=m["id"], cluster_id=cluster_id, cluster_size=len(members), shops=shops) for m in members)
 
 
+def _words(name):
+    return set(re.findall(r"[^\W_]+", unicodedata.normalize("NFC", name).lower()))
+
+
 def name_partners(products):
     """For each product that has partners in other shops, their ids with the similarity of the names."""
-    named = [
-        (p["id"], urls.split(p["url"]).host, set(re.findall(r"[^\W_]+", unicodedata.normalize("NFC", p["name"]).lower())))
-        for p in products
-    ]
+    named = [(product["id"], urls.split(product["url"]).host, _words(product["name"])) for product in products]
     partners = defaultdict(dict)
     for one, host, words in named:
         for other, other_host, other_words in named:

@@ -43,7 +43,7 @@ def shred_elements(data):
     for page in fetches(data):
         places = {node: pre for pre, node in enumerate(document(page["html"]).inside())}
         for node, pre in places.items():
-            tree = {"parent": places.get(node.parent), "depth": len(node.lineage()) - 1, "descendants": len(node.inside())}
+            tree = dict(parent=places.get(node.parent), depth=len(node.lineage()) - 1, descendants=len(node.inside()))
             looks = {"tag": node.tag, "classes": (node.get("class") or "").split(), "href": node.get("href")}
             yield {"fetch_id": page["fetch_id"], "pre": pre, **tree, **looks}
 
@@ -67,13 +67,14 @@ def load_selector_rules(data):
                 verdict = "unsupported"
             rank_no = len(accepted) if verdict == "ok" else None
             accepted += [rule["selector"]] * (verdict == "ok")
-            yield {**pick(rule, "rule_id rule_set page_type field_name selector"), "verdict": verdict, "rank_no": rank_no}
+            yield dict(pick(rule, "rule_id rule_set page_type field_name selector"), verdict=verdict, rank_no=rank_no)
 
 
 @cache
 def _rule_matches(data):
     rules = [rule for rule in load_selector_rules(data) if rule["verdict"] == "ok"]
-    return [(r, page, document(page["html"]).select(r["selector"])) for r in rules for page in fetches(data, r["page_type"])]
+    trials = [(rule, page) for rule in rules for page in fetches(data, rule["page_type"])]
+    return [(rule, page, document(page["html"]).select(rule["selector"])) for rule, page in trials]
 
 
 def match_selectors(data):
@@ -213,7 +214,8 @@ def _codes(page):
 
 def _specifications(root):
     def pair(item):
-        readings = [[cell.text() for cell in item.inside("td", "th")[:2]], re.split(r"\s*:\s*", item.text(), maxsplit=1)]
+        cells = [cell.text() for cell in item.inside("td", "th")[:2]]
+        readings = [cells, re.split(r"\s*:\s*", item.text(), maxsplit=1)]
         return first(sides for sides in readings if len(sides) == 2 and all(sides))
 
     attempts = (
@@ -221,7 +223,7 @@ def _specifications(root):
         for box in root.firsts(PRODUCT["specifications"])
         for selector in PRODUCT["specs_kv"]
     )
-    return [{"spec_key": key, "spec_value": value, "spec_group": ""} for key, value in first(filter(None, attempts), [])]
+    return [dict(spec_key=key, spec_value=value, spec_group="") for key, value in first(filter(None, attempts), [])]
 
 
 def _images(page, selector):
@@ -237,19 +239,22 @@ def decimal_text(number):
 
 def content_hash(record):
     values = pick(record, "name price_regular price_promo short_desc").values()
-    return hashlib.md5("".join(decimal_text(v) if isinstance(v, float) else v or "" for v in values).encode()).hexdigest()
+    texts = [decimal_text(value) if isinstance(value, float) else value or "" for value in values]
+    return hashlib.md5("".join(texts).encode()).hexdigest()
 
 
 def record_of(page):
     root = document(page["html"])
 
     def price(field):
-        return first(_number(".+", "".join(re.findall("[0-9]", text)), float) or None for text in _texts(page, PRODUCT[field]))
+        runs = ["".join(re.findall("[0-9]", text)) for text in _texts(page, PRODUCT[field])]
+        return first(_number(".+", digits, float) or None for digits in runs)
 
     def brand(node):
         return node.get("data-brand").strip() if node.get("data-brand") else node.text() if node.text()[1:] else None
 
     decimal, rating = r"([0-9]+(?:\.[0-9]+)?)", first(_texts(page, PRODUCT["rating"]), "")
+    discounts = _texts(page, PRODUCT["discount_percent"])
     record = {
         **pick(page, "fetch_id site_id session_id url fetched_at"),
         **{field: price(field) for field in ("price_regular", "price_promo", "price_old")},
@@ -260,7 +265,7 @@ def record_of(page):
         "slug": urls.slug(page["url"]),
         "meta_title": first(_texts(page, ["title"])),
         "meta_desc": first(node.get("content") or "" for node in root.firsts(["meta[name=description]"])),
-        "discount_percent": first(_number(decimal, text, float) or None for text in _texts(page, PRODUCT["discount_percent"])),
+        "discount_percent": first(_number(decimal, text, float) or None for text in discounts),
         "short_desc": _long_text(page, PRODUCT["short_desc"], 10, None),
         "full_desc_text": first(_texts(page, PRODUCT["full_desc"])),
         "availability": _long_text(page, PRODUCT["availability"], 0),
@@ -318,7 +323,7 @@ def extraction_drift(data):
         counts = {f"with_{label}": sum(bool(r["name"] and r[field]) for r in run) for label, field in fields.items()}
         before, rates[site_id] = rates.get(site_id), counts["with_price"] / len(run)
         trend = {"price_rate": rates[site_id], "previous_rate": before, "drifted": rates[site_id] < (before or 0) / 2}
-        yield {"site_id": site_id, "session_id": session_id, "started_at": started_at, "pages": len(run)} | counts | trend
+        yield dict(counts | trend, site_id=site_id, session_id=session_id, started_at=started_at, pages=len(run))
 
 
 def discount_audit(data):
@@ -337,5 +342,6 @@ def change_detect(data):
         new, old = fresh.get(url, {}), stored.get(url, {})
         hashes = {"old_hash": old.get("hash_content"), "new_hash": new.get("hash_content")}
         verdict = "new" if not old else "gone" if not new else "changed" if len({*hashes.values()}) > 1 else "unchanged"
-        changed = [f for f in ("name", "price_regular", "price_promo", "short_desc") if new and old and new[f] != old[f]]
+        fields = ("name", "price_regular", "price_promo", "short_desc")
+        changed = [field for field in fields if new and old and new[field] != old[field]]
         yield {"url": url, "verdict": verdict, **hashes, "changed_fields": changed}

@@ -69,12 +69,14 @@ def _has(text, marks):
 
 def is_category(url):
     parts = segments(url.lower())
-    return not _has(url.lower(), NOT_GOODS + NOT_CATEGORY) and (len(parts) == 2 or [len(p) > 2 for p in parts] == [True])
+    is_shaped = len(parts) == 2 or (len(parts) == 1 and len(parts[0]) > 2)
+    return is_shaped and not _has(url.lower(), NOT_GOODS + NOT_CATEGORY)
 
 
 def is_product(url):
     path = bare_path(url.lower())
-    return not _has(url.lower(), NOT_GOODS + NOT_PRODUCT) and any([len(segments(url)) > 1, path[-5:] == ".html", "sp" in path])
+    is_shaped = len(segments(url)) > 1 or path.endswith(".html") or "sp" in path
+    return is_shaped and not _has(url.lower(), NOT_GOODS + NOT_PRODUCT)
 
 
 def is_featured(url):

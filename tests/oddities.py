@@ -29,7 +29,8 @@ UNIQUE = {"categories": "url", "products": "url", "product_specs": "product_id s
 ABSOLUTE_URLS = {"sites": "base_url", "fetched_pages": "url"}
 WITH_REPEATS = ("fetched_pages", "scraped_products", "crawl_logs")
 
-TEXTS = ["", " ", "\xa0x\N{EM SPACE}", 'a,"b"\\', "one\r\ntwo\rthree\n", "ĐÈN 🙂", "null", "#1", "%zz+%C3", "//;a?b#c", "x" * 600]
+TEXTS = ["", " ", "\xa0x\N{EM SPACE}", 'a,"b"\\', "one\r\ntwo\rthree\n", "ĐÈN 🙂"]
+TEXTS += ["null", "#1", "%zz+%C3", "//;a?b#c", "x" * 600]
 NUMBERS = [0.0, -5.0, 0.1, 12.5, 1e-7, 1e16, 1.5e22]
 # The first does not exist on clocks in Los Angeles.
 TIMES = [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 18), datetime(2024, 3, 20, 12, 0, 0, 500000)]

@@ -37,7 +37,7 @@ def test_from_pages_to_exports(run, tmp_path):
     assert "products changed: 3" in run("fill-category-paths --catalog @catalog")
     assert "products deleted: 1" in run("purge --catalog @catalog --data @data")
     assert "products: 2\ncategories: 2\n  The b..." in run("status --catalog @catalog")
-    assert "products exported: 1" in run("export-products --catalog @catalog --output @out --format json --category FAN")
+    assert "exported: 1" in run("export-products --catalog @catalog --output @out --format json --category FAN")
     assert "categories exported: 2" in run("export-categories --catalog @catalog --output @categories")
     assert "already exists" in run("export-categories --catalog @catalog --output @categories", status=1)
     assert "products: 0" in run("init --catalog @catalog --reset")

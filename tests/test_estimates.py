@@ -74,8 +74,8 @@ def test_page_types_of_held_out_shops(spark, large_tables):
 def test_price_estimates_halve_the_error_of_the_median(spark, large_tables):
     folds = grouped(dicts(models.estimate_price(spark, large_tables)), "fold")
     median = statistics.median(row["price_regular"] for row in folds["train"])
-    errors = [[abs(math.log(guess / row["price_regular"])) for guess in (row["estimate"], median)] for row in folds["test"]]
-    model, baseline = map(statistics.median, zip(*errors))
+    model = statistics.median(abs(math.log(row["estimate"] / row["price_regular"])) for row in folds["test"])
+    baseline = statistics.median(abs(math.log(median / row["price_regular"])) for row in folds["test"])
     assert model <= baseline / 2
 
 
@@ -89,5 +89,6 @@ def test_test_rows_teach_the_models_nothing(spark, tmp_path):
     )
     labelled = train_classifier(examples.department_examples(products), str(tmp_path / "departments"))
     assert tuples(labelled, "fold", "predicted") == [("test", "Air"), ("train", "Air"), ("unlabelled", "Air")]
-    priced = train_price_model(examples.price_examples(products, table(spark, "product_specs")), str(tmp_path / "prices"))
+    described = examples.price_examples(products, table(spark, "product_specs"))
+    priced = train_price_model(described, str(tmp_path / "prices"))
     assert [row["estimate"] for row in dicts(priced)] == pytest.approx([10, 10, 10])

@@ -130,7 +130,8 @@ def test_the_first_robots_rule_of_the_applying_group_decides(spark):
     body = (
         "Disallow: /outside\nUser-agent: *\nDisallow: /\nCrawl-delay: 9\n\nAllow: /stray\n"
         "USER-AGENT: other\r\nSitemap: /map\r\nuser-agent: SIFT # ours\r\nAllow: /a/b\r\nDisallow: /a\r\n"
-        "Disallow: /%C3%A9\r\nDisallow: /*.pdf$\r\nCrawl-delay: 2\r\nCrawl-delay: 2.5\r\nUser-agent: sift\r\nDisallow: *"
+        "Disallow: /%C3%A9\r\nDisallow: /*.pdf$\r\nCrawl-delay: 2\r\nCrawl-delay: 2.5\r\n"
+        "User-agent: sift\r\nDisallow: *"
     )
     sites = table(spark, "sites", {"user_agent": "ShopSift/1"}, {"user_agent": "x/sift"}, {"robots_check": False}, {})
     downloads = [{"site_id": site_id, "status_code": 200, "body": body} for site_id in (1, 2, 3, 4)]
@@ -155,5 +156,5 @@ def test_the_first_robots_rule_of_the_applying_group_decides(spark):
 
 def test_a_very_long_robots_file(spark):
     body = "User-agent: *\n" * 20_000 + "Disallow: /private\n" * 20_000
-    shops = robots.with_robots(table(spark, "sites", {}), table(spark, "robots_files", {"status_code": 200, "body": body}))
-    assert len(shops.first().rules) == 20_000
+    files = table(spark, "robots_files", {"status_code": 200, "body": body})
+    assert len(robots.with_robots(table(spark, "sites", {}), files).first().rules) == 20_000

@@ -57,4 +57,5 @@ def test_members_of_a_cycle_share_one_subtree(spark):
 @pytest.mark.parametrize("name", ["frontier_expand", "discover_subcategories"])
 @pytest.mark.parametrize("limit", [0, 1, 50])
 def test_depth_limits(spark, small_tables, name, limit):
-    assert_same_rows(getattr(link_queries, name)(spark, small_tables, limit), getattr(brute_force, name)(small_tables, limit))
+    expected = getattr(brute_force, name)(small_tables, limit)
+    assert_same_rows(getattr(link_queries, name)(spark, small_tables, limit), expected)

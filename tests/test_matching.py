@@ -37,4 +37,5 @@ def test_a_rare_partner_is_found_among_many_candidates(spark, monkeypatch):
 
 def test_many_names_that_only_look_alike_make_no_pairs(spark, monkeypatch):
     monkeypatch.delattr(matching, "_best_partners")
-    assert matching.match_names(offered(spark, [f"Steel desk fan model {no}" for no in range(2000)], shops=50)).isEmpty()
+    names = [f"Steel desk fan model {no}" for no in range(2000)]
+    assert matching.match_names(offered(spark, names, shops=50)).isEmpty()

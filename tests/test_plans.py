@@ -37,7 +37,7 @@ def test_pages_are_filtered_in_the_scan_parsed_once_and_never_shuffled(spark, la
 
 
 def test_a_lookup_splits_its_hot_key_even_between_aggregates(spark, plan_of):
-    rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS value")
+    rows = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS value")
     small_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",

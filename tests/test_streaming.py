@@ -98,7 +98,8 @@ def test_a_late_body_takes_its_request_off_the_list(spark, tmp_path, log, locati
         return tuples(Store(spark, location).read(bodies.MISSING_BODIES), "id", "reason")
 
     requests = [request(1), request(2, 1000), request(3, 2000), request(4, 3000, status=404)]
-    assert missing_after(requests, [(60, ""), (939.9, "<p>"), (4000, "<p>")]) == [(1, "empty"), (2, "lost"), (3, "lost")]
+    fetches = [(60, ""), (939.9, "<p>"), (4000, "<p>")]
+    assert missing_after(requests, fetches) == [(1, "empty"), (2, "lost"), (3, "lost")]
     assert missing_after([*requests, request(5, 4060)], [(-60, "<p>"), (1000, None)]) == [(2, "empty"), (3, "lost")]
 
 
