@@ -65,7 +65,7 @@ OPTIONS = {
     "--limit": dict(type=int, default=0, help="only the most recently crawled products (default: all)"),
     "--category": dict(help="only categories whose name contains this; %% and _ are wildcards"),
     "--folder": dict(required=True, help="saved pages, in one subfolder per shop id"),
-    "--site-id": dict(type=int, help="the folder holds the pages of just this shop"),
+    "--site-id": dict(type=int, help="just this shop; a folder of saved pages is then its own"),
     "--inbox": dict(required=True, help="folder in which Parquet files arrive"),
     "--page-inbox": dict(required=True, help="folder in which the fetched pages arrive"),
     "--every": dict(type=_seconds, help="seconds between looks for new files (default: catch up and stop)"),
@@ -77,7 +77,7 @@ OPTIONS = {
     "figures": dict(choices=("hourly", "alerts", "bursts")),
     "name": dict(choices=named_queries(), metavar="NAME", help="one of: %(choices)s"),
 }
-_CRAWL = "--catalog --data --selectors --ignore-robots"
+_CRAWL = "--catalog --data --site-id --selectors --ignore-robots"
 _LIMITS = "--max-products --max-pages"
 _PACING = "--resume --checkpoint-interval --max-commits"
 _STREAM = "--inbox --every --files-per-batch"
@@ -307,7 +307,8 @@ def _crawler(spark: SparkSession, args: Arguments) -> Crawler:
         ignore_robots=args.ignore_robots,
         selectors=load_selectors(spark, args.selectors),
     )
-    return Crawler.over(Store(spark, args.catalog), args.data, options)
+    crawler = Crawler.over(Store(spark, args.catalog), args.data, options)
+    return crawler if args.site_id is None else crawler.for_site(args.site_id)
 
 
 def _pacing(args: Arguments) -> Pacing:

@@ -17,9 +17,10 @@ _SPACE = f"[{WHITE_SPACE}]"
 _TAG = r"[A-Za-z][-A-Za-z0-9_]*+"
 _NAME = rf"(?:[-A-Za-z0-9_]|[^\x00-\x7f{WHITE_SPACE}])++"
 _VALUE = rf"""'[^']*+'|"[^"]*+"|[^\[\]'"{WHITE_SPACE}]++"""
-_TEST = rf"\.({_NAME})|\[({_NAME})(?:(\*?=)({_VALUE}))?\]"
-_COMPOUND = rf"(?:{_TAG}|{_TEST})(?:{_TEST})*"
-_SELECTOR = rf"{_SPACE}*+{_COMPOUND}(?:(?:{_SPACE}*+,{_SPACE}*+|{_SPACE}++){_COMPOUND})*{_SPACE}*+"
+_TEST = rf"\.{_NAME}|\[{_NAME}(?:\*?=(?:{_VALUE}))?\]"
+_TEST_PARTS = rf"\.({_NAME})|\[({_NAME})(?:(\*?=)({_VALUE}))?\]"
+_COMPOUND = rf"(?:{_TAG}|{_TEST})(?:{_TEST})*+"
+_SELECTOR = rf"{_SPACE}*+{_COMPOUND}(?:(?:{_SPACE}*+,{_SPACE}*+|{_SPACE}++){_COMPOUND})*+{_SPACE}*+"
 
 
 class Compound(NamedTuple):
@@ -56,7 +57,7 @@ def chains(selector: str) -> Chains:
 
 def _compound(source: str) -> Compound:
     tag = re.match(_TAG, source)
-    tests = re.findall(_TEST, source)
+    tests = re.findall(_TEST_PARTS, source)
     return Compound(
         tag=tag[0].lower() if tag else "",
         classes=tuple(word for word, *_ in tests if word),

@@ -9,6 +9,7 @@ from shopsift.functions import urls
 from shopsift.functions.products import PATH_SEPARATOR
 from shopsift.operators.crawl import FETCH_ORDER, RUN
 from shopsift.operators.groups import lookup, union_all
+from shopsift.operators.ids import free_ids
 from shopsift.operators.sequences import numbered
 from shopsift.sources.scratch import materialize
 
@@ -43,8 +44,7 @@ def _first_sightings(sources: DataFrame) -> DataFrame:
 
 
 def _as_rows(unknown: DataFrame, level: int, taken_ids: DataFrame) -> DataFrame:
-    last_id = taken_ids.agg(F.max("id")).first()[0] or 0
-    return numbered(unknown, [], ["fetched_at", "url"], "id", start=last_id + 1).select(
+    return numbered(unknown, [], ["fetched_at", "url"], "id", start=free_ids(taken_ids).start).select(
         *RUN,
         "id",
         "name",

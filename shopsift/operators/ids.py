@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from shopsift.operators.groups import union_all
 from shopsift.session import shuffle_partitions
@@ -12,6 +12,7 @@ from shopsift.sources.schemas import FOREIGN_KEYS
 from shopsift.sources.scratch import materialize
 
 _LANES_PER_TASK = 8
+_END, _MIDDLE, _PLENTY = 1 << 63, 1 << 62, 1 << 40
 
 
 def taken_ids(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
@@ -21,24 +22,43 @@ def taken_ids(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
     return union_all(tables[name].selectExpr(f"{column} AS id") for name, column in holders)
 
 
+def free_ids(taken: DataFrame) -> range:
+    """The ids above the greatest ``id`` taken. If imported ids leave few there, the gap in the middle of the range."""
+    return _free_range(taken.selectExpr(_landmarks("id")).first().id)
+
+
 def reserve_ids(rows: DataFrame, key: Sequence[str], **needs: tuple[str, DataFrame]) -> DataFrame:
     """For each need add a column with the first of a row's new, consecutive ids. ``key`` tells the rows apart.
 
     A need is SQL for how many ids a row wants, and a table of the ``id`` values that are taken. Rows are hashed
-    into lanes that count on their own. Every lane then gets a range as wide as the fullest lane needs, above the
-    greatest id taken. So ids cannot collide, and no task counts all rows.
+    into lanes that count on their own. Every lane then gets as many of the :func:`free_ids` as the fullest lane
+    needs. So ids cannot collide, and no task counts all rows.
     """
-    columns = ", ".join(key)
-    lane = f"pmod(xxhash64({columns}), {_LANES_PER_TASK * shuffle_partitions(rows.sparkSession)})"
+    columns, lanes = ", ".join(key), _LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
     so_far = f"(PARTITION BY _lane ORDER BY {columns} ROWS UNBOUNDED PRECEDING)"
     totals = [f"sum({count}) OVER {so_far} AS _{name}" for name, (count, _) in needs.items()]
-    counted = materialize(rows.selectExpr("*", f"{lane} AS _lane").selectExpr("*", *totals))
+    counted = materialize(rows.selectExpr("*", f"pmod(xxhash64({columns}), {lanes}) AS _lane").selectExpr("*", *totals))
 
     taken = [table.selectExpr(f"id AS {name}") for name, (_, table) in needs.items()]
-    figures = union_all([counted.select(*(f"_{name}" for name in needs)), *taken])
-    greatest = figures.selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in figures.columns)).first()
-    firsts = [
-        f"{greatest[name]} + _lane * {greatest[f'_{name}']} + (_{name} - {count} + 1) AS {name}"
-        for name, (count, _) in needs.items()
-    ]
-    return counted.selectExpr(*rows.columns, *firsts)
+    widths = [f"coalesce(max(_{name}), 0) AS _{name}" for name in needs]
+    all_figures = union_all([counted.select(*(f"_{name}" for name in needs)), *taken])
+    found = all_figures.selectExpr(*widths, *map(_landmarks, needs)).first()
+
+    def first_id(name: str, count: str) -> str:
+        free, width = _free_range(found[name]), found[f"_{name}"]
+        if free.start + lanes * width > free.stop:
+            raise OverflowError(f"too few ids are left for {name}")
+        return f"{free.start}L + _lane * {width} + (_{name} - {count}) AS {name}"
+
+    return counted.selectExpr(*rows.columns, *(first_id(name, count) for name, (count, _) in needs.items()))
+
+
+def _landmarks(name: str) -> str:
+    below, above = f"max(if({name} < {_MIDDLE}, {name}, 0))", f"min(if({name} < {_MIDDLE}, NULL, {name}))"
+    return f"struct(coalesce(max({name}), 0) AS greatest, {below} AS below_middle, {above} AS above_middle) AS {name}"
+
+
+def _free_range(taken: Row) -> range:
+    if _END - taken.greatest >= _PLENTY:
+        return range(taken.greatest + 1, _END)
+    return range(taken.below_middle + 1, taken.above_middle)

@@ -100,23 +100,24 @@ def specifications(page: Page) -> dict[str, Column]:
     An item's pair is its first two table cells, or else its text split at the first colon.
     """
 
+    def is_pair(sides: Column) -> Column:
+        return F.size(F.array_remove(sides, "")) == 2
+
     def with_pair(item: Column) -> Column:
         cells, halves = item["inner"]["text"], F.transform(F.split(item["text"], ":", 2), strip)
         return item.withField("pair", F.when(is_pair(cells), cells).otherwise(halves))
 
-    def is_pair(sides: Column) -> Column:
-        return F.size(F.array_remove(sides, "")) == 2
-
-    def pairs_within(container: Column) -> Column:
-        held = F.filter(items, lambda item: (item["pre"] - container["pre"]).between(0, container["descendants"]))
-        return F.filter(F.transform(held, with_pair), lambda item: is_pair(item["pair"]))
+    def within(container: Column, items: Column) -> Column:
+        return F.filter(items, lambda item: (item["pre"] - container["pre"]).between(0, container["descendants"]))
 
     def as_specification(pair: Column) -> Column:
         return F.struct(pair[0].alias("spec_key"), pair[1].alias("spec_value"), F.lit("").alias("spec_group"))
 
-    items = page.all(page.fields["specs_kv"], "selector_no", "pre", "text", inner=inside("td, th", "text", first=2))
+    found = page.all(page.fields["specs_kv"], "selector_no", "pre", "text", inner=inside("td, th", "text", first=2))
+    paired = F.filter(F.transform(found, with_pair), lambda item: is_pair(item["pair"]))
     containers = page.firsts(page.fields["specifications"], "pre", "descendants")
-    chosen = _of_first_selector(first_filled(F.transform(containers, pairs_within)))
+    per_container = let(paired, lambda items: F.transform(containers, lambda container: within(container, items)))
+    chosen = _of_first_selector(first_filled(per_container))
     return {"specifications": F.transform(chosen["pair"], as_specification)}
 
 

@@ -97,6 +97,11 @@ class Crawler:
         """A crawler for the pages, shop settings and robots files of a data folder."""
         return cls(catalog, *read_tables(catalog.spark, data_dir, "fetched_pages", "sites", "robots_files"), options)
 
+    def for_site(self, site_id: int) -> Crawler:
+        """A crawler for just one shop, such as one that needs selectors of its own."""
+        is_own = F.col("site_id") == site_id
+        return replace(self, pages=self.pages.where(is_own), sites=self.sites.where(is_own))
+
     def crawl_categories(self, max_level: int = 1) -> Progress:
         """Insert the categories that the catalogue lacks: those on home pages, and below them down to ``max_level``."""
         parsed = materialize(links.category_menus(self.pages, max_level > 1, self.options.selectors))

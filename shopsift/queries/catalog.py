@@ -80,14 +80,13 @@ def record_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products' price history after merging the scraped records and recording their prices, the new ones marked."""
     catalog = jobs.trial_catalog(spark, data_dir, "products", "price_history")
     records = read_table(spark, data_dir, "scraped_products").drop(*CHILD_TABLES)
-    last_id = catalog.read("price_history").agg(F.max("id")).scalar()
+    earlier = catalog.read("price_history").selectExpr("id", "false AS is_new")
     jobs.merge_records(catalog, records)
     jobs.record_prices(catalog, records)
 
     owners = catalog.read("products").selectExpr("id AS product_id", "url")
-    is_new = F.coalesce(F.col("id") > last_id, F.lit(True)).alias("is_new")
-    history = lookup(catalog.read("price_history"), owners, "product_id")
-    return history.select("url", "recorded_at", *PRICE_COLUMNS, is_new)
+    history = catalog.read("price_history").join(earlier, "id", "left").fillna(True)
+    return lookup(history, owners, "product_id").select("url", "recorded_at", *PRICE_COLUMNS, "is_new")
 
 
 def fill_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:

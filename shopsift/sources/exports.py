@@ -19,6 +19,8 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Without the last of these, the reader takes NUL characters for escapes and drops them.
+_CSV_READING = {"multiLine": True, "positiveInf": "inf", "negativeInf": "-inf", "charToEscapeQuoteEscaping": '"'}
 
 
 def check_format(file_format: str) -> None:
@@ -43,4 +45,4 @@ def read_export(spark: SparkSession, path: str, file_format: str, schema: Struct
     if not files.exists(spark, path):
         return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema).option("mode", "FAILFAST")
-    return reader.csv(path, multiLine=True, **_CSV) if file_format == "csv" else reader.json(path)
+    return reader.csv(path, **_CSV, **_CSV_READING) if file_format == "csv" else reader.json(path)

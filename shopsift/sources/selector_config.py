@@ -93,7 +93,7 @@ def parse_selectors(text: str) -> Selectors:
 
 def format_selectors(selectors: Selectors) -> str:
     """The YAML text of a configuration."""
-    return yaml.safe_dump(selectors, allow_unicode=True, sort_keys=False)
+    return yaml.safe_dump(selectors, sort_keys=False)
 
 
 def _over_built_in(configured: Selectors) -> Selectors:

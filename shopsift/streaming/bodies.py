@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopsift.functions.text import or_empty
 from shopsift.functions.times import epoch_micros, micros, slot_start
 from shopsift.operators.groups import lookup, union_all
 from shopsift.operators.logs import succeeded
@@ -20,7 +21,9 @@ _SEEN_FETCHES = "seen_fetches"
 # Page bodies were kept from this time on.
 PAGE_STORE_START = datetime(2024, 3, 18)
 
-_REQUEST = ("id", "session_id", "url", "crawled_at")
+# ``at`` is the time in microseconds since 1970.
+_REQUEST = ("id", "session_id", "url", "crawled_at", "at")
+_FETCH = ("session_id", "url", "at", "has_body")
 _SLOT = ("session_id", "url", "slot")
 
 
@@ -38,31 +41,35 @@ def keep_missing_bodies(
     listed until a fetch with a body answers it, however late, which a join of two streams could not take back.
     """
     expecting = logs.where(succeeded() & (F.col("crawled_at") >= F.lit(since.isoformat()).cast("timestamp_ntz")))
-    has_body = F.coalesce(F.col("html") != "", F.lit(False)).alias("has_body")
-    events = union_all([expecting.select(*_REQUEST), pages.select("session_id", "url", "fetched_at", has_body)])
+    requests = expecting.withColumn("at", epoch_micros("crawled_at")).select(*_REQUEST)
+    fetches = pages.withColumns({"at": epoch_micros("fetched_at"), "has_body": or_empty("html") != ""}).select(*_FETCH)
 
     def changes(store: Store, batch: DataFrame) -> dict[str, Change]:
-        new_fetches = batch.where(F.isnull("id")).select("session_id", "url", "fetched_at", "has_body")
-        new_requests = batch.where(F.isnotnull("id")).select(*_REQUEST)
-        reopened = _concerning(store.read(MISSING_BODIES, like=new_requests).select(*_REQUEST), batch)
-        fetches = _concerning(store.read(_SEEN_FETCHES, like=new_fetches), batch).unionByName(new_fetches)
-        unanswered = unanswered_requests(new_requests.unionByName(reopened), fetches, tolerance).distinct()
+        new_requests = batch.where("id IS NOT NULL").select(*_REQUEST)
+        new_fetches = batch.where("id IS NULL").select(*_FETCH)
+        first, last = (time or 0 for time in batch.agg(F.min("at"), F.max("at")).first())
+        pairs = batch.select("session_id", "url").distinct()
+
+        def stored_near(table: str, like: DataFrame, reach: timedelta) -> DataFrame:
+            """The time filter reaches the Parquet reader, so the files of long-past batches are skipped."""
+            near = store.read(table, like).where(F.col("at").between(first - micros(reach), last + micros(reach)))
+            return lookup(near.select(*like.columns), pairs, pairs.columns, "left_semi")
+
+        reopened = stored_near(MISSING_BODIES, new_requests, tolerance)
+        answers = stored_near(_SEEN_FETCHES, new_fetches, 2 * tolerance).unionByName(new_fetches)
+        unanswered = _unanswered(new_requests.unionByName(reopened).distinct(), answers, tolerance)
         return {_SEEN_FETCHES: Append(new_fetches), MISSING_BODIES: Swap(reopened.select("id"), unanswered)}
 
-    return start_committing(events, location, MISSING_BODIES, changes, every)
+    return start_committing(union_all([requests, fetches]), location, MISSING_BODIES, changes, every)
 
 
-def _concerning(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return lookup(rows, others.select("session_id", "url").distinct(), ["session_id", "url"], "left_semi")
-
-
-def unanswered_requests(requests: DataFrame, fetches: DataFrame, tolerance: timedelta) -> DataFrame:
+def _unanswered(requests: DataFrame, fetches: DataFrame, tolerance: timedelta) -> DataFrame:
     """The requests that no fetch with a body answers, without pairing a url's requests with all its fetches.
 
     Time is cut into slots as long as the tolerance. What a fetch covers of a slot reaches the slot's start or
     its end, so all fetches together cover it ``until`` one time and ``from`` another: one row to look up.
     """
-    length, at = micros(tolerance), epoch_micros("fetched_at")
+    length, at = micros(tolerance), F.col("at")
     own_slot = slot_start(at, tolerance)
     reaching = fetches.withColumn("slot", F.explode(F.array(own_slot - length, own_slot, own_slot + length)))
     is_later = own_slot > F.col("slot")
@@ -74,11 +81,10 @@ def unanswered_requests(requests: DataFrame, fetches: DataFrame, tolerance: time
     covered = reaching.groupBy(*_SLOT).agg(
         coverage(F.lit(True)).alias("by_any"), coverage(F.col("has_body")).alias("by_body")
     )
-    asked_at = epoch_micros("crawled_at")
 
     def is_covered(name: str) -> Column:
-        return F.coalesce((asked_at <= F.col(name)["until"]) | (asked_at >= F.col(name)["from"]), F.lit(False))
+        return F.coalesce((at <= F.col(name)["until"]) | (at >= F.col(name)["from"]), F.lit(False))
 
-    slotted = lookup(requests.withColumn("slot", slot_start(asked_at, tolerance)), covered, _SLOT, "left")
+    slotted = lookup(requests.withColumn("slot", slot_start(at, tolerance)), covered, _SLOT, "left")
     reason = F.when(is_covered("by_any"), "empty").otherwise("lost")
     return slotted.where(~is_covered("by_body")).select(*_REQUEST, reason.alias("reason"))

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsift.functions.products import PRICE_COLUMNS
+from shopsift.functions.times import epoch_micros
 from shopsift.operators.groups import latest, lookup, union_all
 from shopsift.operators.sequences import Sequences, previous
 from shopsift.sources.scratch import materialize
-from shopsift.sources.store import Append, Change, Store, Swap
+from shopsift.sources.store import Append, Change, Replace, Store, Swap
 from shopsift.streaming.runner import start_committing
 
 PRICE_CHANGES = "price_changes"
 _SEEN_PRICES = "seen_prices"
+_START_PRICES = "start_prices"
 _ORDER = ("crawled_at", "record_id")
 
 
@@ -25,21 +27,26 @@ def keep_price_changes(
 ) -> StreamingQuery:
     """Keep in the table ``PRICE_CHANGES`` the records whose prices differ from those before them.
 
-    Before a url's first record come its prices in ``products``. A late record can make its successor a change
-    or stop it being one, so each batch judges a url's records again from its earliest new one on.
+    Before a url's first record come its prices in ``products`` as of the stream's first batch, so records may be
+    merged into the catalogue meanwhile. A late record can make its successor a change or stop it being one, so
+    each batch judges a url's records again from its earliest new one on.
     """
 
     def changes(store: Store, batch: DataFrame) -> dict[str, Change]:
+        timed, prices = batch.withColumn("at", epoch_micros("crawled_at")), F.struct(*PRICE_COLUMNS)
+        # Older files are skipped: a record that is no change has the prices of the change before it.
+        recent = store.read(_SEEN_PRICES, like=timed).where(F.col("at") >= timed.agg(F.min("at")).first()[0])
         # Stored products have no time here, which sorts them before all records.
-        earlier = union_all([store.read(_SEEN_PRICES, like=batch), products.select("url", *PRICE_COLUMNS)])
-        prices = F.struct(*PRICE_COLUMNS)
-        affected = materialize(_affected(batch, earlier))
+        start = store.read(_START_PRICES) if _START_PRICES in store else products.select("url", *PRICE_COLUMNS)
+        known = union_all([recent, store.read(PRICE_CHANGES, like=batch), start])
+        affected = materialize(_affected(batch, known.select(*batch.columns)))
         compared = Sequences.of(affected, ["url"], _ORDER).scan(old=previous(prices)).rows
-        changed = compared.where(F.col("is_open") & ~prices.eqNullSafe(F.col("old"))).select(
-            *batch.columns, F.col("old.price_regular").alias("old_regular"), F.col("old.price_promo").alias("old_promo")
+        changed = compared.where(F.col("is_open") & ~prices.eqNullSafe(F.col("old"))).selectExpr(
+            *batch.columns, "old.price_regular AS old_regular", "old.price_promo AS old_promo"
         )
         judged = affected.where("is_open").select("record_id")
-        return {_SEEN_PRICES: Append(batch), PRICE_CHANGES: Swap(judged, changed)}
+        once = {} if _START_PRICES in store else {_START_PRICES: Replace(start)}
+        return {**once, _SEEN_PRICES: Append(timed), PRICE_CHANGES: Swap(judged, changed)}
 
     arriving = records.select("record_id", "url", "crawled_at", *PRICE_COLUMNS)
     return start_committing(arriving, location, PRICE_CHANGES, changes, every)

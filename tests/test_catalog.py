@@ -57,8 +57,9 @@ def test_merging_keeps_known_values_and_merging_again_changes_nothing(spark, tmp
     assert contents(catalog) == before
 
 
-def test_new_ids_are_unique_and_adopt_no_orphans(spark, tmp_path):
-    orphans = [{"product_id": product_id} for product_id in range(2, 3000)]
+@pytest.mark.parametrize("greatest_id", [3000, 2**63 - 1])
+def test_new_ids_are_unique_and_adopt_no_orphans(spark, tmp_path, greatest_id):
+    orphans = [{"product_id": product_id} for product_id in [*range(2, 3000), greatest_id]]
     catalog = catalog_of(spark, tmp_path, products=[{}], price_history=orphans, product_specs=[spec("Size", "S")])
     records = [{"specifications": [spec(f"key {key}", "") for key in range(no % 5)]} for no in range(3, 400)]
     jobs.merge_records(catalog, table(spark, "scraped_products", *records))

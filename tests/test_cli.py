@@ -30,6 +30,7 @@ def test_from_pages_to_exports(run, tmp_path):
     assert "products: 0" in run("init --catalog @catalog")
     assert "no category is active" in run("crawl-products --catalog @catalog --data @data", status=1)
     assert "page_quarantine: 1" in run("ingest-pages --store @data --delivery @data/fetched_pages.parquet")
+    assert "categories found: 0" in run("crawl-categories --catalog @catalog --data @data --site-id 2")
     assert "go on with" in run("crawl-all --catalog @catalog --data @data --max-products 3 --max-commits 0")
     assert "products crawled: 3" in run("resume --catalog @catalog")
     assert f"{SHOP}/goods/lost" in run("show --store @catalog crawl_errors")

@@ -11,7 +11,7 @@ from shopsift.operators.catalog import CATEGORY_COLUMNS, FLAT_PRODUCT_COLUMNS
 from shopsift.plans.export import export_categories, export_products
 from tests.helpers import at, catalog_of
 
-AWKWARD = ' Đèn "A", back\\slash\\\r\nnext line '
+AWKWARD = ' Đèn "A", back\\slash\\\r\nnext\0line '
 
 
 @pytest.fixture
@@ -44,8 +44,9 @@ def json_lines(folder):
     return [line for part in sorted(folder.glob("*.json")) for line in part.read_text("utf-8").splitlines()]
 
 
-def test_csv_is_standard_and_most_recent_first(catalog, tmp_path):
-    assert export_products(catalog, str(tmp_path / "new" / "out")).count == 3
+def test_csv_is_standard_and_most_recent_first(spark, catalog, tmp_path):
+    done = export_products(catalog, str(tmp_path / "new" / "out"))
+    assert done.count == 3 and done.read(spark).where("id = 2").first().name == AWKWARD
     rows = csv_rows(tmp_path / "new" / "out")
     assert list(rows[0]) == FLAT_PRODUCT_COLUMNS
     assert [(row["name"], row["price_regular"], row["specifications"], row["crawled_at"]) for row in rows] == [

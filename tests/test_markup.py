@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shopsift.markup import css, picks
+from shopsift.markup import css, picks, tree
 from shopsift.markup.picks import Pick, pick_elements
 from tests.bruteforce.dom import document
 from tests.helpers import evaluate
@@ -95,7 +95,7 @@ def test_selectors_match_as_in_css(spark, selector, texts):
 
 
 def test_spark_and_python_support_the_same_selectors(spark):
-    good = ["a", " h1 , .b ", "a.b__c[d][e='f, g']", '[a*="]"]', "ul li\ta", ".giá", "a[href=/x]"]
+    good = ["a", " h1 , .b ", "a.b__c[d][e='f, g']", '[a*="]"]', "ul li\ta", ".giá", "a[href=/x]", "a.b " * 9999]
     bad = ["", " ", "#id", "a > b", "a + b", "a:hover", "*", "a,", ",a", "a[b", "a[b^=c]", "a[b='c]", "a..b", ".b[c]a"]
     assert evaluate(spark, css.is_supported, [*good, *bad, None]) == [True] * len(good) + [False] * (len(bad) + 1)
     assert all(map(css.chains, good))
@@ -136,3 +136,13 @@ def test_huge_and_deep_pages(spark):
     pick = Pick([css.chains("div i")], ["depth"])
     sizes = evaluate(spark, lambda html: F.size(pick_elements(html, {"found": pick})["found"]), bodies)
     assert sizes == [1, size, 0, 0]
+
+
+def test_deeply_nested_matches_cost_no_more_than_their_texts(spark):
+    (texts,) = picked(spark, ["<b> " * 200_000 + "x"], "b", "text")
+    assert texts == [("x",)] * 200_000
+
+
+def test_a_page_whose_texts_fit_in_no_row_spares_the_other_pages(spark, monkeypatch):
+    monkeypatch.setattr(tree, "MAX_REPEATED_BYTES", 1000)
+    assert picked(spark, ["<b>x" * 100, "<b>y<b>z"], "b", "text") == [[(None,)] * 100, [("yz",), ("z",)]]

@@ -29,7 +29,8 @@ def test_rule_sets_are_published_in_trial_order(spark, tmp_path, caplog):
     listed = [("h3", None), ("h2", 2), ("h1", 1), ("h2", 3), ("a > b", 0)]
     rules = [{"selector": selector, "priority": priority} for selector, priority in listed]
     folder = tmp_path / "rules"
-    selectors.publish_rules(table(spark, "selector_rules", *rules, {"rule_set": "../up", "selector": "b"}), str(folder))
+    oddly_named = {"rule_set": "../up", "field_name": "next\x85line", "selector": "b"}
+    selectors.publish_rules(table(spark, "selector_rules", *rules, oddly_named), str(folder))
     assert yaml.safe_load((folder / "current.yaml").read_text()) == {"product": {"heading": ["h1", "h2", "h3"]}}
     assert len(list(folder.glob("*.yaml"))) == 2 and "'a > b'" in caplog.text
 

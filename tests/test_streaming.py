@@ -86,6 +86,7 @@ def test_a_late_record_corrects_price_changes(spark, tmp_path, location):
         return tuples(Store(spark, location).read(prices.PRICE_CHANGES), "record_id", "old_regular", "price_regular")
 
     assert changes_after([(1, 10.0), (3, 8.0), (5, 8.0)]) == [(3, 10, 8)]
+    stored = table(spark, "products", {"url": SHOP, "price_regular": 8.0})
     assert changes_after([(2, 8.0), (3, 8.0), (4, None)]) == [(2, 10, 8), (4, 8, None), (5, None, 8)]
 
 
