@@ -50,7 +50,7 @@ OPTIONS = {
     "--records": dict(help="Parquet file or folder of records (default: those accepted into the catalogue's store)"),
     "--pages": dict(help="data folder whose product pages are read instead of records"),
     "--load-from": dict(help="data folder whose rows fill the new tables"),
-    "--reset": dict(action="store_true", help="start all tables afresh"),
+    "--reset": dict(action="store_true", help="start the six tables afresh"),
     "--selectors": dict(help="selector configuration file (default: the standard one)"),
     "--ignore-robots": dict(action="store_true", help="disregard robots.txt"),
     "--max-products": dict(type=int, help="products per run, 0 for all (default: each shop's setting)"),

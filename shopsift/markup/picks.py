@@ -105,10 +105,12 @@ class _Picker:
         return reduce(np.union1d, [reduce(self._inside, map(self._fitting, chain)) for chain in selector])
 
     def _inside(self, ancestors: np.ndarray, elements: np.ndarray) -> np.ndarray:
+        """An element is inside one of the ancestors if those that start before it reach past it."""
         reach = np.maximum.accumulate(np.append(0, self.tree.after[ancestors]))
         return elements[elements < reach[np.searchsorted(ancestors, elements)]]
 
     def _fitting(self, compound: Compound) -> np.ndarray:
+        """The tests run on the distinct tags, not on every element."""
         names = self.tree.names
         fits = np.array(pc.equal(names, compound.tag)) if compound.tag else np.ones(len(names), bool)
         for word in compound.classes:

@@ -14,16 +14,16 @@ from shopsift.operators.sequences import numbered
 from shopsift.sources.scratch import materialize
 
 
-def new_categories(judged: DataFrame, stored: DataFrame, taken_ids: DataFrame, max_level: int = 1) -> DataFrame:
+def new_categories(assessed: DataFrame, stored: DataFrame, taken_ids: DataFrame, max_level: int = 1) -> DataFrame:
     """Category rows for the linked urls that are not stored yet, each with the run that saw it first.
 
-    ``judged`` are pages with the ``categories`` they link to and whether they are ``allowed``. Level 1 is what home
+    ``assessed`` are pages with the ``categories`` they link to and whether they are ``allowed``. Level 1 is what home
     pages link to, and each further level what the first listing pages of the level before add. New ids follow the
     taken ones in order of discovery, which is the order in which a crawl visits categories.
     """
     if max_level < 1:
         raise ValueError("categories start at level 1")
-    pages = judged.where("allowed")
+    pages = assessed.where("allowed")
     sources = pages.where("page_type = 'home'").selectExpr("*", "bigint(NULL) parent_id", "string(NULL) parent_path")
     linked = [materialize(_first_sightings(sources))]
     found = _as_rows(linked[0].join(stored, "url", "left_anti"), 1, taken_ids)
@@ -33,7 +33,7 @@ def new_categories(judged: DataFrame, stored: DataFrame, taken_ids: DataFrame, m
         sightings = _first_sightings(lookup(pages.where("page_type = 'listing'"), parents, "url"))
         linked.append(materialize(sightings.join(union_all(linked), "url", "left_anti")))
         added = _as_rows(linked[-1].join(stored, "url", "left_anti"), len(linked), union_all([taken_ids, found]))
-        found = materialize(found.unionByName(added))
+        found = found.unionByName(added)
     return found
 
 
@@ -44,7 +44,7 @@ def _first_sightings(sources: DataFrame) -> DataFrame:
 
 
 def _as_rows(unknown: DataFrame, level: int, taken_ids: DataFrame) -> DataFrame:
-    return numbered(unknown, [], ["fetched_at", "url"], "id", start=free_ids(taken_ids).start).select(
+    rows = numbered(unknown, [], ["fetched_at", "url"], "id", start=free_ids(taken_ids).start).select(
         *RUN,
         "id",
         "name",
@@ -58,11 +58,12 @@ def _as_rows(unknown: DataFrame, level: int, taken_ids: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("created_at"),
         F.col("fetched_at").alias("updated_at"),
     )
+    return materialize(rows)
 
 
-def unusable_home_pages(judged: DataFrame, sites: DataFrame) -> DataFrame:
+def unusable_home_pages(assessed: DataFrame, sites: DataFrame) -> DataFrame:
     """The shops whose home pages gave no category, with the ``reason``: missing, blocked or unparsed."""
-    homes = judged.where("page_type = 'home'").withColumn("usable", F.col("allowed") & (F.size("categories") > 0))
+    homes = assessed.where("page_type = 'home'").withColumn("usable", F.col("allowed") & (F.size("categories") > 0))
     seen = homes.groupBy("site_id").agg(F.bool_or("allowed").alias("allowed"), F.bool_or("usable").alias("usable"))
     reason = F.when(F.isnull("allowed"), "missing").when(F.col("allowed"), "unparsed").otherwise("blocked")
     failed = sites.join(seen, "site_id", "left").where("usable IS NOT TRUE")

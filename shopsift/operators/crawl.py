@@ -46,7 +46,7 @@ class CrawlPolicy:
         shops = sites if options.ignore_robots else materialize(robots.with_robots(sites, robots_files))
         self._shops = shops.withColumnRenamed("max_pages_per_category", "max_pages")
 
-    def judge(self, requests: DataFrame) -> DataFrame:
+    def assess(self, requests: DataFrame) -> DataFrame:
         """Add ``allowed``, ``max_products`` and ``max_pages`` to rows with a ``site_id`` and a ``url``."""
         options = self.options
         verdicts = {
@@ -54,8 +54,8 @@ class CrawlPolicy:
             "max_products": F.coalesce(F.lit(options.max_products), "max_products", F.lit(DEFAULT_MAX_PRODUCTS)),
             "max_pages": F.coalesce(F.lit(options.max_pages), "max_pages", F.lit(DEFAULT_MAX_PAGES)),
         }
-        judged = lookup(requests, self._shops, "site_id", "left").withColumns(verdicts)
-        return judged.selectExpr(*requests.columns, *verdicts)
+        assessed = lookup(requests, self._shops, "site_id", "left").withColumns(verdicts)
+        return assessed.selectExpr(*requests.columns, *verdicts)
 
 
 def _within(number: Column, limit: str) -> Column:
@@ -91,7 +91,7 @@ def walk_listings(parsed: DataFrame, categories: DataFrame, policy: CrawlPolicy)
     facts = (*FETCH_ORDER, "links", "has_next", "product_count")
     fetches = parsed.where(F.col("page_type") == "listing").select(*RUN, "url", *facts)
     current = latest(fetches, [*RUN, "url"], FETCH_ORDER).where(F.size("links") > 0)
-    placed = policy.judge(current).where("allowed").select("*", F.inline(_places(F.col("url"))))
+    placed = policy.assess(current).where("allowed").select("*", F.inline(_places(F.col("url"))))
     known = categories.selectExpr("id AS category_id", "url AS category_url")
     usable = lookup(placed.where(_within(F.col("page_no"), "max_pages")), known, "category_url")
     # Page n is reached if n - 1 usable pages before it lead on, for then none is missing and none is the last.
@@ -118,12 +118,11 @@ def listed_urls(walked: DataFrame, scope: tuple[str, ...]) -> DataFrame:
 def queue_products(walked: DataFrame, parsed: DataFrame, policy: CrawlPolicy, per_category: bool = False) -> DataFrame:
     """The product urls that each run processes, once each and in crawl order, until its budget is used.
 
-    ``parsed`` is from :func:`read_pages`. An entry's ``outcome`` is blocked, missing,
-    unparsed or parsed, and only parsed entries use up the budget. With ``per_category``, every category
-    starts with no visited urls and a full budget.
+    ``parsed`` is from :func:`read_pages`. An entry's ``outcome`` is blocked, missing, unparsed or parsed, and only
+    parsed entries use up the budget. With ``per_category``, every category has its own visited urls and budget.
     """
     scope = WALK if per_category else RUN
-    listed = policy.judge(listed_urls(walked, scope))
+    listed = policy.assess(listed_urls(walked, scope))
     tried = lookup(listed, latest(product_attempts(parsed), [*RUN, "url"], FETCH_ORDER), [*RUN, "url"], "left")
     outcome = (
         F.when(~F.col("allowed"), "blocked")
@@ -146,8 +145,8 @@ def queue_products(walked: DataFrame, parsed: DataFrame, policy: CrawlPolicy, pe
 
 
 def queue_urls(wanted: DataFrame, parsed: DataFrame, policy: CrawlPolicy) -> DataFrame:
-    """A queue entry for each wanted ``url``, judged by its latest product fetch in any run. No budget applies."""
-    tried = wanted.join(policy.judge(latest(product_attempts(parsed), ["url"], FETCH_ORDER)), "url", "left")
+    """A queue entry for each wanted ``url``, assessed by its latest product fetch in any run. No budget applies."""
+    tried = wanted.join(policy.assess(latest(product_attempts(parsed), ["url"], FETCH_ORDER)), "url", "left")
     outcome = (
         F.when(F.isnull("fetch_id"), "missing")
         .when(~F.col("allowed"), "blocked")
@@ -184,7 +183,7 @@ def next_requests(parsed: DataFrame, categories: DataFrame, policy: CrawlPolicy)
     walked = walk_listings(parsed, categories, policy)
     going_on = lookup(walked.where("has_next"), categories.selectExpr("id AS category_id", "url"), "category_id")
     next_no = F.col("page_no") + 1
-    following = policy.judge(going_on.withColumn("url", F.concat("url", F.lit(PAGE_PARAMETER), next_no)))
+    following = policy.assess(going_on.withColumn("url", F.concat("url", F.lit(PAGE_PARAMETER), next_no)))
     wanted = following.where(F.col("allowed") & _within(next_no, "max_pages")).select(*RUN, "url")
     fetched = parsed.where("page_type = 'listing'").select(*RUN, "url").distinct()
     unfetched = wanted.join(fetched, [*RUN, "url"], "left_anti").withColumn("page_type", F.lit("listing"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsift.functions.arrays import first_per, present
+from shopsift.functions.arrays import first_per, names_where, present
 from shopsift.functions.numbers import parse_price
 from shopsift.functions.text import strip
 from shopsift.markup import css
 from shopsift.operators.crawl import FETCH_ORDER
-from shopsift.operators.groups import latest, narrow_to
+from shopsift.operators.groups import latest, lookup, narrow_to
 from shopsift.operators.page import Page, extract, extract_from, once_per_fetch
 from shopsift.operators.sequences import first_rows
 from shopsift.sources.scratch import materialize
@@ -24,10 +24,15 @@ FIELD_MARKS = (
     ("home", (".main-menu-categories, .list-cates, .gr-cates",), "category_links"),
     ("listing", (".listproduct",), "product_cards product_links next_page"),
     ("listing", (".breadcrumb",), "breadcrumb"),
-    ("product", _PRODUCT_MARKS, "name price_regular price_promo price_old discount_percent"),
-    ("product", _PRODUCT_MARKS, "gallery_images brand rating"),
+    (
+        "product",
+        _PRODUCT_MARKS,
+        "name price_regular price_promo price_old discount_percent gallery_images brand rating",
+    ),
     ("product", (*_PRODUCT_MARKS, ".parameter, .specs, .specifications"), "specifications specs_kv"),
 )
+# The fields whose selectors can be learnt, and whether an element shows them as its text or as a price.
+_SHOWN_AS = {"name": "text", "brand": "text", "price_regular": "price", "price_promo": "price"}
 
 
 def supported_fields(saved_pages: DataFrame) -> DataFrame:
@@ -63,33 +68,29 @@ def induce_selectors(
     Every tag, class and itemprop on a page proposes a selector. It scores a hit if its first element, which is
     what extraction would read, shows the stored value. ``precision`` is hits per page on which the selector
     matches and a value is stored. It stays below 1 for a right selector where values have changed since.
-    """
-    stored = {
-        "name": (_fingerprint(strip("name")), "text"),
-        "brand": (_fingerprint(strip("brand")), "text"),
-        "price_regular": (F.col("price_regular"), "price"),
-        "price_promo": (F.col("price_promo"), "price"),
-    }
-    fetches = pages.where("page_type = 'product'").select("url", *FETCH_ORDER)
-    values = products.select("url", *(value.alias(field) for field, (value, _) in stored.items()))
-    known = materialize(latest(fetches, ["url"], FETCH_ORDER).join(values, "url").select("fetch_id", *stored))
-    proposed = once_per_fetch(extract_from(narrow_to(pages, known, "fetch_id"), "product", _proposals))
-    trials = proposed.join(known, "fetch_id").select("*", F.inline("proposals"))
 
+    A selector is listed only if it ``wins`` pages on which no better one hits. So a shop that is halfway through
+    a redesign gets a selector for each design, rather than several for the commoner one.
+    """
+    trials = _known_pages(pages, products).select("*", F.inline("proposals"))
     # Each selector is counted for all fields at once, and only the counts are turned into a row per field.
     tallies = [
         F.expr(f"struct('{field}' AS field_name, count({field}) AS pages, count_if({field} = {shown}) AS hits)")
-        for field, (_, shown) in stored.items()
+        for field, shown in _SHOWN_AS.items()
     ]
     per_selector = trials.groupBy("site_id", "selector").agg(F.array(*tallies).alias("tallies"))
-    scores = per_selector.select("site_id", "selector", F.inline("tallies"))
-    hits, precision = F.col("hits"), F.col("precision")
-    rated = scores.withColumn("precision", hits / F.col("pages"))
-    good = rated.where((hits >= min_hits) & (precision >= min_precision))
+    scores = per_selector.select("site_id", "selector", F.inline("tallies")).where(F.col("hits") >= min_hits)
+    good = scores.withColumn("precision", F.try_divide("hits", "pages")).where(F.col("precision") >= min_precision)
+
     # Of equally good selectors the longer one says more, and is less likely to match something else later.
-    order = [-hits * precision, -F.length("selector"), "selector"]
-    best = first_rows(good, ["site_id", "field_name"], order, per_field, "place")
-    return best.select("site_id", "field_name", "place", "selector", "pages", "hits", "precision")
+    rank = F.expr("struct(-hits * precision, -length(selector), selector, pages, hits, precision)")
+    shop_field = ["site_id", "field_name"]
+    found = names_where({field: F.col(field) == F.col(shown) for field, shown in _SHOWN_AS.items()})
+    hits = trials.select("site_id", "fetch_id", "selector", F.explode(found).alias("field_name"))
+    per_page = lookup(hits, good, [*shop_field, "selector"]).groupBy(*shop_field, "fetch_id")
+    winners = per_page.agg(F.min(rank).alias("best")).groupBy(*shop_field, "best").agg(F.count("*").alias("wins"))
+    placed = first_rows(winners, shop_field, ["best"], per_field, "place")
+    return placed.select(*shop_field, "place", "best.selector", "best.pages", "best.hits", "best.precision", "wins")
 
 
 def induced_lists(induced: DataFrame) -> DataFrame:
@@ -98,6 +99,15 @@ def induced_lists(induced: DataFrame) -> DataFrame:
     return induced.groupBy("site_id", F.lit("product").alias("page_type"), "field_name").agg(listed.alias("selectors"))
 
 
+def _known_pages(pages: DataFrame, products: DataFrame) -> DataFrame:
+    """The latest page of each stored product, with its ``proposals`` and the stored values in the same form."""
+    fingerprints = {field: _fingerprint(strip(field)) for field, shown in _SHOWN_AS.items() if shown == "text"}
+    fetches = latest(pages.where("page_type = 'product'").select("url", *FETCH_ORDER), ["url"], FETCH_ORDER)
+    known = materialize(fetches.join(products.withColumns(fingerprints), "url").select("fetch_id", *_SHOWN_AS))
+    proposed = once_per_fetch(extract_from(narrow_to(pages, known, "fetch_id"), "product", _proposals))
+    return materialize(proposed.select("site_id", "fetch_id", "proposals").join(known, "fetch_id"))
+
+
 def _fingerprint(text: Column) -> Column:
     """A hash that ignores case and blanks, null for an empty text."""
     return F.when(text != "", F.xxhash64(F.lower(F.replace(text, F.lit(" ")))))

@@ -23,9 +23,9 @@ def check_rules(rules: DataFrame) -> DataFrame:
     order = (F.asc_nulls_last("priority"), "rule_id")
     is_repeat = F.row_number().over(Window.partitionBy(*_FIELD, "selector").orderBy(*order)) > 1
     verdict = F.when(~css.is_supported(F.col("selector")), "unsupported").when(is_repeat, "repeat").otherwise("ok")
-    judged = rules.repartition("page_type").withColumn("verdict", verdict)
+    assessed = rules.repartition("page_type").withColumn("verdict", verdict)
     rank_no = F.row_number().over(Window.partitionBy(*_FIELD, "verdict").orderBy(*order)) - 1
-    return judged.select("rule_id", *_FIELD, "selector", "verdict", F.when(_is_ok(), rank_no).alias("rank_no"))
+    return assessed.select("rule_id", *_FIELD, "selector", "verdict", F.when(_is_ok(), rank_no).alias("rank_no"))
 
 
 def usable_rules(checked: DataFrame) -> pa.Table:

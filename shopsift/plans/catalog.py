@@ -19,12 +19,15 @@ from shopsift.sources.tables import empty_table, read_checked, table_path
 log = logging.getLogger(__name__)
 
 PRODUCT_TABLES = ("products", *merge.CHILD_TABLES.values())
+# The tables and notes in which crawls and the page stream remember what they have merged.
+_PROGRESS_PREFIXES = ("crawl", "stream_catalog")
 
 
 def init_catalog(spark: SparkSession, location: str, load_from: str | None = None, reset: bool = False) -> Store:
     """Create the catalogue tables that are missing, or with ``reset`` all six anew, in one commit.
 
     New tables are empty, or hold the rows of the data folder ``load_from``. Existing tables are left alone.
+    A reset makes crawls and the page stream start over, and keeps all else at the location, such as a page store.
     """
 
     def first_rows(table: str) -> DataFrame:
@@ -36,7 +39,7 @@ def init_catalog(spark: SparkSession, location: str, load_from: str | None = Non
     catalog = Store(spark, location)
     created = {table: Replace(first_rows(table)) for table in CATALOG_TABLES if reset or table not in catalog}
     if created:
-        catalog.commit(created, afresh=reset)
+        catalog.commit(created, forget=_PROGRESS_PREFIXES if reset else ())
     log.info("created %d tables at %s", len(created), location)
     return catalog
 

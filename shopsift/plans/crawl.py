@@ -193,12 +193,12 @@ class Crawler:
         return materialize(crawl.read_pages(pages, page_types, self.options.selectors))
 
     def _find_categories(self, progress: Progress, parsed: DataFrame, max_level: int = 1) -> Progress:
-        judged, tables = self._policy.judge(parsed), with_referrers(self.catalog, "categories")
-        found = new_categories(judged, tables["categories"], taken_ids(tables, "categories"), max_level)
+        assessed, tables = self._policy.assess(parsed), with_referrers(self.catalog, "categories")
+        found = new_categories(assessed, tables["categories"], taken_ids(tables, "categories"), max_level)
         changes = {
             "categories": Append(found),
             FOUND_CATEGORIES: Replace(found.select(*RUN, "url")),
-            HOME_ERRORS: Replace(unusable_home_pages(judged, self.sites)),
+            HOME_ERRORS: Replace(unusable_home_pages(assessed, self.sites)),
         }
         return _commit(self.catalog, changes, replace(progress, categories_found=found.count()))
 

@@ -21,17 +21,17 @@ RECORDS, REFUSED_RECORDS = "scraped_products", "record_quarantine"
 def ingest_pages(store: Store, delivery: str) -> None:
     """Add the delivered fetches that the store lacks, each once, with its ``verdict`` and its number of ``copies``."""
     fetches = _unseen(read_checked(store.spark, delivery, PAGES), "fetch_id", store, PAGES, REFUSED_PAGES)
-    judged = fetches.withColumns({"verdict": page_verdict(), "chars": F.length("html")})
+    assessed = fetches.withColumns({"verdict": page_verdict(), "chars": F.length("html")})
     # Most jobs read one page type, and can skip the bodies of the others in files that are sorted by it.
-    usable = judged.where("verdict = 'ok'").sortWithinPartitions("page_type", "site_id")
-    store.commit({PAGES: Append(usable), REFUSED_PAGES: Append(judged.where("verdict != 'ok'"))})
+    usable = assessed.where("verdict = 'ok'").sortWithinPartitions("page_type", "site_id")
+    store.commit({PAGES: Append(usable), REFUSED_PAGES: Append(assessed.where("verdict != 'ok'"))})
 
 
 def validate_records(store: Store, delivery: str) -> None:
     """Add the delivered records that the store lacks: unchanged if they are fit, else with their ``problems``."""
     records = _unseen(read_checked(store.spark, delivery, RECORDS), "record_id", store, RECORDS, REFUSED_RECORDS)
-    judged, is_fit = with_problems(records.drop("copies")), F.size("problems") == 0
-    accepted, refused = judged.where(is_fit).drop("problems"), judged.where(~is_fit)
+    assessed, is_fit = with_problems(records.drop("copies")), F.size("problems") == 0
+    accepted, refused = assessed.where(is_fit).drop("problems"), assessed.where(~is_fit)
     store.commit({RECORDS: Append(accepted), REFUSED_RECORDS: Append(refused)})
 
 

@@ -2,7 +2,7 @@ WITH last_requests AS (
     SELECT url, status_code
     FROM crawl_logs
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY crawled_at DESC NULLS LAST, id DESC) = 1
-), judged AS (
+), assessed AS (
     SELECT
         id,
         url,
@@ -17,4 +17,4 @@ SELECT
     if(deleted, images, 0) AS images_deleted,
     if(deleted, 0, specs) AS specs_left,
     if(deleted, 0, images) AS images_left
-FROM judged
+FROM assessed

@@ -1,7 +1,7 @@
 WITH records AS (
     SELECT DISTINCT ON (record_id) *, list_transform(specifications, lambda entry: entry.spec_key) AS spec_keys
     FROM scraped_products
-), judged AS (
+), assessed AS (
     SELECT record_id, list_sort(list_filter([
         CASE WHEN length(url) > 500 THEN 'long_url' END,
         CASE WHEN length(canonical_url) > 500 THEN 'long_canonical_url' END,
@@ -18,4 +18,4 @@ WITH records AS (
     ], lambda problem: problem IS NOT NULL)) AS problems
     FROM records
 )
-SELECT record_id, len(problems) = 0 AS accepted, problems FROM judged
+SELECT record_id, len(problems) = 0 AS accepted, problems FROM assessed

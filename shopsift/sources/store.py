@@ -89,9 +89,9 @@ class Store:
         return like.limit(0)
 
     def commit(
-        self, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None, afresh: bool = False
+        self, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None, forget: tuple[str, ...] = ()
     ) -> None:
-        """Make the changes and notes visible all at once; ``afresh`` forgets all other tables and notes.
+        """Make the changes and notes visible all at once, and ``forget`` other tables and notes with these prefixes.
 
         Raises ``FileExistsError``, leaving the store as it is, if someone else has committed meanwhile.
         """
@@ -100,8 +100,12 @@ class Store:
                 table: pool.submit(inheritable_thread_target(self.spark)(self._prepare), table, change)
                 for table, change in changes.items()
             }
-        tables = {**({} if afresh else self._tables), **{table: write.result() for table, write in writes.items()}}
-        all_notes = {**({} if afresh else self.notes), **(notes or {})}
+        tables, all_notes = (
+            {name: value for name, value in named.items() if not name.startswith(forget)}
+            for named in (self._tables, self.notes)
+        )
+        tables |= {table: write.result() for table, write in writes.items()}
+        all_notes |= notes or {}
         manifest = json.dumps({"tables": tables, "notes": all_notes})
         files.publish_text(self.spark, self._manifest_path(self.version + 1), manifest)
         self.version, self._tables, self.notes = self.version + 1, tables, all_notes

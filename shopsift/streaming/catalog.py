@@ -15,9 +15,9 @@ from shopsift.sources.selector_config import Selectors
 from shopsift.sources.store import Change, Store, upsert
 from shopsift.streaming.runner import start_committing
 
-PAGE_ERRORS = "stream_page_errors"
+PAGE_ERRORS = "stream_catalog_errors"
 # Per url: the page that each field's value came from, its first page, and whether the stream created the product.
-FIELD_MOMENTS = "stream_field_moments"
+FIELD_MOMENTS = "stream_catalog_moments"
 
 
 def keep_catalog(

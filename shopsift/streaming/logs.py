@@ -20,8 +20,8 @@ from shopsift.streaming.runner import as_interval, start_committing, thin_repeat
 
 HOURLY_FIGURES = "hourly_host_figures"
 ALERTS = "host_alerts"
-BURSTS = "crawl_bursts"
-_BURST_SLOTS = "crawl_burst_slots"
+BURSTS = "session_bursts"
+_BURST_SLOTS = "session_burst_slots"
 
 TOO_MANY_REQUESTS = 429
 

@@ -29,7 +29,7 @@ def keep_price_changes(
 
     Before a url's first record come its prices in ``products`` as of the stream's first batch, so records may be
     merged into the catalogue meanwhile. A late record can make its successor a change or stop it being one, so
-    each batch judges a url's records again from its earliest new one on.
+    each batch compares a url's records again from its earliest new one on.
     """
 
     def changes(store: Store, batch: DataFrame) -> dict[str, Change]:
@@ -44,16 +44,16 @@ def keep_price_changes(
         changed = compared.where(F.col("is_open") & ~prices.eqNullSafe(F.col("old"))).selectExpr(
             *batch.columns, "old.price_regular AS old_regular", "old.price_promo AS old_promo"
         )
-        judged = affected.where("is_open").select("record_id")
+        assessed = affected.where("is_open").select("record_id")
         once = {} if _START_PRICES in store else {_START_PRICES: Replace(start)}
-        return {**once, _SEEN_PRICES: Append(timed), PRICE_CHANGES: Swap(judged, changed)}
+        return {**once, _SEEN_PRICES: Append(timed), PRICE_CHANGES: Swap(assessed, changed)}
 
     arriving = records.select("record_id", "url", "crawled_at", *PRICE_COLUMNS)
     return start_committing(arriving, location, PRICE_CHANGES, changes, every)
 
 
 def _affected(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The records to judge (``is_open``), and for each of their urls the one row that comes just before them."""
+    """The records to compare (``is_open``), and for each of their urls the one row that comes just before them."""
     since = batch.groupBy("url").agg(F.min(F.struct(*_ORDER)).alias("since"))
     touched = lookup(earlier, since, "url").withColumn("is_open", F.struct(*_ORDER) >= F.col("since")).drop("since")
     rows = touched.unionByName(batch.withColumn("is_open", F.lit(True)))

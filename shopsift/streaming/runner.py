@@ -23,9 +23,9 @@ def start_committing(
     """Turn each batch of new or updated rows into one commit to the store at ``location``.
 
     The commit records the batch's number, so a batch that Spark repeats after a failure is skipped. It also
-    names the stream's checkpoint, so a store that was reset starts its streams from the beginning.
+    names the stream's checkpoint, so the stream starts from the beginning if the store forgets that note.
     """
-    spark, note = stream.sparkSession, f"stream {name}"
+    spark, note = stream.sparkSession, f"stream_{name}"
     checkpoint = Store(spark, location).notes.get(note, {}).get("checkpoint") or f"{name}-{uuid.uuid4().hex}"
 
     def commit(batch: DataFrame, batch_no: int) -> None:

@@ -10,9 +10,11 @@ from pyspark.errors import PySparkException
 from shopsift.operators import constraints, groups
 from shopsift.plans import catalog as jobs
 from shopsift.plans import intake
+from shopsift.plans.crawl import QUEUE
 from shopsift.sources.schemas import CATALOG_TABLES
-from shopsift.sources.store import Store
+from shopsift.sources.store import Replace, Store
 from shopsift.sources.tables import SchemaMismatch
+from shopsift.streaming.catalog import FIELD_MOMENTS
 from tests.helpers import arrow_table, at, catalog_of, contents, table, tuples, write_tables
 
 
@@ -20,6 +22,17 @@ def spec(key, value):
     return {"spec_key": key, "spec_value": value}
 
 
+def test_a_reset_forgets_the_catalogue_and_its_progress_but_nothing_else(spark, tmp_path):
+    catalog, pages = catalog_of(spark, tmp_path, products=[{}]), Replace(table(spark, "fetched_pages", {}))
+    catalog.commit({intake.PAGES: pages, QUEUE: pages, FIELD_MOMENTS: pages}, {"crawl": {}, "stream_host_alerts": {}})
+    assert jobs.init_catalog(spark, catalog.location).version == catalog.version
+
+    reset = jobs.init_catalog(spark, catalog.location, reset=True)
+    assert reset.read("products").isEmpty() and reset.read(intake.PAGES).count() == 1
+    assert "crawl_logs" in reset and QUEUE not in reset and FIELD_MOMENTS not in reset
+    assert list(reset.notes) == ["stream_host_alerts"]
+
+
 def test_merging_keeps_known_values_and_merging_again_changes_nothing(spark, tmp_path):
     catalog = catalog_of(
         spark,

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import statistics
+
 import pytest
 import yaml
 
-from shopsift.operators import products
+from shopsift.operators import discovery, products
 from shopsift.plans import selectors
 from shopsift.sources.selector_config import BUILT_IN, load_selectors, parse_selectors, standard_selectors
+from shopsift.sources.tables import read_tables
 from shopsift.sources.text_files import read_saved_pages
-from tests.helpers import table, tuples
+from tests.bruteforce import first, newest
+from tests.bruteforce.dom import document
+from tests.bruteforce.pages import fetches
+from tests.helpers import load, table, tuples
 
 
 def test_a_file_overrides_only_the_fields_it_names(spark, tmp_path):
@@ -66,3 +72,25 @@ def test_induced_selectors_read_a_product_that_was_not_known(spark, tmp_path):
 
     records = products.read_product_pages(pages, load_selectors(spark, str(tmp_path / "out/1/selectors.yaml")))
     assert tuples(records, *goods[0]) == [tuple(row.values()) for row in goods]
+
+
+def test_selectors_induced_from_half_of_the_products_find_the_names_of_the_others(spark, given_tables):
+    pages, stored = read_tables(spark, given_tables, "fetched_pages", "products")
+    induced = discovery.induce_selectors(pages, stored.where("id % 2 = 0"))
+    lists = dict(tuples(discovery.induced_lists(induced).where("field_name = 'name'"), "site_id", "selectors"))
+
+    held_out = {row["url"]: row["name"] for row in load(given_tables, "products") if row["id"] % 2}
+    is_found = [
+        first(node.text() for node in document(page["html"]).firsts(lists[page["site_id"]])) == held_out[url]
+        for url, page in newest(fetches(given_tables, "product"), "url").items()
+        if url in held_out
+    ]
+    assert statistics.mean(is_found) >= 0.9
+
+
+def test_a_shop_with_two_designs_gets_one_selector_for_each(spark):
+    designs = ["<div class='head wide'><h2 class=label>Fan {}</h2></div>"] * 5 + ["<b class=x>New</b><i>Fan {}</i>"] * 2
+    pages = table(spark, "fetched_pages", *({"html": design.format(no)} for no, design in enumerate(designs)))
+    known = table(spark, "products", *({"name": f"Fan {no}"} for no in range(len(designs))))
+    induced = discovery.induce_selectors(pages, known)
+    assert tuples(induced, "place", "selector", "wins") == [(1, "div.head", 5), (2, "i", 2)]
