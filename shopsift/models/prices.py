@@ -11,9 +11,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The model has this many weights, whatever the size of the data.
+# The model has this many weights, so it always fits on one machine.
 FEATURE_SLOTS = 1 << 16
-RIDGE = 0.01
+# A feature gets half of its full weight once it has been seen about this often, whatever the size of the data.
+RIDGE_EXAMPLES = 10
 MAX_ITERATIONS = 30
 
 _LOG_LIMIT = math.log(sys.float_info.max) - 1
@@ -40,7 +41,7 @@ class PriceModel:
             featuresCol="_vector",
             labelCol="_log_price",
             predictionCol="_log_estimate",
-            regParam=RIDGE,
+            regParam=RIDGE_EXAMPLES / examples.count(),
             standardization=False,
             solver="l-bfgs",
             maxIter=MAX_ITERATIONS,

@@ -32,7 +32,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle and nothing relies
     on the join's partitioning. Joining on a struct of the keys makes sure of both. Spark still broadcasts
-    the table instead when it finds it small.
+    the table instead when it finds it small. Drop repeated rows first: they compress too well to look hot.
     """
     keys = [on] if isinstance(on, str) else list(on)
     whole_key = f"struct({', '.join(keys)})"

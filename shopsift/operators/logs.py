@@ -136,8 +136,8 @@ def politeness_audit(logs: DataFrame, sites: DataFrame, robots_files: DataFrame)
     ruled = with_robots(sites, robots_files)
     shops = materialize(ruled.select("site_id", urls.host("base_url").alias("host"), required.alias("required_delay")))
 
-    timed = logs.dropna(subset="crawled_at").withColumn("host", urls.host("url"))
-    requests = materialize(distinct_rows(lookup(timed, shops, "host", "left_semi"), "host", "crawled_at"))
+    timed = logs.dropna(subset="crawled_at")
+    requests = materialize(distinct_rows(timed, urls.host("url").alias("host"), "crawled_at"))
     ordered = Sequences.of(requests, ["host"], ["crawled_at", "id"]).scan(before=previous(F.col("crawled_at"))).rows
     gap = (epoch_micros("crawled_at") - epoch_micros("before")) / 1e6
     gaps = ordered.select("host", F.col("crawled_at").cast("date").alias("crawl_date"), gap.alias("gap"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopsift.functions import urls
 from shopsift.functions.arrays import first_per
 from shopsift.functions.products import content_hash
+from shopsift.operators.groups import lookup
 from shopsift.operators.ids import reserve_ids, taken_ids
 from shopsift.sources.schemas import schema_of
 
@@ -73,20 +74,20 @@ def with_stored(updates: DataFrame, table: DataFrame, name: str) -> DataFrame:
     return updates.join(touched.selectExpr("url", f"struct(*) AS {name}"), "url", "left")
 
 
-def replaced_children(merged: DataFrame, name: str) -> DataFrame:
-    """The ``product_id`` of the merged products whose list ``name`` replaces their stored rows."""
-    return merged.where(f"{name} IS NOT NULL AND action = 'updated'").selectExpr("id AS product_id")
+def children_of(stored: DataFrame, products: DataFrame) -> DataFrame:
+    """``id`` and ``product_id`` of the stored child rows that belong to these products."""
+    owners = products.selectExpr("id AS product_id")
+    return lookup(stored.select("id", "product_id"), owners, "product_id", "left_semi")
 
 
-def child_rows(merged: DataFrame, name: str, stored: DataFrame) -> DataFrame:
+def child_rows(merged: DataFrame, name: str, replaced: DataFrame) -> DataFrame:
     """The rows for the entries of the merged products' list ``name``, with ids that ascend in list order.
 
-    A product whose stored rows have enough consecutive ids uses those again, so merging twice changes no id.
+    A product whose ``replaced`` rows have enough consecutive ids uses those again, so merging twice changes no id.
     """
-    ranges = stored.groupBy("product_id").agg(
+    held = replaced.groupBy("product_id").agg(
         F.expr("min(id) AS first_held"), F.expr("if(min(id) + (count(*) - 1) = max(id), count(*), 0) AS ids_held")
     )
-    held = ranges.join(replaced_children(merged, name), "product_id", "left_semi")
     placed = merged.withColumnRenamed("id", "product_id").join(held, "product_id", "left")
     entries = placed.selectExpr(
         "product_id",

@@ -29,7 +29,7 @@ def new_observations(records: DataFrame, products: DataFrame, history: DataFrame
     """History rows for the records that show a price of a stored product and are not in the history yet."""
     observation = ["product_id", "recorded_at", *PRICE_COLUMNS]
     priced = records.where(F.isnotnull(selling_price())).selectExpr("url", "crawled_at AS recorded_at", *PRICE_COLUMNS)
-    observed = lookup(priced, products.selectExpr("url", "id AS product_id"), "url").select(*observation)
+    observed = lookup(priced.distinct(), products.selectExpr("url", "id AS product_id"), "url").select(*observation)
     return reserve_ids(observed.subtract(history.select(*observation)), observation, id=("1", history))
 
 

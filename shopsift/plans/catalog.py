@@ -79,7 +79,8 @@ def prepare_merge(catalog: Store, updates: DataFrame) -> Merge:
     changes: dict[str, Change] = {"products": upsert(merged, "id")}
     for name, table in merge.CHILD_TABLES.items():
         if name in updates.columns:
-            changes[table] = Swap(merge.replaced_children(merged, name), merge.child_rows(merged, name, tables[table]))
+            replaced = merge.children_of(tables[table], merged.where(F.isnotnull(name)))
+            changes[table] = Swap(replaced.select("id"), merge.child_rows(merged, name, replaced))
     return Merge(merged, changes)
 
 
@@ -121,7 +122,8 @@ def purge_gone_products(catalog: Store, crawl_logs: DataFrame) -> int:
     gone = materialize(catalog.read("products").join(logs.gone_urls(crawl_logs), "url", "left_semi").select("id"))
     count = gone.count()
     if count:
-        keys = {"products": "id", **dict.fromkeys(merge.CHILD_TABLES.values(), "product_id")}
-        catalog.commit({table: Swap(gone.toDF(key), empty_table(catalog.spark, table)) for table, key in keys.items()})
+        children = {table: merge.children_of(catalog.read(table), gone) for table in merge.CHILD_TABLES.values()}
+        doomed = {"products": gone, **children}.items()
+        catalog.commit({table: Swap(rows.select("id"), empty_table(catalog.spark, table)) for table, rows in doomed})
     log.info("purged %d products", count)
     return count

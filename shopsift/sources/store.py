@@ -44,7 +44,10 @@ class Append:
 
 @dataclass(frozen=True)
 class Swap:
-    """The stored rows that agree with one of the distinct ``keys`` in all its columns go, and ``rows`` are added."""
+    """The stored rows that agree with one of the distinct ``keys`` in all its columns go, and ``rows`` are added.
+
+    Every later read joins on these columns, so no key should have very many rows.
+    """
 
     keys: DataFrame
     rows: DataFrame
@@ -152,8 +155,7 @@ class Store:
         if not key:
             return self.spark.read.schema(schema).parquet(first, *later)
         reader = self.spark.read.schema(StructType(list(schema)).add("_change_no", "integer").add("_hides", "boolean"))
-        # As in groups.lookup, joining on a struct lets adaptive execution split a hot key.
-        whole_key = f"struct({', '.join(key)})"
+        whole_key = key[0] if len(key) == 1 else f"struct({', '.join(key)})"
         hidden = reader.parquet(*later).where("_hides").selectExpr(f"{whole_key} AS _key", "_change_no AS _hidden_at")
         is_hidden = F.expr(f"{whole_key} = _key AND coalesce(_change_no, 0) < _hidden_at")
         rows = reader.parquet(first, *later).where("_hides IS NULL")

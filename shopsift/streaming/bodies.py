@@ -58,7 +58,7 @@ def keep_missing_bodies(
         reopened = stored_near(MISSING_BODIES, new_requests, tolerance)
         answers = stored_near(_SEEN_FETCHES, new_fetches, 2 * tolerance).unionByName(new_fetches)
         unanswered = _unanswered(new_requests.unionByName(reopened).distinct(), answers, tolerance)
-        return {_SEEN_FETCHES: Append(new_fetches), MISSING_BODIES: Swap(reopened.select("id"), unanswered)}
+        return {_SEEN_FETCHES: Append(new_fetches.distinct()), MISSING_BODIES: Swap(reopened.select("id"), unanswered)}
 
     return start_committing(union_all([requests, fetches]), location, MISSING_BODIES, changes, every)
 

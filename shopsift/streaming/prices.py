@@ -46,7 +46,7 @@ def keep_price_changes(
         )
         assessed = affected.where("is_open").select("record_id")
         once = {} if _START_PRICES in store else {_START_PRICES: Replace(start)}
-        return {**once, _SEEN_PRICES: Append(timed), PRICE_CHANGES: Swap(assessed, changed)}
+        return {**once, _SEEN_PRICES: Append(timed.distinct()), PRICE_CHANGES: Swap(assessed, changed)}
 
     arriving = records.select("record_id", "url", "crawled_at", *PRICE_COLUMNS)
     return start_committing(arriving, location, PRICE_CHANGES, changes, every)

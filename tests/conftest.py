@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shopsift.operators.sequences import HOT_KEY_SETTING
 from shopsift.session import build_session
-from tests.helpers import settings
+from tests.helpers import dicts, settings
 from tests.oddities import write_odd_tables
 
+# A few rows are enough for a hot key, so that small tables take the path meant for huge ones.
+SPLIT_HOT_KEYS = {HOT_KEY_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR on which queries are compared")
@@ -20,7 +24,7 @@ def pytest_addoption(parser):
 def spark():
     # A zone that changes its clocks within the data's time span shows up any dependence on the session's zone.
     zone = {"spark.sql.session.timeZone": "America/Los_Angeles"}
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **zone})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", **zone})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -52,13 +56,25 @@ def odd_tables(data_root, tmp_path_factory):
 
 @pytest.fixture
 def split_hot_keys(spark):
-    """Make a few rows enough for a hot key, so that small tables take the path meant for huge ones."""
-    with settings(spark, {HOT_KEY_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, SPLIT_HOT_KEYS):
         yield
 
 
-@pytest.fixture(params=["given_tables", "odd_tables"])
-def data_dir(request):
-    if request.param == "odd_tables":
-        request.getfixturevalue("split_hot_keys")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=["given_tables", "odd_tables"])
+def data_dir(request, spark):
+    with settings(spark, SPLIT_HOT_KEYS if request.param == "odd_tables" else {}):
+        yield request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def rows_of(request, spark, data_dir):
+    """Gives the rows of one of the module's ``QUERIES``. Small queries leave cores idle, so several run at once."""
+
+    def run(name):
+        return dicts(request.module.QUERIES[name](spark, data_dir))
+
+    tests = [test for test in request.session.items if test.module is request.module and "name" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    started = {name: pool.submit(run, name) for name in dict.fromkeys(test.callspec.params["name"] for test in tests)}
+    yield lambda name: started[name].result() if name in started else run(name)
+    pool.shutdown(cancel_futures=True)

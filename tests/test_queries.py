@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from shopsift.queries import catalog as catalog_queries
 from shopsift.queries import named_queries, sql_statements
 from tests.bruteforce import crawl, graphs, pages, urls
 from tests.bruteforce.dom import document
-from tests.helpers import assert_same_rows, dicts, load, run_sql
+from tests.helpers import assert_same_rows, load, run_sql
 
 QUERIES = named_queries()
 BRUTE_FORCE = {
@@ -32,13 +31,13 @@ def test_no_query_goes_unchecked():
 
 
 @pytest.mark.parametrize("name", sql_statements())
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, sql_statements()[name]))
+def test_query_equals_its_sql(rows_of, data_dir, name):
+    assert_same_rows(rows_of(name), run_sql(data_dir, sql_statements()[name]))
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_equals_brute_force(spark, data_dir, name):
-    rows = dicts(QUERIES[name](spark, data_dir))
+def test_query_equals_brute_force(rows_of, data_dir, name):
+    rows = rows_of(name)
     ids = [row["id"] for row in rows if "id" in row]
     assert None not in ids and len(set(ids)) == len(ids)
     # Subcategories refer to new ids, so there the ids are compared too.
@@ -58,8 +57,8 @@ def without_free_choices(row):
     return row
 
 
-def test_name_matches_are_exactly_the_products_with_partners(spark, data_dir):
+def test_name_matches_are_exactly_the_products_with_partners(rows_of, data_dir):
     partners = graphs.name_partners(load(data_dir, "products"))
-    matches = dicts(catalog_queries.match_product_names(spark, data_dir))
+    matches = rows_of("match_product_names")
     assert sorted(match["id"] for match in matches) == sorted(partners)
     assert all(partners[match["id"]][match["match_id"]] == match["similarity"] for match in matches)
