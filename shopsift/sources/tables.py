@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsift.sources import files
 from shopsift.sources.schemas import required_columns, schema_of
 from shopsift.sources.store import Store
 
@@ -34,6 +35,8 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     def read(table: str) -> DataFrame:
         if table in store:
             return store.read(table).selectExpr(*schema_of(table).names)
+        if not files.exists(spark, table_path(data_dir, table)):
+            raise LookupError(f"there is no table {table} at {data_dir}")
         return spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
 
     return list(map(read, tables))

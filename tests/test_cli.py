@@ -49,6 +49,7 @@ def test_records_and_streams(run, tmp_path):
     write_tables(tmp_path / "records", scraped_products=[{}, {"brand": "x" * 101}])
     write_tables(tmp_path / "pages", fetched_pages=[product("a")])
     write_tables(tmp_path / "log", crawl_logs=[{"crawled_at": at()}])
+    assert "there is no table products" in run("status --catalog @catalog", status=1)
     run("init --catalog @catalog")
     assert "record_quarantine: 1" in run("validate-records --store @catalog --delivery @records")
     assert "inserted: 1" in run("merge-records --catalog @catalog")
