@@ -9,7 +9,7 @@ import pytest
 from shopsift import cli
 from shopsift.session import STATE_SETTINGS
 from tests.helpers import SHOP, at, tuples, write_tables
-from tests.shop import product, write_shop
+from tests.shop import menu, product, write_shop
 
 
 @pytest.fixture
@@ -59,6 +59,37 @@ def test_records_and_streams(run, tmp_path):
     assert "shop.example" in run("show --store @figures hourly_host_figures")
 
 
+def test_streams_of_urls_prices_and_bodies(spark, run, tmp_path):
+    write_tables(tmp_path / "log", crawl_logs=[{"url": "/unanswered", "status_code": 200, "crawled_at": at()}])
+    write_tables(tmp_path / "pages", fetched_pages=[product("a")])
+    write_tables(tmp_path / "records", scraped_products=[{"price_regular": 12.5}])
+    write_tables(tmp_path / "catalog", products=[{"price_regular": 17.5}])
+    run("stream-new-urls --store @urls --inbox @log")
+    assert tuples(spark.read.parquet(str(tmp_path / "urls")), "url") == [("/unanswered",)]
+    run("stream-price-changes --catalog @catalog --store @kept --inbox @records")
+    run("stream-missing-bodies --store @kept --inbox @log --page-inbox @pages")
+    assert "17.5" in run("show --store @kept price_changes")
+    assert "/unanswered" in run("show --store @kept missing_bodies")
+
+
+def test_selector_files_from_writing_them_to_crawling_with_them(run, tmp_path):
+    known = [{"url": f"{SHOP}/goods/{name}", "name": f"The {name}"} for name in "ab"]
+    write_shop(tmp_path / "data", products=known, selector_rules=[{"field_name": "name", "selector": "h5"}])
+    run("publish-rules --data @data --output @rules")
+    assert "- h5" in run("config --selectors @rules/current.yaml")
+
+    (tmp_path / "saved/1").mkdir(parents=True)
+    (tmp_path / "saved/1/index.html").write_text(menu("fans"))
+    assert "category_links" in run("analyze-pages --folder @saved --output @analyzed")
+
+    run("induce-selectors --catalog @data --data @data --output @induced")
+    (tmp_path / "urls.txt").write_text(f"{SHOP}/goods/c")
+    run("init --catalog @catalog")
+    crawl = "crawl-urls --catalog @catalog --data @data --urls @urls.txt --selectors @induced/1/selectors.yaml"
+    assert "products crawled: 1" in run(crawl)
+    assert "violations" in run("check --catalog @catalog")
+
+
 def test_queries_take_parameters(spark, run, tmp_path):
     write_tables(tmp_path / "data", crawl_logs=[{"url": "/a/"}])
     run("query normalize_urls --data @data --set base=http://other.example --save @out")
