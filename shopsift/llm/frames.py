@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsift.operators.groups import lookup
+from shopsift.sources.scratch import materialize
 
 # How many of the largest groups are broadcast. Any other group then holds less than this fraction of the rows.
 HOT_GROUPS = 10_000
 _BYTES_PER_CORE = 4 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -19,6 +21,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size < cores * _BYTES_PER_CORE and len(rows.inputFiles()) < cores else rows
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared scratch folder and go on from there, having Spark free the shuffles behind them.
+
+    Otherwise those files stay on the executors' disks until some later garbage collection.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def whole_row() -> Column:
     """All input columns as the one struct ``row``, where their names cannot clash with an operator's own."""
     return F.struct("*").alias("row")

@@ -11,9 +11,12 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsift.llm import exact_dedup, language, mixing, pieces, quality, toxicity
+from shopsift.llm import exact_dedup, language, mixing, near_dedup, pieces, quality, toxicity, warc
+from shopsift.llm.capture_index import capture_histories
 from shopsift.llm.piece_model import load_piece_model
+from shopsift.llm.repeated_spans import remove_repeated_spans
 from shopsift.llm.training import in_fold
+from shopsift.sources.scratch import scratch_path
 from shopsift.sources.tables import table_path
 
 # The folds that are held out of training, as (number of folds, fold).
@@ -50,12 +53,36 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.fit_toxicity(read(spark, data_dir, "documents"), _training_labels(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how much of it repeats earlier documents, and the SHA-256 of what is left without that."""
+    return remove_repeated_spans(read(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of the documents with its text stays, how many there are, and the text's SHA-256."""
     copies = exact_dedup.find_exact_copies(read(spark, data_dir, "documents"))
     return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the size of its set of shingles and the least id of its group of near copies."""
+    return near_dedup.find_near_copies(read(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in scratch space, read them back, and list each record with its place in the merged index."""
+    archives = warc.write_archives(read(spark, data_dir, "pages"), scratch_path(spark, "archives"))
+    index = warc.resolve_revisits(capture_histories(warc.read_archives(archives, payloads=False)))
+    history = ["url_key", "position", "capture_no", "changed"]
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", *history)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and verdict, with its offending sentences."""
     scores = toxicity.score_toxicity(read(spark, data_dir, "documents"), toxicity_model(spark, data_dir))

@@ -81,6 +81,10 @@ class Texts:
         encoded = self.to_arrow().dictionary_encode()
         return Texts.of(encoded.dictionary), encoded.indices.to_numpy()
 
+    def ascii_lower(self) -> Texts:
+        """A copy with A to Z in lower case."""
+        return Texts(self.data | (self.data - ord("A") < 26).view(np.uint8) << 5, self.offsets)
+
     def octets(self, byte_order: str = "<", beyond: int = 0) -> np.ndarray:
         """The eight bytes from each position on, as a number, up to ``beyond`` past the end. Zeros follow the data."""
         padded = np.concatenate([self.data, np.zeros(beyond + 8, np.uint8)])

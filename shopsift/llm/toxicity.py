@@ -43,7 +43,6 @@ def _two_byte_lower_case() -> np.ndarray:
     return table
 
 
-_LOWER_BYTE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _LOWER_PAIR = _two_byte_lower_case()
 
 
@@ -132,7 +131,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _lowered(texts: Texts) -> Texts:
     """The texts in lower case, as far as that leaves every byte in its place."""
-    data = _LOWER_BYTE.take(texts.data)
+    data = texts.ascii_lower().data
     leads = np.flatnonzero(data[:-1] >> 5 == 0b110)
     pairs = _LOWER_PAIR[data[leads].astype(np.uint16) << 8 | data[leads + 1]]
     data[leads], data[leads + 1] = pairs >> 8, pairs & 0xFF
