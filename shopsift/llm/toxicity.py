@@ -2,10 +2,11 @@
 
 A logistic model scores each sentence from its words and their stems, and the document's score is the noisy-or
 ``1 - prod(1 - p)`` of all its sentences. Only documents are labelled. Training maximises the likelihood of those
-labels through the noisy-or, which teaches the sentence model where the offence lies.
+labels through the noisy-or, which teaches the sentence model where the offence lies. A sentence without any word
+or stem that the model has learnt scores 0, so length alone makes no document toxic.
 
 A sentence ends at a line break, or at '.', '!' or '?' before white space. A text without words (null, empty or
-only marks) has no sentence and scores 0. Texts of any length are scored whole.
+only marks) has no sentence and scores 0. Texts of any length are scored whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -30,7 +31,11 @@ SAMPLE = SampleBound(documents=20_000, text_bytes=96 << 20)
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _STOP_BYTES = np.isin(np.arange(256), list(b".!?"))
 _SIEVE_BITS = 18
-_STEPS = 600
+_STEPS, _DECAY = 400, 1e-3
+# The share of sentences hidden in each step, so that a cue is learnt even if it always comes with others.
+_DROPOUT = 0.25
+# The log-likelihood ratio beyond which chance hardly explains a cue, even among tens of thousands.
+_CLEAR_EVIDENCE = 10.0
 _RESULT = "score double, sentences array<struct<start bigint, end bigint, score double>>"
 
 
@@ -65,8 +70,8 @@ class ToxicityModel:
     def judge(self, texts: Texts, threshold: float) -> pa.Array:
         """Each text's score and its offending sentences."""
         sentences, bags = _bags(texts, self.cues)
-        logits = self.bias + np.bincount(bags.sentence, self.weights[bags.cue], len(sentences.starts))
-        text = owners_of(bags.sizes)
+        evidence = np.bincount(bags.sentence, self.weights[bags.cue], len(sentences.starts))
+        logits, text = np.where(evidence > 0, self.bias + evidence, -np.inf), owners_of(bags.sizes)
         scores = 1 - np.exp(-np.bincount(text, np.logaddexp(0, logits), len(texts)))
         chances, worst = sigmoid(logits), np.zeros(len(texts))
         np.maximum.at(worst, text, chances)
@@ -88,12 +93,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id`` and the column ``label``) marks, within ``sample``.
 
-    The model may use the ``max_cues`` words and stems that lean most clearly towards toxic documents, and pays
-    ``sparsity`` per unit of weight. Null labels are ignored, and a document with both labels is toxic. Without
+    The model may use the ``max_cues`` words and stems that lean most clearly towards toxic documents, and pays up
+    to ``sparsity`` per unit of weight. Null labels are ignored, and a document with both labels is toxic. Without
     toxic examples, nothing is found toxic.
     """
     examples = labelled_sample(docs, binary_labels(labels, label), sample)
-    cues = _leaning_cues(examples, max_cues)
+    cues, evidence = _leaning_cues(examples, max_cues)
 
     def bag_column(texts: Texts) -> pa.Array:
         sentences, bags = _bags(texts, cues)
@@ -106,7 +111,8 @@ def fit_toxicity(
     sizes, sentence, cue = (table[name].combine_chunks() for name in ("size", "sentence", "cue"))
     first = np.repeat(offsets_of(sizes.to_numpy())[:-1], sentence.value_lengths().to_numpy())
     bags = Bags(sizes.to_numpy(), sentence.flatten().to_numpy() + first, cue.flatten().to_numpy())
-    return _maximise_likelihood(bags, table["label"].to_numpy(), cues, sparsity)
+    prices = sparsity * np.exp(np.minimum(_CLEAR_EVIDENCE - evidence, 0) / 2)
+    return _maximise_likelihood(bags, table["label"].to_numpy(), cues, prices)
 
 
 def toxicity(text: Column | str, model: ToxicityModel, threshold: float = THRESHOLD) -> Column:
@@ -168,8 +174,8 @@ def _bags(texts: Texts, cues: np.ndarray) -> tuple[Spans, Bags]:
     return sentences, Bags(np.diff(sentences.offsets), sentence, cue[found])
 
 
-def _leaning_cues(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features whose documents are toxic more often than chance explains, by the likelihood ratio."""
+def _leaning_cues(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose documents are toxic more often than usual, in order, and the log-likelihood ratio of that."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,26 +197,36 @@ def _leaning_cues(examples: DataFrame, limit: int) -> np.ndarray:
     surprise = sum(
         F.zeroifnull(seen * F.log(seen / (total * share))) for seen, share in ((toxic, usual), (total - toxic, 1 - usual))
     )
-    best = counts.where((toxic > 1) & (toxic > usual * total)).orderBy(surprise.desc(), "cue").limit(limit)
-    return np.sort(np.array([row.cue for row in best.collect()], np.int64).view(np.uint64))
+    leaning = counts.where((toxic > 1) & (toxic > usual * total)).select("cue", surprise.alias("evidence"))
+    best = leaning.orderBy(F.desc("evidence"), "cue").limit(limit).toArrow()
+    cues = best["cue"].to_numpy().view(np.uint64)
+    return np.sort(cues), best["evidence"].to_numpy()[np.argsort(cues)]
 
 
-def _maximise_likelihood(bags: Bags, labels: np.ndarray, cues: np.ndarray, sparsity: float) -> ToxicityModel:
-    """Projected gradient descent on the noisy-or likelihood. No cue can make a sentence less toxic."""
+def _maximise_likelihood(bags: Bags, labels: np.ndarray, cues: np.ndarray, prices: np.ndarray) -> ToxicityModel:
+    """Projected gradient descent on the noisy-or likelihood. No cue can make a sentence less toxic.
+
+    A learnt leak stands for wrong labels, which would otherwise be blamed on harmless words.
+    """
     marked, instance = np.unique(bags.sentence, return_inverse=True)
     owner = np.searchsorted(offsets_of(bags.sizes), marked, "right") - 1
     # The sentences of a document that hold no cue all score alike, so they are one instance that counts many times.
     repeats = np.concatenate([np.ones(len(marked)), bags.sizes - np.bincount(owner, minlength=len(labels))])
     owner = np.concatenate([owner, np.arange(len(labels))])
 
-    weights, bias = np.zeros(len(cues)), np.array([-8.0])
-    optimiser = Adam({"weights": weights, "bias": bias}, rate=0.3, steps=_STEPS)
+    weights, bias, log_leak, generator = np.zeros(len(cues)), np.array([-8.0]), np.array([-5.0]), np.random.default_rng(0)
+    optimiser = Adam({"weights": weights, "bias": bias, "log_leak": log_leak}, rate=0.3, steps=_STEPS)
     for _ in range(_STEPS):
+        shown = repeats * (generator.random(len(owner)) >= _DROPOUT)
         logits = bias + np.bincount(instance, weights[bags.cue], len(owner))
-        hazards = np.bincount(owner, repeats * np.logaddexp(0, logits), len(labels))
+        hazards = np.exp(log_leak) + np.bincount(owner, shown * np.logaddexp(0, logits), len(labels))
         by_hazard = np.where(labels, -1 / np.expm1(np.clip(hazards, 1e-12, 50)), 1.0)
-        by_logit = by_hazard[owner] * repeats * sigmoid(logits)
-        by_weight = np.bincount(bags.cue, by_logit[instance], len(cues))
-        optimiser.step({"weights": by_weight + sparsity, "bias": by_logit.sum(keepdims=True) + sparsity})
+        by_logit = by_hazard[owner] * shown * sigmoid(logits)
+        gradients = {
+            "weights": np.bincount(bags.cue, by_logit[instance], len(cues)) + prices + _DECAY * weights,
+            "bias": by_logit.sum(keepdims=True),
+            "log_leak": by_hazard.sum() * np.exp(log_leak),
+        }
+        optimiser.step(gradients)
         np.maximum(weights, 0, out=weights)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], float(bias[0]))

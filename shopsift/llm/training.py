@@ -33,11 +33,11 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, balanced: bool = False) -> DataFrame:
-    """A repeatable sample of whole labelled texts within ``bound``: ``doc_id``, ``draw``, ``label`` and ``text``.
+    """A repeatable sample of whole labelled texts within ``bound``: ``draw``, ``label`` and ``text``.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored. An id counts once, with its
-    greatest label and text. ``balanced`` takes about as many documents of each label, as far as they last.
-    Sorting by ``draw`` shuffles the sample.
+    greatest label and text, and so do equal texts. ``balanced`` takes about as many documents of each label, as far
+    as they last. Sorting by ``draw`` shuffles the sample.
     """
     labels = labels.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     labels = labels.withColumn("stratum", F.col("label") if balanced else F.lit(0))
@@ -46,7 +46,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, bala
     drawn = lookup(labels, labels.groupBy("stratum").count(), "stratum").withColumn("draw", uniform * F.col("count"))
     chosen = drawn.where(F.col("draw") < 2 * bound.documents).orderBy("draw", "doc_id").limit(bound.documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "draw", "label")), "doc_id")
-    sample = materialize(texts.groupBy("doc_id", "draw", "label").agg(F.max("text").alias("text")))
+    texts = texts.groupBy("doc_id", "draw", "label").agg(F.max("text").alias("text"))
+    sample = materialize(texts.groupBy("text").agg(F.min("draw").alias("draw"), F.max("label").alias("label")))
 
     room, left_out = bound.text_bytes, []
     for draw, size in sorted(sample.select("draw", F.zeroifnull(F.octet_length("text"))).collect()):
