@@ -24,7 +24,7 @@ CLASHING = [
 
 def prose(seed, words=60, letters="abcdefghijklmnop"):
     """Made-up words in sentences of eight."""
-    generator = random.Random(seed)
+    generator = random.Random(str(seed))
     drawn = ["".join(generator.choices(letters, k=generator.randint(2, 7))) for _ in range(words)]
     return " ".join(word + "." * (place % 8 == 7) for place, word in enumerate(drawn))
 
