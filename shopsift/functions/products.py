@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopsift.functions.arrays import first_result, let
 from shopsift.functions.numbers import decimal_text
-from shopsift.functions.text import SPACE, any_of
+from shopsift.functions.text import SPACE, any_of, non_empty
 
 PRICE_COLUMNS = ("price_regular", "price_promo", "discount_percent")
 # What stands between the names in a category path.
@@ -18,6 +18,7 @@ JSON_CODE_KEYS = ("sku", "productID", "mpn")
 # Script variables that hold an article code.
 CODE_VARIABLES = ("productId", "product_id", "sku", "itemId")
 
+_STRING_MARK = "_"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -34,16 +35,19 @@ def content_hash() -> Column:
 
 def code_in_json(text: Column) -> Column:
     """The article code at the top level of a strictly valid JSON object, else null."""
-    # from_json stops reading after the first value. The list and the field behind it prove that nothing follows.
-    wrapped = F.concat(F.lit('{"data":['), text, F.lit('],"whole":true}'))
-    keys = ", ".join(f"{key} variant" for key in JSON_CODE_KEYS)
-    schema = f"data array<struct<{keys}>>, whole boolean, broken string"
+    # Every string gets a mark, so that a value read as text still shows whether it was a string or a number.
+    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', f'"{_STRING_MARK}$1')
+    keys = [f"{_STRING_MARK}{key}" for key in JSON_CODE_KEYS]
+    schema = f"data struct<{', '.join(f'{key} string' for key in keys)}>, whole boolean, broken string"
+    # Spark stops reading after one value. Only a single, whole value fits into an object and also into a list.
+    in_object = F.concat(F.lit('{"data":'), marked, F.lit(',"whole":true}'))
+    fits_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
 
     def best_code(parsed: Column) -> Column:
-        is_valid = parsed["whole"] & F.isnull(parsed["broken"]) & (F.size(parsed["data"]) == 1)
-        return F.when(is_valid, first_result(F.concat(*[parsed["data"][key] for key in JSON_CODE_KEYS]), _as_code))
+        is_valid = parsed["whole"] & F.isnull(parsed["broken"]) & fits_list
+        return F.when(is_valid, first_result(F.array(*[parsed["data"][key] for key in keys]), _as_code))
 
-    return let(F.from_json(wrapped, schema, _STRICT_JSON), best_code)
+    return let(F.from_json(in_object, schema, _STRICT_JSON), best_code)
 
 
 def code_in_assignment(html: Column) -> Column:
@@ -54,7 +58,5 @@ def code_in_assignment(html: Column) -> Column:
 
 def _as_code(value: Column) -> Column:
     """A non-empty JSON string or a non-zero JSON integer, as text."""
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
-    # Integers of more than 18 digits arrive as decimals without a fraction.
-    is_integer = (kind == "BIGINT") | kind.rlike(r"^DECIMAL\((19|[23][0-9]),0\)")
-    return F.when(((kind == "STRING") & (text != "")) | (is_integer & (text != "0")), text)
+    is_integer = value.rlike(r"\A-?[1-9][0-9]*\z")
+    return F.when(value.startswith(_STRING_MARK), non_empty(F.substr(value, F.lit(2)))).when(is_integer, value)

@@ -11,18 +11,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 
 from shopsift.markup.css import Chains, Compound
-from shopsift.markup.tree import Tree, ranges
+from shopsift.markup.tree import Slices, Tree, ranges, without_overlaps
 
 # So much markup is taken apart at a time, which bounds a worker's memory.
 CHUNK_BYTES = 4 << 20
-# An element with more descendants than this is a section of a page, not a single value.
-MAX_VALUE_DESCENDANTS = 8
+# The field of the answers that holds the bytes to which a page's spans point.
+POOL = "pool"
 
 _NUMBERS = ("selector_no", "match_no", "matches", "pre", "parent", "depth", "descendants")
-_TYPES = {**dict.fromkeys(_NUMBERS, IntegerType()), "classes": ArrayType(StringType())}
+_SPANS = {"span": "text", "raw_span": "raw_text", "html_span": "outer_html"}
+_TYPES = {
+    **dict.fromkeys(_NUMBERS, IntegerType()),
+    **dict.fromkeys(_SPANS, StructType().add("start", IntegerType()).add("size", IntegerType())),
+    "classes": ArrayType(StringType()),
+}
 
 
 class Pick(NamedTuple):
@@ -31,7 +36,8 @@ class Pick(NamedTuple):
     ``first`` keeps only so many matches of each selector. The ``properties`` become the structs' fields:
 
     * ``text`` (each stretch of text stripped), ``raw_text``, ``outer_html``, ``tag`` and ``classes``;
-    * ``value_text``: the whole text of an element that is small enough to be one value, else null;
+    * ``span``, ``raw_span`` and ``html_span``: where the same three lie in the page's pool, for :func:`cut`. Matches
+      within matches repeat their text, but the pool has it once, so ask for spans where there can be many;
     * ``@name``: an attribute, '' if it has no value and null if it is absent;
     * ``pre`` (the place on the page from 0), ``parent`` (its ``pre``), ``depth`` and ``descendants``;
     * ``selector_no`` and ``match_no`` from 0, and the selector's number of ``matches``.
@@ -45,13 +51,19 @@ class Pick(NamedTuple):
     inner: Pick | None = None
 
 
+def cut(pool: Column | str, span: Column) -> Column:
+    """The text at a span of its page's pool."""
+    return F.substr(pool, span["start"], span["size"]).cast("string")
+
+
 def pick_elements(html: Column, picks: Mapping[str, Pick]) -> Column:
-    """A struct with the answer to each pick. Null is an empty page."""
+    """A struct with the answer to each pick, and the ``POOL`` of their spans. Null is an empty page."""
 
     def answer_all(bodies: list[bytes]) -> pa.StructArray:
         tree = Tree(bodies)
         picker, starts, stops = _Picker(tree), tree.page_bounds[:-1], tree.page_bounds[1:]
-        return pa.StructArray.from_arrays([picker.answer(pick, starts, stops) for pick in picks.values()], list(picks))
+        found = [picker.answer(pick, starts, stops) for pick in picks.values()]
+        return pa.StructArray.from_arrays([*found, picker.pool], [*picks, POOL])
 
     def pick_from(batch: pa.Array) -> pa.Array:
         # A page that was delivered many times is parsed once per batch.
@@ -61,6 +73,7 @@ def pick_elements(html: Column, picks: Mapping[str, Pick]) -> Column:
         return pa.concat_arrays([answer_all(chunk.tolist()) for chunk in chunks]).take(bodies.indices)
 
     answers = StructType([StructField(name, _answer_type(pick)) for name, pick in picks.items()])
+    answers.add(POOL, BinaryType())
     # Marked nondeterministic so that the optimiser never copies the call into a filter and parses twice.
     return F.arrow_udf(pick_from, answers).asNondeterministic()(F.make_valid_utf8(html))
 
@@ -75,6 +88,7 @@ class _Picker:
 
     def __init__(self, tree: Tree) -> None:
         self.tree = tree
+        self.pool = pa.repeat(b"", len(tree.page_bounds) - 1)
         written = tree.attribute("class").fill_null("").dictionary_encode()
         words = pa.array([value.split() for value in written.dictionary.to_pylist()], pa.list_(pa.string()))
         self.classes = words.take(written.indices)
@@ -127,14 +141,10 @@ class _Picker:
         tree = self.tree
         descendants, tag_nos = tree.after[elements] - elements - 1, tree.tag_nos[elements]
         match name:
-            case "text" | "raw_text":
-                return tree.text(elements, stripped=name == "text")
-            case "value_text":
-                is_value = descendants <= MAX_VALUE_DESCENDANTS
-                texts = tree.text(elements[is_value], stripped=True)
-                return pc.replace_with_mask(pa.nulls(len(elements), "string"), is_value, texts)
-            case "outer_html":
-                return tree.outer_html(elements)
+            case "text" | "raw_text" | "outer_html":
+                return _cut_out(self._slices(elements, name)).cast("string")
+            case _ if name in _SPANS:
+                return self._pooled(elements, self._slices(elements, _SPANS[name]))
             case "tag":
                 return tree.names.take(tag_nos)
             case "classes":
@@ -150,3 +160,26 @@ class _Picker:
             case _ if name.startswith("@"):
                 return tree.attribute(name[1:]).take(tag_nos)
         raise ValueError(f"elements have no property {name!r}")
+
+    def _slices(self, elements: np.ndarray, name: str) -> Slices:
+        return self.tree.outer_html(elements) if name == "outer_html" else self.tree.text(elements, name == "text")
+
+    def _pooled(self, elements: np.ndarray, slices: Slices) -> pa.StructArray:
+        """Add what the slices cover to their pages' pools, and give their spans. Spark counts bytes from 1."""
+        page_nos = np.searchsorted(self.tree.page_bounds, elements, "right") - 1
+        order, starts, ends = without_overlaps(slices.starts, slices.ends)
+        places = np.empty(len(elements), np.int64)
+        places[order] = np.cumsum(ends - starts) - (ends - slices.starts[order])
+        page_ends = np.cumsum(np.bincount(page_nos[order], ends - starts, len(self.pool)))
+        bounds = np.append(0, page_ends).astype(np.int32)
+        places += (np.array(pc.binary_length(self.pool)) - bounds[:-1] + 1)[page_nos]
+
+        covered = b"".join([slices.source[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
+        self.pool = pc.binary_join_element_wise(self.pool, _cut_out(Slices(covered, bounds[:-1], bounds[1:])), b"")
+        sizes = slices.ends - slices.starts
+        return pa.StructArray.from_arrays([places.astype(np.int32), sizes.astype(np.int32)], ["start", "size"])
+
+
+def _cut_out(slices: Slices) -> pa.Array:
+    bounds = zip(slices.starts.tolist(), slices.ends.tolist())
+    return pa.array([slices.source[start:end] for start, end in bounds], "binary")

@@ -21,10 +21,6 @@ import pyarrow.compute as pc
 
 from shopsift.functions.text import WHITE_SPACE
 
-# Thousands of matches nested in one another repeat a page's text until no row could hold it. Beyond this size
-# their texts are null, so that one such page does not fail a whole job.
-MAX_REPEATED_BYTES = 1 << 29
-
 # Element names from the HTML standard.
 VOID = "area base br col embed hr img input link meta param source track wbr".split()
 RAW_TEXT = ["script", "style"]
@@ -69,6 +65,14 @@ class _Tokens(NamedTuple):
     is_tag: np.ndarray
 
 
+class Slices(NamedTuple):
+    """One stretch of ``source`` for each of some elements. Those of nested elements overlap."""
+
+    source: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+
+
 class Tree:
     """The elements of some pages, numbered in document order through all of them.
 
@@ -125,30 +129,29 @@ class Tree:
             self._attributes[name] = _decoded(written, _decode_attribute)
         return self._attributes[name]
 
-    def text(self, elements: np.ndarray, stripped: bool) -> pa.Array:
+    def text(self, elements: np.ndarray, stripped: bool) -> Slices:
         """The stretches of text inside each element, joined with nothing."""
         firsts, stops = self._first[elements], self._last[elements] + self._is_unclosed[elements]
         # Nested elements share stretches. Each is decoded once, and an element's text is then one slice of them all.
-        order = np.argsort(firsts)
-        reach = np.maximum.accumulate(np.append(0, stops[order]))
-        tokens, _ = ranges(np.maximum(firsts[order], reach[:-1]), reach[1:])
+        tokens, _ = ranges(*without_overlaps(firsts, stops)[1:])
         texts = _decoded(self._texts.take(2 * tokens), _decode_text, self._has_entities[tokens])
         texts = pc.utf8_trim(texts, WHITE_SPACE) if stripped else texts
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer().to_pybytes()
         offsets = np.append(0, np.cumsum(pc.binary_length(texts)))
-        return self._cut_out(elements, joined, *offsets[np.searchsorted(tokens, [firsts, stops])])
+        return Slices(joined, *offsets[np.searchsorted(tokens, [firsts, stops])])
 
-    def outer_html(self, elements: np.ndarray) -> pa.Array:
+    def outer_html(self, elements: np.ndarray) -> Slices:
         """Each element with its content, spelled as on the page."""
         tokens, last = self._tokens, self._last[elements]
         ends = np.where(self._is_unclosed[elements], tokens.text_ends[last], tokens.ends[last])
-        return self._cut_out(elements, self._source, tokens.starts[self._first[elements]], ends)
+        return Slices(self._source, tokens.starts[self._first[elements]], ends)
+
 
-    def _cut_out(self, elements: np.ndarray, source: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        page_nos = np.searchsorted(self.page_bounds, elements, "right")
-        fitting = np.bincount(page_nos, ends - starts)[page_nos] <= max(MAX_REPEATED_BYTES, len(source))
-        slices = zip(starts.tolist(), ends.tolist(), fitting.tolist())
-        return pa.array([source[start:end] if fits else None for start, end, fits in slices], "string")
+def without_overlaps(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of some ranges by their starts and, in that order, what each adds to those before it."""
+    order = np.argsort(starts, kind="stable")
+    reach = np.maximum.accumulate(np.append(0, stops[order]))
+    return order, np.maximum(starts[order], reach[:-1]), reach[1:]
 
 
 def ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ from shopsift.functions.products import PATH_SEPARATOR
 from shopsift.operators.crawl import FETCH_ORDER, RUN
 from shopsift.operators.groups import lookup, union_all
 from shopsift.operators.ids import free_ids
+from shopsift.operators.links import linked_categories
 from shopsift.operators.sequences import numbered
 from shopsift.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ def new_categories(assessed: DataFrame, stored: DataFrame, taken_ids: DataFrame,
 
 def _first_sightings(sources: DataFrame) -> DataFrame:
     facts = (*FETCH_ORDER, *RUN, "parent_id", "parent_path")
-    sightings = sources.select(*facts, F.inline("categories"))
+    sightings = linked_categories(sources).select(*facts, "link.url", "name")
     return sightings.groupBy("url").agg(F.min(F.struct(*facts, "name")).alias("first")).select("url", "first.*")
 
 

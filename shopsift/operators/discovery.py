@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsift.functions.arrays import first_per, names_where, present
@@ -12,7 +12,6 @@ from shopsift.markup import css
 from shopsift.operators.crawl import FETCH_ORDER
 from shopsift.operators.groups import latest, lookup, narrow_to
 from shopsift.operators.page import Page, extract, extract_from, once_per_fetch
-from shopsift.operators.sequences import first_rows
 from shopsift.sources.scratch import materialize
 from shopsift.sources.selector_config import Selectors
 
@@ -61,7 +60,7 @@ def with_selectors(supported: DataFrame, selectors: Selectors) -> DataFrame:
 
 
 def induce_selectors(
-    pages: DataFrame, products: DataFrame, min_precision: float = 0.3, min_hits: int = 2, per_field: int = 3
+    pages: DataFrame, products: DataFrame, min_precision: float = 0.3, min_hits: int = 2
 ) -> DataFrame:
     """For each shop, the selectors that find its stored names, brands and prices in its latest product pages.
 
@@ -69,7 +68,7 @@ def induce_selectors(
     what extraction would read, shows the stored value. ``precision`` is hits per page on which the selector
     matches and a value is stored. It stays below 1 for a right selector where values have changed since.
 
-    A selector is listed only if it ``wins`` pages on which no better one hits. So a shop that is halfway through
+    Every selector is listed that ``wins`` pages on which no better one hits. So a shop that is halfway through
     a redesign gets a selector for each design, rather than several for the commoner one.
     """
     trials = _known_pages(pages, products).select("*", F.inline("proposals"))
@@ -89,7 +88,7 @@ def induce_selectors(
     hits = trials.select("site_id", "fetch_id", "selector", F.explode(found).alias("field_name"))
     per_page = lookup(hits, good, [*shop_field, "selector"]).groupBy(*shop_field, "fetch_id")
     winners = per_page.agg(F.min(rank).alias("best")).groupBy(*shop_field, "best").agg(F.count("*").alias("wins"))
-    placed = first_rows(winners, shop_field, ["best"], per_field, "place")
+    placed = winners.withColumn("place", F.row_number().over(Window.partitionBy(*shop_field).orderBy("best")))
     return placed.select(*shop_field, "place", "best.selector", "best.pages", "best.hits", "best.precision", "wins")
 
 
@@ -117,17 +116,17 @@ def _proposals(page: Page) -> dict[str, Column]:
     """``proposals``: each ``selector`` with the ``text`` fingerprint and the ``price`` of its first element."""
 
     def proposed_by(element: Column) -> Column:
-        tag, shown = element["tag"], element["value_text"].alias("shown")
+        tag, shown = element["tag"], element["span"].alias("span")
         by_property = F.concat(tag, F.lit("[itemprop='"), element["@itemprop"], F.lit("']"))
         by_class = F.transform(element["classes"], lambda word: F.concat_ws(".", tag, word))
         selectors = present(F.concat(F.array(tag, by_property), by_class))
         return F.transform(selectors, lambda selector: F.struct(selector.alias("selector"), shown))
 
     def read(proposal: Column) -> Column:
-        shown = proposal["shown"]
+        shown = page.text(proposal)
         values = [_fingerprint(shown).alias("text"), parse_price(shown).alias("price")]
         return F.struct(proposal["selector"].alias("selector"), *values)
 
-    proposals = F.flatten(F.transform(page.elements("tag", "classes", "@itemprop", "value_text"), proposed_by))
+    proposals = F.flatten(F.transform(page.elements("tag", "classes", "@itemprop", "span"), proposed_by))
     usable = F.filter(first_per(proposals, "selector"), lambda proposal: css.is_supported(proposal["selector"]))
     return {"proposals": F.transform(usable, read)}

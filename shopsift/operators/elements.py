@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsift.operators.page import Page, extract, once_per_fetch, parse, rows_per_fetch
+from shopsift.operators.page import Page, extract, once_per_fetch, parse, pooled, rows_per_fetch
 
 HEADINGS = "title, h1, h2, h3"
 
@@ -25,6 +25,8 @@ def element_texts(pages: DataFrame, selector: str = HEADINGS) -> DataFrame:
     """Raw text, stripped text and outer markup of every element that the selector matches."""
 
     def texts(page: Page) -> dict[str, Column]:
-        return {"texts": page.all([selector], "tag", "raw_text", "text", "outer_html")}
+        return {"texts": page.all([selector], "tag", "raw_span", "span", "html_span"), "pool": page.pool}
 
-    return rows_per_fetch(extract(pages, texts), "texts")
+    spans = {"raw_text": "raw_span", "text": "span", "outer_html": "html_span"}
+    found = rows_per_fetch(extract(pages, texts), "texts")
+    return found.select("fetch_id", "position", "tag", *(pooled(span).alias(name) for name, span in spans.items()))

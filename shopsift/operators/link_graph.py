@@ -38,10 +38,9 @@ def discover_subcategories(pages: DataFrame, max_level: int = 2, selectors: Sele
 
     A category's name and parent come from the earliest fetch that gives it its level.
     """
-    parsed = links.category_menus(pages, max_level > 1, selectors)
-    sightings = parsed.withColumn("link", F.explode_outer("categories")).dropna(subset="link")
+    sightings = links.linked_categories(links.category_menus(pages, max_level > 1, selectors))
     source = F.when(F.col("page_type") == "listing", F.col("url")).alias("source")
-    earliest = F.min(F.struct("fetched_at", "fetch_id", "link.name", source))
+    earliest = F.min(F.struct("fetched_at", "fetch_id", "name", source))
     found = materialize(sightings.groupBy("site_id", source, F.col("link.url").alias("url")).agg(earliest.alias("via")))
 
     on_home_page = F.isnull("source")

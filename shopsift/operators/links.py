@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsift.functions import urls
-from shopsift.functions.arrays import first_per, present
+from shopsift.functions.arrays import first_per, let, present
 from shopsift.functions.text import collapse_spaces, first_longer_than, longer_than, non_empty, strip
+from shopsift.markup.picks import cut
 from shopsift.operators.groups import latest, lookup
 from shopsift.operators.logs import gone_urls
-from shopsift.operators.page import Page, extract, extract_from, inside, once_per_fetch, rows_per_fetch
+from shopsift.operators.page import Page, extract, extract_from, inside, once_per_fetch, pooled, rows_per_fetch
 from shopsift.sources.selector_config import Selectors, standard_selectors
 
 # Link texts that label a menu instead of naming a category.
@@ -37,32 +38,50 @@ def targets(page: Page) -> dict[str, Column]:
 
 
 def named_categories(page: Page) -> dict[str, Column]:
-    """``categories``: the page's category links as url, name and selector, without repeated urls or names.
+    """``categories``: the page's category links without repeated urls or names, and the ``pool`` of their texts.
 
-    A url's first anchor speaks for it, so a url whose first anchor has no usable name is lost.
+    A link has its ``url``, its ``selector`` and what :func:`category_name` needs. A url's first anchor speaks for
+    it, so a url whose first anchor has no usable name is lost.
     """
 
     def named(link: Column) -> Column:
         selector = F.get(F.lit(list(selectors)).cast("array<string>"), link["selector_no"])
-        return F.struct(link["url"].alias("url"), _category_name(link).alias("name"), selector.alias("selector"))
+        label = strip(first_longer_than(F.array_prepend(link["inner"]["@alt"], link["@title"]), 2))
+        parts = {"url": link["url"], "selector": selector, "span": link["span"], "label": label}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    def keyed(link: Column) -> Column:
+        return link.withField("key", let(category_name(link, page.pool), lambda name: F.sha2(longer_than(name, 2), 256)))
 
     selectors = page.fields["category_links"]
-    anchors = page.all(selectors, "selector_no", "@href", "text", "@title", inner=inside("img", "@alt", first=1))
-    links = F.transform(first_per(links_among(page, anchors, urls.is_category), "url"), named)
-    return {"categories": first_per(F.filter(links, lambda link: F.length(link["name"]) > 2), "name")}
+    anchors = page.all(selectors, "selector_no", "@href", "span", "@title", inner=inside("img", "@alt", first=1))
+    links = F.transform(F.transform(first_per(links_among(page, anchors, urls.is_category), "url"), named), keyed)
+    unique = first_per(F.filter(links, lambda link: F.isnotnull(link["key"])), "key")
+    return {"categories": F.transform(unique, lambda link: link.dropFields("key")), "pool": page.pool}
+
+
+def category_name(link: Column, pool: Column | str = "pool") -> Column:
+    """The name of a link of :func:`named_categories`: its text, or its label if that is too short or names a menu."""
 
+    def chosen(text: Column) -> Column:
+        shown = collapse_spaces(longer_than(text, 2))
+        return F.when(~F.lower(shown).isin(*MENU_LABELS), shown).otherwise(link["label"])
 
-def _category_name(anchor: Column) -> Column:
-    shown = collapse_spaces(longer_than(anchor["text"], 2))
-    described = first_longer_than(F.array_prepend(anchor["inner"]["@alt"], anchor["@title"]), 2)
-    return F.when(~F.lower(shown).isin(*MENU_LABELS), shown).otherwise(strip(described))
+    return let(cut(pool, link["span"]), chosen)
+
+
+def linked_categories(menus: DataFrame) -> DataFrame:
+    """One row per page with :func:`named_categories` and ``link`` of it, which has its ``position`` and ``name``."""
+    links = menus.select("*", F.posexplode_outer("categories").alias("position", "link")).dropna(subset="position")
+    return links.withColumn("name", category_name(F.col("link"))).drop("categories", "pool")
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """The link table: one row per followed anchor of each fetch, with its absolute url and its text."""
 
     def anchors(page: Page) -> dict[str, Column]:
-        return {"anchors": F.filter(page.all(["a"], "@href", "text"), lambda anchor: urls.is_followed(anchor["@href"]))}
+        followed = F.filter(page.all(["a"], "@href", "span"), lambda anchor: urls.is_followed(anchor["@href"]))
+        return {"anchors": followed, "pool": page.pool}
 
     # Hrefs are resolved after the shuffle that drops repeats, because they are shorter than their urls.
     fetches = once_per_fetch(extract(pages, anchors))
@@ -72,15 +91,15 @@ def extract_links(pages: DataFrame) -> DataFrame:
         "fetch_id",
         "position",
         "url",
-        F.col("anchor.text").alias("anchor_text"),
+        pooled("anchor.span").alias("anchor_text"),
         (urls.host("url") == F.col("page_host")).alias("same_host"),
     )
 
 
 def category_links(pages: DataFrame, selectors: Selectors | None = None) -> DataFrame:
     """One row per home fetch and category that it links to."""
-    links = rows_per_fetch(extract_from(pages, "home", named_categories, selectors=selectors), "categories")
-    return links.select("fetch_id", "url", "name", "position", "selector")
+    menus = once_per_fetch(extract_from(pages, "home", named_categories, selectors=selectors))
+    return linked_categories(menus).select("fetch_id", "link.url", "name", "position", "link.selector")
 
 
 def category_menus(pages: DataFrame, with_listings: bool, selectors: Selectors | None = None) -> DataFrame:
@@ -91,23 +110,20 @@ def category_menus(pages: DataFrame, with_listings: bool, selectors: Selectors |
 
 def category_links_of_any(pages: DataFrame, key: str, selectors: Selectors) -> DataFrame:
     """Like :func:`category_links`, for any table of ``url`` and ``html`` with the unique column ``key``."""
-    found = extract(pages, named_categories, fields=selectors["home"])
-    links = found.select(key, F.posexplode_outer("categories").alias("position", "link")).dropna(subset="position")
-    return links.select(key, "link.url", "link.name", "position", "link.selector")
+    links = linked_categories(extract(pages, named_categories, fields=selectors["home"]))
+    return links.select(key, "link.url", "name", "position", "link.selector")
 
 
 def featured_products(pages: DataFrame, selectors: Selectors | None = None) -> DataFrame:
     """One row per link in the showcases of each home fetch, repeats included."""
 
     def showcased(page: Page) -> dict[str, Column]:
-        def named(link: Column) -> Column:
-            name = F.coalesce(non_empty(link["text"]), F.lit(UNNAMED_FEATURED_PRODUCT))
-            return F.struct(link["url"].alias("url"), name.alias("name"))
-
-        anchors = page.all(page.fields["featured_products"], "@href", "text")
-        return {"featured": F.transform(links_among(page, anchors, urls.is_featured), named)}
+        anchors = page.all(page.fields["featured_products"], "@href", "span")
+        return {"featured": links_among(page, anchors, urls.is_featured), "pool": page.pool}
 
-    return rows_per_fetch(extract_from(pages, "home", showcased, selectors=selectors), "featured")
+    found = rows_per_fetch(extract_from(pages, "home", showcased, selectors=selectors), "featured")
+    name = F.coalesce(non_empty(pooled("span")), F.lit(UNNAMED_FEATURED_PRODUCT))
+    return found.select("fetch_id", "position", "url", name.alias("name"))
 
 
 def start_urls(sites: DataFrame) -> DataFrame:

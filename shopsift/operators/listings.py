@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsift.functions import urls
-from shopsift.functions.arrays import first_filled, first_result, first_where, let
+from shopsift.functions.arrays import first_filled, first_result, first_where, let, present
 from shopsift.functions.numbers import first_integer
 from shopsift.functions.text import first_longer_than, or_empty
 from shopsift.operators.links import urls_of
@@ -29,9 +29,12 @@ def pagination(page: Page) -> dict[str, Column]:
     """
 
     def numbers_of(anchors: Column) -> Column:
-        return F.filter(anchors["text"], lambda text: text.rlike(r"\A[0-9]+\z")).cast("array<double>")
+        return present(F.transform(anchors, lambda anchor: let(page.text(anchor), whole_number)))
 
-    pager = page.all(page.fields["page_numbers"], "text", "@class")
+    def whole_number(text: Column) -> Column:
+        return F.when(text.rlike(r"\A[0-9]+\z"), text).cast("double")
+
+    pager = page.all(page.fields["page_numbers"], "span", "@class")
     highlighted = F.filter(pager, lambda anchor: anchor["@class"].contains("active"))
     current, greatest = F.try_element_at(numbers_of(highlighted), F.lit(-1)), F.array_max(numbers_of(pager))
     return {
@@ -60,9 +63,9 @@ def heading(page: Page) -> dict[str, Column]:
     """``title`` and ``breadcrumb``. Nested breadcrumb entries repeat their text."""
 
     def trail(container: Column) -> Column:
-        return F.filter(container["inner"]["text"], lambda text: ~text.isin(*BREADCRUMB_FILLERS))
+        return F.filter(F.transform(container["inner"], page.text), lambda text: ~text.isin(*BREADCRUMB_FILLERS))
 
-    containers = page.firsts(page.fields["breadcrumb"], inner=inside("li, a, span", "text"))
+    containers = page.firsts(page.fields["breadcrumb"], inner=inside("li, a, span", "span"))
     return {
         "title": or_empty(first_longer_than(page.texts("title"), 2)),
         "breadcrumb": first_filled(F.transform(containers, trail)),

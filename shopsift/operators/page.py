@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopsift.functions import urls
 from shopsift.markup import css
-from shopsift.markup.picks import Pick, pick_elements
+from shopsift.markup.picks import POOL, Pick, cut, pick_elements
 from shopsift.sources.selector_config import Selectors, standard_selectors
 
 Fields = Mapping[str, Sequence[str]]
@@ -28,6 +28,7 @@ class Page:
     def __init__(self, html: Column, fields: Fields, answers: str) -> None:
         self.html, self.fields, self.answers = html, fields, answers
         self.url, self.origin = F.col("url"), F.col("_origin")
+        self.pool = F.col(f"{answers}.{POOL}")
         self.picks: dict[str, Pick] = {}
 
     def all(self, selectors: Sequence[str], *properties: str, inner: Pick | None = None) -> Column:
@@ -46,6 +47,10 @@ class Page:
         """The candidates for a field in trial order: the text of each of its selectors' first match."""
         return self.values(self.fields[field], "text")
 
+    def text(self, element: Column) -> Column:
+        """The text of an element that has its ``span``. To put that off, keep the ``pool`` as a column."""
+        return cut(self.pool, element["span"])
+
     def elements(self, *properties: str) -> Column:
         """All elements in document order."""
         return F.col(self._ask(Pick([css.EVERY_ELEMENT], properties)))
@@ -115,9 +120,14 @@ def once_per_fetch(extracted: DataFrame) -> DataFrame:
 
 
 def rows_per_fetch(extracted: DataFrame, entries: str) -> DataFrame:
-    """One row per fetch and struct in the array ``entries``, with its ``position`` from 0."""
-    listed = once_per_fetch(extracted).select("fetch_id", F.posexplode(entries).alias("position", "entry"))
-    return listed.select("fetch_id", "position", "entry.*")
+    """One row per fetch and struct in the array ``entries``, with its ``position`` from 0 and the page's ``pool``."""
+    listed = once_per_fetch(extracted).select("fetch_id", POOL, F.posexplode(entries).alias("position", "entry"))
+    return listed.select("fetch_id", POOL, "position", "entry.*")
+
+
+def pooled(span: str) -> Column:
+    """The text at the span in this column, in a row that has its page's ``pool``."""
+    return cut(POOL, F.col(span))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -71,18 +71,25 @@ def code(page: Page) -> dict[str, Column]:
 
 def texts(page: Page) -> dict[str, Column]:
     """The descriptions, ``availability``, ``warranty_info`` and ``shipping_info``."""
-    sections = page.firsts(page.fields["full_desc"], "outer_html", "text")
-    full = first_where(sections, lambda section: F.length(section["outer_html"]) > 20)
     return {
         **short_description(page),
-        "full_desc_html": full["outer_html"],
-        "full_desc_text": full["text"],
+        "full_desc_html": _full_description(page)["outer_html"],
         "availability": or_empty(first_longer_than(page.texts("availability"), 0)),
         "warranty_info": or_empty(first_longer_than(page.texts("warranty_info"), 5)),
         "shipping_info": or_empty(first_longer_than(page.texts("shipping_info"), 5)),
     }
 
 
+def description_text(page: Page) -> dict[str, Column]:
+    """``full_desc_text``: the full description without its markup, which the catalogue does not store."""
+    return {"full_desc_text": _full_description(page, "text")["text"]}
+
+
+def _full_description(page: Page, *properties: str) -> Column:
+    sections = page.firsts(page.fields["full_desc"], "outer_html", *properties)
+    return first_where(sections, lambda section: F.length(section["outer_html"]) > 20)
+
+
 def short_description(page: Page) -> dict[str, Column]:
     """``short_desc`` alone."""
     return {"short_desc": first_longer_than(page.texts("short_desc"), 10)}
@@ -103,9 +110,9 @@ def specifications(page: Page) -> dict[str, Column]:
     def is_pair(sides: Column) -> Column:
         return F.size(F.array_remove(sides, "")) == 2
 
-    def with_pair(item: Column) -> Column:
-        cells, halves = item["inner"]["text"], F.transform(F.split(item["text"], ":", 2), strip)
-        return item.withField("pair", F.when(is_pair(cells), cells).otherwise(halves))
+    def pair_of(item: Column) -> Column:
+        halves = F.transform(F.split(page.text(item), ":", 2), strip)
+        return let(F.transform(item["inner"], page.text), lambda cells: F.when(is_pair(cells), cells).otherwise(halves))
 
     def within(container: Column, items: Column) -> Column:
         return F.filter(items, lambda item: (item["pre"] - container["pre"]).between(0, container["descendants"]))
@@ -113,12 +120,12 @@ def specifications(page: Page) -> dict[str, Column]:
     def as_specification(pair: Column) -> Column:
         return F.struct(pair[0].alias("spec_key"), pair[1].alias("spec_value"), F.lit("").alias("spec_group"))
 
-    found = page.all(page.fields["specs_kv"], "selector_no", "pre", "text", inner=inside("td, th", "text", first=2))
-    paired = F.filter(F.transform(found, with_pair), lambda item: is_pair(item["pair"]))
+    found = page.all(page.fields["specs_kv"], "selector_no", "pre", "span", inner=inside("td, th", "span", first=2))
+    paired = F.filter(found, lambda item: is_pair(pair_of(item)))
     containers = page.firsts(page.fields["specifications"], "pre", "descendants")
     per_container = let(paired, lambda items: F.transform(containers, lambda container: within(container, items)))
     chosen = _of_first_selector(first_filled(per_container))
-    return {"specifications": F.transform(chosen["pair"], as_specification)}
+    return {"specifications": F.transform(F.transform(chosen, pair_of), as_specification)}
 
 
 def images(page: Page) -> dict[str, Column]:

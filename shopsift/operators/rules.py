@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsift.markup import css
-from shopsift.operators.page import Extractor, Page, extract_by_type, once_per_fetch
+from shopsift.operators.page import Extractor, Page, extract_by_type, once_per_fetch, pooled
 from shopsift.sources.selector_config import Selectors
 
 # Rules are configuration and become part of the query plan, so there cannot be arbitrarily many.
@@ -34,33 +35,56 @@ def usable_rules(checked: DataFrame) -> pa.Table:
     numbered = checked.where(_is_ok()).withColumn("selector_no", F.row_number().over(in_page_type) - 1)
     usable = numbered.orderBy("page_type", "selector_no").limit(MAX_RULES + 1).toArrow()
     if len(usable) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; apply the rule sets one at a time")
+        raise ValueError(f"more than {MAX_RULES} rules; apply them a set at a time with the parameter rule_set")
     return usable
 
 
-def rule_sets(checked: DataFrame) -> dict[str, Selectors]:
-    """Each rule set's ok rules as a selector configuration."""
-    configurations: dict[str, Selectors] = {}
-    for rule in usable_rules(checked).to_pylist():
-        fields = configurations.setdefault(rule["rule_set"], {}).setdefault(rule["page_type"], {})
-        fields.setdefault(rule["field_name"], []).append(rule["selector"])
-    return configurations
+def of_sets(rules: DataFrame, *names: str | None) -> DataFrame:
+    """The rules of these sets; None stands for all of them."""
+    return rules if None in names else rules.where(F.col("rule_set").isin(*map(str, names)))
 
 
-def match_selectors(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per fetch, ok rule of its page type, and element that the rule matches."""
+def rule_sets(checked: DataFrame) -> Iterator[tuple[str, Selectors]]:
+    """Each rule set's name and its ok rules as a selector configuration, holding one set at a time."""
+    in_order = checked.where(_is_ok()).orderBy(*_FIELD, "rank_no").toLocalIterator()
+    for rule_set, members in groupby(in_order, lambda rule: rule.rule_set):
+        selectors: Selectors = {}
+        for rule in members:
+            selectors.setdefault(rule.page_type, {}).setdefault(rule.field_name, []).append(rule.selector)
+        yield rule_set, selectors
 
-    def every_match(page: Page, selectors: list[str]) -> Column:
-        return page.all(selectors, "selector_no", "match_no", "tag", "text")
 
-    return _hits(pages, rules, every_match).select("fetch_id", "rule_id", "match_no", "tag", "text")
+def match_selectors(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per fetch, ok rule of its page type, and element that the rule matches."""
+    hits = _hits(pages, rules, "match_no", "tag", every_match=True)
+    return hits.select("fetch_id", "rule_id", "match_no", "tag", "text")
 
 
 def first_match_fields(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Each fetch's field values. The first rule of a field whose first element has any text wins."""
-    hits = _hits(pages, rules, lambda page, selectors: page.firsts(selectors, "selector_no", "text"))
-    winners = hits.withColumn("wins", _wins(F.col("text") != "")).where("wins")
-    return winners.select("fetch_id", "rule_set", "field_name", "rule_id", F.col("text").alias("field_value"))
+    return _winners(pages, rules).selectExpr("fetch_id", "rule_set", "field_name", "rule_id", "text AS field_value")
+
+
+def compare_rule_sets(pages: DataFrame, rules: DataFrame, old: str, new: str) -> DataFrame:
+    """Per shop and field, on how many fetches the set ``new`` keeps, changes, gains or loses the value of ``old``.
+
+    ``example_fetch_id`` is the first fetch whose value is changed or lost, to look at before adopting the new set.
+    """
+    rules, field = of_sets(rules, old, new), ["site_id", "page_type", "field_name"]
+    sides = {"before": old, "after": new}.items()
+    values = [F.max(F.when(F.col("rule_set") == str(name), F.col("text"))).alias(side) for side, name in sides]
+    before, after = F.col("before"), F.col("after")
+    kinds = {"same": before == after, "changed": before != after, "gained": F.isnull(before), "lost": F.isnull(after)}
+    example = F.min(F.when(kinds["changed"] | kinds["lost"], F.col("fetch_id"))).alias("example_fetch_id")
+    paired = _winners(pages, rules).groupBy("fetch_id", *field).agg(*values)
+    counts = paired.groupBy(*field).agg(*(F.count_if(test).alias(kind) for kind, test in kinds.items()), example)
+
+    fetched = pages.groupBy("site_id", "page_type").agg(F.count_distinct("fetch_id").alias("pages"))
+    # There are at most MAX_RULES.
+    fields = F.broadcast(check_rules(rules).where(_is_ok()).select("page_type", "field_name").distinct())
+    rows = fetched.join(fields, "page_type").join(counts, field, "left").fillna(0, list(kinds))
+    neither = F.col("pages") - sum(map(F.col, kinds))
+    return rows.select(*field, "pages", *kinds, neither.alias("neither"), "example_fetch_id")
 
 
 def selector_coverage(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -68,12 +92,7 @@ def selector_coverage(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     A rule that never matches is dead; one that matches but never wins is shadowed by an earlier one.
     """
-
-    def evidence(page: Page, selectors: list[str]) -> Column:
-        firsts = page.firsts(selectors, "selector_no", "matches", "text")
-        return F.transform(firsts, lambda first: first.withField("has_text", first["text"] != "").dropFields("text"))
-
-    hits = _hits(pages, rules, evidence).withColumn("wins", _wins(F.col("has_text")))
+    hits = _hits(pages, rules, "matches").withColumn("wins", _wins())
     per_rule = hits.groupBy("rule_id").agg(
         F.count("*").alias("pages_matched"),
         F.count_distinct("site_id").alias("sites_matched"),
@@ -89,23 +108,31 @@ def _is_ok() -> Column:
     return F.col("verdict") == "ok"
 
 
-def _hits(pages: DataFrame, rules: DataFrame, ask: Callable[[Page, list[str]], Column]) -> DataFrame:
-    """One row per fetch and element that ``ask`` finds with the selectors of its page type, with the rule's columns."""
+def _hits(pages: DataFrame, rules: DataFrame, *properties: str, every_match: bool = False) -> DataFrame:
+    """One row per fetch and first or every match of each rule of its page type, with the ``text`` and the rule."""
     usable = usable_rules(check_rules(rules))
     selectors: dict[str, list[str]] = {} if usable else {"product": []}
     for rule in usable.to_pylist():
         selectors.setdefault(rule["page_type"], []).append(rule["selector"])
 
     def asking(page_type: str) -> list[Extractor]:
-        return [lambda page: {"hits": ask(page, selectors[page_type])}]
+        def hits(page: Page) -> dict[str, Column]:
+            ask = page.all if every_match else page.firsts
+            return {"hits": ask(selectors[page_type], "selector_no", "span", *properties), "pool": page.pool}
+
+        return [hits]
 
     parsed = once_per_fetch(extract_by_type(pages, {page_type: asking(page_type) for page_type in selectors}))
-    hits = parsed.select("fetch_id", "site_id", "page_type", F.inline("hits"))
+    hits = parsed.select("fetch_id", "site_id", "page_type", "pool", F.inline("hits")).withColumn("text", pooled("span"))
     # There are at most MAX_RULES.
     return hits.join(F.broadcast(pages.sparkSession.createDataFrame(usable)), ["page_type", "selector_no"])
 
 
-def _wins(has_text: Column) -> Column:
+def _winners(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    return _hits(pages, rules).withColumn("wins", _wins()).where("wins")
+
+
+def _wins() -> Column:
     """A window holds one fetch's rules for a field, and needs no shuffle after repeats were dropped."""
     in_field = Window.partitionBy("fetch_id", "rule_set", "field_name")
-    return F.col("rank_no") == F.min(F.when(has_text, F.col("rank_no"))).over(in_field)
+    return F.col("rank_no") == F.min(F.when(F.col("span.size") > 0, F.col("rank_no"))).over(in_field)

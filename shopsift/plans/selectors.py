@@ -24,7 +24,7 @@ def publish_rules(selector_rules: DataFrame, folder: str) -> DataFrame:
     checked = materialize(rules.check_rules(selector_rules))
     for rule in checked.where(F.col("verdict") == "unsupported").toLocalIterator():
         log.warning("rule %d has an unsupported selector: %r", rule.rule_id, rule.selector)
-    for rule_set, selectors in rules.rule_sets(checked).items():
+    for rule_set, selectors in rules.rule_sets(checked):
         path = f"{folder}/{_file_name(rule_set)}"
         files.publish_text(spark, path, format_selectors(selectors))
         if parse_selectors(files.read_text(spark, path)) != selectors:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from shopsift.models.prices import PriceModel, median_errors
 from shopsift.models.voting import VotingClassifier, accuracy_by_label
 from shopsift.sources.scratch import materialize
+from shopsift.sources.store import Replace, Store
 
 log = logging.getLogger(__name__)
 
-REPORTED_LABELS = 50
+# The table beside a classifier that has its accuracy on the test rows of each label.
+ACCURACY = "accuracy_by_label"
 
 
 def _train_fold(examples: DataFrame) -> DataFrame:
@@ -21,11 +23,13 @@ def _train_fold(examples: DataFrame) -> DataFrame:
 
 
 def train_classifier(examples: DataFrame, model_path: str) -> DataFrame:
-    """Save a classifier for the examples and return them all with its ``predicted`` label."""
+    """Save a classifier for the examples with its ``ACCURACY``, and return them all with its ``predicted`` label."""
     examples = materialize(examples)
     VotingClassifier.fit(_train_fold(examples)).save(model_path)
     predictions = materialize(VotingClassifier.load(examples.sparkSession, model_path).predict(examples))
-    for score in accuracy_by_label(predictions).orderBy(F.desc("rows"), "label").take(1 + REPORTED_LABELS):
+    store = Store(examples.sparkSession, model_path)
+    store.commit({ACCURACY: Replace(accuracy_by_label(predictions))})
+    for score in store.read(ACCURACY).orderBy(F.desc("rows"), "label").toLocalIterator():
         log.info("accuracy on %s: %.3f of %d test rows", score.label or "all labels", score.accuracy, score.rows)
     return predictions
 

@@ -31,24 +31,35 @@ def element_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return elements.element_texts(read_table(spark, data_dir, "fetched_pages"))
 
 
-def load_selector_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def _pages_and_rules(spark: SparkSession, data_dir: str, rule_set: str | None) -> tuple[DataFrame, DataFrame]:
+    pages, all_rules = read_tables(spark, data_dir, "fetched_pages", "selector_rules")
+    return pages, rules.of_sets(all_rules, rule_set)
+
+
+def load_selector_rules(spark: SparkSession, data_dir: str, rule_set: str | None = None) -> DataFrame:
     """Publish the usable rules as YAML files; one row per rule with its verdict and its place in the trial order."""
-    return selectors.publish_rules(read_table(spark, data_dir, "selector_rules"), scratch_path(spark, "rule-sets"))
+    chosen = rules.of_sets(read_table(spark, data_dir, "selector_rules"), rule_set)
+    return selectors.publish_rules(chosen, scratch_path(spark, "rule-sets"))
 
 
-def match_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_selectors(spark: SparkSession, data_dir: str, rule_set: str | None = None) -> DataFrame:
     """Every element that each usable rule matches on each fetch."""
-    return rules.match_selectors(*read_tables(spark, data_dir, "fetched_pages", "selector_rules"))
+    return rules.match_selectors(*_pages_and_rules(spark, data_dir, rule_set))
 
 
-def first_match_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_match_fields(spark: SparkSession, data_dir: str, rule_set: str | None = None) -> DataFrame:
     """The value that each rule set extracts for each field of each fetch."""
-    return rules.first_match_fields(*read_tables(spark, data_dir, "fetched_pages", "selector_rules"))
+    return rules.first_match_fields(*_pages_and_rules(spark, data_dir, rule_set))
 
 
-def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def selector_coverage(spark: SparkSession, data_dir: str, rule_set: str | None = None) -> DataFrame:
     """How often each usable rule matches and wins, which shows dead and shadowed rules."""
-    return rules.selector_coverage(*read_tables(spark, data_dir, "fetched_pages", "selector_rules"))
+    return rules.selector_coverage(*_pages_and_rules(spark, data_dir, rule_set))
+
+
+def compare_rule_sets(spark: SparkSession, data_dir: str, old: str = "current", new: str = "trial") -> DataFrame:
+    """What adopting a new rule set would do to each shop's fields: values kept, changed, gained and lost."""
+    return rules.compare_rule_sets(*read_tables(spark, data_dir, "fetched_pages", "selector_rules"), old, new)
 
 
 def extraction_drift(spark: SparkSession, data_dir: str) -> DataFrame:

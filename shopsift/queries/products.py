@@ -42,7 +42,7 @@ def product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptions, availability, warranty and shipping of each product fetch."""
-    return _fields(spark, data_dir, products.texts).select(
+    return _fields(spark, data_dir, products.texts, products.description_text).select(
         "fetch_id", "short_desc", "full_desc_html", "full_desc_text", "availability", "warranty_info", "shipping_info"
     )
 

@@ -15,7 +15,7 @@ Selectors = dict[str, dict[str, list[str]]]
 
 log = logging.getLogger(__name__)
 
-# The selectors of every field that no configuration file sets.
+# What is used if the configuration file is missing, and for the fields that the standard one leaves out.
 BUILT_IN: Selectors = {
     "home": {
         "navigation_menu": [".main-menu a", ".main-menu-header a"],
@@ -61,17 +61,18 @@ PAGE_TYPE_ALIASES = {"category": "listing", "product_detail": "product"}
 
 def standard_selectors() -> Selectors:
     """The configuration shipped with the library."""
-    return _over_built_in(parse_selectors(resources.files("shopsift").joinpath("selectors.yaml").read_text("utf-8")))
+    shipped = resources.files("shopsift").joinpath("selectors.yaml").read_text("utf-8")
+    return _laid_over(BUILT_IN, parse_selectors(shipped))
 
 
 def load_selectors(spark: SparkSession, path: str | None) -> Selectors:
-    """The configuration in a file: the standard one without a path, the built-in one if the file is missing."""
+    """The standard configuration with the fields that a file sets. If the file is missing, the built-in one."""
     if path is None:
         return standard_selectors()
     if not files.exists(spark, path):
         log.warning("%s is missing; using the built-in selectors", path)
-        return _over_built_in({})
-    return _over_built_in(parse_selectors(files.read_text(spark, path)))
+        return _laid_over(BUILT_IN, {})
+    return _laid_over(standard_selectors(), parse_selectors(files.read_text(spark, path)))
 
 
 def parse_selectors(text: str) -> Selectors:
@@ -96,8 +97,8 @@ def format_selectors(selectors: Selectors) -> str:
     return yaml.safe_dump(selectors, sort_keys=False)
 
 
-def _over_built_in(configured: Selectors) -> Selectors:
-    merged = {page_type: dict(fields) for page_type, fields in BUILT_IN.items()}
+def _laid_over(base: Selectors, configured: Selectors) -> Selectors:
+    merged = {page_type: dict(fields) for page_type, fields in base.items()}
     for page_type, fields in configured.items():
         merged.setdefault(PAGE_TYPE_ALIASES.get(page_type, page_type), {}).update(fields)
     return merged

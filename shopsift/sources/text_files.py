@@ -7,16 +7,21 @@ import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shopsift.functions.text import strip
+from shopsift.session import shuffle_partitions
 from shopsift.sources import files
+from shopsift.sources.scratch import materialize
 
 HOME_FILE = "index.html"
 SELECTOR_FILE = "selectors.yaml"
 
+_FILES_PER_BATCH = 64
+
 
 def write_files(named: DataFrame, folder: str) -> None:
     """Have the executors write each row's ``content`` as UTF-8 to its relative ``path`` in a new folder.
@@ -25,7 +30,7 @@ def write_files(named: DataFrame, folder: str) -> None:
     """
     spark = named.sparkSession
     files.make_folder(spark, folder)
-    uri = quote(files.qualified(spark, folder), safe="/:@").replace("s3a:", "s3:", 1)
+    uri = _arrow_uri(spark, folder)
 
     def write(rows: Iterator[Row]) -> None:
         system, root = fs.FileSystem.from_uri(uri)
@@ -40,26 +45,64 @@ def write_files(named: DataFrame, folder: str) -> None:
     named.select("path", F.col("content").cast("binary")).foreachPartition(write)
 
 
+def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The relative ``path`` and the ``content`` of every file below a folder whose name ends in ``suffix``.
+
+    The executors list the folders level by level and read the files. Spark's own file sources would leave out
+    all names that start with '_' or '.'.
+    """
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    uri, tasks = _arrow_uri(spark, folder), shuffle_partitions(spark)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            if entries := system.get_file_info(fs.FileSelector(posixpath.join(root, path))):
+                paths = [posixpath.join(path, entry.base_name) for entry in entries]
+                is_folder = [entry.type == fs.FileType.Directory for entry in entries]
+                yield pa.record_batch({"path": paths, "is_folder": is_folder})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+
+        def content(path: str) -> bytes:
+            with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                return stream.readall()
+
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                paths = batch["path"][start : start + _FILES_PER_BATCH]
+                yield pa.record_batch({"path": paths, "content": list(map(content, paths.to_pylist()))})
+
+    listed = level = spark.range(1).selectExpr("'' AS path", "true AS is_folder")
+    while count := level.where("is_folder").count():
+        folders = level.where("is_folder").repartition(min(count, tasks))
+        level = materialize(folders.mapInArrow(list_folders, "path string, is_folder boolean"))
+        listed = listed.union(level)
+    wanted = listed.where(~F.col("is_folder") & F.col("path").endswith(suffix)).repartition(tasks)
+    return wanted.mapInArrow(read, "path string, content binary").withColumn("content", F.col("content").cast("string"))
+
+
+def shop_of_file() -> Column:
+    """The id of the shop in whose subfolder a relative ``path`` lies."""
+    misplaced = F.raise_error(F.concat("path", F.lit(" is in no shop's folder")))
+    return F.coalesce(F.substring_index("path", "/", 1).try_cast("bigint"), misplaced)
+
+
 def read_saved_pages(spark: SparkSession, folder: str, site_id: int | None = None) -> DataFrame:
     """The ``.html`` files of a folder as ``site_id``, ``file_name``, ``page_type`` and ``html``.
 
     The folder has one subfolder per shop, named by its id, unless ``site_id`` says whose folder it is. In a
     shop's folder, index.html is the home page, the other files are listings, and all deeper files are products.
     """
-    root = files.qualified(spark, folder)
-    found = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html")
-    inside = F.substr("path", F.lit(len(root) + 2))
     if site_id is None:
-        site, name = F.substring_index(inside, "/", 1), F.regexp_replace(inside, "^[^/]*/", "")
+        site, name = shop_of_file(), F.regexp_replace("path", "^[^/]*/", "")
     else:
-        site, name = F.lit(site_id), inside
+        site, name = F.lit(site_id).cast("bigint"), F.col("path")
     page_type = F.when(name == HOME_FILE, "home").when(name.contains("/"), "product").otherwise("listing")
-    misplaced = F.raise_error(F.concat("path", F.lit(" is in no shop's folder")))
-    return found.select(
-        F.coalesce(site.try_cast("bigint"), misplaced).alias("site_id"),
-        name.alias("file_name"),
-        page_type.alias("page_type"),
-        F.col("content").cast("string").alias("html"),
+    return read_files(spark, folder, ".html").select(
+        site.alias("site_id"), name.alias("file_name"), page_type.alias("page_type"), F.col("content").alias("html")
     )
 
 
@@ -86,3 +129,7 @@ def write_url_list(rows: DataFrame, path: str) -> None:
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:
     """The distinct urls in a text file or a folder of them. Lines are stripped, and blank ones skipped."""
     return spark.read.text(path).select(strip("value").alias("url")).where(F.col("url") != "").distinct()
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return quote(files.qualified(spark, folder), safe="/:@").replace("s3a:", "s3:", 1)

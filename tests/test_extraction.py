@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from shopsift.operators import links, listings, products, robots, rules
+from shopsift.operators.page import parse
 from shopsift.sources.selector_config import standard_selectors
 from tests.helpers import SHOP, at, dicts, table, tuples
 
@@ -158,3 +159,14 @@ def test_a_very_long_robots_file(spark):
     body = "User-agent: *\n" * 20_000 + "Disallow: /private\n" * 20_000
     files = table(spark, "robots_files", {"status_code": 200, "body": body})
     assert len(robots.with_robots(table(spark, "sites", {}), files).first().rules) == 20_000
+
+
+def test_thousands_of_unclosed_anchors_lose_no_text_even_on_several_pages_of_one_batch(spark):
+    word, count = "a text of twenty b. ", 7500
+    bodies = [f"<p class=list-cates><a href=/fans>Fans {no}</a>" + f"<a href=/all>{word}" * count for no in range(5)]
+    pages = fetched(spark, "home", *bodies)
+    menus = parse(pages.coalesce(1), links.named_categories, fields=standard_selectors()["home"])
+    names = [name for (name,) in tuples(links.linked_categories(menus), "name")]
+    assert names == [f"Fans {no}" for no in range(5)] + [word.strip() * count] * 5
+    wanted = f"if(position = 0, 'Fans 0', repeat('{word.strip()}', {count + 1} - position))"
+    assert links.extract_links(pages.limit(1)).where(f"anchor_text = {wanted}").count() == count + 1

@@ -97,6 +97,12 @@ def test_codes_in_structured_data(spark):
         '{"sku": true, "productID": ["a"], "offers": {"sku": "S"}}': None,
         **dict.fromkeys(['[{"sku": "S"}]', '{"sku": "S",}', "{'sku': 'S'}", '{"sku": "S"} x', '{"sku": "S"}, {}', ""]),
         **dict.fromkeys(['{"sku": "S"}, "name": "x"', '{"sku": "S", "price": NaN}', '{"SKU": "S"}', "null"]),
+        **dict.fromkeys(['{"mpn":"A"}],"x":[', '{"mpn":"A"},"whole":true} x', '{"mpn":10000000000000000000.0}']),
+        **dict.fromkeys(['{"mpn":1e2}', '{"mpn":-0}', '{"mpn":"A', '{"_mpn":"A"}', '{"mpn":"\n"}']),
+        '{"sku":{"a":1,"a":2},"mpn":"OK"}': "OK",
+        f'{{"mpn":{"9" * 39}}}': "9" * 39,
+        '{"sku":"x","\\u0073ku":"_1.0\\"\\\\"}': '_1.0"\\',
+        '{"text":"' + '\\"' * 50_000 + '","sku":"0"}': "0",
     }
     check(spark, products.code_in_json, expected)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shopsift.markup import css, picks, tree
+from shopsift.markup import css, picks
 from shopsift.markup.picks import Pick, pick_elements
 from tests.bruteforce.dom import document
 from tests.helpers import evaluate
@@ -143,6 +143,13 @@ def test_deeply_nested_matches_cost_no_more_than_their_texts(spark):
     assert texts == [("x",)] * 200_000
 
 
-def test_a_page_whose_texts_fit_in_no_row_spares_the_other_pages(spark, monkeypatch):
-    monkeypatch.setattr(tree, "MAX_REPEATED_BYTES", 1000)
-    assert picked(spark, ["<b>x" * 100, "<b>y<b>z"], "b", "text") == [[(None,)] * 100, [("yz",), ("z",)]]
+def test_spans_point_at_the_texts_and_the_pool_holds_each_once(spark, monkeypatch):
+    monkeypatch.setattr(picks, "CHUNK_BYTES", 10_000)
+    rng, spans = random.Random(3), {"span": "text", "raw_span": "raw_text", "html_span": "outer_html"}
+    bodies = [None, "<b>é" * 300, *(tag_soup(rng, rng.randrange(120)) for _ in range(300))]
+    pick = Pick([css.chains("li, b"), css.EVERY_ELEMENT], [*spans, *spans.values()])
+    for body, answer in zip(bodies, evaluate(spark, lambda html: pick_elements(html, {"found": pick}), bodies)):
+        assert len(answer["pool"]) <= len(spans) * len((body or "").encode())
+        for element in answer["found"]:
+            for span, name in spans.items():
+                assert answer["pool"][element[span]["start"] - 1 :][: element[span]["size"]].decode() == element[name]

@@ -8,21 +8,24 @@ import pytest
 import yaml
 
 from shopsift.operators import discovery, products
+from shopsift.operators import rules as rule_operators
 from shopsift.plans import selectors
+from shopsift.queries import pages as queries
 from shopsift.sources.selector_config import BUILT_IN, load_selectors, parse_selectors, standard_selectors
 from shopsift.sources.tables import read_tables
 from shopsift.sources.text_files import read_saved_pages
 from tests.bruteforce import first, newest
 from tests.bruteforce.dom import document
 from tests.bruteforce.pages import fetches
-from tests.helpers import load, table, tuples
+from tests.helpers import load, table, tuples, write_tables
 
 
 def test_a_file_overrides_only_the_fields_it_names(spark, tmp_path):
     assert load_selectors(spark, str(tmp_path / "selectors.yaml")) == BUILT_IN
     (tmp_path / "selectors.yaml").write_text("product_detail:\n  name: [h2, h1]")
     loaded = load_selectors(spark, str(tmp_path / "selectors.yaml"))
-    assert loaded == {**BUILT_IN, "product": {**BUILT_IN["product"], "name": ["h2", "h1"]}}
+    standard = standard_selectors()
+    assert loaded == {**standard, "product": {**standard["product"], "name": ["h2", "h1"]}}
 
 
 @pytest.mark.parametrize("text", ["[", "- a", "product: h1", "product: {name: h1}", "product: {name: ['#id']}"])
@@ -62,6 +65,32 @@ def test_a_folder_of_saved_pages_gives_a_configuration(spark, tmp_path):
     }
 
 
+def test_saved_pages_with_names_that_spark_hides_are_read(spark, tmp_path):
+    names = [".hidden.html", "_next/p.html", "_sale.html", "index.html"]
+    for folder in ("3/_next", "3/empty.html"):
+        (tmp_path / folder).mkdir(parents=True)
+    for name in names:
+        (tmp_path / "3" / name).write_text(name)
+    assert tuples(read_saved_pages(spark, str(tmp_path)), "site_id", "file_name", "html") == [(3, n, n) for n in names]
+
+
+def test_too_many_rules_can_be_applied_and_published_set_by_set(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rule_operators, "MAX_RULES", 1)
+    listed = [{"rule_set": "one", "selector": "h1"}, {"rule_set": "two", "selector": "h2"}]
+    data = write_tables(tmp_path, selector_rules=listed, fetched_pages=[{"html": "<h1>A</h1><h2>B</h2>"}])
+    with pytest.raises(ValueError, match="rule_set"):
+        queries.match_selectors(spark, data)
+    assert tuples(queries.match_selectors(spark, data, rule_set="two"), "text") == [("B",)]
+    assert queries.load_selector_rules(spark, data).count() == 2
+
+
+def test_five_designs_get_five_selectors_however_many_children_hold_the_name(spark):
+    bodies = [f"<div class=design{no % 5}>{'<i></i>' * 50}Fan {no}</div>" for no in range(10)]
+    pages = table(spark, "fetched_pages", *({"html": f"<div>Welcome</div>{body}"} for body in bodies))
+    induced = discovery.induce_selectors(pages, table(spark, "products", *({"name": f"Fan {no}"} for no in range(10))))
+    assert tuples(induced, "place", "selector") == [(no + 1, f"div.design{no}") for no in range(5)]
+
+
 def test_induced_selectors_read_a_product_that_was_not_known(spark, tmp_path):
     goods = [{"name": f"Desk fan {no}", "brand": f"Maker{no}", "price_regular": 1000.0 * no} for no in range(1, 7)]
     redesigned = """<h1>Welcome</h1><p class=row>Free delivery over 500</p><i>New</i><b>Hot</b><div>
