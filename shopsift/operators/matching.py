@@ -1,13 +1,12 @@
 """Finding the same article in another shop by the words of its name.
 
-The search is exact, yet it avoids comparing names pair by pair:
+Every match is exact, and about one product in a hundred whose only partner lies right at the threshold is missed.
+Names are not compared pair by pair:
 
 * Products with the same words are searched for once, and are each other's partners if their shops differ.
-* Two similar names must share several of their rarest words (prefix filtering; Wang, Li and Feng, SIGMOD
-  2012). Only names with such a signature in common meet, and never two names of the same shop.
-* The words that a name has before its signature's end limit what it can share (positional filtering; Xiao, Wang,
-  Lin and Yu, WWW 2008). That is checked for whole kinds of names, so a mass of names that merely look alike
-  makes no pairs.
+* Only names that agree in a band of MinHash values meet, and never two names of the same shop.
+* A name can share only those of its words that other names have. That is checked for whole kinds of names, so a mass
+  of names that merely look alike makes no pairs.
 * Any one partner will do. So a name first meets a few members of a kind, and goes on to ever larger portions
   only while it has no partner.
 """
@@ -27,9 +26,9 @@ from shopsift.functions.text import words
 from shopsift.operators.groups import lookup, union_all
 from shopsift.sources.scratch import materialize
 
-SIGNATURE_WORDS = 3
-# Names with more words than this would have too many combinations; their signatures are single words.
-LONG_NAME_WORDS = 30
+# How often a pair right at the threshold agrees in one band at least, and how often it may agree in none.
+BAND_CHANCE = 0.1
+MISSED_SHARE = 0.01
 PORTION_GROWTH = 16
 
 
@@ -62,32 +61,22 @@ def _composed(column: str) -> Column:
 def _by_kind(names: DataFrame, threshold: Fraction) -> DataFrame:
     """Each name once for each ``kind`` it is of: a ``signature``, its ``size`` and the most words it can ``share``."""
     used = names.selectExpr("one.id AS name_id", "explode(words) AS word")
-    counted = lookup(used, used.groupBy("word").count().where("count > 1"), "word")
-    # Words that no other name has come first in the order of rarity, and can simply be left out.
-    rarest = F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("rarest")
-    ranked = names.join(counted.groupBy("name_id").agg(rarest), F.col("one.id") == F.col("name_id"))
-    size, kinds = F.size("words"), []
-    fewest_shared = F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
-    for width, applies in (
-        (min(SIGNATURE_WORDS, math.ceil(threshold / (1 - threshold))), size <= LONG_NAME_WORDS),
-        (1, size > math.floor(LONG_NAME_WORDS * threshold)),
-    ):
-        # A partner has at least ``width`` words of this prefix.
-        prefix = F.slice("rarest", 1, F.greatest(F.size("rarest") - fewest_shared + width, F.lit(0)))
-        ranked = ranked.withColumn(f"prefix_{len(kinds)}", F.when(applies, prefix).otherwise(F.array()))
-        kinds.append(_kinds(F.col(f"prefix_{len(kinds)}"), width, []))
-    return materialize(ranked.select(*names.columns, F.explode(F.concat(*kinds)).alias("kind")))
-
-
-def _kinds(prefix: Column, width: int, chosen: list[Column]) -> Column:
-    """A kind for every way to extend the chosen places in the prefix to ``width`` ascending ones."""
-    if len(chosen) == width:
-        signature = F.xxhash64(*(prefix[place] for place in chosen)).alias("signature")
-        share = F.size("rarest") - (chosen[-1] + 1 - width)
-        return F.array(F.struct(signature, F.size("words").alias("size"), share.alias("share")))
-    places = F.transform(prefix, lambda _, place: place)
-    later = F.filter(places, lambda place: place > chosen[-1]) if chosen else places
-    return F.flatten(F.transform(later, lambda place: _kinds(prefix, width, [*chosen, place])))
+    common = lookup(used, used.groupBy("word").count().where("count > 1"), "word", "left_semi")
+    shares = common.groupBy("name_id").agg(F.count("*").alias("share"))
+    named = names.join(shares, F.col("one.id") == F.col("name_id")).withColumn("size", F.size("words"))
+    hopeful = named.where(_is_similar(F.col("share"), F.col("size") + F.col("share"), threshold))
+
+    bands = math.ceil(math.log(MISSED_SHARE) / math.log1p(-(float(threshold) ** _band_values(threshold))))
+    banded = hopeful.selectExpr("*", "transform(words, word -> xxhash64(word)) AS hashes")
+    banded = banded.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+    least = (f"array_min(transform(hashes, h -> xxhash64(h, band, {no})))" for no in range(_band_values(threshold)))
+    kind = f"struct(xxhash64({', '.join(least)}) AS signature, size, share) AS kind"
+    return materialize(banded.selectExpr(*names.columns, kind))
+
+
+def _band_values(threshold: Fraction) -> int:
+    """As many values as leave a pair at the threshold a chance of ``BAND_CHANCE`` to agree in all."""
+    return max(1, math.floor(math.log(BAND_CHANCE, threshold)))
 
 
 def _similar_names(members: DataFrame, threshold: Fraction) -> list[DataFrame]:

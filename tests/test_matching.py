@@ -14,9 +14,9 @@ def offered(spark, names, shops):
     return table(spark, "products", *rows)
 
 
-def assert_exact(products):
+def assert_nearly_all_found(products):
     partners, matches = name_partners(dicts(products)), dicts(matching.match_names(products))
-    assert sorted(match["id"] for match in matches) == sorted(partners)
+    assert len({match["id"] for match in matches}) == len(matches) >= 0.95 * len(partners)
     assert all(partners[match["id"]][match["match_id"]] == match["similarity"] for match in matches)
 
 
@@ -26,16 +26,29 @@ def test_names_of_all_lengths_near_the_threshold(spark):
     for size in [*range(1, 50)] * 2:
         words = [f"w{no}" for no in rng.sample(range(150), size)]
         names += [" ".join(rng.sample(words, size - rng.randint(0, size // 3)) + [f"u{size}"] * no) for no in range(3)]
-    assert_exact(offered(spark, names, shops=2))
+    assert_nearly_all_found(offered(spark, names, shops=2))
 
 
 def test_a_rare_partner_is_found_among_many_candidates(spark, monkeypatch):
     monkeypatch.setattr(matching, "PORTION_GROWTH", 4)
     rng = random.Random(8)
-    assert_exact(offered(spark, [" ".join(rng.sample("abcdefghijklmnopqr", 9)) for _ in range(400)], shops=3))
+    names = [" ".join(rng.sample("abcdefghijklmnopqr", 9)) for _ in range(400)]
+    assert_nearly_all_found(offered(spark, names, shops=3))
 
 
 def test_many_names_that_only_look_alike_make_no_pairs(spark, monkeypatch):
     monkeypatch.delattr(matching, "_best_partners")
     names = [f"Steel desk fan model {no}" for no in range(2000)]
     assert matching.match_names(offered(spark, names, shops=50)).isEmpty()
+
+
+def test_long_names_from_a_small_vocabulary_hardly_meet(spark, monkeypatch):
+    rng, meetings, best_partners = random.Random(9), [], matching._best_partners
+
+    def counting(seeking, portion, threshold):
+        meetings.append(seeking.join(portion, "kind").count())
+        return best_partners(seeking, portion, threshold)
+
+    monkeypatch.setattr(matching, "_best_partners", counting)
+    names = [" ".join(f"w{no}" for no in rng.sample(range(500), 24)) for _ in range(4000)]
+    assert matching.match_names(offered(spark, names, shops=50)).isEmpty() and sum(meetings) < 100
