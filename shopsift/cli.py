@@ -14,14 +14,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsift.operators import catalog as views
-from shopsift.operators import constraints, products
+from shopsift.operators import constraints, links, products
 from shopsift.operators.crawl import CrawlOptions
-from shopsift.plans import catalog, crawl, export, intake, selectors
+from shopsift.plans import catalog, crawl, export, imports, intake, refresh, selectors
 from shopsift.plans.crawl import Crawler, NothingToCrawl, Pacing, Progress
 from shopsift.queries import named_queries
-from shopsift.session import STATE_SETTINGS, build_session, set_defaults
+from shopsift.session import build_session
 from shopsift.sources.exports import FORMATS
 from shopsift.sources.schemas import CATALOG_TABLES
+from shopsift.sources.scope_config import read_scopes
 from shopsift.sources.selector_config import format_selectors, load_selectors
 from shopsift.sources.store import Store
 from shopsift.sources.tables import read_checked, read_table, read_tables, stream_table
@@ -46,6 +47,9 @@ OPTIONS = {
     "--store": dict(required=True, help="location of a store, which may be the catalogue"),
     "--data": dict(required=True, help="folder of <table>.parquet inputs, or a store"),
     "--output": dict(required=True, help="new folder to write"),
+    "--overwrite": dict(action="store_true", help="supersede the export at --output by a new edition"),
+    "--export": dict(required=True, help="JSON file or folder of exported products"),
+    "--scopes": dict(required=True, help="folder with a <site_id>/scope.yaml for each shop"),
     "--delivery": dict(required=True, help="Parquet file or folder to take in"),
     "--records": dict(help="Parquet file or folder of records (default: those accepted into the catalogue's store)"),
     "--pages": dict(help="data folder whose product pages are read instead of records"),
@@ -56,7 +60,8 @@ OPTIONS = {
     "--max-products": dict(type=int, help="products per run, 0 for all (default: each shop's setting)"),
     "--max-pages": dict(type=int, help="listing pages per category, 0 for all (default: each shop's setting)"),
     "--max-level": dict(type=int, default=1, help="depth of subcategories to follow (default: 1, none)"),
-    "--category-url": dict(help="crawl only this category"),
+    "--category-url": dict(help="crawl only this category, stored or not"),
+    "--category-urls": dict(help="crawl only the categories in this text file or folder, one url per line"),
     "--urls": dict(required=True, help="text file or folder with one product url per line"),
     "--resume": dict(action="store_true", help="go on with the saved crawl"),
     "--checkpoint-interval": dict(type=int, help="records per commit (default: all in one)"),
@@ -141,11 +146,16 @@ def crawl_categories(spark: SparkSession, args: Arguments) -> None:
     _print({"categories found": _crawler(spark, args).crawl_categories(args.max_level).categories_found})
 
 
-@command(f"{_CRAWL} --category-url {_LIMITS} {_PACING}")
+@command(f"{_CRAWL} --category-url --category-urls {_LIMITS} {_PACING}")
 def crawl_products(spark: SparkSession, args: Arguments) -> None:
-    """Walk the active categories, or one category, and merge their products."""
+    """Walk the active categories, or those given by url, and merge their products."""
     crawler, pacing = _crawler(spark, args), _pacing(args)
-    _report(crawler.crawl_category(args.category_url, pacing) if args.category_url else crawler.crawl_products(pacing))
+    if args.category_url:
+        _report(crawler.crawl_category(args.category_url, pacing))
+    elif args.category_urls:
+        _report(crawler.crawl_category_urls(read_url_list(spark, args.category_urls), pacing))
+    else:
+        _report(crawler.crawl_products(pacing))
 
 
 @command(f"{_CRAWL} {_LIMITS} {_PACING}")
@@ -168,18 +178,33 @@ def resume(spark: SparkSession, args: Arguments) -> None:
     _report(crawl.resume(Store(spark, args.catalog), Pacing(True, args.checkpoint_interval, args.max_commits)))
 
 
-@command("--catalog --output --format --limit --category")
+@command("--catalog --output --overwrite --format --limit --category")
 def export_products(spark: SparkSession, args: Arguments) -> None:
     """Export products with their category, specifications and images."""
-    done = export.export_products(Store(spark, args.catalog), args.output, args.format, args.limit, args.category)
-    _print({"products exported": done.count})
+    store = Store(spark, args.catalog)
+    done = export.export_products(store, args.output, args.format, args.limit, args.category, args.overwrite)
+    _print_export({"products exported": done.count}, done)
 
 
-@command("--catalog --output --format")
+@command("--catalog --output --overwrite --format")
 def export_categories(spark: SparkSession, args: Arguments) -> None:
     """Export all categories."""
-    done = export.export_categories(Store(spark, args.catalog), args.output, args.format)
-    _print({"categories exported": done.count})
+    done = export.export_categories(Store(spark, args.catalog), args.output, args.format, args.overwrite)
+    _print_export({"categories exported": done.count}, done)
+
+
+@command("--catalog --export")
+def import_products(spark: SparkSession, args: Arguments) -> None:
+    """Load a JSON export of products, with their categories, specifications and images."""
+    _print(imports.import_products(Store(spark, args.catalog), args.export))
+
+
+@command("--catalog --delivery --data --output --overwrite --format")
+def refresh_catalog(spark: SparkSession, args: Arguments) -> None:
+    """Merge delivered records, delete the products that the crawl log saw as gone, and export the catalogue."""
+    store, logs = Store(spark, args.catalog), read_table(spark, args.data, "crawl_logs")
+    done, counts = refresh.refresh_catalog(store, args.delivery, logs, args.output, args.format, args.overwrite)
+    _print_export(counts, done)
 
 
 @command("--store --delivery")
@@ -230,6 +255,25 @@ def purge(spark: SparkSession, args: Arguments) -> None:
     _print({"products deleted": deleted})
 
 
+@command("--catalog")
+def merge_duplicates(spark: SparkSession, args: Arguments) -> None:
+    """Fold the products that are stored under several decorated urls into one each."""
+    _print({"products deleted": catalog.merge_duplicate_products(Store(spark, args.catalog))})
+
+
+@command("--catalog --data")
+def refile_products(spark: SparkSession, args: Arguments) -> None:
+    """File products under the categories that the breadcrumbs on their pages name."""
+    _print(catalog.refile_products(Store(spark, args.catalog), read_table(spark, args.data, "fetched_pages"))[1])
+
+
+@command("--data --scopes --save")
+def scope_coverage(spark: SparkSession, args: Arguments) -> None:
+    """Show how many links and fetches each of the shops' include and exclude patterns affects."""
+    pages = read_table(spark, args.data, "fetched_pages")
+    _deliver(links.scope_pattern_coverage(pages, read_scopes(spark, args.scopes)), args)
+
+
 @command("--data --output")
 def publish_rules(spark: SparkSession, args: Arguments) -> None:
     """Check the selector rules and write each rule set as a configuration file."""
@@ -320,7 +364,6 @@ def _records(store: Store, args: Arguments) -> DataFrame:
 
 
 def _arriving(spark: SparkSession, args: Arguments, table: str) -> DataFrame:
-    set_defaults(spark, STATE_SETTINGS)
     return stream_table(spark, args.inbox, table, args.files_per_batch)
 
 
@@ -335,6 +378,12 @@ def _print(figures: Mapping[str, int]) -> None:
         print(f"{label}: {figure}")
 
 
+def _print_export(figures: Mapping[str, int], done: export.Export) -> None:
+    _print(figures)
+    if done.edition:
+        print(f"the export is now {done.edition.path}; all else in {done.path} is superseded and can be removed")
+
+
 def _print_sizes(store: Store, *tables: str) -> None:
     _print({table: store.read(table).count() for table in tables})
 

@@ -149,6 +149,16 @@ def is_featured(url: Column | str) -> Column:
     return _bare_path(F.lower(url)).rlike(f"/[^/]*+/|{any_of(FEATURED_MARKS)}")
 
 
+def whole_match(pattern: Column | str) -> Column:
+    """The regular expression that finds a url only if this one matches all of it, with '.' matching anything."""
+    return F.concat(F.lit(r"(?s)\A(?:"), pattern, F.lit(r")\z"))
+
+
+def matches_each(url: Column, patterns: Column | str) -> Column:
+    """For each of an array of regular expressions, whether it matches the whole url."""
+    return F.transform(patterns, lambda pattern: F.rlike(url, whole_match(pattern)))
+
+
 def matches_any(url: Column, patterns: Sequence[str]) -> Column:
     """Whether any of the regular expressions is found in the url."""
     return url.rlike("|".join(f"(?:{pattern})" for pattern in patterns)) if patterns else F.lit(False)

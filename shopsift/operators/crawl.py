@@ -16,7 +16,7 @@ from shopsift.operators.groups import latest, lookup
 from shopsift.operators.page import extract_by_type, once_per_fetch
 from shopsift.operators.sequences import Sequences, total_before
 from shopsift.sources.scratch import materialize
-from shopsift.sources.selector_config import Selectors
+from shopsift.sources.selector_config import Selectors, standard_selectors
 
 DEFAULT_MAX_PRODUCTS = 1000
 DEFAULT_MAX_PAGES = 50
@@ -26,6 +26,7 @@ RUN = ("site_id", "session_id")
 WALK = (*RUN, "category_id")
 FETCH_ORDER = ("fetched_at", "fetch_id")
 FAILED_OUTCOMES = ("missing", "unparsed")
+_CRAWL_ORDER = ("is_new", "category_id", "page_no", "position")
 
 
 @dataclass(frozen=True)
@@ -63,17 +64,26 @@ def _within(number: Column, limit: str) -> Column:
 
 
 def read_pages(
-    pages: DataFrame, page_types: Sequence[str], selectors: Selectors | None = None, whole_records: bool = True
+    pages: DataFrame,
+    page_types: Sequence[str],
+    selectors: Selectors | None = None,
+    whole_records: bool = True,
+    all_menus: bool = False,
 ) -> DataFrame:
     """What a crawl needs of the delivered pages of these types, from one scan.
 
     Without ``whole_records`` a product page gives just its ``name``, which is enough to tell whether it parses.
+    With ``all_menus``, listing pages give the categories that they link to, as home pages do.
     """
     extractors = {
         "home": [links.named_categories],
         "listing": [listings.listed_products, listings.pagination, listings.advertised_count],
         "product": products.RECORD_EXTRACTORS if whole_records else [products.name],
     }
+    if all_menus:
+        selectors = selectors or standard_selectors()
+        selectors = {**selectors, "listing": selectors["home"] | selectors["listing"]}
+        extractors["listing"].append(links.named_categories)
     return extract_by_type(pages, {page_type: extractors[page_type] for page_type in page_types}, selectors)
 
 
@@ -87,15 +97,17 @@ def walk_listings(parsed: DataFrame, categories: DataFrame, policy: CrawlPolicy)
 
     A walk ends before a page that is missing, forbidden or without products, and after one that has no
     next page or reaches the page limit. Rows have the page's ``links``, ``has_next`` and ``product_count``.
+    Categories go by id, but any that are marked ``is_new`` come after the others.
     """
     facts = (*FETCH_ORDER, "links", "has_next", "product_count")
     fetches = parsed.where(F.col("page_type") == "listing").select(*RUN, "url", *facts)
     current = latest(fetches, [*RUN, "url"], FETCH_ORDER).where(F.size("links") > 0)
     placed = policy.assess(current).where("allowed").select("*", F.inline(_places(F.col("url"))))
-    known = categories.selectExpr("id AS category_id", "url AS category_url")
+    is_new = "is_new" if "is_new" in categories.columns else "false AS is_new"
+    known = categories.selectExpr("id AS category_id", "url AS category_url", is_new)
     usable = lookup(placed.where(_within(F.col("page_no"), "max_pages")), known, "category_url")
     # Page n is reached if n - 1 usable pages before it lead on, for then none is missing and none is the last.
-    walks = Sequences.of(materialize(usable.select(*WALK, "page_no", *facts)), WALK, ["page_no"])
+    walks = Sequences.of(materialize(usable.select(*WALK, "is_new", "page_no", *facts)), WALK, ["page_no"])
     counted = walks.scan(leading_on=total_before(F.col("has_next").cast("int"))).rows
     return counted.where("leading_on = page_no - 1").drop("leading_on")
 
@@ -111,8 +123,8 @@ def _places(url: Column) -> Column:
 
 def listed_urls(walked: DataFrame, scope: tuple[str, ...]) -> DataFrame:
     """Each product url once per scope, with the first ``place`` (category, page, position) where it is listed."""
-    listed = walked.select(*WALK, "page_no", F.posexplode("links").alias("position", "url"))
-    return listed.groupBy(*scope, "url").agg(F.min(F.struct("category_id", "page_no", "position")).alias("place"))
+    listed = walked.select(*WALK, "is_new", "page_no", F.posexplode("links").alias("position", "url"))
+    return listed.groupBy(*scope, "url").agg(F.min(F.struct(*_CRAWL_ORDER)).alias("place"))
 
 
 def queue_products(walked: DataFrame, parsed: DataFrame, policy: CrawlPolicy, per_category: bool = False) -> DataFrame:
@@ -131,7 +143,7 @@ def queue_products(walked: DataFrame, parsed: DataFrame, policy: CrawlPolicy, pe
         .otherwise("unparsed")
     )
     entries = materialize(tried.select(*RUN, "url", "place.*", outcome.alias("outcome"), "fetch_id", "max_products"))
-    counted = Sequences.of(entries, scope, ["category_id", "page_no", "position"]).scan(
+    counted = Sequences.of(entries, scope, _CRAWL_ORDER).scan(
         entries_before=total_before(F.lit(1)), parsed_before=total_before((F.col("outcome") == "parsed").cast("int"))
     )
     return counted.rows.where(_within(F.col("parsed_before") + 1, "max_products")).select(
@@ -176,8 +188,9 @@ def failures(queue: DataFrame) -> DataFrame:
 
 
 def next_requests(parsed: DataFrame, categories: DataFrame, policy: CrawlPolicy) -> DataFrame:
-    """What each run still has to fetch: the listing page where a walk broke off, and the queued products it lacks.
+    """What each run still has to fetch: listing pages that start or continue a walk, and queued products.
 
+    A walk starts in each of the ``categories`` that a menu on one of the run's allowed pages links to.
     Forbidden urls and those beyond a limit are left out, and so are those that were fetched and proved useless.
     """
     walked = walk_listings(parsed, categories, policy)
@@ -185,6 +198,10 @@ def next_requests(parsed: DataFrame, categories: DataFrame, policy: CrawlPolicy)
     next_no = F.col("page_no") + 1
     following = policy.assess(going_on.withColumn("url", F.concat("url", F.lit(PAGE_PARAMETER), next_no)))
     wanted = following.where(F.col("allowed") & _within(next_no, "max_pages")).select(*RUN, "url")
+    menus = policy.assess(parsed.where("size(categories) > 0").select(*RUN, "url", "categories")).where("allowed")
+    linked = menus.select(*RUN, F.explode("categories.url").alias("url")).distinct()
+    starting = policy.assess(lookup(linked, categories.select("url"), "url", "left_semi")).where("allowed")
+    wanted = wanted.union(starting.select(*RUN, "url")).distinct()
     fetched = parsed.where("page_type = 'listing'").select(*RUN, "url").distinct()
     unfetched = wanted.join(fetched, [*RUN, "url"], "left_anti").withColumn("page_type", F.lit("listing"))
     missing = queue_products(walked, parsed, policy).where("outcome = 'missing'")

@@ -24,6 +24,19 @@ def duplicate_products(products: DataFrame) -> DataFrame:
     return lookup(keyed.select("id", "normalized_url"), groups.where(F.col("group_size") > 1), "normalized_url")
 
 
+def inherited_rows(children: DataFrame, unique: str | None) -> DataFrame:
+    """Those child rows of duplicates that pass to the product ``keep_id``.
+
+    All do, unless a product has each value of the column ``unique`` once. Then the first row passes for each value
+    that the kept product lacks.
+    """
+    if unique:
+        precedence = F.struct(F.col("product_id") != F.col("keep_id"), "id")
+        firsts = children.groupBy("keep_id", unique).agg(F.min_by(F.struct(*children.columns), precedence).alias("row"))
+        children = firsts.select("row.*")
+    return children.where("product_id != keep_id")
+
+
 def _canonical_links(products: DataFrame) -> DataFrame:
     """The products that declare another url as canonical: ``id`` and ``next``, the product there if any."""
     declaring = products.where(~or_empty("canonical_url").isin("", F.col("url"))).select("id", "canonical_url")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopsift.operators.groups import lookup, union_all
 from shopsift.session import shuffle_partitions
-from shopsift.sources.scratch import materialize
+from shopsift.sources.scratch import Iterations, materialize
 
 # How often a walk jumps along the known walks before the result is written down.
 _JUMPS = 3
@@ -121,10 +121,10 @@ def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
         return rows.join(inflows, "id", "left").withColumn("score", F.zeroifnull("inflow") + share)
 
     try:
-        inflows = nodes.selectExpr("id", "0D AS inflow").limit(0)
+        inflows, steps = nodes.selectExpr("id", "0D AS inflow").limit(0), Iterations(nodes.sparkSession)
         for _ in range(iterations):
             flows = scored(linking, inflows).selectExpr("score / size(targets) AS flow", "explode(targets) AS id")
-            inflows = materialize(flows.groupBy("id").agg((damping * F.sum("flow")).alias("inflow")))
+            inflows = steps.advance(flows.groupBy("id").agg((damping * F.sum("flow")).alias("inflow")))
     finally:
         linking.unpersist()
     return scored(nodes, inflows).drop("inflow")

@@ -27,30 +27,33 @@ def free_ids(taken: DataFrame) -> range:
     return _free_range(taken.selectExpr(_landmarks("id")).first().id)
 
 
-def reserve_ids(rows: DataFrame, key: Sequence[str], **needs: tuple[str, DataFrame]) -> DataFrame:
-    """For each need add a column with the first of a row's new, consecutive ids. ``key`` tells the rows apart.
-
-    A need is SQL for how many ids a row wants, and a table of the ``id`` values that are taken. Rows are hashed
-    into lanes that count on their own. Every lane then gets as many of the :func:`free_ids` as the fullest lane
-    needs. So ids cannot collide, and no task counts all rows.
+def reserve_ids(
+    rows: DataFrame, key: Sequence[str], **needs: tuple[str, DataFrame | range]
+) -> tuple[DataFrame, dict[str, range]]:
+    """For each need add a column with the first of a row's new, consecutive ids, and tell which ids stay free.
+
+    ``key`` tells the rows apart. A need is SQL for how many ids a row wants, and either the free ids or a table of
+    the ``id`` values that are taken. Rows are hashed into lanes that count on their own. Every lane then gets as many
+    of the :func:`free_ids` as the fullest lane needs. So ids cannot collide, and no task counts all rows.
     """
     columns, lanes = ", ".join(key), _LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
     so_far = f"(PARTITION BY _lane ORDER BY {columns} ROWS UNBOUNDED PRECEDING)"
     totals = [f"sum({count}) OVER {so_far} AS _{name}" for name, (count, _) in needs.items()]
     counted = materialize(rows.selectExpr("*", f"pmod(xxhash64({columns}), {lanes}) AS _lane").selectExpr("*", *totals))
 
-    taken = [table.selectExpr(f"id AS {name}") for name, (_, table) in needs.items()]
+    unknown = {name: ids.selectExpr(f"id AS {name}") for name, (_, ids) in needs.items() if not isinstance(ids, range)}
     widths = [f"coalesce(max(_{name}), 0) AS _{name}" for name in needs]
-    all_figures = union_all([counted.select(*(f"_{name}" for name in needs)), *taken])
-    found = all_figures.selectExpr(*widths, *map(_landmarks, needs)).first()
+    all_figures = union_all([counted.select(*(f"_{name}" for name in needs)), *unknown.values()])
+    found = all_figures.selectExpr(*widths, *map(_landmarks, unknown)).first()
 
-    def first_id(name: str, count: str) -> str:
-        free, width = _free_range(found[name]), found[f"_{name}"]
+    first_ids, left = [], {}
+    for name, (count, ids) in needs.items():
+        free, width = _free_range(found[name]) if name in unknown else ids, found[f"_{name}"]
         if free.start + lanes * width > free.stop:
             raise OverflowError(f"too few ids are left for {name}")
-        return f"{free.start}L + _lane * {width} + (_{name} - {count}) AS {name}"
-
-    return counted.selectExpr(*rows.columns, *(first_id(name, count) for name, (count, _) in needs.items()))
+        first_ids.append(f"{free.start}L + _lane * {width} + (_{name} - {count}) AS {name}")
+        left[name] = free[lanes * width :]
+    return counted.selectExpr(*rows.columns, *first_ids), left
 
 
 def _landmarks(name: str) -> str:

@@ -51,7 +51,8 @@ def named_categories(page: Page) -> dict[str, Column]:
         return F.struct(*(part.alias(name) for name, part in parts.items()))
 
     def keyed(link: Column) -> Column:
-        return link.withField("key", let(category_name(link, page.pool), lambda name: F.sha2(longer_than(name, 2), 256)))
+        key = let(category_name(link, page.pool), lambda name: F.sha2(longer_than(name, 2), 256))
+        return link.withField("key", key)
 
     selectors = page.fields["category_links"]
     anchors = page.all(selectors, "selector_no", "@href", "span", "@title", inner=inside("img", "@alt", first=1))
@@ -146,23 +147,53 @@ def admit_urls(
     sites: DataFrame,
     include: Sequence[str] | None = None,
     exclude: Sequence[str] = urls.EXCLUDE_PATTERNS,
+    scopes: DataFrame | None = None,
 ) -> DataFrame:
     """For each shop and url that it links to, whether the url is in the shop's crawl scope.
 
-    ``include`` and ``exclude`` are regular expressions. Without ``include``, urls must contain the shop's domain.
+    A shop with a row in ``scopes`` (see ``sources.scope_config``) goes by its own patterns. For the others, ``include``
+    and ``exclude`` are regular expressions to search for. Without ``include``, urls must contain the shop's domain.
     """
-    found = site_links(pages).select("site_id", "url").distinct()
-    url = F.col("url")
-    flagged = lookup(found, sites, "site_id").select(
-        "site_id",
-        "url",
-        urls.same_host(url, "base_url").alias("same_domain"),
-        (url.contains(F.col("site_domain")) if include is None else urls.matches_any(url, include)).alias("included"),
-        urls.matches_any(url, exclude).alias("excluded"),
-    )
+    found, url = site_links(pages).select("site_id", "url").distinct(), F.col("url")
+    included = url.contains(F.col("site_domain")) if include is None else urls.matches_any(url, include)
+    excluded = urls.matches_any(url, exclude)
+    if scopes is not None:
+        sites = sites.join(scopes, "site_id", "left")
+        included = F.coalesce(F.array_contains(urls.matches_each(url, "include_patterns"), True), included)
+        excluded = F.coalesce(F.array_contains(urls.matches_each(url, "exclude_patterns"), True), excluded)
+    flags = {"same_domain": urls.same_host(url, "base_url"), "included": included, "excluded": excluded}
+    flagged = lookup(found, sites, "site_id").withColumns(flags).select("site_id", "url", *flags)
     return flagged.withColumn("admitted", F.col("included") & ~F.col("excluded"))
 
 
+def scope_pattern_coverage(pages: DataFrame, scopes: DataFrame) -> DataFrame:
+    """For each pattern of each shop, the linked urls and the fetches that it matches, and the urls that it decides.
+
+    A pattern decides a url whose admission would change without it. One that decides none can be dropped.
+    """
+    linked = site_links(pages).select("site_id", "url").distinct().withColumn("is_link", F.lit(True))
+    fetched = once_per_fetch(pages.select("fetch_id", "site_id", "url")).withColumn("is_link", F.lit(False))
+    hits = {f"{kind}s": urls.matches_each(F.col("url"), f"{kind}_patterns") for kind in ("include", "exclude")}
+    tried = lookup(linked.unionByName(fetched.drop("fetch_id")), scopes, "site_id").withColumns(hits)
+    includes, excludes = (F.size(F.array_remove(name, False)) for name in hits)
+    is_include, is_link, pattern = F.col("kind") == "include", F.col("is_link"), ["site_id", "kind", "pattern_no"]
+    decides = F.when(is_include, (includes == 1) & (excludes == 0)).otherwise((includes > 0) & (excludes == 1))
+    matches = tried.select("site_id", is_link, *hits, _per_pattern(*hits)).where("value")
+    counts = matches.groupBy(*pattern).agg(
+        F.count_if(is_link).alias("urls_matched"),
+        F.count_if(is_link & decides).alias("urls_decided"),
+        F.count_if(~is_link).alias("fetches_matched"),
+    )
+    listed = scopes.select("site_id", _per_pattern("include_patterns", "exclude_patterns")).select(*pattern)
+    return listed.join(counts, pattern, "left").fillna(0)
+
+
+def _per_pattern(includes: str, excludes: str) -> Column:
+    """A row with the ``kind``, ``pattern_no`` and ``value`` of each entry of the two arrays."""
+    entries = "transform({}, (value, number) -> named_struct('kind', '{}', 'pattern_no', number, 'value', value))"
+    return F.inline(F.concat(F.expr(entries.format(includes, "include")), F.expr(entries.format(excludes, "exclude"))))
+
+
 def broken_links(pages: DataFrame, logs: DataFrame) -> DataFrame:
     """For each shop, the urls last seen as gone that the latest fetches of its pages still link to."""
     found = extract(pages, targets).select("site_id", F.col("url").alias("page"), "fetched_at", "fetch_id", "targets")

@@ -7,6 +7,8 @@ It is computed without that loop: one aggregate picks each field's last value, a
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from shopsift.functions import urls
 from shopsift.functions.arrays import first_per
 from shopsift.functions.products import content_hash
+from shopsift.functions.text import or_empty
 from shopsift.operators.groups import lookup
 from shopsift.operators.ids import reserve_ids, taken_ids
 from shopsift.sources.schemas import schema_of
@@ -21,6 +24,9 @@ from shopsift.sources.schemas import schema_of
 # A record's list column: the table that holds its entries.
 CHILD_TABLES = {"specifications": "product_specs", "images": "product_images"}
 
+# A batch from more hosts than this touches too much of a table for skipping to pay.
+MAX_FILTERED_HOSTS = 64
+
 # What a new product starts with, where that is not null.
 _DEFAULTS = {"rating_count": "0", "review_count": "0", "first_seen_at": "first_record.crawled_at"}
 
@@ -41,15 +47,18 @@ def fold_records(records: DataFrame, with_moments: bool = False) -> DataFrame:
     return hashed.withColumn("moment", F.struct("crawled_at", "record_id")).groupBy("url").agg(*map(F.expr, aggregates))
 
 
-def apply_updates(updates: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def apply_updates(
+    updates: DataFrame, tables: Mapping[str, DataFrame], free: Mapping[str, range], within: Column | None = None
+) -> tuple[DataFrame, dict[str, range]]:
     """The updated and new products, written down with their ids and their ``action``: inserted or updated.
 
     Other columns of the updates are passed on. Each list is cleaned, and ``first_id_of_<list>`` starts a range
-    of free ids for its entries.
+    of free ids for its entries. Also gives the ids that stay free; passing those as ``free`` next time spares
+    a scan of the tables. ``within`` may be a condition that all the updates' urls meet.
     """
-    products = tables["products"]
-    lists = {name: clean() for name, clean in _CLEANERS.items() if name in updates.columns}
-    updates = updates.withColumns({"slug": urls.slug("url"), "last_seen_at": F.col("crawled_at"), **lists})
+    products = tables["products"] if within is None else tables["products"].where(within)
+    lists = [name for name in CHILD_TABLES if name in updates.columns]
+    updates = with_storable_lists(updates).withColumns({"slug": urls.slug("url"), "last_seen_at": F.col("crawled_at")})
 
     def merged_column(name: str) -> str:
         known = f"if(stored IS NULL, {_DEFAULTS[name]}, stored.{name})" if name in _DEFAULTS else f"stored.{name}"
@@ -61,8 +70,23 @@ def apply_updates(updates: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
         "if(stored IS NULL, 'inserted', 'updated') AS action",
     )
     needs = {f"first_id_of_{name}": (f"coalesce(array_size({name}), 0)", tables[CHILD_TABLES[name]]) for name in lists}
-    reserved = reserve_ids(merged, ["url"], new_id=("if(id IS NULL, 1, 0)", taken_ids(tables, "products")), **needs)
-    return reserved.withColumn("id", F.coalesce("id", "new_id")).drop("new_id")
+    needs["new_id"] = ("if(id IS NULL, 1, 0)", taken_ids(tables, "products"))
+    needs = {name: (count, free.get(name, taken)) for name, (count, taken) in needs.items()}
+    reserved, left = reserve_ids(merged, ["url"], **needs)
+    return reserved.withColumn("id", F.coalesce("id", "new_id")).drop("new_id"), left
+
+
+def with_storable_lists(records: DataFrame) -> DataFrame:
+    """The records without the list entries that a child table cannot take."""
+    return records.withColumns({name: clean() for name, clean in _CLEANERS.items() if name in records.columns})
+
+
+def on_hosts_of(rows: DataFrame) -> Column:
+    """A condition on ``url`` that all these rows meet, and by which Parquet can skip the rows of other shops."""
+    origins = [row[0] for row in rows.select(or_empty(urls.origin("url"))).distinct().take(MAX_FILTERED_HOSTS + 1)]
+    if len(origins) > MAX_FILTERED_HOSTS:
+        return F.lit(True)
+    return reduce(or_, map(F.col("url").startswith, origins), F.lit(False))
 
 
 def with_stored(updates: DataFrame, table: DataFrame, name: str) -> DataFrame:

@@ -30,7 +30,7 @@ def new_observations(records: DataFrame, products: DataFrame, history: DataFrame
     observation = ["product_id", "recorded_at", *PRICE_COLUMNS]
     priced = records.where(F.isnotnull(selling_price())).selectExpr("url", "crawled_at AS recorded_at", *PRICE_COLUMNS)
     observed = lookup(priced.distinct(), products.selectExpr("url", "id AS product_id"), "url").select(*observation)
-    return reserve_ids(observed.subtract(history.select(*observation)), observation, id=("1", history))
+    return reserve_ids(observed.subtract(history.select(*observation)), observation, id=("1", history))[0]
 
 
 def price_changes(history: DataFrame) -> DataFrame:

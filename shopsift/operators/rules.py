@@ -123,7 +123,8 @@ def _hits(pages: DataFrame, rules: DataFrame, *properties: str, every_match: boo
         return [hits]
 
     parsed = once_per_fetch(extract_by_type(pages, {page_type: asking(page_type) for page_type in selectors}))
-    hits = parsed.select("fetch_id", "site_id", "page_type", "pool", F.inline("hits")).withColumn("text", pooled("span"))
+    hits = parsed.select("fetch_id", "site_id", "page_type", "pool", F.inline("hits"))
+    hits = hits.withColumn("text", pooled("span"))
     # There are at most MAX_RULES.
     return hits.join(F.broadcast(pages.sparkSession.createDataFrame(usable)), ["page_type", "selector_no"])
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsift.operators import hierarchy, logs, merge, prices
+from shopsift.operators import duplicates, filing, hierarchy, logs, merge, prices
 from shopsift.operators.groups import lookup
 from shopsift.sources.schemas import CATALOG_TABLES, FOREIGN_KEYS, schema_of
 from shopsift.sources.scratch import materialize, scratch_path
@@ -21,6 +22,9 @@ log = logging.getLogger(__name__)
 PRODUCT_TABLES = ("products", *merge.CHILD_TABLES.values())
 # The tables and notes in which crawls and the page stream remember what they have merged.
 _PROGRESS_PREFIXES = ("crawl", "stream_catalog")
+_FREE_IDS = "free_ids"
+# Each product that was folded into another: its ``id`` and ``url``, and the ``keep_id`` that replaces it.
+MERGED_PRODUCTS = "merged_products"
 
 
 def init_catalog(spark: SparkSession, location: str, load_from: str | None = None, reset: bool = False) -> Store:
@@ -60,10 +64,40 @@ def with_referrers(catalog: Store, table: str) -> dict[str, DataFrame]:
 
 @dataclass(frozen=True)
 class Merge:
-    """A merge that is worked out: the ``rows`` of ``merge.apply_updates``, and the ``changes`` that store them."""
+    """A merge that is worked out: the ``rows`` of ``merge.apply_updates``, and the child rows each list ``replaced``.
+
+    Committing ``changes`` with ``notes`` stores it.
+    """
 
     rows: DataFrame
-    changes: dict[str, Change]
+    replaced: dict[str, DataFrame]
+    free_ids: dict[str, range]
+
+    @property
+    def changes(self) -> dict[str, Change]:
+        """The changes to the products and their child tables."""
+        changes: dict[str, Change] = {"products": upsert(self.rows, "id")}
+        for name, old in self.replaced.items():
+            changes[merge.CHILD_TABLES[name]] = Swap(old.select("id"), merge.child_rows(self.rows, name, old))
+        return changes
+
+    def notes(self, catalog: Store) -> dict[str, Any]:
+        """What tells the next merge which ids are free, if this is the catalogue's next commit."""
+        ranges = {name: [ids.start, ids.stop] for name, ids in self.free_ids.items()}
+        return {_FREE_IDS: {"version": catalog.version + 1, "ranges": ranges}}
+
+    def sorted_by(self, name: str, value: Column) -> Merge:
+        """The merge written down in the order of a new column of its rows, so that a :meth:`part` is cheap."""
+        rows = materialize(self.rows.withColumn(name, value).sortWithinPartitions(name))
+        owners = rows.selectExpr("id AS product_id", name)
+        placed = {key: lookup(old, owners, "product_id") for key, old in self.replaced.items()}
+        replaced = {key: materialize(old.sortWithinPartitions(name)) for key, old in placed.items()}
+        return Merge(rows, replaced, self.free_ids)
+
+    def part(self, condition: Column) -> Merge:
+        """The merge of just the products that meet a condition on the column of :meth:`sorted_by`."""
+        replaced = {key: old.where(condition) for key, old in self.replaced.items()}
+        return Merge(self.rows.where(condition), replaced, self.free_ids)
 
     @cached_property
     def counts(self) -> dict[str, int]:
@@ -72,22 +106,24 @@ class Merge:
         return self.rows.agg(*actions).first().asDict()
 
 
-def prepare_merge(catalog: Store, updates: DataFrame) -> Merge:
-    """Work out what folded records change, for a caller that commits it together with its own progress."""
-    tables = with_referrers(catalog, "products")
-    merged = merge.apply_updates(updates, tables)
-    changes: dict[str, Change] = {"products": upsert(merged, "id")}
-    for name, table in merge.CHILD_TABLES.items():
-        if name in updates.columns:
-            replaced = merge.children_of(tables[table], merged.where(F.isnotnull(name)))
-            changes[table] = Swap(replaced.select("id"), merge.child_rows(merged, name, replaced))
-    return Merge(merged, changes)
+def prepare_merge(catalog: Store, updates: DataFrame, within: Column | None = None) -> Merge:
+    """Work out what folded records change, for a caller that commits it together with its own progress.
+
+    The tables are searched for free ids only if another job has changed them since the last merge.
+    """
+    tables, noted = with_referrers(catalog, "products"), catalog.notes.get(_FREE_IDS)
+    is_current = noted and noted["version"] >= max(map(catalog.changed_at, tables))
+    free = {name: range(*bounds) for name, bounds in noted["ranges"].items()} if is_current else {}
+    merged, left = merge.apply_updates(updates, tables, free, within)
+    lists = {name: tables[table] for name, table in merge.CHILD_TABLES.items() if name in updates.columns}
+    replaced = {name: merge.children_of(stored, merged.where(F.isnotnull(name))) for name, stored in lists.items()}
+    return Merge(merged, replaced, free | left)
 
 
 def merge_records(catalog: Store, records: DataFrame) -> Merge:
     """Merge records into the products by url, and replace the specifications and images that they bring."""
     prepared = prepare_merge(catalog, merge.fold_records(records))
-    catalog.commit(prepared.changes)
+    catalog.commit(prepared.changes, prepared.notes(catalog))
     log.info("merged records: %s", prepared.counts)
     return prepared
 
@@ -127,3 +163,45 @@ def purge_gone_products(catalog: Store, crawl_logs: DataFrame) -> int:
         catalog.commit({table: Swap(rows.select("id"), empty_table(catalog.spark, table)) for table, rows in doomed})
     log.info("purged %d products", count)
     return count
+
+
+def merge_duplicate_products(catalog: Store) -> int:
+    """Fold the products whose urls differ only in decoration into the oldest of them. Returns how many were deleted.
+
+    The one that stays covers their time span and takes over their price history, and those of their specifications
+    and images that it lacks. ``MERGED_PRODUCTS`` tells other systems which ids to replace.
+    """
+    products = catalog.read("products")
+    members = materialize(duplicates.duplicate_products(products))
+    doomed = members.where("id != keep_id")
+    count = doomed.count()
+    times = {"first_seen_at": F.col("group_first_seen"), "last_seen_at": F.col("group_last_seen")}
+    kept = products.join(members.where("id = keep_id"), "id").withColumns(times)
+    changes: dict[str, Change] = {
+        "products": Swap(members.select("id"), kept),
+        MERGED_PRODUCTS: Append(products.join(doomed, "id").select("id", "url", "keep_id")),
+    }
+    owners = members.selectExpr("id AS product_id", "keep_id")
+    for table, unique in {"price_history": None, "product_specs": "spec_key", "product_images": "image_url"}.items():
+        rows = materialize(lookup(catalog.read(table), owners, "product_id"))
+        moved = duplicates.inherited_rows(rows, unique).withColumn("product_id", F.col("keep_id"))
+        changes[table] = Swap(rows.where("product_id != keep_id").select("id"), moved)
+    if count or MERGED_PRODUCTS not in catalog:
+        catalog.commit(changes)
+    log.info("deleted %d duplicate products", count)
+    return count
+
+
+def refile_products(catalog: Store, pages: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """File each product under the category that its own page's breadcrumb names.
+
+    Returns each product's verdict (unknown, filed, confirmed or moved) with its filing, and their numbers.
+    """
+    products = catalog.read("products")
+    verdicts = materialize(filing.refiled(products, filing.breadcrumb_filings(pages, catalog.read("categories"))))
+    filed = verdicts.where("is_changed").select("id", "category_id", "category_path")
+    if not filed.isEmpty():
+        catalog.commit({"products": upsert(products.drop("category_id", "category_path").join(filed, "id"), "id")})
+    counts = dict.fromkeys(filing.VERDICTS, 0) | dict(verdicts.groupBy("verdict").count().collect())
+    log.info("refiled products: %s", counts)
+    return verdicts.drop("is_changed"), counts

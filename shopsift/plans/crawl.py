@@ -10,8 +10,9 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsift.operators import crawl, links, merge, products
@@ -19,8 +20,8 @@ from shopsift.operators.categories import new_categories, unusable_home_pages
 from shopsift.operators.crawl import RUN, CrawlOptions, CrawlPolicy
 from shopsift.operators.groups import lookup, narrow_to, union_all
 from shopsift.operators.ids import taken_ids
-from shopsift.plans.catalog import prepare_merge, with_referrers
-from shopsift.sources.scratch import materialize
+from shopsift.plans.catalog import Merge, prepare_merge, with_referrers
+from shopsift.sources.scratch import materialize, scratch_scope
 from shopsift.sources.store import Append, Change, Replace, Store
 from shopsift.sources.tables import read_tables
 
@@ -123,20 +124,21 @@ class Crawler:
             return resume(self.catalog, pacing)
         parsed = self._parse(self.pages, "home", "listing", "product")
         progress = saved if resumes else self._find_categories(Progress("all"), parsed)
-        return self._walk(progress, parsed, crawl.active(self.catalog.read("categories")), pacing)
+        found = self.catalog.read(FOUND_CATEGORIES).selectExpr("url", "true AS is_new")
+        categories = crawl.active(self.catalog.read("categories")).join(found, "url", "left").fillna(False, "is_new")
+        return self._walk(progress, parsed, categories, pacing)
 
     def crawl_category(self, category_url: str, pacing: Pacing = Pacing()) -> Progress:
-        """Walk one stored category, active or not. Only its own pages and products are parsed."""
-        job = f"category {category_url}"
-        if self._resumes(job, pacing):
-            return resume(self.catalog, pacing)
-        category = self.catalog.read("categories").where(F.col("url") == category_url)
-        if category.isEmpty():
-            raise NothingToCrawl(f"{category_url} is not a stored category")
-        listings = self._parse(self.pages.where(F.col("url").startswith(category_url)), "listing")
-        walked = crawl.walk_listings(listings, category, self._policy)
-        parsed = self._parse(narrow_to(self.pages, walked.select(F.explode("links").alias("url")), "url"), "product")
-        return self._process(Progress(job), crawl.queue_products(walked, parsed, self._policy), parsed, pacing, walked)
+        """Walk one category, whether it is stored and active or not. Only its own pages and products are parsed."""
+        listed = self.catalog.spark.range(1).select(F.lit(category_url).alias("url"))
+        return self._walk_urls(f"category {category_url}", listed, F.col("url").startswith(category_url), pacing)
+
+    def crawl_category_urls(self, listed: DataFrame, pacing: Pacing = Pacing()) -> Progress:
+        """Do :meth:`crawl_category` for each distinct ``url`` at once, each with its own visited urls and budget.
+
+        Products of a category that is not stored keep the one that they have, and the category table stays as it is.
+        """
+        return self._walk_urls("category urls", listed, F.lit(True), pacing)
 
     def crawl_each_category(self, pacing: Pacing = Pacing()) -> Progress:
         """Do :meth:`crawl_category` for all categories at once, each with its own visited urls and budget."""
@@ -173,6 +175,12 @@ class Crawler:
         sizes = [F.count("page_no").alias("pages"), F.count("outcome").alias("queued")]
         return events.groupBy(*crawl.WALK).agg(*sizes, *crawl.outcome_counts())
 
+    def category_url_summary(self) -> DataFrame:
+        """Each queue entry of the latest :meth:`crawl_category_urls`, with what the catalogue now holds for its url."""
+        entries = self.catalog.read(QUEUE).select(*RUN, "category_url", "url", "queue_no", "outcome", "fetch_id")
+        stored = self.catalog.read("products").select("url", "name", "category_id", "price_regular", "last_seen_at")
+        return lookup(entries, stored, "url", "left")
+
     def queue_summary(self) -> DataFrame:
         """Each queue entry of the latest crawl with its outcome and what the catalogue now holds for its url."""
         stored = self.catalog.read("products").select("url", "name", "price_regular", "price_promo", "last_seen_at")
@@ -209,6 +217,23 @@ class Crawler:
         queue = crawl.queue_products(walked, parsed, self._policy, per_category)
         return self._process(progress, queue, parsed, pacing, walked)
 
+    def _walk_urls(self, job: str, listed: DataFrame, is_needed: Column, pacing: Pacing) -> Progress:
+        if self._resumes(job, pacing):
+            return resume(self.catalog, pacing)
+        # The walks are told apart by numbers of their own, which give way to the stored ids afterwards.
+        stored = self.catalog.read("categories").selectExpr("url", "id AS stored_id")
+        numbered = listed.select("url").distinct().join(stored, "url", "left")
+        numbered = materialize(numbered.withColumn("id", F.monotonically_increasing_id()))
+
+        def with_stored_ids(rows: DataFrame) -> DataFrame:
+            names = numbered.selectExpr("id AS category_id", "url AS category_url", "stored_id")
+            return lookup(rows, names, "category_id").withColumn("category_id", F.col("stored_id")).drop("stored_id")
+
+        walked = crawl.walk_listings(self._parse(self.pages.where(is_needed), "listing"), numbered, self._policy)
+        parsed = self._parse(narrow_to(self.pages, walked.select(F.explode("links").alias("url")), "url"), "product")
+        queue = crawl.queue_products(walked, parsed, self._policy, per_category=True)
+        return self._process(Progress(job), with_stored_ids(queue), parsed, pacing, with_stored_ids(walked))
+
     def _process(
         self, progress: Progress, queue: DataFrame, parsed: DataFrame, pacing: Pacing, walked: DataFrame | None = None
     ) -> Progress:
@@ -217,14 +242,15 @@ class Crawler:
         records = crawl.queued_records(queue, products.as_records(parsed.where(F.col("page_type") == "product")))
         reports = {QUEUE: Replace(queue), ERRORS: Replace(crawl.failures(queue))}
         if walked is not None:
-            reports[WALKED_PAGES] = Replace(walked.drop("links"))
+            reports[WALKED_PAGES] = Replace(walked.drop("links", "is_new"))
         if pacing.checkpoint_interval is None and pacing.max_commits is None:
-            changes, applied = _merge(self.catalog, records)
-            changes |= {**reports, APPLIED: Replace(applied)}
-            return _commit(self.catalog, changes, replace(progress, next_shard=SHARDS))
+            prepared = _prepare(self.catalog, records)
+            merged = queue.where("outcome = 'parsed'").select(*RUN, "url", "fetch_id").distinct()
+            changes = {**prepared.changes, **reports, APPLIED: Replace(_applied(merged, prepared))}
+            return _commit(self.catalog, changes, replace(progress, next_shard=SHARDS), **prepared.notes(self.catalog))
 
         # Sorted files let each step read just its own range of shards.
-        sharded = records.withColumn("shard", F.pmod(F.xxhash64("url"), F.lit(SHARDS))).sortWithinPartitions("shard")
+        sharded = records.withColumn("shard", _shard()).sortWithinPartitions("shard")
         none_applied = queue.select(*RUN, "url", "fetch_id", F.lit(False).alias("is_new")).limit(0)
         changes = {**reports, RECORDS: Replace(sharded), APPLIED: Replace(none_applied)}
         _commit(self.catalog, changes, replace(progress, next_shard=0))
@@ -232,29 +258,47 @@ class Crawler:
 
 
 def resume(catalog: Store, pacing: Pacing = Pacing()) -> Progress:
-    """Merge the records that the catalogue's latest crawl has saved and not yet merged. No pages are needed."""
+    """Merge the records that the catalogue's latest crawl has saved and not yet merged. No pages are needed.
+
+    No two steps touch the same product. So the catalogue is read once to work out all of them, and each commit then
+    reads and writes only its own part.
+    """
     progress = Progress.saved_in(catalog)
     if not progress.is_queued:
         raise NothingToCrawl(f"no product crawl is saved at {catalog.location}")
     interval = pacing.checkpoint_interval or progress.products_crawled
     step = SHARDS * max(interval, 1) // max(progress.products_crawled, 1) + 1
-    for start in range(progress.next_shard, SHARDS, step)[: pacing.max_commits]:
-        changes, applied = _merge(catalog, catalog.read(RECORDS).where(F.col("shard").between(start, start + step - 1)))
-        advanced = replace(progress, next_shard=min(start + step, SHARDS))
-        progress = _commit(catalog, {**changes, APPLIED: Append(applied)}, advanced)
+    if not (starts := range(progress.next_shard, SHARDS, step)[: pacing.max_commits]):
+        return progress
+    records = catalog.read(RECORDS).where(F.col("shard").between(starts[0], starts[-1] + step - 1))
+    with scratch_scope(catalog.spark):
+        prepared = _prepare(catalog, records)
+        prepared = prepared.sorted_by("shard", _shard()) if len(starts) > 1 else prepared
+        for start in starts:
+            is_due = F.col("shard").between(start, start + step - 1)
+            due = prepared.part(is_due) if len(starts) > 1 else prepared
+            changes = {**due.changes, APPLIED: Append(_applied(records.where(is_due), due))}
+            advanced = replace(progress, next_shard=min(start + step, SHARDS))
+            progress = _commit(catalog, changes, advanced, **due.notes(catalog))
     return progress
 
 
-def _merge(catalog: Store, records: DataFrame) -> tuple[dict[str, Change], DataFrame]:
-    """The changes that merge the records, and a row for each record that tells if it made a new product."""
-    prepared = prepare_merge(catalog, merge.fold_records(records.withColumn("record_id", F.col("fetch_id"))))
+def _shard() -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(SHARDS))
+
+
+def _prepare(catalog: Store, records: DataFrame) -> Merge:
+    return prepare_merge(catalog, merge.fold_records(records.withColumn("record_id", F.col("fetch_id"))))
+
+
+def _applied(records: DataFrame, prepared: Merge) -> DataFrame:
+    """A row for each merged record that tells if it made a new product."""
     inserted = prepared.rows.where("action = 'inserted'")
     creators = inserted.selectExpr("first_record.record_id AS fetch_id", "true AS is_new")
-    applied = records.select(*RUN, "url", "fetch_id").join(creators, "fetch_id", "left")
-    return dict(prepared.changes), applied.fillna(False)
+    return records.select(*RUN, "url", "fetch_id").join(creators, "fetch_id", "left").fillna(False)
 
 
-def _commit(catalog: Store, changes: dict[str, Change], progress: Progress) -> Progress:
-    catalog.commit(changes, notes={"crawl": asdict(progress)})
+def _commit(catalog: Store, changes: dict[str, Change], progress: Progress, **notes: Any) -> Progress:
+    catalog.commit(changes, notes={"crawl": asdict(progress), **notes})
     log.info("committed %s", progress)
     return progress

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from shopsift.operators import catalog as views
 from shopsift.operators.groups import lookup
 from shopsift.sources import exports
+from shopsift.sources.files import OwnFolder
 from shopsift.sources.scratch import materialize
 from shopsift.sources.store import Store
 
@@ -20,12 +21,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Export:
-    """A finished export. With a ``count`` of 0, nothing was written."""
+    """A finished export. With a ``count`` of 0 nothing was written, unless it is an ``edition``."""
 
     path: str
     file_format: str
     schema: StructType
     count: int
+    edition: OwnFolder | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as they are in the files."""
@@ -33,12 +35,17 @@ class Export:
 
 
 def export_products(
-    catalog: Store, path: str, file_format: str = "csv", limit: int = 0, category: str | None = None
+    catalog: Store,
+    path: str,
+    file_format: str = "csv",
+    limit: int = 0,
+    category: str | None = None,
+    overwrite: bool = False,
 ) -> Export:
     """Write the products with their category, specifications and images, most recently crawled first.
 
     CSV is flat and JSON nested. ``category`` keeps the products of categories whose name contains it, and a
-    ``limit`` above 0 keeps that many.
+    ``limit`` above 0 keeps that many. With ``overwrite`` the path may exist, and this export supersedes what it holds.
     """
     exports.check_format(file_format)
     products, categories = catalog.read("products"), catalog.read("categories")
@@ -54,18 +61,19 @@ def export_products(
 
     detailed = views.with_details(products, categories, *children).orderBy(F.desc_nulls_last("crawled_at"), "url")
     shaped = views.flat_products(detailed) if file_format == "csv" else views.nested_products(detailed)
-    return _write(shaped, products.count(), path, file_format)
+    return _write(shaped, products.count(), path, file_format, overwrite)
 
 
-def export_categories(catalog: Store, path: str, file_format: str = "csv") -> Export:
-    """Write all categories, ordered by level and name."""
+def export_categories(catalog: Store, path: str, file_format: str = "csv", overwrite: bool = False) -> Export:
+    """Write all categories, ordered by level and name. ``overwrite`` is as for the products."""
     exports.check_format(file_format)
     categories = catalog.read("categories")
-    return _write(views.ordered_categories(categories), categories.count(), path, file_format)
+    return _write(views.ordered_categories(categories), categories.count(), path, file_format, overwrite)
 
 
-def _write(rows: DataFrame, count: int, path: str, file_format: str) -> Export:
-    if count:
-        exports.write_export(rows, path, file_format)
-    log.info("exported %d rows to %s", count, path)
-    return Export(path, file_format, rows.schema, count)
+def _write(rows: DataFrame, count: int, path: str, file_format: str, overwrite: bool) -> Export:
+    edition = exports.new_edition(rows.sparkSession, path) if overwrite else None
+    if count or edition:
+        exports.write_export(rows, edition or path, file_format)
+    log.info("exported %d rows to %s", count, edition.path if edition else path)
+    return Export(path, file_format, rows.schema, count, edition)

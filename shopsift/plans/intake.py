@@ -11,7 +11,7 @@ from shopsift.operators.groups import broadcast_if_small, union_all
 from shopsift.operators.page import once_per_fetch
 from shopsift.sources.scratch import materialize
 from shopsift.sources.selector_config import Selectors
-from shopsift.sources.store import Append, Store
+from shopsift.sources.store import Store
 from shopsift.sources.tables import read_checked
 
 PAGES, REFUSED_PAGES = "fetched_pages", "page_quarantine"
@@ -22,24 +22,31 @@ def ingest_pages(store: Store, delivery: str) -> None:
     """Add the delivered fetches that the store lacks, each once, with its ``verdict`` and its number of ``copies``."""
     fetches = _unseen(read_checked(store.spark, delivery, PAGES), "fetch_id", store, PAGES, REFUSED_PAGES)
     assessed = fetches.withColumns({"verdict": page_verdict(), "chars": F.length("html")})
+    routed = assessed.withColumn("table", F.when(F.col("verdict") == "ok", PAGES).otherwise(REFUSED_PAGES))
     # Most jobs read one page type, and can skip the bodies of the others in files that are sorted by it.
-    usable = assessed.where("verdict = 'ok'").sortWithinPartitions("page_type", "site_id")
-    store.commit({PAGES: Append(usable), REFUSED_PAGES: Append(assessed.where("verdict != 'ok'"))})
+    routed = routed.sortWithinPartitions("table", "page_type", "site_id")
+    store.commit(store.route(routed, dict.fromkeys((PAGES, REFUSED_PAGES), assessed.columns)))
 
 
 def validate_records(store: Store, delivery: str) -> None:
     """Add the delivered records that the store lacks: unchanged if they are fit, else with their ``problems``."""
-    records = _unseen(read_checked(store.spark, delivery, RECORDS), "record_id", store, RECORDS, REFUSED_RECORDS)
-    assessed, is_fit = with_problems(records.drop("copies")), F.size("problems") == 0
-    accepted, refused = assessed.where(is_fit).drop("problems"), assessed.where(~is_fit)
-    store.commit({RECORDS: Append(accepted), REFUSED_RECORDS: Append(refused)})
+    delivered = read_checked(store.spark, delivery, RECORDS)
+    assessed = with_problems(_unseen(delivered, "record_id", store, RECORDS, REFUSED_RECORDS).drop("copies"))
+    routed = assessed.withColumn("table", F.when(F.size("problems") == 0, RECORDS).otherwise(REFUSED_RECORDS))
+    store.commit(store.route(routed, {RECORDS: delivered.columns, REFUSED_RECORDS: assessed.columns}))
 
 
 def parse_products(pages: DataFrame, unparsed_path: str, selectors: Selectors | None = None) -> DataFrame:
-    """One record per product fetch that shows a product. The other fetches are listed at ``unparsed_path``."""
-    parsed = materialize(once_per_fetch(products.read_product_pages(pages, selectors)))
+    """One record per product fetch that shows a product. The other fetches are listed at ``unparsed_path``.
+
+    Repeats are found from the ids alone, so only their records are shuffled.
+    """
+    parsed = materialize(products.read_product_pages(pages, selectors))
     products.unparsed_pages(parsed).write.parquet(unparsed_path)
-    return parsed.where(products.shows_product()).select(*products.RECORD_COLUMNS)
+    records = parsed.where(products.shows_product()).select(*products.RECORD_COLUMNS)
+    repeated = broadcast_if_small(materialize(parsed.groupBy("fetch_id").count().where("count > 1")))
+    single, several = (records.join(repeated, "fetch_id", how) for how in ("left_anti", "left_semi"))
+    return single.union(once_per_fetch(several))
 
 
 def _unseen(delivered: DataFrame, key: str, store: Store, *tables: str) -> DataFrame:

@@ -151,6 +151,28 @@ def duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_products(read_table(spark, data_dir, "products"))
 
 
+def merge_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products after folding duplicates, each with the urls folded into it and its numbers of child rows."""
+    catalog = jobs.trial_catalog(spark, data_dir, *jobs.PRODUCT_TABLES, "price_history")
+    jobs.merge_duplicate_products(catalog)
+    folded = catalog.read(jobs.MERGED_PRODUCTS).groupBy(F.col("keep_id").alias("id"))
+    history = catalog.read("price_history").groupBy(F.col("product_id").alias("id")).count()
+    rows = views.with_child_counts(*map(catalog.read, jobs.PRODUCT_TABLES)).join(history, "id", "left")
+    return rows.join(folded.agg(F.sort_array(F.collect_list("url")).alias("urls")), "id", "left").selectExpr(
+        *"id url first_seen_at last_seen_at".split(),
+        "coalesce(urls, array()) AS merged_urls",
+        "spec_count",
+        "image_count",
+        "coalesce(count, 0) AS history_count",
+    )
+
+
+def refile_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's category before and after filing it by the breadcrumb on its own page."""
+    catalog = jobs.trial_catalog(spark, data_dir, "categories", "products")
+    return jobs.refile_products(catalog, read_table(spark, data_dir, "fetched_pages"))[0]
+
+
 def canonical_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each product's declared canonical urls lead, flagging loops and dead ends."""
     return duplicates.canonical_chains(read_table(spark, data_dir, "products"))

@@ -70,9 +70,10 @@ def listing_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing and product urls that each run has yet to fetch to complete its walks."""
-    categories = crawl.active(read_table(spark, data_dir, "categories"))
-    return crawl.next_requests(_listings_and_names(spark, data_dir), categories, _policy(spark, data_dir))
+    """The listing and product urls that each run has yet to fetch to start and complete its walks."""
+    pages, categories = read_tables(spark, data_dir, "fetched_pages", "categories")
+    parsed = materialize(crawl.read_pages(pages, ["home", "listing", "product"], whole_records=False, all_menus=True))
+    return crawl.next_requests(parsed, crawl.active(categories), _policy(spark, data_dir))
 
 
 def crawl_categories(spark: SparkSession, data_dir: str, max_level: int = 1) -> DataFrame:
@@ -95,6 +96,14 @@ def crawl_category_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawler.category_summary()
 
 
+def crawl_category_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl each fetched category that the category table lacks; one row per queue entry with its stored values."""
+    crawler = _crawler(spark, data_dir)
+    listed = crawler.pages.where("page_type = 'listing'").where(~F.col("url").contains(crawl.PAGE_PARAMETER))
+    crawler.crawl_category_urls(listed.select("url").distinct().join(crawler.catalog.read("categories"), "url", "anti"))
+    return crawler.category_url_summary()
+
+
 def crawl_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products after crawling all active categories, each marked as inserted, updated or kept."""
     crawler = _crawler(spark, data_dir)

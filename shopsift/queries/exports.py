@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shopsift.operators.catalog import CATEGORY_ORDER, most_recent
 from shopsift.operators.sequences import numbered
-from shopsift.plans import export
+from shopsift.plans import export, refresh
 from shopsift.plans.catalog import PRODUCT_TABLES, trial_catalog
 from shopsift.sources.scratch import scratch_path
+from shopsift.sources.tables import read_table, table_path
 
 
 def _exported_products(
@@ -42,3 +43,13 @@ def export_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     export.export_categories(catalog, scratch_path(spark, "categories"), "csv")
     rows = export.export_categories(catalog, scratch_path(spark, "categories"), "json").read(spark)
     return numbered(rows, [], CATEGORY_ORDER, "row_no")
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV export that takes the place of the previous one once records are merged and gone products deleted."""
+    catalog, path = trial_catalog(spark, data_dir, "categories", *PRODUCT_TABLES), scratch_path(spark, "products")
+    previous = export.export_products(catalog, path, overwrite=True)
+    records, crawl_logs = table_path(data_dir, "scraped_products"), read_table(spark, data_dir, "crawl_logs")
+    current, _ = refresh.refresh_catalog(catalog, records, crawl_logs, path, overwrite=True)
+    previous.edition.remove()
+    return current.read(spark).fillna("")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsift.functions import urls
 from shopsift.operators import links, logs, robots, sketches
+from shopsift.sources.scope_config import read_scopes
 from shopsift.sources.scratch import scratch_path, written
 from shopsift.sources.tables import read_table, read_tables
 
@@ -47,9 +50,17 @@ def start_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.start_urls(read_table(spark, data_dir, "sites"))
 
 
-def admit_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each url that a shop links to is in its crawl scope."""
-    return links.admit_urls(*read_tables(spark, data_dir, "fetched_pages", "sites"))
+def admit_urls(
+    spark: SparkSession,
+    data_dir: str,
+    include: Sequence[str] | None = None,
+    exclude: Sequence[str] = urls.EXCLUDE_PATTERNS,
+    scope_folder: str | None = None,
+) -> DataFrame:
+    """Whether each url that a shop links to is in its crawl scope, by its own file in ``scope_folder`` if any."""
+    include, exclude = ([patterns] if isinstance(patterns, str) else patterns for patterns in (include, exclude))
+    scopes = read_scopes(spark, scope_folder) if scope_folder else None
+    return links.admit_urls(*read_tables(spark, data_dir, "fetched_pages", "sites"), include, exclude, scopes)
 
 
 def robots_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,13 @@
-"""Export files: CSV as in RFC 4180, and JSON with one object per line. An export is a folder of parts."""
+"""Export files: CSV as in RFC 4180, and JSON with one object per line. An export is a folder of parts.
+
+An export that is to be overwritten is a folder of numbered *editions*, of which the last complete one counts. So
+readers never meet half an export, and nothing that an earlier run or someone else wrote is deleted.
+"""
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +17,9 @@ from shopsift.sources import files
 
 FORMATS = ("csv", "json")
 
+_EDITION = "edition-"
+_ANY_EDITION = _EDITION + "[0-9]" * 8
+
 # Spark's defaults would trim values, escape with backslashes and misread line breaks inside values.
 _CSV = {
     "header": True,
@@ -29,14 +38,26 @@ def check_format(file_format: str) -> None:
         raise ValueError(f"unknown export format {file_format!r}; use one of {', '.join(FORMATS)}")
 
 
-def write_export(rows: DataFrame, path: str, file_format: str) -> None:
+def new_edition(spark: SparkSession, path: str) -> files.OwnFolder:
+    """An empty folder for the next edition of the export at ``path``."""
+    last = max((int(folder[-8:]) for folder in files.matching(spark, path, _ANY_EDITION)), default=0)
+    return files.OwnFolder(spark, f"{path}/{_EDITION}{last + 1:08d}")
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the parts of the export at ``path``: its last complete edition, or else the path itself."""
+    return max(map(posixpath.dirname, files.matching(spark, path, f"{_ANY_EDITION}/_SUCCESS")), default=path)
+
+
+def write_export(rows: DataFrame, folder: str | files.OwnFolder, file_format: str) -> None:
     """Write the rows in their order to a new folder. Nulls become empty cells in CSV and stay null in JSON."""
     check_format(file_format)
+    path, mode = (folder.path, "append") if isinstance(folder, files.OwnFolder) else (folder, "error")
     if file_format == "csv":
         plain = {name: decimal_text(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-        rows.withColumns(plain).write.csv(path, emptyValue="", **_CSV)
+        rows.withColumns(plain).write.csv(path, mode, emptyValue="", **_CSV)
     else:
-        rows.write.json(path, ignoreNullFields=False)
+        rows.write.json(path, mode, ignoreNullFields=False)
 
 
 def read_export(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
@@ -44,5 +65,19 @@ def read_export(spark: SparkSession, path: str, file_format: str, schema: Struct
     check_format(file_format)
     if not files.exists(spark, path):
         return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema).option("mode", "FAILFAST")
+    reader, path = spark.read.schema(schema).option("mode", "FAILFAST"), current_folder(spark, path)
     return reader.csv(path, **_CSV, **_CSV_READING) if file_format == "csv" else reader.json(path)
+
+
+def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The JSON objects in a file or folder, whose files hold either one array each or one object per line.
+
+    A file that does not fit the schema fails the job that reads it.
+    """
+    path = current_folder(spark, path)
+    opens_array = F.bool_or(F.col("value").rlike(r"\A\uFEFF?\s*\[")).alias("is_array")
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    layouts = lines.groupBy("_metadata.file_path").agg(opens_array).select("is_array").distinct().collect()
+    if len(layouts) > 1:
+        raise ValueError(f"{path} mixes JSON arrays with other files")
+    return spark.read.json(path, schema, mode="FAILFAST", multiLine=any(layout.is_array for layout in layouts))

@@ -31,7 +31,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in a folder that fit a glob pattern, in order."""
     system, located = _locate(spark, f"{folder}/{pattern}")
-    return [status.getPath().toString() for status in system.globStatus(located)]
+    return [status.getPath().toString() for status in system.globStatus(located) or []]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -66,16 +72,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(located)
 
 
-class TemporaryFolder:
-    """A folder created under a new name below ``parent``. It is removed when the application ends, if not before."""
+class OwnFolder:
+    """A folder that this run creates, and which it may therefore remove."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = posixpath.join(parent, f"shopsift-{uuid.uuid4().hex}")
-        make_folder(spark, self.path)
-        self._system, self._located = _locate(spark, self.path)
-        self._system.deleteOnExit(self._located)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        make_folder(spark, path)
+        self._system, self._located = _locate(spark, path)
 
     def remove(self) -> None:
         """Remove the folder with all that was put in it."""
         self._system.delete(self._located, True)
         self._system.cancelDeleteOnExit(self._located)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder created under a new name below ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, posixpath.join(parent, f"shopsift-{uuid.uuid4().hex}"))
+        self._system.deleteOnExit(self._located)

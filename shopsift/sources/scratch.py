@@ -21,8 +21,7 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach. It lasts as long as the application or the current scope."""
-    folder = _scope_folder.get() or _application_folder(spark, _shared_folder(spark)).path
-    return f"{folder}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -53,6 +52,25 @@ def written(rows: DataFrame, path: str, spark: SparkSession | None = None) -> Da
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+class Iterations:
+    """Materialises the tables of a loop in which each is made from the one before, and keeps only the latest."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder = spark, None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write down the next table, and then free the last one."""
+        finished, self._folder = self._folder, files.TemporaryFolder(self._spark, _current_folder(self._spark))
+        table = written(rows, f"{self._folder.path}/step")
+        if finished:
+            finished.remove()
+        return table
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark, _shared_folder(spark)).path
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -23,8 +23,9 @@ from pyspark.sql.types import StructType
 
 from shopsift.sources import files
 
-# A table that has gathered this many folders is rewritten as one: soon if it hides rows, else only rarely.
-MAX_FOLDERS_HIDING_ROWS = 32
+# A table that hides rows is weighed after so many folders each, and rewritten as one if its changes outweigh what
+# it began with. So rewriting costs no more than the changes did. Any table is rewritten at the second number.
+FOLDERS_PER_WEIGHING = 32
 MAX_FOLDERS = 1024
 
 
@@ -37,9 +38,10 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """These rows are added."""
+    """These rows are added. They are not written again if :meth:`Store.route` has put them in a ``folder``."""
 
     rows: DataFrame
+    folder: str | None = None
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,12 @@ class Swap:
 
 def upsert(rows: DataFrame, *key: str) -> Swap:
     """These rows take the place of the stored rows with the same unique key."""
-    return Swap(rows.select(*key), rows)
+    return Swap(rows.select(*key), in_url_order(rows))
+
+
+def in_url_order(rows: DataFrame) -> DataFrame:
+    """The rows sorted by ``url``, if they have one, so that a reader of some shops can skip most of each file."""
+    return rows.sortWithinPartitions("url") if "url" in rows.columns else rows
 
 
 @dataclass(frozen=True)
@@ -91,6 +98,21 @@ class Store:
             raise LookupError(f"there is no table {table} at {self.location}")
         return like.limit(0)
 
+    def changed_at(self, table: str) -> int:
+        """The version of the last commit that changed a table, 0 if there is no such table."""
+        return self._tables[table].get("version", self.version) if table in self else 0
+
+    def route(self, rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> dict[str, Change]:
+        """Write the rows in one pass, each for the table in its column ``table``, and give the appends to commit."""
+        parent = self._write(next(iter(columns)), rows, "table")
+        folders = {table: f"{parent}/table={table}" for table in columns}
+        return {
+            table: Append(rows.select(*columns[table]), folder)
+            if files.exists(self.spark, f"{self.location}/{folder}")
+            else Append(rows.select(*columns[table]).limit(0))
+            for table, folder in folders.items()
+        }
+
     def commit(
         self, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None, forget: tuple[str, ...] = ()
     ) -> None:
@@ -107,7 +129,7 @@ class Store:
             {name: value for name, value in named.items() if not name.startswith(forget)}
             for named in (self._tables, self.notes)
         )
-        tables |= {table: write.result() for table, write in writes.items()}
+        tables |= {table: {**write.result(), "version": self.version + 1} for table, write in writes.items()}
         all_notes |= notes or {}
         manifest = json.dumps({"tables": tables, "notes": all_notes})
         files.publish_text(self.spark, self._manifest_path(self.version + 1), manifest)
@@ -115,7 +137,7 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and of failed commits, which can go once no older reader runs."""
-        used = {path for entry in self._tables.values() for path in self._paths(entry)}
+        used = {path.partition("/table=")[0] for entry in self._tables.values() for path in self._paths(entry)}
         written = files.matching(self.spark, self.location, "[a-z]*/[0-9]*-*")
         return [path for path in written if path not in used and int(path.rpartition("/")[2][:8]) <= self.version]
 
@@ -123,18 +145,28 @@ class Store:
         """Write a change's files and return the table's entry for the next manifest."""
         if isinstance(change, Adopt):
             return self._adopt(table, change)
+        if isinstance(change, Append) and change.folder and not self._tables.get(table, {}).get("key"):
+            entry = self._tables.get(table, {"schema": change.rows.schema.jsonValue(), "key": [], "folders": []})
+            return {**entry, "folders": [*entry["folders"], change.folder]}
         if isinstance(change, Replace) or table not in self:
             return self._write_whole(table, change.rows)
         entry = self._tables[table]
         key = change.keys.columns if isinstance(change, Swap) else entry["key"]
-        if entry["key"] not in ([], key) or len(entry["folders"]) >= (MAX_FOLDERS_HIDING_ROWS if key else MAX_FOLDERS):
-            entry = self._write_whole(table, self._read(entry))
+        if entry["key"] not in ([], key) or self._is_overgrown(entry):
+            entry = self._write_whole(table, in_url_order(self._read(entry)) if key else self._read(entry))
         rows = change.rows.to(StructType.fromJson(entry["schema"]).toNullable())
         if isinstance(change, Swap):
             rows = rows.unionByName(change.keys.selectExpr("*", "true AS _hides"), allowMissingColumns=True)
         folder = self._write(table, rows.withColumn("_change_no", F.lit(len(entry["folders"]))))
         return {**entry, "key": key, "folders": [*entry["folders"], folder]}
 
+    def _is_overgrown(self, entry: dict[str, Any]) -> bool:
+        if entry["key"] and len(entry["folders"]) % FOLDERS_PER_WEIGHING == 0:
+            first, *later = (files.size(self.spark, path) for path in self._paths(entry))
+            if sum(later) > first:
+                return True
+        return len(entry["folders"]) >= MAX_FOLDERS
+
     def _adopt(self, table: str, change: Adopt) -> dict[str, Any]:
         if isinstance(change.source, Store):
             entry = change.source._tables[table]
@@ -144,9 +176,9 @@ class Store:
     def _write_whole(self, table: str, rows: DataFrame) -> dict[str, Any]:
         return {"schema": rows.schema.jsonValue(), "key": [], "folders": [self._write(table, rows)]}
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{table}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{folder}")
+        rows.write.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
         return folder
 
     def _read(self, entry: dict[str, Any]) -> DataFrame:

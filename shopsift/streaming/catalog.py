@@ -12,8 +12,8 @@ from shopsift.operators import merge, products
 from shopsift.plans.catalog import prepare_merge
 from shopsift.sources.scratch import materialize
 from shopsift.sources.selector_config import Selectors
-from shopsift.sources.store import Change, Store, upsert
-from shopsift.streaming.runner import start_committing
+from shopsift.sources.store import Store, upsert
+from shopsift.streaming.runner import Commit, start_committing
 
 PAGE_ERRORS = "stream_catalog_errors"
 # Per url: the page that each field's value came from, its first page, and whether the stream created the product.
@@ -27,15 +27,17 @@ def keep_catalog(
     return start_committing(products.read_product_pages(pages, selectors), location, "catalog", _changes, every)
 
 
-def _changes(catalog: Store, parsed: DataFrame) -> dict[str, Change]:
+def _changes(catalog: Store, parsed: DataFrame) -> Commit:
     records = parsed.where(products.shows_product()).withColumnRenamed("fetch_id", "record_id")
     updates = merge.fold_records(records, with_moments=True).withColumn("is_ours", F.lit(False))
+    on_its_hosts = merge.on_hosts_of(records)
     if FIELD_MOMENTS in catalog:
-        updates = materialize(_not_overtaken(updates, catalog.read(FIELD_MOMENTS)))
-    prepared = prepare_merge(catalog, updates)
+        updates = materialize(_not_overtaken(updates, catalog.read(FIELD_MOMENTS).where(on_its_hosts)))
+    prepared = prepare_merge(catalog, updates, on_its_hosts)
     moments = prepared.rows.selectExpr("url", "moments", "first_record", "is_ours OR action = 'inserted' AS is_ours")
     errors = products.unparsed_pages(parsed)
-    return {**prepared.changes, FIELD_MOMENTS: upsert(moments, "url"), PAGE_ERRORS: upsert(errors, "fetch_id")}
+    changes = {**prepared.changes, FIELD_MOMENTS: upsert(moments, "url"), PAGE_ERRORS: upsert(errors, "fetch_id")}
+    return Commit(changes, prepared.notes(catalog))
 
 
 def _not_overtaken(updates: DataFrame, field_moments: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Live figures from the crawl log.
 
-By default a row counts however late it comes, so state is never dropped; use the RocksDB state store for
-large logs. Given a ``lateness``, rows later than that are ignored and the state stays bounded.
+By default a row counts however late it comes, so state is never dropped, and is kept in RocksDB.
+Given a ``lateness``, rows later than that are ignored and the state stays bounded.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from shopsift.functions import urls
 from shopsift.functions.times import epoch_micros, from_epoch_micros
 from shopsift.operators.logs import succeeded
 from shopsift.sources.store import Change, Store, Swap, upsert
-from shopsift.streaming.runner import as_interval, start_committing, thin_repeats, triggered
+from shopsift.streaming.runner import as_interval, start_committing, stream_writer, thin_repeats
 
 HOURLY_FIGURES = "hourly_host_figures"
 ALERTS = "host_alerts"
@@ -24,13 +24,15 @@ BURSTS = "session_bursts"
 _BURST_SLOTS = "session_burst_slots"
 
 TOO_MANY_REQUESTS = 429
+# Set this to true if a fetcher sends single log rows again by the million. It costs every row a step in Python.
+HOT_IDS_SETTING = "spark.shopsift.hotLogIds"
 
 
 def pass_on_new_urls(logs: DataFrame, location: str, every: timedelta | None = None) -> StreamingQuery:
     """Append each pair of session and url once to the Parquet table at ``location``."""
     pair = ["session_id", "url"]
     firsts = thin_repeats(logs.select(*pair, F.col("id").alias("log_id")), pair).dropDuplicates(pair)
-    return triggered(firsts.writeStream, every).start(location, "parquet", checkpointLocation=f"{location}/_checkpoint")
+    return stream_writer(firsts, every).start(location, "parquet", checkpointLocation=f"{location}/_checkpoint")
 
 
 def keep_hourly_figures(
@@ -127,7 +129,9 @@ def _bursts(slots: DataFrame, pause: timedelta) -> DataFrame:
 def _requests(logs: DataFrame, lateness: timedelta | None, *columns: Column | str) -> DataFrame:
     """The columns and the ``event_time`` of each timed log row, once. Watermarks need a time with a zone."""
     event_time = F.timestamp_micros(epoch_micros("crawled_at")).alias("event_time")
-    rows = thin_repeats(logs.where(F.isnotnull("crawled_at")).select("id", event_time, *columns), ["id"])
+    rows = logs.where(F.isnotnull("crawled_at")).select("id", event_time, *columns)
+    if logs.sparkSession.conf.get(HOT_IDS_SETTING, "false") == "true":
+        rows = thin_repeats(rows, ["id"])
     if lateness is None:
         return rows.dropDuplicates(["id"])
     return rows.withWatermark("event_time", as_interval(lateness)).dropDuplicates(["id", "event_time"])

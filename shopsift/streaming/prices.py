@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shopsift.functions.products import PRICE_COLUMNS
 from shopsift.functions.times import epoch_micros
 from shopsift.operators.groups import latest, lookup, union_all
+from shopsift.operators.merge import on_hosts_of
 from shopsift.operators.sequences import Sequences, previous
 from shopsift.sources.scratch import materialize
-from shopsift.sources.store import Append, Change, Replace, Store, Swap
+from shopsift.sources.store import Append, Change, Replace, Store, Swap, in_url_order
 from shopsift.streaming.runner import start_committing
 
 PRICE_CHANGES = "price_changes"
@@ -38,15 +39,15 @@ def keep_price_changes(
         recent = store.read(_SEEN_PRICES, like=timed).where(F.col("at") >= timed.agg(F.min("at")).first()[0])
         # Stored products have no time here, which sorts them before all records.
         start = store.read(_START_PRICES) if _START_PRICES in store else products.select("url", *PRICE_COLUMNS)
-        known = union_all([recent, store.read(PRICE_CHANGES, like=batch), start])
+        known = union_all([recent, store.read(PRICE_CHANGES, like=batch), start]).where(on_hosts_of(batch))
         affected = materialize(_affected(batch, known.select(*batch.columns)))
         compared = Sequences.of(affected, ["url"], _ORDER).scan(old=previous(prices)).rows
         changed = compared.where(F.col("is_open") & ~prices.eqNullSafe(F.col("old"))).selectExpr(
             *batch.columns, "old.price_regular AS old_regular", "old.price_promo AS old_promo"
         )
         assessed = affected.where("is_open").select("record_id")
-        once = {} if _START_PRICES in store else {_START_PRICES: Replace(start)}
-        return {**once, _SEEN_PRICES: Append(timed.distinct()), PRICE_CHANGES: Swap(assessed, changed)}
+        once = {} if _START_PRICES in store else {_START_PRICES: Replace(start.orderBy("url"))}
+        return {**once, _SEEN_PRICES: Append(timed.distinct()), PRICE_CHANGES: Swap(assessed, in_url_order(changed))}
 
     arriving = records.select("record_id", "url", "crawled_at", *PRICE_COLUMNS)
     return start_committing(arriving, location, PRICE_CHANGES, changes, every)

@@ -5,16 +5,26 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import timedelta
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopsift.session import STATE_SETTINGS, set_defaults
 from shopsift.sources.scratch import materialize, scratch_scope
 from shopsift.sources.store import Change, Store
 
-BatchHandler = Callable[[Store, DataFrame], Mapping[str, Change]]
+
+class Commit(NamedTuple):
+    """What a batch changes, if it also leaves notes."""
+
+    changes: Mapping[str, Change]
+    notes: Mapping[str, Any]
+
+
+BatchHandler = Callable[[Store, DataFrame], Mapping[str, Change] | Commit]
 
 
 def start_committing(
@@ -35,14 +45,21 @@ def start_committing(
             rows = materialize(batch, spark)
             store = Store(spark, location)
             if batch_no > store.notes.get(note, {}).get("batch", -1):
-                store.commit(changes_of(store, rows), notes={note: {"checkpoint": checkpoint, "batch": batch_no}})
+                found = changes_of(store, rows)
+                changes, notes = found if isinstance(found, Commit) else (found, {})
+                store.commit(changes, {**notes, note: {"checkpoint": checkpoint, "batch": batch_no}})
+
+    writer = stream_writer(stream, every).outputMode("update").foreachBatch(commit)
+    return writer.start(checkpointLocation=f"{location}/_checkpoints/{checkpoint}")
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit)
-    return triggered(writer, every).start(checkpointLocation=f"{location}/_checkpoints/{checkpoint}")
 
+def stream_writer(stream: DataFrame, every: timedelta | None) -> DataStreamWriter:
+    """A writer that looks for new files at that interval; without one, it processes what has arrived and stops.
 
-def triggered(writer: DataStreamWriter, every: timedelta | None) -> DataStreamWriter:
-    """Look for new files at that interval; without one, process what has arrived and stop."""
+    State goes to RocksDB rather than the executors' heap, unless the session has chosen a state store.
+    """
+    set_defaults(stream.sparkSession, STATE_SETTINGS)
+    writer = stream.writeStream
     return writer.trigger(processingTime=as_interval(every)) if every else writer.trigger(availableNow=True)
 
 

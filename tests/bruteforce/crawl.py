@@ -66,12 +66,19 @@ def product_queue(data, categories=None, scope=len(RUN)):
 
 
 def next_requests(data):
-    category_urls = {category["id"]: category["url"] for category in load(data, "categories")}
-    fetched = grouped(pages.fetches(data, "listing"), *RUN, "url")
+    category_urls = {category["id"]: category["url"] for category in load(data, "categories") if category["is_active"]}
+    wanted = {
+        (page["site_id"], page["session_id"], link["url"])
+        for page in pages.fetches(data, "home") + pages.fetches(data, "listing")
+        for link in pages.categories_of(page)
+        if link["url"] in category_urls.values() and _allowed(data, page["site_id"], page["url"])
+    }
     for (site_id, session_id, category_id), walk in _walks(data).items():
-        url = f"{category_urls[category_id]}?page={len(walk) + 1}"
-        may_go_on = len(walk) < _limit(data, site_id, "max_pages_per_category", 50) and _allowed(data, site_id, url)
-        if may_go_on and pages.pagination_of(walk[-1])["has_next"] and (site_id, session_id, url) not in fetched:
+        goes_on = pages.pagination_of(walk[-1])["has_next"]
+        if goes_on and len(walk) < _limit(data, site_id, "max_pages_per_category", 50):
+            wanted.add((site_id, session_id, f"{category_urls[category_id]}?page={len(walk) + 1}"))
+    for site_id, session_id, url in wanted - grouped(pages.fetches(data, "listing"), *RUN, "url").keys():
+        if _allowed(data, site_id, url):
             yield dict(site_id=site_id, session_id=session_id, url=url, page_type="listing")
     for entry in product_queue(data):
         if entry["outcome"] == "missing":
@@ -199,6 +206,17 @@ def crawl_category_products(data):
         yield dict(zip(WALK, key), pages=len(walk), queued=len(queues[key]), **_outcomes(queues[key]))
 
 
+def crawl_category_urls(data):
+    listed = {page["url"] for page in pages.fetches(data, "listing") if "?page=" not in page["url"]}
+    unknown = [{"id": url, "url": url} for url in listed - grouped(load(data, "categories"), "url").keys()]
+    queue = list(product_queue(data, unknown, scope=len(WALK)))
+    catalog = merged(data, [pages.records(data)[entry["fetch_id"]] for entry in queue if entry["outcome"] == "parsed"])
+    for entry in queue:
+        product = defaultdict(type(None), catalog.get(entry["url"], {}))
+        stored = pick(product, "name category_id price_regular last_seen_at")
+        yield entry | stored | {"category_url": entry["category_id"]}
+
+
 def crawl_all(data):
     found = _found_categories(data)
     added = [{"id": 2**70 + place, "url": link["url"]} for place, link in enumerate(found)]

@@ -93,14 +93,18 @@ def first_match_fields(data):
 
 
 def compare_rule_sets(data):
-    values = {(row["fetch_id"], row["field_name"], row["rule_set"]): row["field_value"] for row in first_match_fields(data)}
+    values = {(r["fetch_id"], r["field_name"], r["rule_set"]): r["field_value"] for r in first_match_fields(data)}
     usable = [rule for rule in load_selector_rules(data) if rule["verdict"] == "ok"]
-    for page_type, field in grouped((r for r in usable if r["rule_set"] in ("current", "trial")), "page_type", "field_name"):
+    compared = [rule for rule in usable if rule["rule_set"] in ("current", "trial")]
+    for page_type, field in grouped(compared, "page_type", "field_name"):
         for site_id, fetched in grouped(fetches(data, page_type), "site_id").items():
             kinds = {kind: [] for kind in ("same", "changed", "gained", "lost", "neither")}
             for page in fetched:
                 old, new = (values.get((page["fetch_id"], field, name)) for name in ("current", "trial"))
-                kind = ("same" if old == new else "changed" if new else "lost") if old else "gained" if new else "neither"
+                if old and new:
+                    kind = "same" if old == new else "changed"
+                else:
+                    kind = "lost" if old else "gained" if new else "neither"
                 kinds[kind].append(page["fetch_id"])
             counts = {kind: len(ids) for kind, ids in kinds.items()} | {"pages": len(fetched)}
             example = min(kinds["changed"] + kinds["lost"], default=None)

@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from shopsift.operators import constraints, groups
+from shopsift.operators import constraints, groups, ids
 from shopsift.plans import catalog as jobs
 from shopsift.plans import intake
 from shopsift.plans.crawl import QUEUE
 from shopsift.sources.schemas import CATALOG_TABLES
-from shopsift.sources.store import Replace, Store
+from shopsift.sources.store import Append, Replace, Store
 from shopsift.sources.tables import SchemaMismatch
 from shopsift.streaming.catalog import FIELD_MOMENTS
 from tests.helpers import arrow_table, at, catalog_of, contents, table, tuples, write_tables
@@ -81,6 +81,33 @@ def test_new_ids_are_unique_and_adopt_no_orphans(spark, tmp_path, greatest_id):
     assert catalog.read("products").where("id BETWEEN 2 AND 2999").isEmpty()
 
 
+def test_free_ids_are_searched_for_only_after_another_job_has_changed_the_tables(spark, tmp_path, monkeypatch):
+    def merge_new(url):
+        jobs.merge_records(catalog, table(spark, "scraped_products", {"url": url}))
+        return dict(tuples(catalog.read("products"), "url", "id"))[url]
+
+    catalog = catalog_of(spark, tmp_path, products=[{}])
+    first = merge_new("/a")
+    with monkeypatch.context() as patch:
+        patch.setattr(ids, "_landmarks", None)
+        assert 1 < first < merge_new("/b") < 10**6
+    catalog.commit({"price_history": Append(table(spark, "price_history", {"product_id": 10**6}))})
+    assert merge_new("/c") > 10**6
+
+
+def test_page_bodies_are_written_in_one_pass(spark, tmp_path, monkeypatch):
+    write, plans = Store._write, []
+
+    def noting(store, name, rows, *more):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(store, name, rows, *more)
+
+    monkeypatch.setattr(Store, "_write", noting)
+    delivery = write_tables(tmp_path / "delivery", fetched_pages=[{"html": "<p>"}, {"html": ""}])
+    intake.ingest_pages(Store(spark, str(tmp_path / "store")), delivery)
+    assert sum("FileScan" in line and "html#" in line for line in "".join(plans).splitlines()) == 1
+
+
 def test_upkeep_jobs_do_nothing_the_second_time(spark, tmp_path):
     catalog = catalog_of(
         spark,

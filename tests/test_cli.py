@@ -7,7 +7,8 @@ import shlex
 import pytest
 
 from shopsift import cli
-from shopsift.session import STATE_SETTINGS
+from shopsift.sources.exports import current_folder
+from shopsift.sources.schemas import CATALOG_TABLES
 from tests.helpers import SHOP, at, tuples, write_tables
 from tests.shop import menu, product, write_shop
 
@@ -20,9 +21,7 @@ def run(spark, tmp_path, capsys):
         assert cli.main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)]) == status
         return "".join(capsys.readouterr())
 
-    yield run_command
-    for name in STATE_SETTINGS:
-        spark.conf.unset(name)
+    return run_command
 
 
 def test_from_pages_to_exports(run, tmp_path):
@@ -41,7 +40,11 @@ def test_from_pages_to_exports(run, tmp_path):
     assert "exported: 1" in run("export-products --catalog @catalog --output @out --format json --category FAN")
     assert "categories exported: 2" in run("export-categories --catalog @catalog --output @categories")
     assert "already exists" in run("export-categories --catalog @catalog --output @categories", status=1)
+    assert "categories exported: 2" in run("export-categories --catalog @catalog --output @categories --overwrite")
     assert "products: 0" in run("init --catalog @catalog --reset")
+    assert "categories: 1\nproducts: 1\nproduct_specs: 1" in run("import-products --catalog @catalog --export @out")
+    assert "categories: 0\nproducts: 0" in run("import-products --catalog @catalog --export @out")
+    assert "products crawled: 4" in run(f"crawl-products --catalog @catalog --data @data --category-url {SHOP}/lamps")
     assert "/crawl_errors/" in run("unused-folders --store @catalog")
 
 
@@ -90,6 +93,42 @@ def test_selector_files_from_writing_them_to_crawling_with_them(run, tmp_path):
     assert "violations" in run("check --catalog @catalog")
 
 
+def test_nightly_upkeep(spark, run, tmp_path):
+    page = {"url": f"{SHOP}/a", "html": "<p class=breadcrumb><a href=/fans>Fans</a>"}
+    stored = dict.fromkeys(CATALOG_TABLES, ()) | {"categories": [{"url": f"{SHOP}/fans"}], "fetched_pages": [page]}
+    stored["products"] = [{"url": f"{SHOP}/{path}"} for path in ("a", "a?ref=x", "gone")]
+    write_tables(tmp_path / "data", **stored | {"crawl_logs": [{"url": f"{SHOP}/gone", "status_code": 410}]})
+    write_tables(tmp_path / "records", scraped_products=[{}, {"brand": "x" * 101}])
+    run("init --catalog @catalog --load-from @data")
+    refresh = "refresh-catalog --catalog @catalog --delivery @records --data @data --output @out"
+    for first in (1, 0):
+        assert f"products deleted: {first}" in run("merge-duplicates --catalog @catalog")
+        assert f"filed: {first}" in run("refile-products --catalog @catalog --data @data")
+        counts = f"rejected: 1\ninserted: {first}\nupdated: {1 - first}\ndeleted: {first}\nexported: 2"
+        assert counts in run(f"{refresh} --overwrite")
+    assert "exists already" in run(refresh, status=1)
+    assert current_folder(spark, str(tmp_path / "out")).endswith("/out/edition-00000002")
+
+
+def test_crawl_scopes_come_from_parameters_or_from_each_shops_file(spark, run, tmp_path):
+    def admitted(name, settings):
+        run(f"query admit_urls --data @data --save @{name} --set exclude=lamps --set {settings}")
+        rows = tuples(spark.read.parquet(str(tmp_path / name)).where("admitted"), "site_id", "url")
+        return [(site_id, url.removeprefix(SHOP)) for site_id, url in rows]
+
+    pages = [{"site_id": site_id, "html": menu("fans", "lamps")} for site_id in (1, 2)]
+    write_tables(tmp_path / "data", fetched_pages=pages, sites=[{}, {}])
+    (tmp_path / "scopes/2").mkdir(parents=True)
+    (tmp_path / "scopes/2/scope.yaml").write_text("include_patterns: [fans, .*/lamps]")
+    assert admitted("one", "include=[fans,lamps]") == [(1, "/fans"), (2, "/fans")]
+    assert admitted("two", "scope_folder=@scopes") == [(1, "/fans"), (2, "/lamps")]
+    run("scope-coverage --data @data --scopes @scopes --save @coverage")
+    assert tuples(spark.read.parquet(str(tmp_path / "coverage"))) == [(2, "include", no, no, no, 0) for no in (0, 1)]
+    for content, error in {"exclude_patterns: ['a)(']": "shop 2 has the malformed", "- a": "shop 2 must hold"}.items():
+        (tmp_path / "scopes/2/scope.yaml").write_text(content)
+        assert error in run("scope-coverage --data @data --scopes @scopes", status=1)
+
+
 def test_queries_take_parameters(spark, run, tmp_path):
     write_tables(tmp_path / "data", crawl_logs=[{"url": "/a/"}])
     run("query normalize_urls --data @data --set base=http://other.example --save @out")

@@ -8,11 +8,12 @@ from shopsift.operators import groups
 from shopsift.operators.crawl import CrawlOptions
 from shopsift.plans import crawl
 from shopsift.plans.crawl import Crawler, NothingToCrawl, Pacing
+from shopsift.queries.crawl import next_requests
 from shopsift.sources import files
 from shopsift.sources.store import Store
 from shopsift.sources.text_files import read_url_list
-from tests.helpers import SHOP, catalog_of, contents, tuples
-from tests.shop import write_shop
+from tests.helpers import SHOP, catalog_of, contents, tuples, write_tables
+from tests.shop import PAGES, write_shop
 
 CATEGORIES = [{"url": f"{SHOP}/fans", "is_active": True}, {"url": f"{SHOP}/lamps", "is_active": True}]
 
@@ -52,6 +53,40 @@ def test_one_category_is_crawled_even_if_inactive(spark, tmp_path, shop):
     assert crawled(catalog) == dict.fromkeys("bcde", 2)
 
 
+def test_a_category_that_is_not_stored_is_crawled_and_files_nothing(spark, tmp_path, shop):
+    catalog = catalog_of(spark, tmp_path, products=[{"url": f"{SHOP}/goods/b", "category_id": 5}])
+    assert Crawler.over(catalog, shop).crawl_category(f"{SHOP}/lamps").products_crawled == 4
+    assert crawled(catalog) == {**dict.fromkeys("cde"), "b": 5} and catalog.read("categories").isEmpty()
+
+
+def test_new_categories_are_walked_last_even_if_their_ids_are_lower(spark, tmp_path, shop):
+    catalog = catalog_of(spark, tmp_path, categories=[{**CATEGORIES[1], "id": 2**63 - 1}])
+    Crawler.over(catalog, shop, CrawlOptions(max_products=1)).crawl_all()
+    assert crawled(catalog) == {"b": 2**63 - 1}
+
+
+def test_fetching_what_is_requested_leads_from_a_home_page_to_every_listed_product(spark, tmp_path):
+    online, fetched = {page["url"]: page for page in PAGES}, PAGES[:1]
+    while True:
+        tables = dict(fetched_pages=fetched, categories=CATEGORIES, sites=[{}], robots_files=[])
+        wanted = tuples(next_requests(spark, write_tables(tmp_path / str(len(fetched)), **tables)), "url", "page_type")
+        if not wanted:
+            break
+        fetched += [online.get(url, {"url": url, "page_type": page_type}) for url, page_type in wanted]
+    reached = {page["url"].removeprefix(f"{SHOP}/goods/") for page in fetched if "/goods/" in page["url"]}
+    assert reached == {*"abcde", "secret", "lost", "blank"}
+
+
+def test_a_crawl_in_many_steps_reads_the_catalogue_once(spark, tmp_path, shop, monkeypatch):
+    catalog, read, asked = catalog_of(spark, tmp_path, categories=CATEGORIES), Store.read, []
+    Crawler.over(catalog, shop).crawl_products(Pacing(max_commits=0))
+    before = catalog.version
+    monkeypatch.setattr(Store, "read", lambda store, table: asked.append(table) or read(store, table))
+    crawl.resume(catalog, Pacing(checkpoint_interval=1))
+    assert catalog.version == before + 5 and asked.count("products") == asked.count("product_specs") == 1
+    assert [len(rows) for rows in contents(catalog).values()] == [2, 5, 5, 5]
+
+
 def test_subcategories_hang_below_stored_and_new_parents(spark, tmp_path, shop):
     catalog = catalog_of(spark, tmp_path, categories=[{**CATEGORIES[0], "name": "Air"}], products=[{"category_id": 7}])
     Crawler.over(catalog, shop).crawl_categories(max_level=5)
@@ -76,8 +111,6 @@ def test_there_must_be_something_to_crawl(spark, tmp_path, shop):
     catalog = catalog_of(spark, tmp_path, categories=[{"is_active": None}])
     with pytest.raises(NothingToCrawl, match="no category is active"):
         Crawler.over(catalog, shop).crawl_products()
-    with pytest.raises(NothingToCrawl, match="not a stored category"):
-        Crawler.over(catalog, shop).crawl_category("/unknown")
     with pytest.raises(NothingToCrawl, match="no product crawl"):
         crawl.resume(catalog)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shopsift.sources import scratch
+from shopsift.sources import files, scratch
 from shopsift.sources import store as stores
 from shopsift.sources.store import Append, Replace, Store, Swap, upsert
 from tests.helpers import settings, tuples
@@ -55,7 +55,7 @@ def test_readers_keep_their_version_and_a_second_writer_is_refused(spark, store,
 
 
 def test_a_table_of_many_changes_is_rewritten_and_needs_no_unused_folder(spark, store, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_FOLDERS_HIDING_ROWS", 2)
+    monkeypatch.setattr(stores, "MAX_FOLDERS", 2)
     for value in "xyz":
         store.commit({"one": upsert(rows((1, value)), "key")})
     unused = [Path(folder).name for folder in store.unused_folders()]
@@ -64,6 +64,31 @@ def test_a_table_of_many_changes_is_rewritten_and_needs_no_unused_folder(spark,
     assert tuples(Store(spark, str(copy)).read("one")) == [(1, "z"), (2, "c")]
 
 
+def test_a_table_is_rewritten_only_once_its_changes_outweigh_it(spark, store, rows, monkeypatch):
+    monkeypatch.setattr(stores, "FOLDERS_PER_WEIGHING", 2)
+    large = spark.range(20_000).selectExpr("id AS key", "sha2(string(id), 256) AS value")
+    store.commit({"large": Replace(large)})
+    for change in (rows((1, "x")), rows((1, "y")), large.withColumn("value", F.sha2("value", 512))):
+        store.commit({"large": upsert(change, "key")})
+        assert store.unused_folders() == []
+    store.commit({"large": upsert(rows((1, "z")), "key")})
+    assert len(store.unused_folders()) == 4 and store.read("large").count() == 20_000
+
+
+def test_routed_rows_reach_their_tables(store, rows):
+    routed = rows((7, "one"), (8, "three")).withColumn("table", F.col("value"))
+    store.commit(store.route(routed, {"one": ["key", "value"], "two": ["key", "value"], "three": ["key"]}))
+    assert [tuples(store.read(table))[-1:] for table in ("one", "two", "three")] == [[(7, "one")], [], [(8,)]]
+    assert store.unused_folders() == [] and store.changed_at("two") == 2
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    steps = scratch.Iterations(spark)
+    first = steps.advance(spark.range(3))
+    written = first.inputFiles()
+    assert steps.advance(first.union(first)).count() == 6 and not any(files.exists(spark, path) for path in written)
+
+
 def test_an_unknown_table_is_named(store):
     with pytest.raises(LookupError, match="no table three"):
         store.read("three")

@@ -45,6 +45,17 @@ def test_each_url_is_passed_on_once_per_session(spark, log, location):
     assert tuples(spark.read.parquet(location)) == [("s1", SHOP, 1), ("s2", SHOP, 3)]
 
 
+@pytest.mark.parametrize(
+    "start", [logs.pass_on_new_urls, logs.keep_hourly_figures, logs.keep_error_alerts, logs.keep_crawl_bursts]
+)
+def test_state_is_kept_in_rocksdb_even_from_a_plain_session(spark, tmp_path, location, start):
+    plain = spark.newSession()
+    plain.conf.set(logs.HOT_IDS_SETTING, "true")
+    query = start(Inbox(plain, tmp_path, "crawl_logs").after(request(1), request(1)), location)
+    query.awaitTermination()
+    assert {"rocksdb" in str(state.customMetrics) for state in query.lastProgress.stateOperators} == {True}
+
+
 @pytest.mark.parametrize("lateness, first_hour", [(None, (2, 1, 2.0)), (timedelta(hours=1), (1, 0, 1.0))])
 def test_late_rows_count_unless_a_lateness_is_set(spark, log, location, lateness, first_hour):
     early, much_later = request(1, response_time=1.0), request(2, 86400)
