@@ -9,9 +9,10 @@ Jaccard similarity of their sets is at least ``percent``, and a group is what li
    once in 200,000, and one at 80 percent once in 20 million.
 3. Each member of a bucket is tried against the bucket's first. That connects a group of copies, however large,
    with a few tries for each member.
-4. Members that still lie in different groups are all tried too, unless they provably cannot be linked: two sets
-   overlap in no more shingles than either shares with other groups at all. This keeps documents that merely have
-   a passage in common from being paired. No bucket is capped.
+4. That may leave buckets whose other members lie in several groups. Their links are found exactly, but not by
+   pairing them all: two sets can only be linked if they have one of their rarest shingles in common (prefix and
+   position filtering; Xiao, Wang, Lin and Yu, 2008). So no bucket is capped, and neither a common passage nor a
+   family of variants just below the threshold makes many tries.
 
 A try is a joint likelihood estimate from the registers and then, unless that is far too low, a count on the full sets.
 """
@@ -26,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsift.llm import parcels, set_sketch
-from shopsift.llm.arrays import GOLDEN, mix, offsets_of, ranges, struct_array
+from shopsift.llm import set_sketch
+from shopsift.llm.arrays import GOLDEN, list_array, mix, offsets_of, ranges, struct_array
 from shopsift.llm.frames import join_groups, spread, stored, whole_row
 from shopsift.llm.set_sketch import REGISTERS
 from shopsift.llm.texts import Texts, map_texts
@@ -37,10 +38,6 @@ from shopsift.operators.groups import broadcast_if_small, lookup
 # Five standard errors of an estimate. Pairs that fall short of the threshold by less are still counted exactly.
 ESTIMATE_SLACK = 5 * 0.5 / REGISTERS**0.5
 
-_SHINGLES_PER_BUCKET = 1 << 20
-_CLAIM_BYTES = 6 << 20
-_SHINGLE = np.dtype([*parcels.CLAIM, ("id", "<i8")])
-
 
 @dataclass(frozen=True)
 class Likeness:
@@ -56,7 +53,7 @@ class Likeness:
 
 
 def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id of its group) and whether it is ``kept``.
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (its group's least id) and whether it is ``kept``.
 
     Null and blank texts have empty sets and are linked with nothing, nor are rows with a null id, which are kept.
     Rows with the same id are one document that any of their texts can link; all of them are returned. Texts of any
@@ -130,7 +127,7 @@ def _describe(texts: Texts, words: int) -> pa.Array:
 
 
 def _bucket_members(classes: DataFrame, band: int) -> DataFrame:
-    """``id`` and ``size`` of the members of each ``bucket`` that has several, with its ``first`` id and ``group_size``."""
+    """The ``id`` of the members of each ``bucket`` that has several, with its ``first`` id and ``group_size``."""
     starts = range(1, 2 * (REGISTERS - band) + 2, 2 * band)
     bands = ", ".join(f"xxhash64({start}, substring(sketch, {start}, {2 * band}))" for start in starts)
     members = classes.selectExpr("id", "size", f"explode(array({bands})) AS bucket")
@@ -179,46 +176,43 @@ def _linked(first: bytes | None, second: bytes | None, likeness: Likeness) -> bo
 
 
 def _open_pairs(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs that share a bucket but no group, as far as their shared shingles leave room for a link."""
-    size, shared = F.col("size"), F.col("shared")
-    members = stored(_in_mixed_buckets(members.select("bucket", "id", "size", "component")).drop("least_size"))
-    members = lookup(members, _shared_shingles(members, texts, likeness.words), "id")
-    members = _in_mixed_buckets(members.where(likeness.reached(shared, size, shared)))
-    members = stored(members.where(likeness.reached(shared, size, F.col("least_size"))))
-    # Going through a bucket's groups keeps the members of one group from ever meeting each other.
-    groups = members.selectExpr("bucket", "component AS earlier").distinct()
-    visits = lookup(members, groups, "bucket").where("earlier < component")
-    hosts = members.selectExpr("bucket", "component AS earlier", "id AS other", "size AS other_size", "shared AS room")
-    pairs = lookup(visits, hosts, ["bucket", "earlier"])
-    return pairs.where(likeness.reached(F.least("shared", "room"), size, F.col("other_size"))).select("id", "other")
-
-
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups, with the ``least_size`` of a set in their bucket."""
-    mixed = (F.min("component") != F.max("component")).alias("mixed")
-    buckets = members.groupBy("bucket").agg(mixed, F.min("size").alias("least_size"))
-    return lookup(members, buckets.where("mixed").drop("mixed"), "bucket")
-
-
-def _shared_shingles(members: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """For each ``id`` that has any, an upper bound on the shingles ``shared`` with members of other groups."""
-    sets = stored(members.groupBy("id", "component").agg(F.max("size").alias("size")))
-    total = sets.agg(F.sum("size")).first()[0] or 0
-    buckets = max(-(-total // _SHINGLES_PER_BUCKET), members.sparkSession.sparkContext.defaultParallelism)
-
-    def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            whole = Texts.of(batch["text"])
-            for rows in whole.slices(_CLAIM_BYTES, len(whole)):
-                shingles, sizes = shingle_hashes(whole[rows], words)
-                claims = np.zeros(len(shingles), _SHINGLE)
-                claims["key"] = shingles
-                claims["owner"], claims["id"] = (np.repeat(batch[name][rows].to_numpy(), sizes) for name in ("component", "id"))
-                yield from parcels.pack_claims(claims, buckets).to_batches()
-
-    def count(bucket: pa.Table) -> pa.Table:
-        return pa.table(list(np.unique(parcels.shared_claims(bucket, _SHINGLE)["id"], return_counts=True)), ["id", "shared"])
-
-    owned = lookup(texts, broadcast_if_small(sets.drop("size")), "id").sortWithinPartitions("id", "text")
-    counts = parcels.by_bucket(count, owned.mapInArrow(claim, parcels.PARCELS), result="id bigint, shared bigint")
-    return stored(counts.groupBy("id").agg(F.sum("shared").alias("shared")))
+    """Pairs from different groups, among them every link between members of buckets that hold several groups."""
+    undecided = lookup(members, _contested(members, "bucket"), "bucket", "left_semi").select("id", "component")
+    prefixes = _prefixes(lookup(texts, broadcast_if_small(stored(undecided.distinct())), "id"), likeness)
+    # Going through a shingle's groups keeps the members of one group from ever meeting each other.
+    groups = prefixes.groupBy("shingle", F.col("component").alias("earlier"))
+    groups = groups.agg(F.min("size").alias("other_size"), F.max("room").alias("other_room"))
+    is_possible = likeness.reached(F.least("room", "other_room"), F.col("size"), F.col("other_size"))
+    visits = lookup(prefixes, groups, "shingle").where(is_possible & (F.col("earlier") < F.col("component")))
+    hosts = prefixes.toDF("shingle", "other", "earlier", "other_size", "other_room")
+    pairs = lookup(visits.drop("other_size", "other_room"), hosts, ["shingle", "earlier"])
+    return pairs.where(is_possible).select("id", "other")
+
+
+def _contested(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that rows of several groups have, each with its ``group_size``."""
+    spans = (F.min("component") != F.max("component")).alias("contested")
+    return rows.groupBy(key).agg(F.count("*").alias("group_size"), spans).where("contested").drop("contested")
+
+
+def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``shingle`` that could be the rarest which a set has in common with a linked one of another group.
+
+    Rows have the set's ``id``, ``component`` and ``size``, and the ``room`` for overlap from that shingle on.
+    """
+
+    def set_column(batch: Texts) -> pa.Array:
+        shingles, sizes = shingle_hashes(batch, likeness.words)
+        return list_array(offsets_of(sizes), shingles.view(np.int64))
+
+    sets = texts.select("id", "component", map_texts(set_column, "text", "array<bigint>").alias("set"))
+    rows = stored(sets).selectExpr("id", "component", "bigint(size(set)) AS size", "explode(set) AS shingle")
+    shared = join_groups(rows, stored(_contested(rows, "shingle")), "shingle", "id")
+    room, size = F.col("room"), F.col("size")
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("group_size"), "shingle")
+    ranked = shared.withColumn("room", F.row_number().over(commonest_first).cast("bigint"))
+    ranked = stored(ranked.where(likeness.reached(room, size, room)))
+    # Sets of about the same size need more overlap than a set and its subset, which shortens most prefixes again.
+    smallest = ranked.groupBy("shingle").agg(F.min("size").alias("least_size"))
+    prefixes = lookup(ranked, smallest, "shingle").where(likeness.reached(room, size, F.col("least_size")))
+    return stored(prefixes.select("shingle", "id", "component", "size", "room"))
