@@ -125,7 +125,7 @@ def _carried_over(merged: DataFrame) -> DataFrame:
     summaries = merged.groupBy("_shard").agg(F.count("*"), last).collect()
     rows, before, key, count, digest = [], 0, None, 0, None
     for shard, size, (last_key, last_count, last_digest) in sorted(summaries):
-        rows.append({"_shard": shard, "_before": before, "_open_key": key, "_open_count": count, "_open_digest": digest})
+        rows.append(dict(_shard=shard, _before=before, _open_key=key, _open_count=count, _open_digest=digest))
         before, count = before + size, last_count + (count if last_key == key else 0)
         key, digest = last_key, last_digest
     schema = StructType.fromDDL("_shard int, _before bigint, _open_key string, _open_count bigint, _open_digest string")

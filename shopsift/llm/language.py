@@ -146,12 +146,14 @@ def _profiled(examples: DataFrame) -> DataFrame:
         dense = ngram_profiles(texts)
         rows, bins = np.nonzero(dense)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        return struct_array(bins=list_array(offsets, bins.astype(np.int16)), values=list_array(offsets, dense[rows, bins]))
+        values = list_array(offsets, dense[rows, bins])
+        return struct_array(bins=list_array(offsets, bins.astype(np.int16)), values=values)
 
     middle = F.floor(F.size("words") / 2) + 1
     excerpts = [F.array_join(F.slice("words", middle.cast("int"), F.lit(size)), " ") for size in _EXCERPT_WORDS]
     parts = examples.withColumn("words", F.split("text", WHITE_SPACE))
     parts = parts.select("draw", "label", F.posexplode(F.array(F.col("text"), *excerpts)).alias("part", "text"))
-    profile = map_texts(sparse_column, _framed(F.col("text")), "bins array<smallint>, values array<float>", max_rows=_ROWS)
+    sparse = "bins array<smallint>, values array<float>"
+    profile = map_texts(sparse_column, _framed(F.col("text")), sparse, max_rows=_ROWS)
     parts = parts.where(F.col("text").rlike(_LETTER)).withColumn("profile", profile)
     return parts.select("draw", "part", "label", "profile.*")

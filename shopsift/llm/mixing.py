@@ -79,7 +79,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, bin_rows: int = 100_000) -> Da
     sized = _placed(spread(docs), recipe).select(*LEVELS, "leaf", "identity", token_count("row.text").alias("size"))
     sized = materialize(sized)
     leaves = sized.groupBy(*LEVELS, "leaf").agg(F.count("*").alias("documents"), F.sum("size").alias("tokens"))
-    leaves = materialize(_with_quotas(materialize(leaves), recipe).withColumn("full_epochs", F.expr("quota div tokens")))
+    leaves = _with_quotas(materialize(leaves), recipe)
+    leaves = materialize(leaves.withColumn("full_epochs", F.expr("quota div tokens")))
     return materialize(leaves.join(_prefix_ends(sized, leaves, recipe.seed, bin_rows), "leaf", "left"))
 
 

@@ -130,7 +130,7 @@ def _bucket_members(classes: DataFrame, band: int) -> DataFrame:
     """The ``id`` of the members of each ``bucket`` that has several, with its ``first`` id and ``group_size``."""
     starts = range(1, 2 * (REGISTERS - band) + 2, 2 * band)
     bands = ", ".join(f"xxhash64({start}, substring(sketch, {start}, {2 * band}))" for start in starts)
-    members = classes.selectExpr("id", "size", f"explode(array({bands})) AS bucket")
+    members = classes.selectExpr("id", f"explode(array({bands})) AS bucket")
     buckets = members.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("group_size"))
     return stored(join_groups(members, stored(buckets.where("group_size > 1")), "bucket", "id"))
 

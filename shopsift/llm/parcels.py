@@ -48,7 +48,8 @@ def pack(records: np.ndarray, buckets: np.ndarray, payloads: Texts | None = None
     if payloads is not None:
         payloads = payloads.take(order)
         loads = [compress(payloads.data[start:stop]) for start, stop in pairwise(payloads.offsets[bounds])]
-    columns = [buckets[order[bounds[:-1]]].astype(np.int64), pa.array(packed, pa.binary()), pa.array(loads, pa.binary())]
+    addresses = buckets[order[bounds[:-1]]].astype(np.int64)
+    columns = [addresses, pa.array(packed, pa.binary()), pa.array(loads, pa.binary())]
     return pa.table(columns, ["bucket", "records", "payload"])
 
 

@@ -144,7 +144,7 @@ class Codec:
         wanted = [self.model.pieces[piece] for piece in (first, second) if piece != _NO_PIECE]
         parts, ids, scores = list("".join(wanted)), self._ids, self.model.scores
         while len(parts) > 1:
-            merits = [scores[ids[left + right]] if left + right in ids else -math.inf for left, right in pairwise(parts)]
+            merits = [scores[ids[pair]] if pair in ids else -math.inf for pair in map("".join, pairwise(parts))]
             place = merits.index(max(merits))
             if merits[place] == -math.inf:
                 break

@@ -127,7 +127,9 @@ def describe_passages(texts: Texts) -> tuple[Spans, np.ndarray]:
     return Spans(bounds[:-1], bounds[1:], offsets_of(counts)), np.column_stack(columns).astype(np.float32)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: SampleBound = SAMPLE) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", sample: SampleBound = SAMPLE
+) -> QualityModel:
     """Learn from the documents that ``labels`` (``doc_id`` and the column ``label``) marks, within ``sample``.
 
     Null labels are ignored, and a document with both labels is good. Without examples every text scores 0.5.

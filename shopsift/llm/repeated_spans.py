@@ -191,7 +191,8 @@ class _Steps:
             starts = pieces.offsets[source] + shifts
             singles = _records(_PLACE, places[source], start=places["start"][source] + shifts, size=self.length)
             singles, windows = _earliest(singles, pieces.cut(starts, starts + self.length))
-            yield parcels.pack(singles, windows.hashes(windows.offsets[:-1], windows.offsets[1:]) % self.shards, windows)
+            blocks = windows.hashes(windows.offsets[:-1], windows.offsets[1:]) % self.shards
+            yield parcels.pack(singles, blocks, windows)
 
     def _shard_of(self, records: np.ndarray) -> np.ndarray:
         shards = mix(mix(records["owner"].astype(np.uint64)) + records["variant"].astype(np.uint64)) % self.shards

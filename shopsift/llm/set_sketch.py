@@ -39,7 +39,9 @@ def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.maximum(first, second)
 
 
-def estimate_jaccard(first: np.ndarray, second: np.ndarray, first_size: np.ndarray, second_size: np.ndarray) -> np.ndarray:
+def estimate_jaccard(
+    first: np.ndarray, second: np.ndarray, first_size: np.ndarray, second_size: np.ndarray
+) -> np.ndarray:
     """For pairs of non-empty sets, the similarity under which their registers' ups, downs and ties are likeliest."""
     ups, downs = (first > second).sum(axis=1), (first < second).sum(axis=1)
     ours, theirs = first_size / (first_size + second_size), second_size / (first_size + second_size)

@@ -25,7 +25,7 @@ _PLACE_IN_COVER = np.cumsum(_COVERED[0]) - 1
 
 
 class _Ordering:
-    """Suffixes sorted as far as is known. ``slots`` are the places still tied, and ``opens`` marks where a tie begins."""
+    """Suffixes sorted as far as is known. ``slots`` are the places still tied, and ``opens`` marks each tie's first."""
 
     def __init__(self, suffixes: np.ndarray) -> None:
         self.suffixes = suffixes
@@ -82,7 +82,8 @@ class SuffixSorter:
         """The offsets of the runs of sorted suffixes that agree on their first ``length`` bytes, at least eight."""
         followers = np.arange(1, len(suffixes))
         for depth in (length - 8, *range(0, length - 8, 8)):
-            followers = followers[self._heads(suffixes[followers] + depth) == self._heads(suffixes[followers - 1] + depth)]
+            ours, theirs = (self._heads(suffixes[places] + depth) for places in (followers, followers - 1))
+            followers = followers[ours == theirs]
         return np.delete(np.arange(len(suffixes) + 1), followers)
 
     def _heads(self, suffixes: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsift.llm.arrays import GOLDEN, list_array, offsets_of, owners_of, run_offsets, struct_array
+from shopsift.llm.arrays import GOLDEN, list_array, offsets_of, owners_of, struct_array
 from shopsift.llm.frames import spread
 from shopsift.llm.texts import FIRST_BYTES, LETTER_BYTES, WORD_BYTES, Spans, Texts, map_texts
 from shopsift.llm.training import Adam, SampleBound, binary_labels, labelled_sample, sigmoid
@@ -104,10 +104,11 @@ def fit_toxicity(
         sentences, bags = _bags(texts, cues)
         offsets = np.searchsorted(bags.sentence, sentences.offsets)
         own_number = bags.sentence - np.repeat(sentences.offsets[:-1], np.diff(offsets))
-        return struct_array(size=bags.sizes, sentence=list_array(offsets, own_number), cue=list_array(offsets, bags.cue))
+        lists = {"sentence": list_array(offsets, own_number), "cue": list_array(offsets, bags.cue)}
+        return struct_array(size=bags.sizes, **lists)
 
     bag = map_texts(bag_column, "text", "size bigint, sentence array<bigint>, cue array<bigint>")
-    table = examples.select("draw", "label", bag.alias("bag")).select("draw", "label", "bag.*").toArrow().sort_by("draw")
+    table = examples.withColumn("bag", bag).select("draw", "label", "bag.*").toArrow().sort_by("draw")
     sizes, sentence, cue = (table[name].combine_chunks() for name in ("size", "sentence", "cue"))
     first = np.repeat(offsets_of(sizes.to_numpy())[:-1], sentence.value_lengths().to_numpy())
     bags = Bags(sizes.to_numpy(), sentence.flatten().to_numpy() + first, cue.flatten().to_numpy())
@@ -195,7 +196,8 @@ def _leaning_cues(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     toxic, total = F.col("toxic"), F.col("total")
     surprise = sum(
-        F.zeroifnull(seen * F.log(seen / (total * share))) for seen, share in ((toxic, usual), (total - toxic, 1 - usual))
+        F.zeroifnull(seen * F.log(seen / (total * share)))
+        for seen, share in ((toxic, usual), (total - toxic, 1 - usual))
     )
     leaning = counts.where((toxic > 1) & (toxic > usual * total)).select("cue", surprise.alias("evidence"))
     best = leaning.orderBy(F.desc("evidence"), "cue").limit(limit).toArrow()
@@ -214,7 +216,8 @@ def _maximise_likelihood(bags: Bags, labels: np.ndarray, cues: np.ndarray, price
     repeats = np.concatenate([np.ones(len(marked)), bags.sizes - np.bincount(owner, minlength=len(labels))])
     owner = np.concatenate([owner, np.arange(len(labels))])
 
-    weights, bias, log_leak, generator = np.zeros(len(cues)), np.array([-8.0]), np.array([-5.0]), np.random.default_rng(0)
+    weights, bias, log_leak = np.zeros(len(cues)), np.array([-8.0]), np.array([-5.0])
+    generator = np.random.default_rng(0)
     optimiser = Adam({"weights": weights, "bias": bias, "log_leak": log_leak}, rate=0.3, steps=_STEPS)
     for _ in range(_STEPS):
         shown = repeats * (generator.random(len(owner)) >= _DROPOUT)

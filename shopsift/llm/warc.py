@@ -80,7 +80,8 @@ def write_archives(
 
     original = F.max(F.struct("page_id", "record_id", "url", "date")).alias("original")
     payloads = _captures(pages).groupBy("digest").agg(original, F.count("*").alias("group_size"))
-    captures = join_groups(_captures(spread(pages)), stored(payloads.where("group_size > 1")), "digest", "record_id", "left")
+    repeated = stored(payloads.where("group_size > 1"))
+    captures = join_groups(_captures(spread(pages)), repeated, "digest", "record_id", "left")
     large = F.length("payload") >= min_revisit_bytes
     revisit = large & F.isnotnull("original") & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     manifest = captures.select(_record(revisit)).mapInArrow(write_files, "file string, records bigint, bytes bigint")
@@ -149,7 +150,8 @@ def _captures(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", url.alias("url"), date.alias("date"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     name = F.md5(F.to_json(F.struct("page_id", "url", "date", "digest")))
-    return rows.withColumn("record_id", F.regexp_replace(name, "(.{8})(.{4}).(...).(...)(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>"))
+    name_based_uuid = F.regexp_replace(name, "(.{8})(.{4}).(...).(...)(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return rows.withColumn("record_id", name_based_uuid)
 
 
 def _record(revisit: Column) -> Column:

@@ -17,7 +17,7 @@ from tests.llm.corpus import batch, documents, prose, read_rows, with_clashing_c
 
 INSULTS = ["zworp", "ürxx"]
 ALPHABETS = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ijklmnop", "dd": "абвгдежз"}
-ODD_ROWS = [(1, None), (2, ""), (3, "?! 12"), (None, prose(-1)), (4, prose(-1)), (4, prose(-1)), (5, prose(-2, 200_000))]
+ODD_ROWS = [(1, None), (2, ""), (3, "?! 12"), *((key, prose(-1)) for key in (None, 4, 4)), (5, prose(-2, 200_000))]
 
 
 def labels_of(spark, rows, column):
@@ -50,14 +50,16 @@ def odd_docs(spark):
 def toxicity_model(spark):
     rows = [(number, insulting(number) if number < 180 else prose(number, 300)) for number in range(100, 700)]
     labels = [(number, int(number < 180)) for number, _ in rows] + [(1, 1), (2, None), (None, 1), (100, 0), (9999, 1)]
-    return toxicity.fit_toxicity(with_clashing_columns(documents(spark, rows + ODD_ROWS)), labels_of(spark, labels, "toxic"))
+    docs = with_clashing_columns(documents(spark, rows + ODD_ROWS))
+    return toxicity.fit_toxicity(docs, labels_of(spark, labels, "toxic"))
 
 
 @pytest.fixture(scope="module")
 def quality_model(spark):
-    rows = [(number, prose(number, 5 * number) if number % 3 else spoilt(number, 3 * number)) for number in range(9, 300)]
+    rows = [(no, prose(no, 5 * no) if no % 3 else spoilt(no, 3 * no)) for no in range(9, 300)]
     labels = [(number, int(number % 3 > 0)) for number, _ in rows] + [(1, 0), (2, None), (None, 1), (4, 1), (4, 1)]
-    return quality.fit_quality(with_clashing_columns(documents(spark, rows + ODD_ROWS)), labels_of(spark, labels, "quality"))
+    docs = with_clashing_columns(documents(spark, rows + ODD_ROWS))
+    return quality.fit_quality(docs, labels_of(spark, labels, "quality"))
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +79,7 @@ def test_samples_keep_both_bounds_and_can_favour_rare_labels(spark):
 
 def test_offending_sentences_are_located_and_make_up_the_score(spark, toxicity_model):
     text = f"É{prose(1, 800)} Abc ZWORP def! {prose(2, 8)}\nÜrxx ab\n{prose(3, 800)}"
-    ((score, found),) = tuples(toxicity.score_toxicity(documents(spark, [(1, text)]), toxicity_model), "score", "sentences")
+    ((_, score, found),) = tuples(toxicity.score_toxicity(documents(spark, [(1, text)]), toxicity_model))
     assert [text.encode()[one["start"] : one["end"]].decode() for one in found] == ["Abc ZWORP def", "Ürxx ab"]
     (every,) = toxicity_model.judge(batch(text), threshold=0).to_pylist()
     assert len(every["sentences"]) == 203
@@ -93,7 +95,8 @@ def test_toxicity_of_odd_rows(spark, toxicity_model, odd_docs):
 
 def test_attention_finds_the_passage_that_spoils_a_document(spark, quality_model):
     texts = [prose(1000, 2000), spoilt(1001, 1500)]
-    good, bad = tuples(quality.score_quality(documents(spark, enumerate(texts)), quality_model), "doc_id", "score", "focus")
+    scores = quality.score_quality(documents(spark, enumerate(texts)), quality_model)
+    good, bad = tuples(scores, "doc_id", "score", "focus")
     assert good[1] > 0.9 and bad[1] < 0.1 and "!!!" in texts[1][bad[2]["start"] : bad[2]["end"]]
 
 
@@ -112,7 +115,8 @@ def test_quality_gradients_equal_finite_differences():
 
     for name, gradient in model.gradients(features, sizes, labels).items():
         step = generator.normal(0, 1e-6, gradient.shape)
-        assert (loss_after(name, step) - loss_after(name, -step)) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
+        slope = (loss_after(name, step) - loss_after(name, -step)) / 2
+        assert slope == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
 def test_quality_of_odd_rows(quality_model, odd_docs):
@@ -137,7 +141,8 @@ def test_rare_languages_are_learnt_and_mixed_texts_are_ambiguous(spark, language
     texts += [prose(2, words, ALPHABETS["cc"]) + " " + prose(3, 100 - words, ALPHABETS["dd"]) for words in range(101)]
     found = tuples(language.identify_languages(documents(spark, enumerate(texts)), language_model))
     assert [(name, ambiguous) for _, name, _, _, ambiguous in found[:4]] == [(name, False) for name in ALPHABETS]
-    assert {frozenset((name, second)) for _, name, _, second, ambiguous in found if ambiguous} == {frozenset(("cc", "dd"))}
+    rivals = {tuple(sorted((name, second))) for _, name, _, second, ambiguous in found if ambiguous}
+    assert rivals == {("cc", "dd")}
 
 
 def test_languages_of_odd_rows(language_model, odd_docs):
@@ -174,7 +179,8 @@ def test_held_out_labels_are_predicted(spark, large_tables, query, label):
 
 
 def test_held_out_languages_are_predicted(spark, large_tables):
-    truth, rows = dict(read_rows(large_tables, "documents", "doc_id", "lang")), queries.document_languages(spark, large_tables)
+    truth = dict(read_rows(large_tables, "documents", "doc_id", "lang"))
+    rows = queries.document_languages(spark, large_tables)
     tested = tuples(rows.where("held_out"), "doc_id", "lang_pred")
     assert [doc_id for doc_id, _ in tested] == sorted(key for key in truth if zlib.crc32(str(key).encode()) % 4 == 2)
     assert statistics.mean(truth[doc_id] == name for doc_id, name in tested) >= 0.99

@@ -50,7 +50,8 @@ def plain_quotas(supplies, recipe, budget, depth=0):
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, tokens, quotas):
     docs = leaves(spark, {("en", "a"): 10, ("en", "b"): 100, ("fr", "c"): 300, ("en", "d"): 1000})
-    assert dict(tuples(plan_mixture(docs, Recipe({"books": ["a", "b", "c"]}, tokens=tokens)), "source", "quota")) == quotas
+    plan = plan_mixture(docs, Recipe({"books": ["a", "b", "c"]}, tokens=tokens))
+    assert dict(tuples(plan, "source", "quota")) == quotas
 
 
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_fills_its_quota(spark):

@@ -17,7 +17,8 @@ ODD_ROWS = [
     *[(1, None), (2, None), (3, ""), (4, " \n"), (5, "one Two"), (6, "ONE\ttwo "), (7, "one two three"), (8, "É a")],
     *[(9, "é a"), (10, "one two"), (11, prose(1)), (11, prose(1)), (12, prose(1) + " more"), (None, prose(1))],
     *[(13, prose(2)), (14, prose(2) + " more"), (14, prose(3)), (15, prose(3) + " more"), (-(2**63), prose(4))],
-    *[(2**63 - 1, prose(4) + " more"), (20, prose(5, 300_000)), (21, prose(5, 270_000)), (22, "la " * 9), (23, "la " * 5)],
+    *[(2**63 - 1, prose(4) + " more"), (20, prose(5, 300_000)), (21, prose(5, 270_000))],
+    *[(22, "la " * 9), (23, "la " * 5)],
 ]
 
 

@@ -79,7 +79,7 @@ def test_a_model_that_rewrites_its_input_is_refused(model_file, tmp_path):
 
 
 def test_odd_rows(spark, codec):
-    rows = [(None, "no id"), (1, None), (2, ""), (3, " a\0 "), (3, " a\0 "), (4, prose(1, 100_000)), (5, "ab" * 200_000)]
+    rows = [(None, "no id"), (1, None), (2, ""), *[(3, " a\0 ")] * 2, (4, prose(1, 100_000)), (5, "ab" * 200_000)]
     encoded = encode_documents(with_clashing_columns(documents(spark, rows)), codec.model)
     found = tuples(encoded, "doc_id", decoded("token_ids", codec.model), "round_trip")
     assert found == [(doc_id, text or "", True) for doc_id, text in rows]

@@ -32,7 +32,8 @@ def test_every_decision_takes_effect(spark, large_tables):
     assert distinct == [row for row, verdict in zip(unique, near_groups(unique)) if verdict["kept"]]
     assert set(mixed) < set(distinct) and max(Counter(mixed).values()) == queries.MIXTURE.max_epochs
     assert tuples(encoded, "doc_id", "round_trip") == [(doc_id, True) for doc_id, _ in mixed]
-    assert tuples(corpus_pipeline.run(spark, large_tables), "doc_id", "n_tokens") == tuples(encoded, "doc_id", "n_tokens")
+    whole = corpus_pipeline.run(spark, large_tables)
+    assert tuples(whole, "doc_id", "n_tokens") == tuples(encoded, "doc_id", "n_tokens")
 
 
 def test_odd_rows(spark, small_tables):

@@ -10,7 +10,6 @@ import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -54,7 +53,7 @@ def test_odd_rows_come_back_and_large_copies_are_revisits(spark, tmp_path, monke
     tricky, long = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", prose(1, 500_000)
     htmls = {1: LARGE, 3: LARGE, 2: LARGE, None: LARGE, 4: LARGE[1:] + "x", 5: LARGE[1:] + "x", 6: None, 7: ""}
     htmls |= {8: tricky, 9: long, 10: long}
-    rows = [(page_id, None if page_id == 6 else "http://a/b c\r\nWARC-Type: x", html) for page_id, html in htmls.items()]
+    rows = [(key, None if key == 6 else "http://a/b c\r\nWARC-Type: x", html) for key, html in htmls.items()]
     records = frames.stored(archived(spark, tmp_path / "my archives", pages_of(spark, rows + rows[:2]), file_bytes=500))
 
     expected = []
@@ -80,7 +79,8 @@ def test_a_record_can_be_fetched_by_its_offset_and_stray_files_are_not_read(spar
     pages = pages_of(spark, rows, "page_id bigint, url string, html string, captured_at timestamp")
     records = {row["page_id"]: row for row in dicts(archived(spark, tmp_path / "archives", pages))}
     file, start = Path(records[7]["file"].removeprefix("file:")), records[7]["offset"]
-    header, head, *rest = gzip.decompress(file.read_bytes()[start : start + records[7]["length"]]).decode().split("\r\n\r\n")
+    member = file.read_bytes()[start : start + records[7]["length"]]
+    header, head, *rest = gzip.decompress(member).decode().split("\r\n\r\n")
     assert header.startswith("WARC/1.1\r\nWARC-Type: revisit\r\n") and header.endswith(f"Length: {len(head) + 4}")
     assert f"WARC-Refers-To: {records[39]['record_id']}" in header and "WARC-Date: 2024-03-10T02:30:00.25Z" in header
     assert rest == ["", ""] and records[7]["captured_at"] == moment
