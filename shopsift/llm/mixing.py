@@ -69,19 +69,18 @@ def token_count(text: Column | str) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("bigint")
 
 
-def plan_mixture(docs: DataFrame, recipe: Recipe, bin_rows: int = 100_000) -> DataFrame:
+def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per leaf (``domain``, ``lang``, ``source``) with its ``documents``, ``tokens`` and ``quota``.
 
     The quotas add up to the budget, or to all that can be supplied if that is less. A leaf gives ``full_epochs``
-    and the documents of one more epoch up to ``last_draw``, which is null if none are needed. ``bin_rows`` is
-    about how many documents of a leaf one task sorts; it does not change the result.
+    and the documents of one more epoch up to ``last_draw``, which is null if none are needed.
     """
     sized = _placed(spread(docs), recipe).select(*LEVELS, "leaf", "identity", token_count("row.text").alias("size"))
     sized = materialize(sized)
     leaves = sized.groupBy(*LEVELS, "leaf").agg(F.count("*").alias("documents"), F.sum("size").alias("tokens"))
     leaves = _with_quotas(materialize(leaves), recipe)
     leaves = materialize(leaves.withColumn("full_epochs", F.expr("quota div tokens")))
-    return materialize(leaves.join(_prefix_ends(sized, leaves, recipe.seed, bin_rows), "leaf", "left"))
+    return materialize(leaves.join(_prefix_ends(sized, leaves, recipe.seed), "leaf", "left"))
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, plan: DataFrame | None = None) -> DataFrame:
@@ -154,11 +153,12 @@ def _shared_out(nodes: DataFrame, path: list[str], recipe: Recipe) -> DataFrame:
     return shared.select(*nodes.drop("budget").columns, (F.floor(share) + rounded_up.cast("int")).alias("quota"))
 
 
-def _prefix_ends(sized: DataFrame, leaves: DataFrame, seed: int, bin_rows: int) -> DataFrame:
+def _prefix_ends(sized: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
     """For each ``leaf`` whose quota ends within an epoch, the ``last_draw`` that is needed to fill it."""
     unfilled = leaves.selectExpr("leaf", "full_epochs", "quota % tokens AS lacking", "documents").where("lacking > 0")
     drawn = lookup(sized, broadcast_if_small(unfilled), "leaf").withColumn("draw", _draw(seed, "full_epochs"))
-    drawn = drawn.withColumn("bin", F.floor((F.col("draw") / 2.0**64 + 0.5) * F.ceil(F.col("documents") / bin_rows)))
+    # With as many bins as each has documents, neither sort below sees more than the square root of a leaf.
+    drawn = drawn.withColumn("bin", F.floor(F.col("draw") / 2.0**64 * F.sqrt("documents")))
 
     def filling(rows: DataFrame, step: str) -> DataFrame:
         """The step of each leaf at which it stops lacking tokens, and how many it lacks before that step."""

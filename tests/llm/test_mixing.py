@@ -61,7 +61,7 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_fills_its_quota(
         for number in range(1500)
     ]
     docs, recipe = documents(spark, rows), Recipe({"rare": ["c", "d"]}, source_weights={"a": 4}, max_epochs=3, seed=5)
-    plan = plan_mixture(docs, recipe, bin_rows=16)
+    plan = plan_mixture(docs, recipe)
     lacking = {(lang, source): quota for lang, source, quota in tuples(plan, "lang", "source", "quota")}
     assert sum(lacking.values()) == sum(len(row[1].split()) for row in rows)
 
