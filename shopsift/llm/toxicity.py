@@ -52,7 +52,7 @@ _LOWER_PAIR = _two_byte_lower_case()
 
 
 class Bags(NamedTuple):
-    """Documents as bags of sentences: how many each has, and each occurrence of a ``cue`` in a ``sentence``."""
+    """Documents as bags of sentences: how many each has, and each ``sentence`` with each ``cue`` in it, once."""
 
     sizes: np.ndarray
     sentence: np.ndarray
@@ -168,11 +168,11 @@ def _bags(texts: Texts, cues: np.ndarray) -> tuple[Spans, Bags]:
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[cues >> 64 - _SIEVE_BITS] = True
     likely = np.flatnonzero(sieve[(hashes >> 64 - _SIEVE_BITS).view(np.int64)])
-    likely = likely[np.argsort(word[likely], kind="stable")]
     cue = np.minimum(np.searchsorted(cues, hashes[likely]), len(cues) - 1)
     found = cues[cue] == hashes[likely]
     sentence = np.searchsorted(firsts, word[likely[found]], "right") - 1
-    return sentences, Bags(np.diff(sentences.offsets), sentence, cue[found])
+    occurrences = np.unique(sentence * len(cues) + cue[found])
+    return sentences, Bags(np.diff(sentences.offsets), *np.divmod(occurrences, len(cues)))
 
 
 def _leaning_cues(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
