@@ -1,18 +1,23 @@
-"""What the classifiers share: folds, a bounded sample of labelled documents, and an optimiser."""
+"""What the classifiers share: folds, a bounded sample of labelled documents, an optimiser, and model files."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsift.operators.groups import lookup
+from shopsift.sources import files
 from shopsift.sources.scratch import materialize
 
+Model = TypeVar("Model")
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -61,6 +66,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, bala
     return sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
 
+def save_model(spark: SparkSession, model: Any, path: str) -> None:
+    """Write a fitted classifier to a new JSON file."""
+
+    def plain(array: np.ndarray) -> dict:
+        return {"dtype": array.dtype.name, "values": array.tolist()}
+
+    files.publish_text(spark, path, json.dumps(asdict(model), default=plain))
+
+
+def load_model(spark: SparkSession, kind: type[Model], path: str) -> Model:
+    """The classifier of this kind that :func:`save_model` wrote."""
+
+    def restored(fields: dict) -> dict | np.ndarray:
+        return np.array(fields["values"], fields["dtype"]) if "dtype" in fields else fields
+
+    return kind(**json.loads(files.read_text(spark, path), object_hook=restored))
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

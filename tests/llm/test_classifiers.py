@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from shopsift.llm import language, quality, queries, toxicity
-from shopsift.llm.training import SampleBound, labelled_sample
+from shopsift.llm.training import SampleBound, labelled_sample, load_model, save_model
 from tests.helpers import dicts, tuples
 from tests.llm.corpus import batch, documents, prose, read_rows, with_clashing_columns
 
@@ -157,6 +157,14 @@ def test_a_score_does_not_depend_on_the_neighbours_in_its_batch(toxicity_model,
         assert judge(batch(*texts)).to_pylist() == [judge(batch(text))[0].as_py() for text in texts]
 
 
+def test_saved_models_judge_as_before(spark, tmp_path, toxicity_model, quality_model, language_model):
+    texts = batch(insulting(1), spoilt(2))
+    for model, *options in [(toxicity_model, 0.5), (quality_model,), (language_model,)]:
+        path = str(tmp_path / type(model).__name__)
+        save_model(spark, model, path)
+        assert load_model(spark, type(model), path).judge(texts, *options) == model.judge(texts, *options)
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     none, one = documents(spark, []), documents(spark, [(1, "some text", "en")])
     harmless = toxicity.fit_toxicity(none, labels_of(spark, [], "toxic"))
