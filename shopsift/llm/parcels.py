@@ -21,7 +21,7 @@ from shopsift.llm.texts import Texts
 PARCELS = "bucket bigint, records binary, payload binary"
 # The fields with which records take part in the search for shared keys.
 CLAIM = [("key", "<u8"), ("owner", "<i8"), ("crowded", "?")]
-# A key is crowded if it occurs more often than this in one batch, or in all.
+# A key of several owners is crowded if it occurs more often than this in one batch, or in all.
 CROWD_IN_BATCH = 32
 CROWD_IN_ALL = 4096
 
@@ -73,25 +73,32 @@ def pack_claims(claims: np.ndarray, buckets: int) -> pa.Table:
     """
     keys, ordered = claims["key"].copy(), np.sort(claims["key"])
     crowds = ordered[CROWD_IN_BATCH:][ordered[CROWD_IN_BATCH:] == ordered[:-CROWD_IN_BATCH]]
-    claims["crowded"] = pc.is_in(keys, pa.array(np.unique(crowds))).to_numpy(False)
-    crowded = np.flatnonzero(claims["crowded"])
-    witnesses = np.unique(keys[crowded], return_index=True)[1]
-    keys[np.delete(crowded, witnesses)] += ordered.sum() ^ claims["owner"].astype(np.uint64).sum()
+    frequent = np.flatnonzero(pc.is_in(keys, pa.array(np.unique(crowds))))
+    order, bounds, contested = _by_key(claims[frequent])
+    is_salted = np.repeat(contested, np.diff(bounds))
+    claims["crowded"][frequent[order]] = is_salted
+    is_salted[bounds[:-1]] = False
+    keys[frequent[order[is_salted]]] += ordered.sum() ^ claims["owner"].astype(np.uint64).sum()
     return pack(claims, (mix(keys) % buckets).astype(np.min_scalar_type(buckets)))
 
 
 def shared_claims(parcels: pa.Table, kind: np.dtype) -> np.ndarray:
-    """The records of a bucket whose key has several owners or is crowded. All records of a key agree on ``crowded``."""
+    """The records of a bucket whose key has several owners. All records of a key agree on whether it is ``crowded``."""
     claims = unpack(parcels, kind)
-    order = np.argsort(claims["key"])
-    bounds = run_offsets(claims["key"][order])
-    firsts, counts, owners = bounds[:-1], np.diff(bounds), claims["owner"][order]
-    crowded = np.logical_or.reduceat(claims["crowded"][order], firsts) | (counts > CROWD_IN_ALL)
-    contested = np.minimum.reduceat(owners, firsts) != np.maximum.reduceat(owners, firsts)
+    order, bounds, contested = _by_key(claims)
+    counts = np.diff(bounds)
+    crowded = np.logical_or.reduceat(claims["crowded"][order], bounds[:-1]) | contested & (counts > CROWD_IN_ALL)
     claims["crowded"][order] = np.repeat(crowded, counts)
     return claims[np.sort(order[np.repeat(crowded | contested, counts)])]
 
 
+def _by_key(claims: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the records by key, the offsets of each key in it, and whether the key has several owners."""
+    order = np.argsort(claims["key"])
+    bounds, owners = run_offsets(claims["key"][order]), claims["owner"][order]
+    return order, bounds, np.minimum.reduceat(owners, bounds[:-1]) != np.maximum.reduceat(owners, bounds[:-1])
+
+
 def _expanded(column: pa.ChunkedArray) -> list[np.ndarray]:
     expand = zstandard.ZstdDecompressor().decompress
     return [np.frombuffer(plain, np.uint8) for plain in (b"", *map(expand, column.to_pylist()))]
