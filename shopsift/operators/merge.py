@@ -48,15 +48,15 @@ def fold_records(records: DataFrame, with_moments: bool = False) -> DataFrame:
 
 
 def apply_updates(
-    updates: DataFrame, tables: Mapping[str, DataFrame], free: Mapping[str, range], within: Column | None = None
+    updates: DataFrame, touched: DataFrame, tables: Mapping[str, DataFrame], free: Mapping[str, range]
 ) -> tuple[DataFrame, dict[str, range]]:
     """The updated and new products, written down with their ids and their ``action``: inserted or updated.
 
     Other columns of the updates are passed on. Each list is cleaned, and ``first_id_of_<list>`` starts a range
     of free ids for its entries. Also gives the ids that stay free; passing those as ``free`` next time spares
-    a scan of the tables. ``within`` may be a condition that all the updates' urls meet.
+    a scan of the tables. ``touched`` are the stored products that have updates.
     """
-    products = tables["products"] if within is None else tables["products"].where(within)
+    products = tables["products"]
     lists = [name for name in CHILD_TABLES if name in updates.columns]
     updates = with_storable_lists(updates).withColumns({"slug": urls.slug("url"), "last_seen_at": F.col("crawled_at")})
 
@@ -64,7 +64,7 @@ def apply_updates(
         known = f"if(stored IS NULL, {_DEFAULTS[name]}, stored.{name})" if name in _DEFAULTS else f"stored.{name}"
         return f"coalesce({name}, {known}) AS {name}" if name in updates.columns else f"{known} AS {name}"
 
-    merged = with_stored(updates, products, "stored").selectExpr(
+    merged = with_stored(updates, touched, "stored").selectExpr(
         *map(merged_column, products.columns),
         *(name for name in updates.columns if name not in products.columns),
         "if(stored IS NULL, 'inserted', 'updated') AS action",
@@ -89,12 +89,13 @@ def on_hosts_of(rows: DataFrame) -> Column:
     return reduce(or_, map(F.col("url").startswith, origins), F.lit(False))
 
 
-def with_stored(updates: DataFrame, table: DataFrame, name: str) -> DataFrame:
-    """Add the table's row for each update's url as a struct.
+def at_urls(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The table's rows with a wanted ``url``. When those are few, Spark broadcasts them and shuffles no other row."""
+    return table.join(wanted.select("url"), "url", "left_semi")
 
-    When the updates are few, Spark broadcasts their urls and the table's other rows are never shuffled.
-    """
-    touched = table.join(updates.select("url"), "url", "left_semi")
+
+def with_stored(updates: DataFrame, touched: DataFrame, name: str) -> DataFrame:
+    """Add the stored row for each update's url as a struct."""
     return updates.join(touched.selectExpr("url", f"struct(*) AS {name}"), "url", "left")
 
 

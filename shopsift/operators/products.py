@@ -121,11 +121,12 @@ def specifications(page: Page) -> dict[str, Column]:
         return F.struct(pair[0].alias("spec_key"), pair[1].alias("spec_value"), F.lit("").alias("spec_group"))
 
     found = page.all(page.fields["specs_kv"], "selector_no", "pre", "span", inner=inside("td, th", "span", first=2))
-    paired = F.filter(found, lambda item: is_pair(pair_of(item)))
+    read = F.transform(found, lambda item: item.withField("pair", pair_of(item)))
+    paired = F.filter(read, lambda item: is_pair(item["pair"]))
     containers = page.firsts(page.fields["specifications"], "pre", "descendants")
     per_container = let(paired, lambda items: F.transform(containers, lambda container: within(container, items)))
     chosen = _of_first_selector(first_filled(per_container))
-    return {"specifications": F.transform(F.transform(chosen, pair_of), as_specification)}
+    return {"specifications": F.transform(chosen["pair"], as_specification)}
 
 
 def images(page: Page) -> dict[str, Column]:

@@ -14,12 +14,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shopsift.session import shuffle_partitions
+from shopsift.session import estimated_bytes, shuffle_partitions
 from shopsift.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.shopsift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 _PROBES_PER_HOT_KEY = 500
+# A table with fewer bytes than this for each row of one hot key is not worth probing.
+_BYTES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -147,6 +149,8 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if estimated_bytes(rows) < threshold * _BYTES_PER_ROW:
+        return []
     share = _PROBES_PER_HOT_KEY / max(threshold, _PROBES_PER_HOT_KEY)
     sizes = rows.sample(share, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     largest = sizes.where(F.col("count") > threshold * share).orderBy(F.desc("count"))

@@ -106,15 +106,17 @@ class Merge:
         return self.rows.agg(*actions).first().asDict()
 
 
-def prepare_merge(catalog: Store, updates: DataFrame, within: Column | None = None) -> Merge:
+def prepare_merge(catalog: Store, updates: DataFrame, touched: DataFrame | None = None) -> Merge:
     """Work out what folded records change, for a caller that commits it together with its own progress.
 
     The tables are searched for free ids only if another job has changed them since the last merge.
+    A caller that has a cheap way to the stored products with the updates' urls passes them as ``touched``.
     """
     tables, noted = with_referrers(catalog, "products"), catalog.notes.get(_FREE_IDS)
     is_current = noted and noted["version"] >= max(map(catalog.changed_at, tables))
     free = {name: range(*bounds) for name, bounds in noted["ranges"].items()} if is_current else {}
-    merged, left = merge.apply_updates(updates, tables, free, within)
+    touched = merge.at_urls(tables["products"], updates) if touched is None else touched
+    merged, left = merge.apply_updates(updates, touched, tables, free)
     lists = {name: tables[table] for name, table in merge.CHILD_TABLES.items() if name in updates.columns}
     replaced = {name: merge.children_of(stored, merged.where(F.isnotnull(name))) for name, stored in lists.items()}
     return Merge(merged, replaced, free | left)

@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopsift.operators import crawl, links, merge, products
@@ -237,16 +237,18 @@ class Crawler:
     def _process(
         self, progress: Progress, queue: DataFrame, parsed: DataFrame, pacing: Pacing, walked: DataFrame | None = None
     ) -> Progress:
-        queue = materialize(queue)
-        progress = replace(progress, **queue.agg(*crawl.outcome_counts()).first().asDict())
+        counts = Observation()
+        queue = materialize(queue.observe(counts, *crawl.outcome_counts()))
+        progress = replace(progress, **counts.get)
         records = crawl.queued_records(queue, products.as_records(parsed.where(F.col("page_type") == "product")))
         reports = {QUEUE: Replace(queue), ERRORS: Replace(crawl.failures(queue))}
         if walked is not None:
             reports[WALKED_PAGES] = Replace(walked.drop("links", "is_new"))
         if pacing.checkpoint_interval is None and pacing.max_commits is None:
-            prepared = _prepare(self.catalog, records)
-            merged = queue.where("outcome = 'parsed'").select(*RUN, "url", "fetch_id").distinct()
-            changes = {**prepared.changes, **reports, APPLIED: Replace(_applied(merged, prepared))}
+            merged = queue.where("outcome = 'parsed'").select(*RUN, "url", "fetch_id")
+            touched = merge.at_urls(self.catalog.read("products"), merged.select("url").distinct())
+            prepared = _prepare(self.catalog, records, touched)
+            changes = {**prepared.changes, **reports, APPLIED: Replace(_applied(merged.distinct(), prepared))}
             return _commit(self.catalog, changes, replace(progress, next_shard=SHARDS), **prepared.notes(self.catalog))
 
         # Sorted files let each step read just its own range of shards.
@@ -287,8 +289,8 @@ def _shard() -> Column:
     return F.pmod(F.xxhash64("url"), F.lit(SHARDS))
 
 
-def _prepare(catalog: Store, records: DataFrame) -> Merge:
-    return prepare_merge(catalog, merge.fold_records(records.withColumn("record_id", F.col("fetch_id"))))
+def _prepare(catalog: Store, records: DataFrame, touched: DataFrame | None = None) -> Merge:
+    return prepare_merge(catalog, merge.fold_records(records.withColumn("record_id", F.col("fetch_id"))), touched)
 
 
 def _applied(records: DataFrame, prepared: Merge) -> DataFrame:

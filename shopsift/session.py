@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on any of these settings.
 STARTUP_SETTINGS = {
@@ -41,3 +41,8 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimiser assumes. It follows the files for a stored table, and errs upwards after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -30,10 +30,14 @@ def keep_catalog(
 def _changes(catalog: Store, parsed: DataFrame) -> Commit:
     records = parsed.where(products.shows_product()).withColumnRenamed("fetch_id", "record_id")
     updates = merge.fold_records(records, with_moments=True).withColumn("is_ours", F.lit(False))
-    on_its_hosts = merge.on_hosts_of(records)
+    on_its_hosts, its_urls = merge.on_hosts_of(records), records.select("url").distinct()
+
+    def touched(table: str) -> DataFrame:
+        return merge.at_urls(catalog.read(table).where(on_its_hosts), its_urls)
+
     if FIELD_MOMENTS in catalog:
-        updates = materialize(_not_overtaken(updates, catalog.read(FIELD_MOMENTS).where(on_its_hosts)))
-    prepared = prepare_merge(catalog, updates, on_its_hosts)
+        updates = materialize(_not_overtaken(updates, touched(FIELD_MOMENTS)))
+    prepared = prepare_merge(catalog, updates, touched("products"))
     moments = prepared.rows.selectExpr("url", "moments", "first_record", "is_ours OR action = 'inserted' AS is_ours")
     errors = products.unparsed_pages(parsed)
     changes = {**prepared.changes, FIELD_MOMENTS: upsert(moments, "url"), PAGE_ERRORS: upsert(errors, "fetch_id")}

@@ -10,9 +10,10 @@ import pytest
 
 from shopsift.models import examples
 from shopsift.operators import sketches
-from shopsift.plans.training import train_classifier, train_price_model
+from shopsift.plans.training import ACCURACY, train_classifier, train_price_model
 from shopsift.queries import logs, models, urls
 from shopsift.sources.scratch import written
+from shopsift.sources.store import Store
 from tests.bruteforce import grouped
 from tests.bruteforce.urls import split
 from tests.helpers import dicts, load, table, tuples
@@ -92,3 +93,9 @@ def test_test_rows_teach_the_models_nothing(spark, tmp_path):
     described = examples.price_examples(products, table(spark, "product_specs"))
     priced = train_price_model(described, str(tmp_path / "prices"))
     assert [row["estimate"] for row in dicts(priced)] == pytest.approx([10, 10, 10])
+
+
+def test_the_accuracy_of_every_label_is_saved_with_the_model(spark, tmp_path):
+    columns = ["string(id % 60) AS label", "if(id < 300, 'train', 'test') AS fold", "array(string(id % 60)) AS features"]
+    train_classifier(spark.range(360).selectExpr("id", *columns), str(tmp_path))
+    assert Store(spark, str(tmp_path)).read(ACCURACY).where("label IS NOT NULL").count() == 60
