@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsift.operators.groups import lookup
-from shopsift.sources.scratch import materialize
+from shopsift.session import estimated_bytes
+from shopsift.sources.scratch import scratch_path, scratch_scope, written
 
 # How many of the largest groups are broadcast. Any other group then holds less than this fraction of the rows.
 HOT_GROUPS = 10_000
@@ -17,11 +22,11 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table over all cores if it is too small for its files to be split that far. Others stay where they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if size < cores * _BYTES_PER_CORE and len(rows.inputFiles()) < cores else rows
+    is_small = estimated_bytes(rows) < cores * _BYTES_PER_CORE
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write the rows to the shared scratch folder and go on from there, having Spark free the shuffles behind them.
 
     Otherwise those files stay on the executors' disks until some later garbage collection.
@@ -30,11 +35,23 @@ def stored(rows: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return written(rows, path or scratch_path(rows.sparkSession, "step"))
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def frees_its_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result, and then free all the tables that it stored on the way."""
+
+    @wraps(operator)
+    def scoped(docs: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        path = scratch_path(docs.sparkSession, operator.__name__)
+        with scratch_scope(docs.sparkSession):
+            return stored(operator(docs, *arguments, **options), path)
+
+    return scoped
+
+
 def whole_row() -> Column:
     """All input columns as the one struct ``row``, where their names cannot clash with an operator's own."""
     return F.struct("*").alias("row")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shopsift.llm import set_sketch
 from shopsift.llm.arrays import GOLDEN, list_array, mix, offsets_of, ranges, struct_array
-from shopsift.llm.frames import join_groups, spread, stored, whole_row
+from shopsift.llm.frames import frees_its_steps, join_groups, spread, stored, whole_row
 from shopsift.llm.set_sketch import REGISTERS
 from shopsift.llm.texts import Texts, map_texts
 from shopsift.operators.graphs import connected_components
@@ -52,6 +52,7 @@ class Likeness:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
 
+@frees_its_steps
 def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (its group's least id) and whether it is ``kept``.
 
