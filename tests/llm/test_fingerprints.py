@@ -62,9 +62,12 @@ def test_likeness_falls_with_the_size_of_the_edit():
         half = len(text) // 2
         own, *edited = printed(text, f"{text[:half]} new {text[half:]}", text[:half], text[:half] + other[half:], other)
         assert all(compare(own, one) == compare(one, own) for one in edited)
+        # A new word touches only the chunks around it, however long the text is.
+        if own.split(":")[0] == edited[0].split(":")[0]:
+            assert edit_distance(own.split(":")[1], edited[0].split(":")[1]) <= 12
         scores.append([compare(own, one) for one in edited])
     inserted, halved, replaced, unrelated = zip(*scores)
-    assert min(inserted) > 0.9 > statistics.mean(halved) > statistics.mean(replaced) > 0.5
+    assert statistics.mean(inserted) > 0.95 > statistics.mean(halved) > statistics.mean(replaced) > 0.5
     assert min(replaced) > 0.3 and statistics.mean(unrelated) < 0.01
 
 

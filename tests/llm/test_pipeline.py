@@ -25,9 +25,10 @@ def test_every_decision_takes_effect(spark, large_tables):
     docs = queries.read(spark, large_tables, "documents")
     (harmless, unique, distinct, mixed), encoded = through_stages(spark, docs, large_tables)
 
-    labels, kept = read_rows(large_tables, "labels", "doc_id", "toxic"), dict(harmless)
-    assert statistics.mean(doc_id in kept for doc_id, toxic in labels if toxic) < 0.05
-    assert statistics.mean(doc_id in kept for doc_id, toxic in labels if not toxic) > 0.99
+    labels, kept = read_rows(large_tables, "labels", "doc_id", "toxic", "quality"), dict(harmless)
+    # Junk can be labelled toxic without holding any offending word, so misses are counted among readable texts.
+    assert statistics.mean(doc_id in kept for doc_id, toxic, readable in labels if toxic and readable) < 0.01
+    assert statistics.mean(doc_id in kept for doc_id, toxic, _ in labels if not toxic) > 0.99
     assert unique == sorted({re.sub(r"\s+", " ", row[1], flags=re.ASCII): row for row in reversed(harmless)}.values())
     assert distinct == [row for row, verdict in zip(unique, near_groups(unique)) if verdict["kept"]]
     assert set(mixed) < set(distinct) and max(Counter(mixed).values()) == queries.MIXTURE.max_epochs
