@@ -45,10 +45,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, bala
     as they last. Sorting by ``draw`` shuffles the sample.
     """
     labels = labels.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    labels = labels.withColumn("stratum", F.col("label") if balanced else F.lit(0))
-    # A draw is about the rank that a document has in its stratum, so only a few rows need sorting.
-    uniform = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
-    drawn = lookup(labels, labels.groupBy("stratum").count(), "stratum").withColumn("draw", uniform * F.col("count"))
+    if balanced:
+        labels = lookup(labels, labels.groupBy("label").count(), "label")
+    else:
+        labels = labels.withColumn("count", F.lit(labels.count()))
+    # A draw is about the rank that a document has among those counted, so only a few rows need sorting.
+    drawn = labels.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53 * F.col("count"))
     chosen = drawn.where(F.col("draw") < 2 * bound.documents).orderBy("draw", "doc_id").limit(bound.documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "draw", "label")), "doc_id")
     texts = texts.groupBy("doc_id", "draw", "label").agg(F.max("text").alias("text"))
