@@ -1,16 +1,19 @@
 """From raw documents to the token ids of a training mixture.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. To run it: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsift.llm import exact_dedup, mixing, near_dedup, pieces, queries, toxicity
 from shopsift.llm.frames import stored
 from shopsift.llm.piece_model import load_piece_model
+from shopsift.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +56,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
