@@ -22,7 +22,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsift.llm.frames import spread, whole_row
+from shopsift.llm.frames import frees_its_steps, spread, whole_row
 from shopsift.llm.texts import WORD
 from shopsift.operators.groups import broadcast_if_small, lookup
 from shopsift.sources.scratch import materialize
@@ -69,6 +69,7 @@ def token_count(text: Column | str) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("bigint")
 
 
+@frees_its_steps
 def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per leaf (``domain``, ``lang``, ``source``) with its ``documents``, ``tokens`` and ``quota``.
 
@@ -80,7 +81,7 @@ def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     leaves = sized.groupBy(*LEVELS, "leaf").agg(F.count("*").alias("documents"), F.sum("size").alias("tokens"))
     leaves = _with_quotas(materialize(leaves), recipe)
     leaves = materialize(leaves.withColumn("full_epochs", F.expr("quota div tokens")))
-    return materialize(leaves.join(_prefix_ends(sized, leaves, recipe.seed), "leaf", "left"))
+    return leaves.join(_prefix_ends(sized, leaves, recipe.seed), "leaf", "left")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, plan: DataFrame | None = None) -> DataFrame:
