@@ -28,7 +28,7 @@ from shopsift.llm.piece_model import PieceModel
 from shopsift.llm.texts import Texts
 
 # Larger slices share more words, but need more memory.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 3 << 20
 _MEMO_ENTRIES = 400_000
 # Stands for a character that the vocabulary lacks, and for the start of a word. Any piece may follow it.
 _NO_PIECE = -1
