@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from shopsift.llm.arrays import list_array, offsets_of
 from shopsift.llm.frames import spread
 from shopsift.llm.piece_model import PieceModel
-from shopsift.llm.texts import Texts
+from shopsift.llm.texts import BATCH_SETTINGS, Texts
+from shopsift.session import set_defaults
 
 # Larger slices share more words, but need more memory.
 _SLICE_BYTES = 3 << 20
@@ -168,6 +169,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
                 same = pc.equal(codec.decode(ids).to_arrow(), texts[rows].to_arrow())
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "token_ids": ids, "round_trip": same})
 
+    set_defaults(docs.sparkSession, BATCH_SETTINGS)
     rows = spread(docs).select("doc_id", F.col("text").cast("binary"))
     encoded = rows.mapInArrow(encode_all, f"doc_id {rows.dtypes[0][1]}, token_ids array<int>, round_trip boolean")
     return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), "round_trip")

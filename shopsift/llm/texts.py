@@ -7,10 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shopsift.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, true_runs
+from shopsift.session import set_defaults
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -21,6 +22,8 @@ FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Working arrays are some tens of times as large as the texts, and should fit a processor's cache.
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 2048
+# Spark's own limit is ten times this, and both sides keep the buffers of their largest batch. No result depends on it.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 
 
 class Spans(NamedTuple):
@@ -118,6 +121,7 @@ def map_texts(
         texts = Texts.of(column)
         return pa.concat_arrays([function(texts[rows]) for rows in texts.slices(max_bytes, max_rows)])
 
+    set_defaults(SparkSession.active(), BATCH_SETTINGS)
     # Otherwise the optimiser may copy the call into every filter and projection that uses its result.
     once = F.arrow_udf(over_slices, result_type).asNondeterministic()
     return once((F.col(text) if isinstance(text, str) else text).cast("binary"))
