@@ -96,6 +96,7 @@ def test_test_rows_teach_the_models_nothing(spark, tmp_path):
 
 
 def test_the_accuracy_of_every_label_is_saved_with_the_model(spark, tmp_path):
-    columns = ["string(id % 60) AS label", "if(id < 300, 'train', 'test') AS fold", "array(string(id % 60)) AS features"]
+    label = "string(id % 60)"
+    columns = [f"{label} AS label", "if(id < 300, 'train', 'test') AS fold", f"array({label}) AS features"]
     train_classifier(spark.range(360).selectExpr("id", *columns), str(tmp_path))
     assert Store(spark, str(tmp_path)).read(ACCURACY).where("label IS NOT NULL").count() == 60
