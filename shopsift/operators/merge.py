@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +28,9 @@ CHILD_TABLES = {"specifications": "product_specs", "images": "product_images"}
 
 # A batch from more hosts than this touches too much of a table for skipping to pay.
 MAX_FILTERED_HOSTS = 64
+# The same for a batch of more products than this. Fewer are covered by so many ranges of ids.
+MAX_FILTERED_IDS = 10_000
+ID_RANGES = 128
 
 # What a new product starts with, where that is not null.
 _DEFAULTS = {"rating_count": "0", "review_count": "0", "first_seen_at": "first_record.crawled_at"}
@@ -89,6 +94,19 @@ def on_hosts_of(rows: DataFrame) -> Column:
     return reduce(or_, map(F.col("url").startswith, origins), F.lit(False))
 
 
+def near_ids_of(products: DataFrame) -> Column:
+    """A condition on ``product_id`` that these products' child rows meet, and by which Parquet can skip most others.
+
+    It names ranges that leave out the widest gaps between the ids.
+    """
+    ids = sorted(row.id for row in products.select("id").take(MAX_FILTERED_IDS + 1))
+    if not 0 < len(ids) <= MAX_FILTERED_IDS:
+        return F.lit(bool(ids))
+    cuts = sorted(nlargest(ID_RANGES - 1, range(1, len(ids)), key=lambda at: ids[at] - ids[at - 1]))
+    ranges = ((ids[first], ids[end - 1]) for first, end in pairwise([0, *cuts, len(ids)]))
+    return F.expr(" OR ".join(f"product_id >= {low}L AND product_id <= {high}L" for low, high in ranges))
+
+
 def at_urls(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The table's rows with a wanted ``url``. When those are few, Spark broadcasts them and shuffles no other row."""
     return table.join(wanted.select("url"), "url", "left_semi")

@@ -14,7 +14,7 @@ from shopsift.operators import duplicates, filing, hierarchy, logs, merge, price
 from shopsift.operators.groups import lookup
 from shopsift.sources.schemas import CATALOG_TABLES, FOREIGN_KEYS, schema_of
 from shopsift.sources.scratch import materialize, scratch_path
-from shopsift.sources.store import Adopt, Append, Change, Replace, Store, Swap, upsert
+from shopsift.sources.store import Adopt, Append, Change, Replace, Store, Swap, in_lookup_order, upsert
 from shopsift.sources.tables import empty_table, read_checked, table_path
 
 log = logging.getLogger(__name__)
@@ -38,6 +38,8 @@ def init_catalog(spark: SparkSession, location: str, load_from: str | None = Non
         if load_from is None:
             return empty_table(spark, table)
         rows = read_checked(spark, table_path(load_from, table), table)
+        if table in PRODUCT_TABLES:
+            return in_lookup_order(rows)
         return rows.distinct() if table == "crawl_logs" else rows
 
     catalog = Store(spark, location)
@@ -78,7 +80,8 @@ class Merge:
         """The changes to the products and their child tables."""
         changes: dict[str, Change] = {"products": upsert(self.rows, "id")}
         for name, old in self.replaced.items():
-            changes[merge.CHILD_TABLES[name]] = Swap(old.select("id"), merge.child_rows(self.rows, name, old))
+            new = in_lookup_order(merge.child_rows(self.rows, name, old))
+            changes[merge.CHILD_TABLES[name]] = Swap(old.select("id"), new)
         return changes
 
     def notes(self, catalog: Store) -> dict[str, Any]:
@@ -86,6 +89,14 @@ class Merge:
         ranges = {name: [ids.start, ids.stop] for name, ids in self.free_ids.items()}
         return {_FREE_IDS: {"version": catalog.version + 1, "ranges": ranges}}
 
+    def pruned(self) -> Merge:
+        """The same merge, but reading only those stretches of the child tables where its products have rows.
+
+        This takes a job of its own, which pays for a small batch. New products have no stored rows.
+        """
+        is_near = merge.near_ids_of(self.rows.where("action = 'updated'"))
+        return Merge(self.rows, {name: old.where(is_near) for name, old in self.replaced.items()}, self.free_ids)
+
     def sorted_by(self, name: str, value: Column) -> Merge:
         """The merge written down in the order of a new column of its rows, so that a :meth:`part` is cheap."""
         rows = materialize(self.rows.withColumn(name, value).sortWithinPartitions(name))

@@ -57,12 +57,13 @@ class Swap:
 
 def upsert(rows: DataFrame, *key: str) -> Swap:
     """These rows take the place of the stored rows with the same unique key."""
-    return Swap(rows.select(*key), in_url_order(rows))
+    return Swap(rows.select(*key), in_lookup_order(rows))
 
 
-def in_url_order(rows: DataFrame) -> DataFrame:
-    """The rows sorted by ``url``, if they have one, so that a reader of some shops can skip most of each file."""
-    return rows.sortWithinPartitions("url") if "url" in rows.columns else rows
+def in_lookup_order(rows: DataFrame) -> DataFrame:
+    """The rows sorted by their ``url`` or ``product_id``, so that a reader of a few can skip most of each file."""
+    keys = [name for name in ("url", "product_id") if name in rows.columns]
+    return rows.sortWithinPartitions(*keys) if keys else rows
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,7 @@ class Store:
         entry = self._tables[table]
         key = change.keys.columns if isinstance(change, Swap) else entry["key"]
         if entry["key"] not in ([], key) or self._is_overgrown(entry):
-            entry = self._write_whole(table, in_url_order(self._read(entry)) if key else self._read(entry))
+            entry = self._write_whole(table, in_lookup_order(self._read(entry)) if key else self._read(entry))
         rows = change.rows.to(StructType.fromJson(entry["schema"]).toNullable())
         if isinstance(change, Swap):
             rows = rows.unionByName(change.keys.selectExpr("*", "true AS _hides"), allowMissingColumns=True)

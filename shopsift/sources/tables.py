@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsift.session import JOIN_SETTINGS, set_defaults
 from shopsift.sources import files
 from shopsift.sources.schemas import required_columns, schema_of
 from shopsift.sources.store import Store
@@ -29,7 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Several tables of a data folder, in the order named. Those of a store are all as of the same commit."""
+    """Several tables of a data folder, in the order named. Those of a store are all as of the same commit.
+
+    One shop may fill much of any table, so the session is told to split hot join keys, unless it has chosen.
+    """
+    set_defaults(spark, JOIN_SETTINGS)
     store = Store(spark, data_dir)
 
     def read(table: str) -> DataFrame:

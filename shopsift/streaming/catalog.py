@@ -37,7 +37,7 @@ def _changes(catalog: Store, parsed: DataFrame) -> Commit:
 
     if FIELD_MOMENTS in catalog:
         updates = materialize(_not_overtaken(updates, touched(FIELD_MOMENTS)))
-    prepared = prepare_merge(catalog, updates, touched("products"))
+    prepared = prepare_merge(catalog, updates, touched("products")).pruned()
     moments = prepared.rows.selectExpr("url", "moments", "first_record", "is_ours OR action = 'inserted' AS is_ours")
     errors = products.unparsed_pages(parsed)
     changes = {**prepared.changes, FIELD_MOMENTS: upsert(moments, "url"), PAGE_ERRORS: upsert(errors, "fetch_id")}

@@ -14,7 +14,7 @@ from shopsift.operators.groups import latest, lookup, union_all
 from shopsift.operators.merge import on_hosts_of
 from shopsift.operators.sequences import Sequences, previous
 from shopsift.sources.scratch import materialize
-from shopsift.sources.store import Append, Change, Replace, Store, Swap, in_url_order
+from shopsift.sources.store import Append, Change, Replace, Store, Swap, in_lookup_order
 from shopsift.streaming.runner import start_committing
 
 PRICE_CHANGES = "price_changes"
@@ -45,9 +45,9 @@ def keep_price_changes(
         changed = compared.where(F.col("is_open") & ~prices.eqNullSafe(F.col("old"))).selectExpr(
             *batch.columns, "old.price_regular AS old_regular", "old.price_promo AS old_promo"
         )
-        assessed = affected.where("is_open").select("record_id")
+        reassessed = Swap(affected.where("is_open").select("record_id"), in_lookup_order(changed))
         once = {} if _START_PRICES in store else {_START_PRICES: Replace(start.orderBy("url"))}
-        return {**once, _SEEN_PRICES: Append(timed.distinct()), PRICE_CHANGES: Swap(assessed, in_url_order(changed))}
+        return {**once, _SEEN_PRICES: Append(timed.distinct()), PRICE_CHANGES: reassessed}
 
     arriving = records.select("record_id", "url", "crawled_at", *PRICE_COLUMNS)
     return start_committing(arriving, location, PRICE_CHANGES, changes, every)

@@ -6,9 +6,13 @@ import re
 
 import pytest
 
+from shopsift.operators import merge
 from shopsift.operators.groups import lookup
+from shopsift.plans.catalog import init_catalog, merge_records, prepare_merge
 from shopsift.queries import named_queries
-from tests.helpers import settings
+from shopsift.sources.schemas import CATALOG_TABLES
+from shopsift.sources.tables import read_table
+from tests.helpers import SHOP, settings, table, tuples, write_tables
 
 
 @pytest.fixture
@@ -49,3 +53,51 @@ def test_a_lookup_splits_its_hot_key_even_between_aggregates(spark, plan_of):
         joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").max("value", "count")
         assert len(joined.collect()) == 1000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("chosen, expected", [(None, "true"), ("false", "false")])
+def test_a_plain_session_splits_hot_keys_unless_it_has_chosen(spark, small_tables, chosen, expected):
+    plain, setting = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    if chosen:
+        plain.conf.set(setting, chosen)
+    read_table(plain, small_tables, "sites")
+    assert plain.conf.get(setting) == expected
+
+
+@pytest.mark.parametrize(
+    "ids, passing",
+    [
+        ([], []),
+        ([-(2**63), 2**63 - 1], [-(2**63), 2**63 - 1]),
+        ([9, 1, 3], [1, 2, 3, 9]),
+        ([1, 2, 3, 4], [-(2**63), *range(10), 2**63 - 1]),
+    ],
+)
+def test_id_ranges_cover_all_products_and_leave_out_the_widest_gaps(spark, monkeypatch, ids, passing):
+    monkeypatch.setattr(merge, "ID_RANGES", 2)
+    monkeypatch.setattr(merge, "MAX_FILTERED_IDS", 3)
+    children = table(spark, "price_history", *({"product_id": no} for no in (-(2**63), *range(10), 2**63 - 1)))
+    is_near = merge.near_ids_of(table(spark, "products", *({"id": no} for no in ids)))
+    assert [no for (no,) in tuples(children.where(is_near), "product_id")] == passing
+
+
+def test_a_small_batch_reads_a_small_part_of_a_child_table(spark, tmp_path):
+    def records(*numbers):
+        specifications = [{"spec_key": "Weight", "spec_value": "1 kg"}]
+        rows = ({"url": f"{SHOP}/goods/{no}", "specifications": specifications} for no in numbers)
+        return table(spark, "scraped_products", *rows)
+
+    def found_and_scanned(prepared):
+        old = prepared.replaced["specifications"]
+        found, scans = sorted(old.collect()), old._jdf.queryExecution().executedPlan().collectLeaves()
+        return found, sum(scans.apply(no).metrics().apply("numOutputRows").value() for no in range(scans.size()))
+
+    specs = [{"product_id": no % 2000 + 1, "spec_key": str(no)} for no in range(20_000)]
+    tables = {**dict.fromkeys(CATALOG_TABLES, ()), "products": [{}] * 2000, "product_specs": specs}
+    with settings(spark, {"parquet.page.row.count.limit": "100", "spark.sql.adaptive.enabled": "false"}):
+        catalog = init_catalog(spark, str(tmp_path / "catalog"), write_tables(tmp_path / "given", **tables))
+        merge_records(catalog, records(5))
+        prepared = prepare_merge(catalog, merge.fold_records(records(5, 700, 1999, 5000)))
+        (expected, whole), (found, part) = map(found_and_scanned, (prepared, prepared.pruned()))
+    assert found == expected and len(found) == 21
+    assert whole > 20_000 and part < 1000
