@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from shopsift.llm.arrays import ranges, run_offsets
 from shopsift.llm.frames import stored
+from shopsift.operators.groups import broadcast_if_small
 
 SHARD_CAPTURES = 250_000
 
@@ -68,9 +69,8 @@ def capture_histories(records: DataFrame, shard_captures: int = SHARD_CAPTURES)
     merged = runs.repartitionByRange(shards, *_ORDER).mapInArrow(_merge_shard, StructType([*runs.schema, *added]))
     merged = stored(merged.withColumn("_shard", F.spark_partition_id()))
 
-    # One row per shard, so this broadcast is a 250,000th of the index.
-    rows = merged.join(F.broadcast(_carried_over(merged)), "_shard")
-    continued = F.col("url_key") == F.col("_open_key")
+    rows = merged.join(broadcast_if_small(_carried_over(merged)), "_shard")
+    continued = F.sha2("url_key", 256) == F.col("_open_key")
     previous = F.when(F.col("capture_no") > 1, F.col("_previous")).when(continued, F.col("_open_digest"))
     return rows.select(
         *(name for name in runs.columns if not name.startswith("_")),
@@ -120,9 +120,13 @@ def _merge_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _carried_over(merged: DataFrame) -> DataFrame:
-    """For each shard, how many captures come before it, and the url, count and digest of the history open there."""
+    """For each shard, how many captures come before it, and the url, count and digest of the history open there.
+
+    The url is hashed, so that this one row for each merging task is small however long urls are.
+    """
     last = F.max_by(F.struct("url_key", "capture_no", "payload_digest"), "position")
-    summaries = merged.groupBy("_shard").agg(F.count("*"), last).collect()
+    narrowed = last.withField("url_key", F.sha2(last["url_key"], 256))
+    summaries = merged.groupBy("_shard").agg(F.count("*"), narrowed).collect()
     rows, before, key, count, digest = [], 0, None, 0, None
     for shard, size, (last_key, last_count, last_digest) in sorted(summaries):
         rows.append(dict(_shard=shard, _before=before, _open_key=key, _open_count=count, _open_digest=digest))
