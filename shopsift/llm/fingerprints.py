@@ -5,6 +5,9 @@ A hash that rolls over the last seven bytes ends a chunk wherever it falls below
 that it touches. A fingerprint is ``block size:signature:signature at twice the block size``. Two fingerprints
 are compared by the edit distance of their signatures at a block size that both have.
 
+Where a text repeats a short phrase, the hash triggers every few bytes or never. So a window does not trigger again
+within a block size, and a chunk that reaches ``LONGEST_CHUNK`` block sizes ends without a trigger.
+
 Signatures always cover the whole text, since the block size grows with it. A null text is empty, and its
 fingerprint is ``2::``. These are column functions, so they treat each row alone and leave other columns as they are.
 """
@@ -19,16 +22,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopsift.llm.arrays import GOLDEN, mix
+from shopsift.llm.arrays import GOLDEN, mix, owners_of, ranges, run_offsets
 from shopsift.llm.texts import FIRST_BYTES, Texts, map_texts
 
 WINDOW = 7
 # A signature is meant to have 32 to 64 characters. Repetitive texts that would give many more get larger blocks.
 TARGET_CHUNKS = 64
 MAX_CHUNKS = 2 * TARGET_CHUNKS
+LONGEST_CHUNK = 3
 # Unrelated signatures share scattered characters, but hardly ever this many in a row.
 COMMON_RUN = 4
 
+# The chunks of a huge text are hashed in pieces of this size.
+_PIECE_BYTES = 1 << 16
 _ALPHABET = np.frombuffer(f"{string.ascii_uppercase}{string.ascii_lowercase}{string.digits}+/".encode(), np.uint8)
 
 
@@ -52,17 +58,17 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 def fingerprints_of(texts: Texts) -> pa.Array:
     """The fingerprints of a batch of texts."""
-    rolled = _rolling_hashes(texts)
     # The block size is 2 ** level.
     levels = np.ceil(np.log2(np.maximum(texts.sizes / TARGET_CHUNKS, 2))).astype(np.uint64)
+    places, rolled = _low_hashes(texts, levels)
     while True:
-        triggers = np.flatnonzero(rolled >> np.repeat(64 - levels, texts.sizes) == 0)
-        counts = np.diff(np.searchsorted(triggers, texts.offsets))
+        fine = _chunk_bounds(texts, places, rolled, levels)
+        counts = np.diff(np.searchsorted(fine, texts.offsets))
         if counts.max() < MAX_CHUNKS:
             break
         levels += counts >= MAX_CHUNKS
-    coarse = triggers[rolled[triggers] >> np.repeat(63 - levels, counts) == 0]
-    parts = [pa.array(1 << levels), _signatures(texts, triggers), _signatures(texts, coarse)]
+    coarse = _chunk_bounds(texts, places, rolled, levels + 1)
+    parts = [pa.array(1 << levels), _signatures(texts, fine), _signatures(texts, coarse)]
     return pc.binary_join_element_wise(*(part.cast(pa.string()) for part in parts), ":")
 
 
@@ -96,10 +102,46 @@ def _rolling_hashes(texts: Texts) -> np.ndarray:
     return mix(windows + GOLDEN)
 
 
-def _signatures(texts: Texts, triggers: np.ndarray) -> pa.Array:
-    """One character for each chunk. Chunks end after the triggers and at the end of each text."""
-    bounds = np.union1d(triggers + 1, texts.offsets)
-    characters = _ALPHABET[texts.hashes(bounds[:-1], bounds[1:]) >> 58]
+def _low_hashes(texts: Texts, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of the rolling hashes that can trigger at each text's level or a higher one."""
+    places, values = [], []
+    for start, own, part in texts.stretches(before=WINDOW - 1):
+        rolled = _rolling_hashes(part)[own]
+        low = np.flatnonzero(rolled >> np.repeat(64 - levels, part.sizes)[own] == 0)
+        places.append(start + low)
+        values.append(rolled[low])
+    return np.concatenate(places), np.concatenate(values)
+
+
+def _chunk_bounds(texts: Texts, places: np.ndarray, rolled: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The offsets of the chunks. They end after a trigger, at their greatest length and at the end of each text."""
+    blocks, text = (1 << levels).astype(np.int64), owners_of(np.diff(np.searchsorted(places, texts.offsets)))
+    low = rolled >> 64 - levels[text] == 0
+    places, rolled, text = places[low], rolled[low], text[low]
+    echoes = (rolled[1:] == rolled[:-1]) & (text[1:] == text[:-1]) & (np.diff(places) < blocks[text[1:]])
+    bounds = _merged(np.delete(places, np.flatnonzero(echoes) + 1) + 1, texts.offsets)
+    return _subdivided(bounds, np.repeat(LONGEST_CHUNK * blocks, np.diff(np.searchsorted(bounds, texts.offsets))))
+
+
+def _subdivided(bounds: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """The bounds, with more of them wherever a range exceeds its ``longest`` size."""
+    cuts = (np.diff(bounds) - 1) // longest
+    return _merged(bounds, np.repeat(bounds[:-1], cuts) + ranges(1, cuts) * np.repeat(longest, cuts))
+
+
+def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    both = np.sort(np.concatenate([first, second]), kind="stable")
+    return both[run_offsets(both)[:-1]]
+
+
+def _signatures(texts: Texts, bounds: np.ndarray) -> pa.Array:
+    """One character for each chunk."""
+    pieces = Texts(texts.data, _subdivided(bounds, np.full(len(bounds) - 1, _PIECE_BYTES)))
+    hashes = np.zeros(len(pieces), np.uint64)
+    for rows in pieces.slices(max_rows=len(pieces)):
+        part = pieces[rows]
+        hashes[rows] = part.hashes(part.offsets[:-1], part.offsets[1:])
+    characters = _ALPHABET[np.add.reduceat(hashes, np.searchsorted(pieces.offsets, bounds[:-1])) >> 58]
     return Texts(characters, np.searchsorted(bounds, texts.offsets)).to_arrow()
 
 

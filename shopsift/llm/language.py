@@ -74,12 +74,15 @@ def codewords(count: int) -> np.ndarray:
 
 def ngram_profiles(texts: Texts) -> np.ndarray:
     """A unit vector for each text, of how often its n-grams fall into each bin."""
-    text, heads = owners_of(texts.sizes), texts.octets()[:-1].astype(np.uint32)
-    # The last n-grams of a text end in zeros, not in the next text.
-    for left in (1, 2, 3):
-        heads[texts.offsets[1:][texts.sizes >= left] - left] &= (1 << 8 * left) - 1
-    bins = np.stack([(heads & (1 << 8 * size) - 1) * np.uint32(0x9E3779B1) for size in (1, 2, 3, 4)])
-    return root_shares(histograms(text, bins >> 32 - _BIN_BITS, (len(texts), _BINS)))
+    counts = np.zeros((len(texts), _BINS), np.float32)
+    for _, own, part in texts.stretches(after=3):
+        heads = part.octets()[:-1].astype(np.uint32)
+        # The last n-grams of a text end in zeros, not in the next text.
+        for left in (1, 2, 3):
+            heads[part.offsets[1:][part.sizes >= left] - left] &= (1 << 8 * left) - 1
+        bins = np.stack([(heads[own] & (1 << 8 * size) - 1) * np.uint32(0x9E3779B1) for size in (1, 2, 3, 4)])
+        counts += histograms(owners_of(part.sizes)[own], bins >> 32 - _BIN_BITS, counts.shape)
+    return root_shares(counts)
 
 
 def fit_languages(docs: DataFrame, sample: SampleBound = SAMPLE) -> LanguageModel:

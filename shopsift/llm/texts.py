@@ -69,6 +69,16 @@ class Texts:
             yield slice(start, stop)
             start = stop
 
+    def stretches(self, before: int = 0, after: int = 0) -> Iterator[tuple[int, slice, Texts]]:
+        """The data ``SLICE_BYTES`` at a time, however long a text is, with so many bytes of context on each side.
+
+        Gives where each stretch starts, where it lies within its context, and what each text has of that context.
+        """
+        for start in range(0, max(len(self.data), 1), SLICE_BYTES):
+            stop = min(start + SLICE_BYTES, len(self.data))
+            low, high = max(start - before, 0), stop + after
+            yield start, slice(start - low, stop - low), Texts(self.data[low:high], self.offsets.clip(low, high) - low)
+
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
         """Copies of byte ranges, which may overlap."""
         view = memoryview(self.data)

@@ -26,7 +26,15 @@ def plain_fingerprint(data):
     rolled = mix(np.array(windows, np.uint64) + GOLDEN).tolist()
 
     def ends(size):
-        return [place + 1 for place, value in enumerate(rolled) if value < 2**64 // size]
+        found, last_value, last_end = [0], None, 0
+        for end, value in enumerate(rolled, 1):
+            is_low = value < 2**64 // size
+            is_echo = value == last_value and end - last_end < size
+            if (is_low and not is_echo) or end - found[-1] == 3 * size or end == len(data):
+                found.append(end)
+            if is_low:
+                last_value, last_end = value, end
+        return found[1:]
 
     def signature(size):
         bounds = sorted({0, *ends(size), len(data)})
@@ -71,6 +79,14 @@ def test_likeness_falls_with_the_size_of_the_edit():
     assert min(replaced) > 0.3 and statistics.mean(unrelated) < 0.01
 
 
+def test_a_repeated_word_is_recognised_in_a_text_that_is_half_made_of_it():
+    texts = [(prose(seed, 1) + " ") * 600 for seed in range(200)]
+    edited = [text[: len(text) // 2] + prose(text, 600)[: len(text) // 2] for text in texts]
+    ours, theirs = printed(*texts), printed(*edited)
+    assert statistics.mean(score > 0.2 for score in map(compare, ours, theirs)) > 0.97
+    assert statistics.mean(map(compare, ours, ours[1:])) < 0.02
+
+
 def test_odd_rows(spark):
     long = prose(1, 400_000)
     rows = [(1, None), (2, ""), (None, "same"), (3, "same"), (3, "same"), (4, long), (5, long + " and more")]
