@@ -32,16 +32,17 @@ from shopsift.llm.frames import spread, stored
 from shopsift.llm.parcels import PARCELS, by_bucket
 from shopsift.llm.suffix_array import SuffixSorter
 from shopsift.llm.texts import Texts
+from shopsift.operators.groups import MAX_BROADCAST_ROWS
 
 LENGTH = 50
 SHARD_BYTES = 4 << 20
 
 _LAST_ID = 2**63 - 1
 _SHARDS_PER_BUCKET = 4
-# A row is known by its id and a hash of its text, so that rows with the same id stay apart.
-_ROW = np.dtype([("owner", "<i8"), ("variant", "<i4"), ("anonymous", "?"), ("copies", "<i4"), ("size", "<i4")])
-_PLACE = np.dtype([("owner", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("size", "<i4")])
-_FRAGMENT = np.dtype([*parcels.CLAIM, ("variant", "<i4"), ("start", "<i4"), ("size", "<i4")])
+# A row is known by its id and its variant, so that rows with the same id stay apart.
+_ROW = np.dtype([("owner", "<i8"), ("variant", "<i8"), ("anonymous", "?"), ("copies", "<i4"), ("size", "<i4")])
+_PLACE = np.dtype([("owner", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("size", "<i4")])
+_FRAGMENT = np.dtype([*parcels.CLAIM, ("variant", "<i8"), ("start", "<i4"), ("size", "<i4")])
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary, copies int"
 
 
@@ -55,14 +56,11 @@ def remove_repeated_spans(docs: DataFrame, length: int = LENGTH, shard_bytes: in
     """
     if length < 8:
         raise ValueError("windows must have at least eight bytes")
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    total = docs.agg(F.sum(F.length(text))).first()[0] or 0
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(-(-total // shard_bytes), _SHARDS_PER_BUCKET * docs.sparkSession.sparkContext.defaultParallelism)
     steps = _Steps(length, shards, shard_bytes)
 
-    owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("owner")
-    identity = [owner, F.hash(text).alias("variant"), F.isnull("doc_id").alias("anonymous")]
-    rows = spread(docs).select(*identity, text.alias("text")).sortWithinPartitions("owner", "variant", "anonymous")
+    rows = _identified(docs).sortWithinPartitions("owner", "variant", "anonymous")
     texts = rows.mapInArrow(steps.deal_texts, PARCELS)
     shared = stored(by_bucket(steps.keep_shared, rows.mapInArrow(steps.claim_anchors, PARCELS)))
     spans = by_bucket(steps.find_repeats, by_bucket(steps.cut_fragments, texts, shared))
@@ -199,6 +197,22 @@ class _Steps:
         return shards.astype(np.min_scalar_type(self.shards))
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """Each row's ``owner``, whether it is ``anonymous``, its ``text`` as bytes, and its ``variant``.
+
+    The variant is a 64-bit hash of the text. It travels with every fragment and does not compress, so it is 0
+    for a row that has its id to itself, unless too many ids are repeated to broadcast them.
+    """
+    owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("owner")
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
+    rows = spread(docs).select(owner, F.isnull("doc_id").alias("anonymous"), text)
+    repeated = stored(docs.groupBy(owner).count().where("count > 1"))
+    if repeated.count() > MAX_BROADCAST_ROWS:
+        return rows.withColumn("variant", F.xxhash64("text"))
+    variant = F.when(F.isnull("count"), 0).otherwise(F.xxhash64("text"))
+    return rows.join(F.broadcast(repeated), "owner", "left").withColumn("variant", variant).drop("count")
+
+
 def _records(kind: np.dtype, source: np.ndarray | dict, **fields: np.ndarray | int) -> np.ndarray:
     """Records with the given fields, and all others as in ``source``."""
     records = np.empty(len(source["owner"]), kind)
@@ -209,8 +223,11 @@ def _records(kind: np.dtype, source: np.ndarray | dict, **fields: np.ndarray | i
 
 def _row_numbers(rows: np.ndarray, records: np.ndarray) -> np.ndarray:
     """For each record, the first row with its owner and variant."""
-    owners = np.sort(rows["owner"])
-    ours, theirs = ((np.searchsorted(owners, side["owner"]) << 32) + side["variant"] for side in (rows, records))
+    owners, variants = np.sort(rows["owner"]), np.unique(rows["variant"])
+    ours, theirs = (
+        np.searchsorted(owners, side["owner"]) * len(variants) + np.searchsorted(variants, side["variant"])
+        for side in (rows, records)
+    )
     order = np.argsort(ours, kind="stable")
     return order[np.searchsorted(ours[order], theirs)]
 

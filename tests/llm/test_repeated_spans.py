@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from shopsift.llm import queries
+from shopsift.llm import queries, repeated_spans
 from shopsift.llm.repeated_spans import anchored_fragments, remove_repeated_spans
 from shopsift.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.helpers import dicts, tuples
@@ -67,6 +68,14 @@ def test_odd_rows(spark):
     assert check(spark, []) == {}
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_texts_with_one_id_stay_apart_even_if_their_short_hashes_collide(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(repeated_spans, "MAX_BROADCAST_ROWS", broadcast_rows)
+    hashed = spark.range(300_000).selectExpr("sha2(string(id), 256) AS text").selectExpr("text", "hash(text) AS short")
+    first, second = hashed.groupBy("short").agg(F.collect_list("text").alias("all")).where("size(all) = 2").first().all
+    check(spark, [(1, first), (2, first), (2, second), (None, first), (None, second)])
+
+
 def test_very_long_and_periodic_texts(spark):
     long = prose(1, 150_000)
     check(spark, [(1, long), (2, long[300_000:] + long[:1000]), (3, "ab " * 40_000), (4, "x" + "ab " * 50_000)])
