@@ -9,6 +9,7 @@ One suffix array of a whole corpus fits nowhere, so the suffixes are dealt into
    and make one *fragment*. Fragments whose anchor no other document has can hold no repeat and go no further.
 2. The other fragments are cut from their texts and sent to the block of their anchor. A crowded anchor is split:
    its fragments first meet those of their own shard, and the earliest of each window then meet by that window.
+   If one from every shard would overfill a block, they meet in groups of shards first, and the earliest go on.
 3. Each block sorts its suffixes bucket by bucket (``suffix_array``). Every run of suffixes with the same window
    gives the first document of that window, and the window's places in all later documents become spans.
 4. The spans go back to their texts.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from shopsift.llm.frames import spread, stored
 from shopsift.llm.parcels import PARCELS, by_bucket
 from shopsift.llm.suffix_array import SuffixSorter
 from shopsift.llm.texts import Texts
-from shopsift.operators.groups import MAX_BROADCAST_ROWS
+from shopsift.operators.groups import MAX_BROADCAST_ROWS, union_all
 
 LENGTH = 50
 SHARD_BYTES = 4 << 20
@@ -63,7 +65,11 @@ def remove_repeated_spans(docs: DataFrame, length: int = LENGTH, shard_bytes: in
     rows = _identified(docs).sortWithinPartitions("owner", "variant", "anonymous")
     texts = rows.mapInArrow(steps.deal_texts, PARCELS)
     shared = stored(by_bucket(steps.keep_shared, rows.mapInArrow(steps.claim_anchors, PARCELS)))
-    spans = by_bucket(steps.find_repeats, by_bucket(steps.cut_fragments, texts, shared))
+    blocks = [by_bucket(steps.cut_fragments, texts, shared)]
+    while steps.fan_in ** len(blocks) < shards:
+        pass_on = partial(steps.pass_on, reach=steps.fan_in ** (len(blocks) + 1))
+        blocks.append(by_bucket(pass_on, blocks[-1].where(F.col("bucket") >= shards)))
+    spans = by_bucket(steps.find_repeats, union_all(blocks))
     cleaned = by_bucket(steps.remove_spans, texts, spans, result=_RESULT)
     return cleaned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
@@ -95,6 +101,11 @@ class _Steps:
     shards: int
     shard_bytes: int
 
+    @property
+    def fan_in(self) -> int:
+        """How many records of one window fit in a block."""
+        return max(self.shard_bytes // (self.length + _PLACE.itemsize), 2)
+
     def claim_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in self._portions(batches):
             claims = np.concatenate([self._fragments(rows[part], texts[part]) for part in texts.slices()])
@@ -120,6 +131,9 @@ class _Steps:
         crowd = self._earliest_windows(places[crowded], pieces.take(np.flatnonzero(crowded)))
         return pa.concat_tables([parcels.pack(places, blocks, pieces), *crowd])
 
+    def pass_on(self, block: pa.Table, reach: int) -> pa.Table:
+        return self._deal_windows(*parcels.unpack_with_payloads(block, _PLACE), reach)
+
     def find_repeats(self, block: pa.Table) -> pa.Table:
         places, pieces = parcels.unpack_with_payloads(block, _PLACE)
         pieces, piece = pieces.distinct()
@@ -188,9 +202,19 @@ class _Steps:
             source, shifts = owners_of(counts) + part.start, ranges(0, counts)
             starts = pieces.offsets[source] + shifts
             singles = _records(_PLACE, places[source], start=places["start"][source] + shifts, size=self.length)
-            singles, windows = _earliest(singles, pieces.cut(starts, starts + self.length))
-            blocks = windows.hashes(windows.offsets[:-1], windows.offsets[1:]) % self.shards
-            yield parcels.pack(singles, blocks, windows)
+            yield self._deal_windows(singles, pieces.cut(starts, starts + self.length), self.fan_in)
+
+    def _deal_windows(self, places: np.ndarray, windows: Texts, reach: int) -> pa.Table:
+        """Send the earliest of each window to meet those of ``reach`` shards.
+
+        If that is not all of them, the blocks are numbered from ``shards`` on, and have to pass their earliest on.
+        """
+        places, windows = _earliest(places, windows)
+        hashes = windows.hashes(windows.offsets[:-1], windows.offsets[1:])
+        if reach >= self.shards:
+            return parcels.pack(places, hashes % self.shards, windows)
+        groups = self._shard_of(places) // reach
+        return parcels.pack(places, self.shards + (hashes + groups) % self.shards, windows)
 
     def _shard_of(self, records: np.ndarray) -> np.ndarray:
         shards = mix(mix(records["owner"].astype(np.uint64)) + records["variant"].astype(np.uint64)) % self.shards

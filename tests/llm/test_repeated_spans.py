@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shopsift.llm import queries, repeated_spans
+from shopsift.llm import parcels, queries, repeated_spans
 from shopsift.llm.repeated_spans import anchored_fragments, remove_repeated_spans
 from shopsift.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.helpers import dicts, tuples
@@ -88,6 +88,19 @@ def test_crowded_passages_in_changing_company(spark):
     check(spark, rows + [(5000 + number, prose(7)) for number in range(900)], shard_bytes=1 << 16)
 
 
+def test_a_window_that_every_shard_has_overfills_no_block(spark, monkeypatch):
+    def watched(function, blocks, *others, **options):
+        if getattr(function, "__name__", None) == "find_repeats":
+            senders.extend(count for _, count in tuples(blocks.groupBy("bucket").count()))
+        return parcels.by_bucket(function, blocks, *others, **options)
+
+    senders = []
+    monkeypatch.setattr(repeated_spans, "by_bucket", watched)
+    # These are 200 shards, and six records of a window fill a block.
+    check(spark, [(number, prose(0)[:50]) for number in range(2000)], shard_bytes=500)
+    assert max(senders) < 20
+
+
 def test_dense_overlaps_of_short_windows(spark):
     generator = random.Random(1)
     rows = [(number, "".join(generator.choices("ab\0", k=generator.randrange(200)))) for number in range(300)]
