@@ -238,10 +238,10 @@ class Crawler:
         self, progress: Progress, queue: DataFrame, parsed: DataFrame, pacing: Pacing, walked: DataFrame | None = None
     ) -> Progress:
         counts = Observation()
-        queue = materialize(queue.observe(counts, *crawl.outcome_counts()))
-        progress = replace(progress, **counts.get)
+        staged = self.catalog.stage(QUEUE, queue.observe(counts, *crawl.outcome_counts()))
+        queue, progress = staged.rows, replace(progress, **counts.get)
         records = crawl.queued_records(queue, products.as_records(parsed.where(F.col("page_type") == "product")))
-        reports = {QUEUE: Replace(queue), ERRORS: Replace(crawl.failures(queue))}
+        reports = {QUEUE: staged, ERRORS: Replace(crawl.failures(queue))}
         if walked is not None:
             reports[WALKED_PAGES] = Replace(walked.drop("links", "is_new"))
         if pacing.checkpoint_interval is None and pacing.max_commits is None:

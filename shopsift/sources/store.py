@@ -31,9 +31,10 @@ MAX_FOLDERS = 1024
 
 @dataclass(frozen=True)
 class Replace:
-    """The table holds just these rows from now on."""
+    """The table holds just these rows from now on. :meth:`Store.stage` may already have put them in a ``folder``."""
 
     rows: DataFrame
+    folder: str | None = None
 
 
 @dataclass(frozen=True)
@@ -103,6 +104,11 @@ class Store:
         """The version of the last commit that changed a table, 0 if there is no such table."""
         return self._tables[table].get("version", self.version) if table in self else 0
 
+    def stage(self, table: str, rows: DataFrame) -> Replace:
+        """Write a table's next rows now, so that a job can go on from them before it commits the change."""
+        entry = self._write_whole(table, rows)
+        return Replace(self._read(entry), *entry["folders"])
+
     def route(self, rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> dict[str, Change]:
         """Write the rows in one pass, each for the table in its column ``table``, and give the appends to commit."""
         parent = self._write(next(iter(columns)), rows, "table")
@@ -146,8 +152,9 @@ class Store:
         """Write a change's files and return the table's entry for the next manifest."""
         if isinstance(change, Adopt):
             return self._adopt(table, change)
-        if isinstance(change, Append) and change.folder and not self._tables.get(table, {}).get("key"):
-            entry = self._tables.get(table, {"schema": change.rows.schema.jsonValue(), "key": [], "folders": []})
+        kept = {} if isinstance(change, Replace) else self._tables.get(table, {})
+        if isinstance(change, Append | Replace) and change.folder and not kept.get("key"):
+            entry = kept or {"schema": change.rows.schema.jsonValue(), "key": [], "folders": []}
             return {**entry, "folders": [*entry["folders"], change.folder]}
         if isinstance(change, Replace) or table not in self:
             return self._write_whole(table, change.rows)

@@ -112,3 +112,13 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch.scratch_path(spark, "step")
+
+
+def test_staged_rows_are_written_once_and_replace_the_table_only_when_committed(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.commit({"numbers": Replace(spark.range(2))})
+    staged = store.stage("numbers", spark.range(5, 6))
+    assert tuples(staged.rows) == [(5,)] and tuples(store.read("numbers")) == [(0,), (1,)]
+    store.commit({"numbers": staged})
+    assert tuples(Store(spark, str(tmp_path)).read("numbers")) == [(5,)]
+    assert len(list((tmp_path / "numbers").iterdir())) == 2
