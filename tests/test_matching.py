@@ -52,3 +52,45 @@ def test_long_names_from_a_small_vocabulary_hardly_meet(spark, monkeypatch):
     monkeypatch.setattr(matching, "_best_partners", counting)
     names = [" ".join(f"w{no}" for no in rng.sample(range(500), 24)) for _ in range(4000)]
     assert matching.match_names(offered(spark, names, shops=50)).isEmpty() and sum(meetings) < 100
+
+
+def largest_join(monkeypatch, products):
+    sizes, lookup = [], matching.lookup
+
+    def counting(*arguments):
+        joined = lookup(*arguments)
+        if "their_words" in joined.columns:
+            sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(matching, "lookup", counting)
+    assert_nearly_all_found(products)
+    return max(sizes)
+
+
+def test_names_that_share_only_frequent_words_do_not_meet_pair_by_pair(spark, monkeypatch):
+    names = [f"Tall steel desk fan a{no // 2} b{no % 500} c{no % 499}" for no in range(1000)]
+    names += [f"{name} new" for name in names[:20]]
+    assert largest_join(monkeypatch, offered(spark, names, shops=len(names))) < 100 * len(names)
+
+
+def test_the_variants_of_one_shop_find_their_partner_without_meeting_each_other(spark, monkeypatch):
+    family = "Tall steel desk fan with timer and remote control"
+    variants = [{"name": f"{family} {no}", "url": f"https://big.example/{no}"} for no in range(600)]
+    products = table(spark, "products", *variants, {"name": f"{family} new", "url": "https://small.example/fan"})
+    assert largest_join(monkeypatch, products) < 100 * len(variants)
+
+
+def test_the_words_of_a_name_are_not_stored_once_per_band(spark, monkeypatch):
+    sizes, materialize = [], matching.materialize
+
+    def counting(rows):
+        stored = materialize(rows)
+        if "words" in stored.columns:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(matching, "materialize", counting)
+    names = [f"Fan a{no} b{no} c{no} {ending}" for no in range(20) for ending in ("", "new")]
+    assert_nearly_all_found(offered(spark, names, shops=2))
+    assert max(sizes) <= len(names)
