@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from shopsift.llm.arrays import list_array, offsets_of
 from shopsift.llm.frames import spread
 from shopsift.llm.piece_model import PieceModel
-from shopsift.llm.texts import BATCH_SETTINGS, Texts
-from shopsift.session import set_defaults
+from shopsift.llm.texts import Texts
+from shopsift.session import BATCH_SETTINGS, set_defaults
 
 # Larger slices share more words, but need more memory.
 _SLICE_BYTES = 3 << 20

@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shopsift.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, true_runs
-from shopsift.session import set_defaults
+from shopsift.session import BATCH_SETTINGS, set_defaults
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,8 +22,6 @@ FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Working arrays are some tens of times as large as the texts, and should fit a processor's cache.
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 2048
-# Spark's own limit is ten times this, and both sides keep the buffers of their largest batch. No result depends on it.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 
 
 class Spans(NamedTuple):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopsift.functions import urls
 from shopsift.markup import css
 from shopsift.markup.picks import POOL, Pick, cut, pick_elements
+from shopsift.session import BATCH_SETTINGS, set_defaults
 from shopsift.sources.selector_config import Selectors, standard_selectors
 
 Fields = Mapping[str, Sequence[str]]
@@ -108,6 +109,7 @@ def _columns(page: Page, extractors: Sequence[Extractor]) -> dict[str, Column]:
 
 
 def _answered(pages: DataFrame, asked: Sequence[Page], columns: dict[str, Column]) -> DataFrame:
+    set_defaults(pages.sparkSession, BATCH_SETTINGS)
     helpers = {page.answers: pick_elements(page.html, page.picks) for page in asked}
     if "url" in pages.columns:
         helpers["_origin"] = urls.origin("url")

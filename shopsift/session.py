@@ -14,6 +14,8 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 JOIN_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Spark's own limit is ten times this, and both sides keep the buffers of their largest batch.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 # Streams remember every log id, which outgrows the executors' memory.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
