@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsift.operators import link_graph, page
+from shopsift.queries import crawl
 from shopsift.sources.tables import read_table
-from tests.helpers import settings, tuples, write_tables
-from tests.shop import product
+from tests.helpers import SHOP, settings, tuples, write_tables
+from tests.shop import listing, product
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MOST_BYTES = 8 << 20
@@ -44,3 +45,10 @@ def test_heavy_pages_are_ranked_in_small_batches(spark, tmp_path):
     ring = [product(name, html=f"<a href=/goods/{NAMES[no - 1]}>back</a>") for no, name in enumerate(NAMES)]
     ranked = link_graph.link_rank(read_table(spark, heavy_shop(tmp_path, ring), "fetched_pages"), iterations=1)
     assert tuples(ranked) == [(one["url"], pytest.approx(1 / len(ring)), 1, 1) for one in ring]
+
+
+def test_heavy_pages_are_queued_in_small_batches(spark, tmp_path):
+    pages = [listing("/fans", *NAMES), *map(product, NAMES)]
+    queue = crawl.product_queue(spark, heavy_shop(tmp_path, pages, [{"url": f"{SHOP}/fans", "is_active": True}]))
+    expected = [(f"{SHOP}/goods/{name}", no, "parsed") for no, name in enumerate(NAMES, 1)]
+    assert tuples(queue, "url", "queue_no", "outcome") == expected
