@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shopsift.operators import link_graph, page
+from shopsift.operators import audits, link_graph, page
 from shopsift.queries import crawl
 from shopsift.sources.tables import read_table
 from tests.helpers import SHOP, settings, tuples, write_tables
@@ -52,3 +52,10 @@ def test_heavy_pages_are_queued_in_small_batches(spark, tmp_path):
     queue = crawl.product_queue(spark, heavy_shop(tmp_path, pages, [{"url": f"{SHOP}/fans", "is_active": True}]))
     expected = [(f"{SHOP}/goods/{name}", no, "parsed") for no, name in enumerate(NAMES, 1)]
     assert tuples(queue, "url", "queue_no", "outcome") == expected
+
+
+def test_discounts_on_heavy_pages_are_audited_in_small_batches(spark, tmp_path):
+    prices = "<b class=price>80</b><s class=price-old>100</s><i class=percent>30%</i>"
+    shop = heavy_shop(tmp_path, [product(name, html=f"<h1>The {name}</h1>{prices}") for name in NAMES])
+    audited = audits.discount_audit(read_table(spark, shop, "fetched_pages"))
+    assert tuples(audited) == [(f"{SHOP}/goods/{name}", 30, 100, 80, 20, "overstated") for name in NAMES]
