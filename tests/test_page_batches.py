@@ -9,7 +9,7 @@ from shopsift.operators import audits, link_graph, page
 from shopsift.queries import crawl
 from shopsift.sources.tables import read_table
 from tests.helpers import SHOP, settings, tuples, write_tables
-from tests.shop import listing, product
+from tests.shop import listing, menu, product
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MOST_BYTES = 8 << 20
@@ -59,3 +59,10 @@ def test_discounts_on_heavy_pages_are_audited_in_small_batches(spark, tmp_path):
     shop = heavy_shop(tmp_path, [product(name, html=f"<h1>The {name}</h1>{prices}") for name in NAMES])
     audited = audits.discount_audit(read_table(spark, shop, "fetched_pages"))
     assert tuples(audited) == [(f"{SHOP}/goods/{name}", 30, 100, 80, 20, "overstated") for name in NAMES]
+
+
+def test_subcategories_on_heavy_pages_are_found_in_small_batches(spark, tmp_path):
+    home = {"page_type": "home", "url": SHOP, "html": menu(*NAMES)}
+    shop = heavy_shop(tmp_path, [home, *(listing(f"/{name}", menu=menu(f"quiet-{name}")) for name in NAMES)])
+    expected = [(name, 1) for name in NAMES] + [(f"quiet-{name}", 2) for name in NAMES]
+    assert tuples(crawl.crawl_category_tree(spark, shop, max_level=2), "slug", "level") == expected
