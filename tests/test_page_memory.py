@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsift.operators import page
-from shopsift.queries import crawl
+from shopsift.queries import crawl, products
 from tests.helpers import SHOP, settings, tuples, write_tables
 from tests.shop import listing, product
 
@@ -53,3 +53,15 @@ def test_a_large_batch_of_listings_and_products_is_queued_without_a_copy(spark,
     expected = [(f"{SHOP}/goods/{name}", no, "parsed") for no, name in enumerate(NAMES, 1)]
     with large_batches_left_uncopied(spark):
         assert tuples(crawl.product_queue(spark, shop), "url", "queue_no", "outcome") == expected
+
+
+def test_a_large_batch_with_equal_and_missing_bodies_is_audited_without_a_copy(spark, tmp_path):
+    def offer(price):
+        return f"<h1>The fan</h1><b class=price>{price}</b><s class=price-old>{2 * price}</s><i class=percent>50%</i>"
+
+    prices = {name: 100 + no if no % 4 else 50 for no, name in enumerate(NAMES)}
+    pages = [product(name, html=offer(price)) for name, price in prices.items()]
+    shop = heavy_shop(tmp_path, [product("lost", html=None), *pages, product("blank", html="")])
+    expected = [(f"{SHOP}/goods/{name}", 50, 2 * price, price, 50, "fair") for name, price in prices.items()]
+    with large_batches_left_uncopied(spark):
+        assert tuples(products.discount_audit(spark, shop)) == expected
