@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopsift.operators import page
 from shopsift.queries import crawl, products
 from tests.helpers import SHOP, settings, tuples, write_tables
-from tests.shop import listing, product
+from tests.shop import listing, menu, product
 
 MOST_BYTES = 24 << 20
 NAMES = [f"fan{no}" for no in range(100, 260)]
@@ -65,3 +65,11 @@ def test_a_large_batch_with_equal_and_missing_bodies_is_audited_without_a_copy(s
     expected = [(f"{SHOP}/goods/{name}", 50, 2 * price, price, 50, "fair") for name, price in prices.items()]
     with large_batches_left_uncopied(spark):
         assert tuples(products.discount_audit(spark, shop)) == expected
+
+
+def test_a_large_batch_of_menus_gives_its_subcategories_without_a_copy(spark, tmp_path):
+    home = {"page_type": "home", "url": SHOP, "html": menu(*NAMES)}
+    shop = heavy_shop(tmp_path, [home, *(listing(f"/{name}", menu=menu(f"quiet-{name}")) for name in NAMES)])
+    expected = [(name.title(), 1) for name in NAMES] + [(f"Quiet-{name.title()}", 2) for name in NAMES]
+    with large_batches_left_uncopied(spark):
+        assert tuples(crawl.crawl_category_tree(spark, shop, max_level=2), "name", "level") == expected
